@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeline.functions.lambdas import bind
+
 # Spark accepts these two extensions of JSON unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -25,9 +27,7 @@ def object_fields(payload: Column) -> Column:
         ends_here = F.try_element_at(F.get(items, 1), F.lit("end")) == marker
         return F.when(ends_here, F.get(items, 0))
 
-    # Binding the list to a lambda variable parses it once, however often it is used.
-    parsed = F.from_json(framed, "array<map<string,string>>", _STRICT)
-    return F.transform(F.array(parsed), sole_object)[0]
+    return bind(F.from_json(framed, "array<map<string,string>>", _STRICT), sole_object)
 
 
 def number_fields(payload: Column, names: Sequence[str]) -> Column:

@@ -40,16 +40,16 @@ class ReadingHistory:
         """Store ``readings`` as they are partitioned, in place of the dates that they cover."""
         self.table.replace(self._as_stored(readings))
 
-    def compact_from(self, clean: DataFrame) -> None:
-        """Take over the readings that are not here yet, and rewrite their dates in few files.
+    def compact_from(self, clean: DataFrame) -> list[str]:
+        """Take over the readings that are not here yet, and return the dates rewritten for them.
 
         Readings already here stay as they are, so corrections from a backfill are not undone.
         """
-        new = self._as_stored(clean)
-        dates = self.table.partitions_of(new)
-        stored = self.table.read(dates)
-        added = new.join(stored, list(READING_KEY), "left_anti")
-        self.table.replace(_in_few_files(stored.unionByName(added)))
+        added = self._as_stored(clean).join(self.table.read(), list(READING_KEY), "left_anti")
+        dates = self.table.partitions_of(added)
+        if dates:
+            self.table.replace(_in_few_files(self.table.read(dates).unionByName(added)))
+        return dates
 
     def merge_backfill(self, backfill: DataFrame) -> None:
         """Upsert uploaded readings: each replaces the stored one of its device and time."""

@@ -24,6 +24,7 @@ from gaugeline.operators.slices import (
     so_far,
     within_slice,
 )
+from gaugeline.sources.scratch import materialize
 
 
 def detect_anomalies(readings: DataFrame, limits: Limits = UPPER_LIMITS) -> DataFrame:
@@ -82,7 +83,8 @@ def anomalies_under_site_limits(
     changes = limit_changes.groupBy(*SERIES_KEY, F.col("valid_from").alias("event_time")).agg(
         F.max(F.struct("change_id", "upper_limit")).alias("change")
     )
-    timeline = sliced(candidates.unionByName(changes, allowMissingColumns=True), slice_width)
+    timeline = materialize(candidates.unionByName(changes, allowMissingColumns=True))
+    timeline = sliced(timeline, slice_width)
 
     changes_first = within_slice(SERIES_KEY).orderBy("event_time", F.isnull("change"))
     in_force = F.coalesce("slice_change", "earlier_change")
@@ -116,12 +118,10 @@ def anomaly_bursts(
 
     A minute counts with at least ``min_anomalies`` that make up ``min_percent`` of its readings.
     """
+    minute = period_number("event_time", MINUTE).alias("minute")
     # Normal readings are counted under a null device.
-    counts = readings.groupBy(
-        "site",
-        period_number("event_time", MINUTE).alias("minute"),
-        F.when(is_anomaly(limits), F.col("device_id")).alias("device_id"),
-    ).count()
+    culprit = F.when(is_anomaly(limits), F.col("device_id")).alias("device_id")
+    counts = materialize(readings.groupBy("site", minute, culprit).count())
     totals = [
         F.sum("count").alias("n_readings"),
         F.sum(F.when(F.isnotnull("device_id"), F.col("count"))).alias("n_anomalies"),
@@ -131,7 +131,8 @@ def anomaly_bursts(
     raised = (
         counts.groupBy("site", "minute")
         .agg(*totals)
-        .where((anomalous >= min_anomalies) & (anomalous * 100 >= F.col("n_readings") * min_percent))
+        .where(anomalous >= min_anomalies)
+        .where(anomalous * 100 >= F.col("n_readings") * min_percent)
         .select("site", "minute", (F.col("minute") - position).alias("burst"))
     )
     return (

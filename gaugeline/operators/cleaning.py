@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from gaugeline.functions.times import Time, duration, from_epoch_seconds, instant, millis_between
+from gaugeline.functions.times import (
+    MILLISECOND,
+    Time,
+    duration,
+    from_epoch_seconds,
+    instant,
+    millis_between,
+    shift,
+)
 from gaugeline.model import LATENESS, RAW_FIELDS, READING_KEY
 from gaugeline.operators.quality import DEFAULT_RULES, Rule, drop_invalid, observe_rules
 
@@ -57,9 +65,11 @@ def ingest_lag(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingest_lag_ms", millis_between("event_time", "ingestion_time"))
 
 
-def bound_lateness(rows: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+def bound_lateness(
+    rows: DataFrame, lateness: timedelta = LATENESS, time_col: str = "event_time"
+) -> DataFrame:
     """Let the next stateful step drop, and forget, what is ``lateness`` behind the newest row."""
-    return rows.withWatermark("event_time", duration(lateness))
+    return rows.withWatermark(time_col, duration(lateness))
 
 
 def first_per_key(
@@ -123,14 +133,18 @@ def clean_readings(
         only: A condition on the typed ``event_time`` that selects the readings wanted. In a
             stream, the others are still counted and still advance the watermark.
     """
-    rows = normalize_types(deliveries)
+    rows, key = normalize_types(deliveries), READING_KEY
     if rows.isStreaming:
-        rows = observe_rules(bound_lateness(rows, policy.lateness), policy.rules)
+        # A watermark starts at 1970 exactly, which would make a clock reset to zero late from the
+        # outset. So the state runs a millisecond ahead of the event time.
+        key = ("_time", "device_id")
+        rows = rows.withColumn("_time", shift("event_time", MILLISECOND))
+        rows = observe_rules(bound_lateness(rows, policy.lateness, "_time"), policy.rules)
         # A key without a time would stay in the state for ever.
         rows = rows.where(F.col("event_time").isNotNull())
     if only is not None:
         rows = rows.where(only)
-    rows = drop_invalid(deduplicate(rows, first_by=policy.first_by), policy.rules)
+    rows = drop_invalid(deduplicate(rows, key, policy.first_by), policy.rules)
     fields = [name for name in RAW_FIELDS if name in deliveries.columns]
     stamped = ingest_lag(stamp_ingestion(rows, policy.clock))
     return stamped.select(*fields, "ingestion_time", "ingest_lag_ms", *keep)

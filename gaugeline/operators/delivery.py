@@ -110,27 +110,21 @@ def lateness_sweep(
 
 def redeliveries(deliveries: DataFrame) -> DataFrame:
     """Readings that were delivered more than once, and in how many different versions."""
-    payload = [name for name in RAW_FIELDS if name not in READING_KEY]
-    versions = (
-        drop_invalid(deliveries)
-        .groupBy(*READING_KEY, *payload)
-        .agg(
-            F.count("*").alias("n"),
-            F.min("arrived_at").alias("first"),
-            F.max("arrived_at").alias("last"),
-        )
-    )
+    key, valid = list(READING_KEY), drop_invalid(deliveries)
+    # Few readings repeat. They are found by key alone, so that the other payloads stay unshuffled.
+    repeated = materialize(valid.groupBy(*key).count().where(F.col("count") > 1).drop("count"))
+    payload = F.struct(*(name for name in RAW_FIELDS if name not in key))
     return (
-        versions.groupBy("device_id", "event_time")
+        valid.join(repeated, key, "left_semi")
+        .groupBy("device_id", "event_time")
         .agg(
-            F.sum("n").alias("n_deliveries"),
-            F.count("*").alias("n_versions"),
-            F.min("first").alias("first_arrived_at"),
-            F.max("last").alias("last_arrived_at"),
+            F.count("*").alias("n_deliveries"),
+            F.count_distinct(payload).alias("n_versions"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
             F.min("reading_value").alias("min_value"),
             F.max("reading_value").alias("max_value"),
         )
-        .where(F.col("n_deliveries") > 1)
     )
 
 

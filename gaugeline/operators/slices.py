@@ -23,7 +23,9 @@ SLICE = "_slice"
 
 def sliced(rows: DataFrame, width: timedelta = SLICE_WIDTH) -> DataFrame:
     """Add the slice number of each row's ``event_time``."""
-    return rows.withColumn(SLICE, period_number("event_time", width))
+    # A join on a nullable number would push a null test into one side's scan only. The two sides
+    # would then differ, and could no longer share their shuffles.
+    return rows.withColumn(SLICE, F.coalesce(period_number("event_time", width), F.lit(0)))
 
 
 def within_slice(keys: Sequence[str] = ("device_id",)) -> WindowSpec:

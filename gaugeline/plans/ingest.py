@@ -12,6 +12,7 @@ from gaugeline.operators.ingest import field_usage, ingest_json
 from gaugeline.operators.metrics import side_by_side
 from gaugeline.operators.rollup import ROLLUP_KEY, SERIES_KEY
 from gaugeline.plans.inputs import CUT, loads
+from gaugeline.session import spread
 from gaugeline.sources.files import LandingFolder, input_source, read_input
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming.landing import (
@@ -60,7 +61,7 @@ def ingest_json_stream(spark: SparkSession, data_dir: str, cut: datetime = CUT)
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the pushed lines that break the raw schema, and list them with their reasons."""
-    _, rejected = ingest_json(read_input(spark, data_dir, "ingest_lines"))
+    _, rejected = ingest_json(spread(read_input(spark, data_dir, "ingest_lines")))
     quarantine = AppendTable.store(
         Namespace.scratch(spark), "rejected_lines", rejected, "Lines that break the raw schema"
     )
@@ -69,7 +70,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields producers really send, and since when."""
-    return field_usage(read_input(spark, data_dir, "ingest_lines"))
+    return field_usage(spread(read_input(spark, data_dir, "ingest_lines")))
 
 
 def json_to_gold(

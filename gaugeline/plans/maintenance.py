@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import MINUTE, period_number
 from gaugeline.functions.values import in_standard_unit
 from gaugeline.history import EVENT_DATE, ReadingHistory, RollupHistory
-from gaugeline.plans.inputs import CUT, readings
+from gaugeline.operators.cleaning import ON_ARRIVAL, clean_readings
+from gaugeline.plans.inputs import CUT, loads, readings
 from gaugeline.sources.files import read_input
 from gaugeline.sources.tables import Namespace
 from gaugeline.streaming.layers import clean_table
@@ -61,12 +62,13 @@ def compact_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_clean_schema(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
     """Add ``standard_value`` to the clean table at ``cut``. Rows stored before have it null."""
-    clean = readings(spark, data_dir)
-    table = clean_table(Namespace.scratch(spark), like=clean)
-    is_earlier = F.col("ingestion_time") < cut
-    table.append(clean.where(is_earlier))
+    # A reading's first delivery wins, so the earlier readings depend on the earlier load alone.
+    earlier = clean_readings(loads(read_input(spark, data_dir, "raw_readings"), cut)[0], ON_ARRIVAL)
+    later = readings(spark, data_dir).where(F.col("ingestion_time") >= cut)
+    table = clean_table(Namespace.scratch(spark), like=earlier)
+    table.append(earlier)
     table.add_column("standard_value", "double", "The value in its sensor type's usual unit")
-    table.append(clean.where(~is_earlier).withColumn("standard_value", in_standard_unit()))
+    table.append(later.withColumn("standard_value", in_standard_unit()))
     return table.read().select(
         "device_id", "event_time", "sensor_type", "reading_value", "unit", "standard_value"
     )

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _Result = TypeVar("_Result")
 
@@ -70,6 +70,12 @@ def build_session(
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores if they come in far fewer pieces, as one gzip file does."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
     """Run independent Spark actions side by side, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

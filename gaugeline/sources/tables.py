@@ -173,17 +173,22 @@ class AppendTable(Table):
         """The labels of all appends so far."""
         return self._location().names()
 
+    def has(self, label: str) -> bool:
+        """Whether rows were appended under ``label``."""
+        return (self._location() / label).exists()
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none. Under a ``label`` already used, nothing is added."""
         data = self._location()
         if (data / "_spark_metadata").exists():
             raise ValueError(f"{self._plain_name} is fed by a file sink, which hides other rows")
-        if label and (data / label).exists():
+        if label and self.has(label):
             return
         rows = self._conform(rows)
         staged = OwnFolder(data)
         rows.write.mode("append").parquet(staged.path)
         staged.publish(label or f"load-{uuid4().hex}")
+        self.spark.catalog.refreshTable(self.name)
 
     def appended(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""

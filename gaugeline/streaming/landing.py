@@ -1,7 +1,8 @@
 """The way into the raw table. Whatever is turned away is kept, with the reason."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from gaugeline.operators.ingest import (
     rejected_lines,
 )
 from gaugeline.operators.quality import Rule, label_failures
+from gaugeline.session import in_parallel, spread
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, Namespace
-from gaugeline.streaming.sinks import route_rows, route_stream
+from gaugeline.streaming.sinks import for_each_batch
 
 RAW_TABLE = "sensor_readings"
 
@@ -43,6 +45,11 @@ def append_complete(raw: AppendTable, rows: DataFrame) -> DataFrame:
     return rows.where(lacks_required_field())
 
 
+def _append_parts(parts: Mapping[AppendTable, DataFrame], label: str | None) -> None:
+    appends = [partial(table.append, rows, label) for table, rows in parts.items()]
+    in_parallel(next(iter(parts)).spark, *appends)
+
+
 class JsonIngest:
     """Lands the sound records among JSON lines in ``raw`` and the other lines in ``rejects``.
 
@@ -63,15 +70,24 @@ class JsonIngest:
             namespace, rejects_name, rejected.schema, "Lines that break the raw schema"
         )
         self._lines = lines
-        self._routes = {self.raw: accepted_records, self.rejects: rejected_lines}
 
     def load(self, label: str | None = None) -> None:
         """Land all present lines in one batch. With a ``label`` it is safe to retry."""
-        route_rows(judge_lines(self._lines.read()), self._routes, label)
+        self._land(self._lines.read(), label)
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Land the lines that no earlier stream has landed."""
-        return route_stream(judge_lines(self._lines.stream()), self._routes, every)
+        return for_each_batch(self._lines.stream(), self.raw, self._land, every)
+
+    def _land(self, lines: DataFrame, label: str | None) -> None:
+        # Parsing is the costly step, so its outcome is cached, less the text of the sound lines.
+        kept_text = F.when(F.isnotnull("reason"), F.col("payload"))
+        judged = judge_lines(spread(lines)).withColumn("payload", kept_text).persist()
+        try:
+            parts = {self.raw: accepted_records(judged), self.rejects: rejected_lines(judged)}
+            _append_parts(parts, label)
+        finally:
+            judged.unpersist()
 
 
 class ClockGuard:
@@ -98,12 +114,7 @@ class ClockGuard:
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Sort the deliveries that no earlier stream has sorted."""
-        passed = F.col("verdict") == PASSED
-        routes = {
-            self.guarded: lambda rows: rows.where(passed).drop("verdict"),
-            self.quarantine: lambda rows: rows.where(~passed),
-        }
-        return route_stream(judge_clocks(self._raw.stream()), routes, every)
+        return for_each_batch(judge_clocks(self._raw.stream()), self.guarded, self._sort, every)
 
     def summary(self) -> DataFrame:
         """Deliveries, devices and last arrival per site and verdict, from the stored tables."""
@@ -118,6 +129,11 @@ class ClockGuard:
             )
         )
 
+    def _sort(self, judged: DataFrame, label: str) -> None:
+        passed = F.col("verdict") == PASSED
+        plausible, impossible = judged.where(passed).drop("verdict"), judged.where(~passed)
+        _append_parts({self.guarded: plausible, self.quarantine: impossible}, label)
+
 
 class RuleGate:
     """Stores rows that fail a drop rule in ``quarantine``, and all others in ``kept``.
@@ -137,15 +153,13 @@ class RuleGate:
         self.kept = AppendTable(namespace, kept_name, schema, "Rows that pass all drop rules")
         self.quarantine = AppendTable(namespace, quarantine_name, schema, "Rows that a rule drops")
         self._rules = rules
-        self._routes = {
-            self.kept: lambda rows: rows.where(~F.col("dropped")),
-            self.quarantine: lambda rows: rows.where("dropped"),
-        }
 
     def load(self, rows: DataFrame, label: str | None = None) -> None:
         """Sort a batch of rows. With a ``label`` it is safe to retry."""
-        route_rows(label_failures(rows, self._rules), self._routes, label)
+        tested, dropped = label_failures(rows, self._rules), F.col("dropped")
+        parts = {self.kept: tested.where(~dropped), self.quarantine: tested.where(dropped)}
+        _append_parts(parts, label)
 
     def start(self, rows: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Sort a stream of rows."""
-        return route_stream(label_failures(rows, self._rules), self._routes, every)
+        return for_each_batch(rows, self.kept, self.load, every)

@@ -34,8 +34,8 @@ from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming.sinks import (
     append_stream,
+    append_updates,
     finish,
-    for_each_batch,
     rule_failures,
     stop_feeding,
 )
@@ -131,7 +131,7 @@ class Layers:
         unsettled = self._clean_backlog()
         deliveries = self.raw.stream(**self.settings.raw_options)
         readings = clean_readings(deliveries, self.settings.cleaning, only=unsettled)
-        return for_each_batch(readings, self.clean, self.clean.append, every)
+        return append_updates(readings, self.clean, every)
 
     def start_rollup(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new clean rows into the rollup table."""

@@ -6,7 +6,7 @@ for new rows that often. Without, it works off what is there and ends.
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -62,24 +62,19 @@ def for_each_batch(
     return _writer(rows, table, every).outputMode("update").foreachBatch(write_batch).start()
 
 
-Routes = Mapping[AppendTable, Callable[[DataFrame], DataFrame]]
-
-
-def route_rows(rows: DataFrame, routes: Routes, label: str | None = None) -> None:
-    """Compute ``rows`` once and append to each table the part that its function picks."""
-    rows.persist()
-    try:
-        for table, pick in routes.items():
-            table.append(pick(rows), label)
-    finally:
-        rows.unpersist()
+def append_updates(
+    rows: DataFrame, table: AppendTable, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append the output of a query in update mode, which Spark's file sink does not accept."""
 
+    def write(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            # The rows of this replay are stored, but it must still run for its state to be saved.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, label)
 
-def route_stream(rows: DataFrame, routes: Routes, every: timedelta | None = None) -> StreamingQuery:
-    """:func:`route_rows` for a stream. Progress is kept with the first table."""
-    return for_each_batch(
-        rows, next(iter(routes)), lambda batch, label: route_rows(batch, routes, label), every
-    )
+    return for_each_batch(rows, table, write, every)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -37,8 +37,8 @@ def tuples(result):
 
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
-    return exact, inexact
+    numbers = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [f"{number:.6g}" for number in numbers], list(map(repr, numbers))
 
 
 def _same(actual, expected, tolerance):
@@ -72,3 +72,23 @@ def assert_matches_sql(result, sql, data_dir, **options):
     expected = run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, tuples(expected), **options)
+
+
+def assert_near_rank(value, values, percent):
+    """Assert that ``value`` occurs within ``1 + n / 10000`` ranks of the exact percentile."""
+    ordered, slack = sorted(values), 1 + len(values) // 10_000
+    rank = -(-len(values) * percent // 100)
+    assert value in ordered[max(0, rank - 1 - slack) : rank + slack]
+
+
+def grouped(rows, *keys):
+    """``rows`` by the values of ``keys``, each group in event-time order."""
+    groups = {}
+    for row in sorted(rows, key=lambda row: row["event_time"]):
+        groups.setdefault(tuple(row[key] for key in keys), []).append(row)
+    return groups
+
+
+def finite_records(readings):
+    """The readings with a finite value, as dictionaries."""
+    return [row for row in records(readings) if math.isfinite(row["reading_value"])]

@@ -46,14 +46,14 @@ def breach_cases(readings: DataFrame, profiles: DataFrame, horizon: int = 5) ->
         span = Window.partitionBy("device_id").orderBy("minute").rangeBetween(first, last)
         return F.sum(total).over(span) / F.sum("n").over(span)
 
-    lately = mean("levels", 1 - horizon, 0)
+    lately, earlier = mean("levels", 1 - horizon, 0), mean("levels", 1 - 2 * horizon, -horizon)
     return (
         minutes.select(
             "device_id",
             period_start(F.col("minute"), MINUTE).alias("window_start"),
             (F.col("levels") / F.col("n")).alias("level_now"),
             lately.alias("level_lately"),
-            F.coalesce(lately - mean("levels", 1 - 2 * horizon, -horizon), F.lit(0.0)).alias("rise"),
+            F.greatest(lately - earlier, F.lit(0.0)).alias("rise"),
             mean("n_high", 1 - horizon, 0).alias("high_share"),
             (mean("n_high", 1, horizon) > 0.5).alias("breached"),
             period_start(F.col("minute") + 1 + horizon, MINUTE).alias("known_at"),

@@ -27,14 +27,14 @@ def _unit_scope() -> Column:
 
 
 def train_status_bands(
-    readings: DataFrame, cells_per_status: int = 128, min_support: int = 100
+    readings: DataFrame, cells_per_status: int = 128, neighbours: int = 4, min_support: int = 100
 ) -> DataFrame:
     """Learn the bands from readings with a finite value and a well-formed status.
 
     The value axis is cut so that a cell holds about ``1 / cells_per_status`` of one status. This
-    gives the rare ``ALERT`` cells of its own and bounds the size of the model. Each cell takes its
-    majority status, and neighbours that agree are merged into a band. A unit gets its own bands
-    once it has ``min_support`` readings.
+    gives the rare ``ALERT`` cells of its own and bounds the size of the model. A cell takes the
+    status that leads among it and its ``neighbours`` on either side, which outvotes stray labels.
+    Adjacent cells that agree form a band. A unit gets its own bands from ``min_support`` readings.
     """
     key, value = ["kind", "scope"], F.col("reading_value")
     bins = (
@@ -57,7 +57,12 @@ def train_status_bands(
     ]
     cell = F.floor(cells_per_status * sum(F.coalesce(share, F.lit(0.0)) for share in shares_below))
     support = sum(F.sum(status).over(group) for status in STATUSES)
-    votes = [F.struct(F.sum(name).alias("n"), F.lit(name).alias("label")) for name in STATUSES]
+    size = sum(F.sum(status) for status in STATUSES)
+    nearby = ascending.rowsBetween(-neighbours, neighbours)
+    votes = [
+        F.struct(F.sum(status).over(nearby).alias("share"), F.lit(status).alias("label"))
+        for status in STATUSES
+    ]
     cells = (
         bins.withColumns({"cell": cell, "support": support})
         .where((F.col("scope") == _ANY_UNIT) | (F.col("support") >= min_support))
@@ -65,8 +70,9 @@ def train_status_bands(
         .agg(
             F.min("low").alias("low"),
             F.max("high").alias("high"),
-            F.greatest(*votes)["label"].alias("label"),
+            *((F.sum(status) / size).alias(status) for status in STATUSES),
         )
+        .withColumn("label", F.greatest(*votes)["label"])
     )
 
     midway = F.lag("high").over(ascending) / 2 + F.col("low") / 2

@@ -1,15 +1,16 @@
 """What values are normal, and which sensors have moved away from them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.lambdas import bind
 from gaugeline.functions.measures import percentile_measures
-from gaugeline.functions.times import floor_time
+from gaugeline.functions.times import period_number, period_start
 from gaugeline.functions.values import has_finite_value, is_above
 from gaugeline.model import DRIFT_CYCLE, WARN_SIGMAS
 from gaugeline.operators.rollup import SERIES_KEY
@@ -129,40 +130,40 @@ def level_shifts(
     Departures beyond ``slack`` add up until they exceed ``threshold``, which gives an alarm and
     starts the sums again. Spikes above the limit are left out.
 
-    The restart makes the sums sequential. So the readings are first reduced in parallel to one
-    mean per window, and only those are followed in order: by default at most 288 per sensor and
-    day, however often it reports.
+    The restart makes the sums sequential, which no window function can express. So the readings
+    are first reduced in parallel to one mean per window, and only those pass, in order and batch
+    by batch, through a short Python loop.
     """
+    sensor = ["device_id", "sensor_type"]
     scales = profiles.where(F.col("amplitude") > 0).drop("unit")
     departure = (F.avg("reading_value") - F.max("baseline")) / F.max("amplitude")
     windows = (
         readings.where(has_finite_value())
         .join(scales, "sensor_type")
         .where(~is_above(F.col("upper_limit")))
-        .groupBy("device_id", "sensor_type", floor_time("event_time", window).alias("window_start"))
+        .groupBy(*sensor, period_number("event_time", window).alias("number"))
         .agg(departure.alias("z"))
     )
 
-    def sums(up: Column, down: Column, alarms: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"), alarms.alias("alarms"))
-
-    def advance(state: Column, step: Column) -> Column:
-        up = F.greatest(zero, state.up + step.z - slack)
-        down = F.greatest(zero, state.down - step.z - slack)
-        evidence = F.greatest(up, down)
-        alarm = F.struct(
-            step.window_start.alias("window_start"),
-            F.when(up > threshold, "up").otherwise("down").alias("direction"),
-            evidence.alias("evidence"),
-        )
-        restarted = sums(zero, zero, F.array_append(state.alarms, alarm))
-        return F.when(evidence > threshold, restarted).otherwise(sums(up, down, state.alarms))
-
-    zero = F.lit(0.0)
-    none = F.array().cast("array<struct<window_start:timestamp,direction:string,evidence:double>>")
-    in_order = F.sort_array(F.collect_list(F.struct("window_start", "z")))
+    def find_alarms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, up, down = None, 0.0, 0.0
+        for batch in batches:
+            alarms = []
+            for *key, number, z in batch.itertuples(index=False, name=None):
+                if key != current:
+                    current, up, down = key, 0.0, 0.0
+                up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
+                if max(up, down) > threshold:
+                    alarms.append((*key, number, "up" if up > down else "down", max(up, down)))
+                    up = down = 0.0
+            if alarms:
+                yield pd.DataFrame(alarms, columns=[*sensor, "number", "direction", "evidence"])
+
+    alarm = "device_id string, sensor_type string, number long, direction string, evidence double"
+    start = period_start(F.col("number"), window).alias("window_start")
     return (
-        windows.groupBy("device_id", "sensor_type")
-        .agg(F.aggregate(in_order, sums(zero, zero, none), advance).alarms.alias("alarms"))
-        .select("device_id", "sensor_type", F.inline("alarms"))
+        windows.repartition(*sensor)
+        .sortWithinPartitions(*sensor, "number")
+        .mapInPandas(find_alarms, alarm)
+        .select(*sensor, start, "direction", "evidence")
     )

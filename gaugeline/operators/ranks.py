@@ -1,8 +1,10 @@
 """Exact percentiles of groups that are too large to sort in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.slices import so_far
@@ -18,9 +20,9 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group its size ``n`` and, for each named percent, the value at rank ``ceil(n * p/100)``.
 
-    Equal values are counted first. The distinct values are then ranked within buckets of
-    ``bucket_width``, in parallel, and the bucket sizes tell where each bucket starts. So a task
-    sorts one bucket's distinct values or one group's list of buckets, never a group's rows.
+    Equal values are counted first, and the distinct ones are put in buckets of ``bucket_width``.
+    The bucket sizes tell which bucket holds each wanted rank, and only those are sorted. So a task
+    handles one bucket's distinct values or one group's list of buckets, never a group's rows.
 
     Args:
         rows: Rows with non-null ``keys`` and a finite ``value``.
@@ -34,26 +36,27 @@ def exact_percentiles(
     values = (
         rows.groupBy(value, *keys)
         .agg(F.count("*").alias("_n"))
-        .withColumn("_bucket", F.floor(F.col(value) / bucket_width))
+        .withColumn("_bucket", F.coalesce(F.floor(F.col(value) / bucket_width), F.lit(0)))
+        .repartition(*place)
     )
-    group = Window.partitionBy(*keys)
-    buckets = (
+
+    def reaches(rank: Column, percent: int) -> Column:
+        return rank * 100 >= F.col(count) * percent
+
+    group, below = Window.partitionBy(*keys), F.col("_below")
+    holds_rank = [reaches(below + F.col("_size"), p) & ~reaches(below, p) for p in percents.values()]
+    wanted = (
         values.groupBy(*place)
-        .agg(F.sum("_n").alias("_n"))
-        .select(
-            *place,
-            (F.sum("_n").over(so_far(group.orderBy("_bucket"))) - F.col("_n")).alias("_below"),
-            F.sum("_n").over(group).alias(count),
-        )
-    )
-    in_bucket = F.sum("_n").over(so_far(Window.partitionBy(*place).orderBy(value)))
-    ranked = values.select(*place, value, in_bucket.alias("_in_bucket")).join(buckets, place)
-
-    rank = F.col("_below") + F.col("_in_bucket")
-    return ranked.groupBy(*keys).agg(
-        F.coalesce(F.max(count), F.lit(0)).alias(count),
-        *(
-            F.min(F.when(rank * 100 >= F.col(count) * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ),
+        .agg(F.sum("_n").alias("_size"))
+        .withColumn("_below", F.sum("_size").over(so_far(group.orderBy("_bucket"))) - F.col("_size"))
+        .withColumn(count, F.sum("_size").over(group))
+        .where(reduce(or_, holds_rank))
     )
+
+    rank = below + F.sum("_n").over(so_far(Window.partitionBy(*place).orderBy(value)))
+    firsts = [
+        F.min(F.when(reaches(F.col("_rank"), percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    ranked = values.join(wanted, place).withColumn("_rank", rank)
+    return ranked.groupBy(*keys).agg(F.coalesce(F.max(count), F.lit(0)).alias(count), *firsts)

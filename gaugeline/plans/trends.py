@@ -1,5 +1,6 @@
 """Batch jobs that roll readings up over time."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,13 @@ def window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_window_rollup(
-    spark: SparkSession, data_dir: str, size: timedelta = 5 * MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    size: timedelta = 5 * MINUTE,
+    keys: Sequence[str] = ("device_id",),
 ) -> DataFrame:
     """Five-minute statistics for each device."""
-    return rollup.window_rollup(readings(spark, data_dir), size, keys=["device_id"])
+    return rollup.window_rollup(readings(spark, data_dir), size, keys)
 
 
 def hourly_rollup(

@@ -29,6 +29,8 @@ _ON_A_CLUSTER = {
 }
 
 _ON_ONE_MACHINE = {
+    # Opening a local file is cheap, so even a small input is worth splitting between cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # On a local disk the default manager starts several processes for every file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"

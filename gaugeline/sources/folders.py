@@ -40,11 +40,11 @@ class Folder:
 class OwnFolder(Folder):
     """A new folder made by this process. No other kind of folder can be moved or removed.
 
-    Its name starts with an underscore, which hides it from readers of the parent.
+    Its name is ``prefix`` and a random part. An underscore hides it from readers of the parent.
     """
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent._spark, f"{parent.path}/_{uuid4().hex}")
+    def __init__(self, parent: Folder, prefix: str = "_staged"):
+        super().__init__(parent._spark, f"{parent.path}/{prefix}-{uuid4().hex}")
         self._parent = parent
         self.make()
 

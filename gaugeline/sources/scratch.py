@@ -22,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
 
 @cache
 def _scratch_root(spark: SparkSession, root: str) -> Folder:
-    folder = OwnFolder(Folder(spark, root))
+    folder = OwnFolder(Folder(spark, root), prefix="gaugeline")
     folder.remove_at_exit()
     return folder
 

@@ -324,10 +324,16 @@ class SnapshotTable(Table):
         self._point_partitions(newest)
 
     def _point_partitions(self, folders: dict[str, Folder]) -> None:
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        additions = []
         for name, folder in folders.items():
             spec = f"PARTITION ({_identifier(self.partition_by)} = {_literal(name.split('=')[1])})"
-            self._alter(f"ADD IF NOT EXISTS {spec} LOCATION {_literal(folder.path)}")
-            self._alter(f"{spec} SET LOCATION {_literal(folder.path)}")
+            if name in known:
+                self._alter(f"{spec} SET LOCATION {_literal(folder.path)}")
+            else:
+                additions.append(f"{spec} LOCATION {_literal(folder.path)}")
+        if additions:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(additions)}")
 
     def _remove_superseded(self) -> None:
         """Remove versions that this object wrote itself and has since rewritten often enough."""

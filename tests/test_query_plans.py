@@ -54,7 +54,6 @@ def test_copies_are_reduced_before_the_shuffle(spark, small_dir):
         delivery.latency_target_by_site,
         delivery.throughput_history,
         fleet.reading_gaps,
-        series.level_shift_alarms,
         series.resample_to_minutes,
         series.rolling_outliers,
         series.smoothed_readings,
@@ -70,6 +69,11 @@ def test_plans_clean_once_and_avoid_python_and_products(spark, small_dir, job):
     assert not re.search("Python|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_only_window_means_reach_python_for_level_shifts(spark, small_dir):
+    plan = executed_plan(series.level_shift_alarms(spark, small_dir))
+    assert "partial_avg(reading_value" in plan.split("MapInPandas")[1]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

@@ -75,6 +75,14 @@ def test_a_constant_series_stays_exactly_constant(spark):
     assert set(tuples(series.smooth(clean).select("smoothed_value"))) == {(0.1,)}
 
 
+def test_level_shift_sums_carry_over_from_batch_to_batch(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    alarms = jobs.level_shift_alarms(session, awkward_dir).toArrow()
+    assert set(alarms["direction"].to_pylist()) == {"up", "down"}
+    assert_matches_sql(alarms, series_sql.LEVEL_SHIFT_ALARMS, awkward_dir)
+
+
 def clipped_one_by_one(clean):
     for key, rows in grouped(finite_records(clean), "site", "sensor_type").items():
         kept, passes = [row["reading_value"] for row in rows], 0

@@ -1,12 +1,14 @@
 """Operate a sensor telemetry deployment: one catalog schema and the folder of its tables."""
 
 import importlib
+import time
 from argparse import ArgumentParser
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.dashboard import Dashboard
 from gaugeline.history import ReadingHistory, RollupHistory
@@ -15,7 +17,7 @@ from gaugeline.operators import reports
 from gaugeline.session import build_session
 from gaugeline.sources.files import INPUT_SCHEMAS, LandingFolder, ParquetSource
 from gaugeline.sources.tables import Namespace
-from gaugeline.streaming.landing import JsonIngest, create_raw_table
+from gaugeline.streaming.landing import RAW_TABLE, JsonIngest, create_raw_table
 from gaugeline.streaming.layers import Layers, LayerSettings
 from gaugeline.streaming.sinks import finish
 
@@ -40,24 +42,25 @@ def _settings(options: Options) -> LayerSettings:
     return LayerSettings(limits={**UPPER_LIMITS, **dict(options.limit)})
 
 
-def _layers(namespace: Namespace, settings: LayerSettings | None = None) -> Layers:
-    return Layers(namespace, create_raw_table(namespace), settings)
+def _layers(spark: SparkSession, options: Options, settings: LayerSettings | None = None) -> Layers:
+    namespace = _namespace(spark, options)
+    return Layers(namespace, create_raw_table(namespace, options.raw_table), settings)
 
 
 def setup(spark: SparkSession, options: Options) -> None:
     """Create the schema and its four tables where they are absent."""
-    _layers(_namespace(spark, options))
+    _layers(spark, options)
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
     """Land the new JSON-lines files of a folder in the raw table."""
     lines = LandingFolder(spark, options.landing_dir)
-    finish(JsonIngest(_namespace(spark, options), lines).start(options.every))
+    finish(JsonIngest(_namespace(spark, options), lines, options.raw_table).start(options.every))
 
 
 def run(spark: SparkSession, options: Options) -> None:
     """Bring the clean, rollup and anomaly tables up to date."""
-    layers = _layers(_namespace(spark, options), _settings(options))
+    layers = _layers(spark, options, _settings(options))
     if options.every is None:
         for rule, failures in layers.drain().items():
             print(f"{rule}: {failures} failed")
@@ -68,48 +71,54 @@ def run(spark: SparkSession, options: Options) -> None:
 
 def status(spark: SparkSession, options: Options) -> DataFrame:
     """Count the rows of every layer per site and sensor type."""
-    return _layers(_namespace(spark, options)).reconcile().orderBy("site", "sensor_type")
+    return _layers(spark, options).reconcile().orderBy("site", "sensor_type")
 
 
 def report(spark: SparkSession, options: Options) -> DataFrame:
     """Show one of the standard reports."""
     build, layer = _REPORTS[options.name]
-    table = getattr(_layers(_namespace(spark, options)), layer)
-    return build(table.read(), as_of=options.as_of)
+    return build(getattr(_layers(spark, options), layer).read(), as_of=options.as_of)
 
 
-def dashboard(spark: SparkSession, options: Options) -> DataFrame:
+def dashboard(spark: SparkSession, options: Options) -> None:
     """Refresh the dashboard tables and show the headline counters."""
-    namespace = _namespace(spark, options)
-    layers, board = _layers(namespace), Dashboard(namespace)
-    board.refresh(layers.clean.read(), layers.rollup.read(), layers.anomalies.read(), options.as_of)
-    return board.counters()
+    layers = _layers(spark, options)
+    board = Dashboard(layers.namespace)
+    while True:
+        snapshots = layers.clean.read(), layers.rollup.read(), layers.anomalies.read()
+        board.refresh(*snapshots, options.as_of)
+        board.counters().show()
+        if options.every is None:
+            return
+        time.sleep(options.every.total_seconds())
 
 
 def rebuild(spark: SparkSession, options: Options) -> None:
     """Derive all tables afresh from the raw table. Stop any running streams first."""
-    _layers(_namespace(spark, options)).rebuild(_settings(options))
+    _layers(spark, options).rebuild(_settings(options))
 
 
 def reset(spark: SparkSession, options: Options) -> None:
     """Empty the tables and forget all progress. Stop any running streams first."""
-    _layers(_namespace(spark, options)).reset(options.keep_raw)
+    _layers(spark, options).reset(options.keep_raw)
 
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Copy new clean readings into the history tables, in few files per date."""
-    namespace = _namespace(spark, options)
-    clean = _layers(namespace).clean.read()
-    history = ReadingHistory(namespace, like=clean)
-    RollupHistory(namespace, history).rebuild(history.compact_from(clean))
+    layers = _layers(spark, options)
+    clean = layers.clean.read()
+    if options.since:
+        clean = clean.where(F.col("ingestion_time") >= options.since)
+    history = ReadingHistory(layers.namespace, like=clean)
+    RollupHistory(layers.namespace, history).rebuild(history.compact_from(clean))
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
     """Merge readings uploaded from device logs into the history tables."""
-    namespace = _namespace(spark, options)
+    layers = _layers(spark, options)
     uploads = ParquetSource(spark, options.uploads, INPUT_SCHEMAS["backfill_readings"]).read()
-    history = ReadingHistory(namespace, like=_layers(namespace).clean.read())
-    RollupHistory(namespace, history).repair(uploads)
+    history = ReadingHistory(layers.namespace, like=layers.clean.read())
+    RollupHistory(layers.namespace, history).repair(uploads)
     history.merge_backfill(uploads)
 
 
@@ -123,8 +132,8 @@ def _seconds(text: str) -> timedelta:
 
 
 def _time(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def _limit(text: str) -> tuple[str, float]:
@@ -141,14 +150,15 @@ def _job(text: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _parser() -> ArgumentParser:
-    deployment, streaming, limits, clock, output = (ArgumentParser(add_help=False) for _ in range(5))
-    deployment.add_argument("--schema", default="iot", help="catalog schema (default: iot)")
-    deployment.add_argument("--location", required=True, help="shared folder of the tables")
+    tables, streaming, limits, clock, output = (ArgumentParser(add_help=False) for _ in range(5))
+    tables.add_argument("--schema", default="iot", help="catalog schema (default: iot)")
+    tables.add_argument("--location", required=True, help="shared folder of the tables")
+    tables.add_argument("--raw-table", default=RAW_TABLE, help="name of the raw table")
     streaming.add_argument(
         "--every", type=_seconds, metavar="SECONDS", help="keep running, polling this often"
     )
     limits.add_argument(
-        "--limit", type=_limit, action="append", default=[], metavar="TYPE=VALUE", help="set a limit"
+        "--limit", type=_limit, action="append", default=[], help="an upper limit, as TYPE=VALUE"
     )
     clock.add_argument("--as-of", type=_time, help="ISO time to report at (default: now)")
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
@@ -164,16 +174,16 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(setup, deployment)
-    command(ingest, deployment, streaming).add_argument("landing_dir")
-    command(run, deployment, streaming, limits)
-    command(status, deployment, output)
-    command(report, deployment, clock, output).add_argument("name", choices=_REPORTS)
-    command(dashboard, deployment, clock, output)
-    command(rebuild, deployment, limits)
-    command(reset, deployment).add_argument("--keep-raw", action="store_true")
-    command(compact, deployment)
-    command(backfill, deployment).add_argument("uploads", help="Parquet file or folder")
+    command(setup, tables)
+    command(ingest, tables, streaming).add_argument("landing_dir")
+    command(run, tables, streaming, limits)
+    command(status, tables, output)
+    command(report, tables, clock, output).add_argument("name", choices=_REPORTS)
+    command(dashboard, tables, clock, streaming)
+    command(rebuild, tables, limits)
+    command(reset, tables).add_argument("--keep-raw", action="store_true")
+    command(compact, tables).add_argument("--since", type=_time, help="skip what came in earlier")
+    command(backfill, tables).add_argument("uploads", help="Parquet file or folder")
     one_job = command(job, output)
     one_job.add_argument("name", type=_job, help="module and job, such as series.stuck_sensors")
     one_job.add_argument("data_dir")

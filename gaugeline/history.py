@@ -41,14 +41,19 @@ class ReadingHistory:
         self.table.replace(self._as_stored(readings))
 
     def compact_from(self, clean: DataFrame) -> list[str]:
-        """Take over the readings that are not here yet, and return the dates rewritten for them.
+        """Take over the readings that are not here yet, and return the dates that ``clean`` covers.
 
-        Readings already here stay as they are, so corrections from a backfill are not undone.
+        Dates that gain readings are rewritten in few files. Readings already here stay as they
+        are, so corrections from a backfill are not undone.
         """
-        added = self._as_stored(clean).join(self.table.read(), list(READING_KEY), "left_anti")
-        dates = self.table.partitions_of(added)
-        if dates:
-            self.table.replace(_in_few_files(self.table.read(dates).unionByName(added)))
+        added = self._as_stored(clean)
+        dates = changed = self.table.partitions_of(added)
+        stored = self.table.read(dates)
+        if not stored.isEmpty():
+            added = materialize(added.join(stored, list(READING_KEY), "left_anti"))
+            changed = self.table.partitions_of(added)
+        if changed:
+            self.table.replace(_in_few_files(self.table.read(changed).unionByName(added)))
         return dates
 
     def merge_backfill(self, backfill: DataFrame) -> None:

@@ -11,6 +11,9 @@ _Result = TypeVar("_Result")
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
+# Unless this is lowered, listing a table takes one task for every folder in it.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _EVERYWHERE = {
     # The default INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -26,6 +29,7 @@ _ON_A_CLUSTER = {
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _LISTING_TASKS: "200",
 }
 
 _ON_ONE_MACHINE = {
@@ -45,10 +49,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's preferred settings, leaving alone any that the caller has set."""
+    cores = str(spark.sparkContext.defaultParallelism)
     preferred = dict(_EVERYWHERE)
     if is_local(spark):
         preferred |= _ON_ONE_MACHINE
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred["spark.sql.shuffle.partitions"] = cores
+        preferred[_LISTING_TASKS] = cores
     else:
         preferred |= _ON_A_CLUSTER
     for key, value in preferred.items():

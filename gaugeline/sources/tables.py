@@ -7,6 +7,7 @@ a file system that renames folders atomically.
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -75,8 +76,11 @@ class Table(ABC):
         is_stored = self._root.exists()
         if self.spark.catalog.tableExists(self.name):
             self._check_location()
+            schema = self.spark.table(self.name).schema
         else:
             self._register(schema, comment, properties)
+        # Remembered, because looking the table up for every write would list all its files.
+        self.schema = schema
         if is_stored:
             self._update_catalog()
 
@@ -101,19 +105,17 @@ class Table(ABC):
 
     def add_column(self, name: str, sql_type: str, comment: str) -> None:
         """Add a column if it is absent. Stored rows stay as they are and read as null in it."""
-        if name not in self._columns():
+        if name not in self.schema.names:
             column = f"{_identifier(name)} {sql_type} COMMENT {_literal(comment)}"
             self._alter(f"ADD COLUMNS ({column})")
-
-    def _columns(self) -> list[str]:
-        return self.spark.table(self.name).columns
+            self.schema = self.spark.table(self.name).schema
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order. A write never widens or retypes the table."""
-        expected = self.spark.table(self.name).dtypes
-        if sorted(rows.dtypes) != sorted(expected):
-            raise ValueError(f"{self._plain_name} has columns {expected}, not {rows.dtypes}")
-        return rows.select(*(name for name, _ in expected))
+        expected = {field.name: field.dataType.simpleString() for field in self.schema}
+        if dict(rows.dtypes) != expected:
+            raise ValueError(f"{self._plain_name} has columns {expected}, not {dict(rows.dtypes)}")
+        return rows.select(*expected)
 
     def _register(self, schema: StructType, comment: str, properties: dict[str, str]) -> None:
         clauses = [
@@ -129,8 +131,8 @@ class Table(ABC):
         self.spark.sql(" ".join(clauses))
 
     def _check_location(self) -> None:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON")
-        location = described.select(F.get_json_object(described[0], "$.location")).first()[0]
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
+        location = json.loads(described).get("location")
         if not location or not Folder(self.spark, location).path.startswith(f"{self._root.path}/"):
             raise ValueError(f"{self._plain_name} already exists outside {self._root.path}")
 
@@ -187,19 +189,27 @@ class AppendTable(Table):
         rows = self._conform(rows)
         staged = OwnFolder(data)
         rows.write.mode("append").parquet(staged.path)
-        staged.publish(label or f"load-{uuid4().hex}")
-        self.spark.catalog.refreshTable(self.name)
+        if self._holds_rows(staged):
+            staged.publish(label or f"load-{uuid4().hex}")
+        else:
+            staged.remove()
 
     def appended(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        reader = self.spark.read.schema(self.spark.table(self.name).schema)
-        return reader.parquet((self._location() / label).path)
+        paths = [(self._location() / label).path] if self.has(label) else []
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def clear(self) -> None:
         """Start an empty generation with the same definition. The old files are left in place."""
         (self._root / f"{self._generation() + 1:06d}/data").make()
         self._update_catalog()
 
+    def _holds_rows(self, written: Folder) -> bool:
+        """Even a write without rows leaves one file, which would wake every stream that reads."""
+        first, *others = written.names()
+        reader = self.spark.read.schema(self.schema)
+        return bool(others) or not reader.parquet((written / first).path).isEmpty()
+
     def _generation(self) -> int:
         return max(map(int, self._root.names()), default=0)
 

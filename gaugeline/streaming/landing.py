@@ -73,16 +73,20 @@ class JsonIngest:
 
     def load(self, label: str | None = None) -> None:
         """Land all present lines in one batch. With a ``label`` it is safe to retry."""
-        self._land(self._lines.read(), label)
+        self._land_backlog(self._lines.read(), label)
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Land the lines that no earlier stream has landed."""
-        return for_each_batch(self._lines.stream(), self.raw, self._land, every)
+        land = self._land_backlog if every is None else self._land
+        return for_each_batch(self._lines.stream(), self.raw, land, every)
+
+    def _land_backlog(self, lines: DataFrame, label: str | None) -> None:
+        self._land(spread(lines), label)
 
     def _land(self, lines: DataFrame, label: str | None) -> None:
         # Parsing is the costly step, so its outcome is cached, less the text of the sound lines.
         kept_text = F.when(F.isnotnull("reason"), F.col("payload"))
-        judged = judge_lines(spread(lines)).withColumn("payload", kept_text).persist()
+        judged = judge_lines(lines).withColumn("payload", kept_text).persist()
         try:
             parts = {self.raw: accepted_records(judged), self.rejects: rejected_lines(judged)}
             _append_parts(parts, label)

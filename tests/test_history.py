@@ -31,8 +31,10 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, namespace, awkward_dir
     scattered = AppendTable.store(namespace, "clean", clean.repartition(20), "").read()
     history = ReadingHistory(namespace, like=clean)
     assert sorted(history.compact_from(scattered)) == ["1970-01-01", "2025-03-04", "2025-03-05"]
-    assert history.compact_from(scattered) == []
-    assert len(history.table.read().inputFiles()) == 3
+    files = history.table.read().inputFiles()
+    assert len(files) == 3
+    history.compact_from(scattered)
+    assert history.table.read().inputFiles() == files
     assert_rows(history.table.read().select(clean.columns), tuples(clean))
 
 
@@ -68,7 +70,10 @@ def test_compaction_does_not_undo_a_correction(spark, two_days):
     clean, history, _ = two_days
     history.merge_backfill(upload(spark, "d", 30, 7.0))
     grown = clean.unionByName(cleaned(spark, [delivery("d", 90, 3.0)]))
-    assert history.compact_from(grown) == ["2025-03-05"]
+    before = set(history.table.read().inputFiles())
+    history.compact_from(grown)
+    [untouched] = before & set(history.table.read().inputFiles())
+    assert "2025-03-04" in untouched
     assert_rows(
         history.table.read().select("reading_value", "origin"),
         [(1.0, "kept"), (7.0, "replaced"), (3.0, "kept")],

@@ -47,6 +47,13 @@ def test_an_append_under_a_used_label_adds_nothing(namespace, rows):
     assert_rows(table.appended("second"), [("b", 2)])
 
 
+def test_an_append_without_rows_leaves_no_file(namespace, rows):
+    table = AppendTable(namespace, "t", rows(("a", 1)).schema, "")
+    table.append(rows(("a", 1)).where("day > 1"), "nothing")
+    assert not data_files(namespace)
+    assert table.appended("nothing").isEmpty()
+
+
 def test_a_failed_append_shows_nothing_and_can_be_retried(namespace, rows):
     table = AppendTable.store(namespace, "t", rows(("a", 1)), "")
     with pytest.raises(Exception, match="is not true"):

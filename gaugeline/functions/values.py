@@ -1,11 +1,13 @@
 """Tests and conversions of a single reading."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.model import ALERT, OK, UPPER_LIMITS, WARN, WARN_SIGMAS
+from gaugeline.model import ALERT, FOREIGN_UNITS, OK, UPPER_LIMITS, WARN, WARN_SIGMAS
 
 Limits = Mapping[str, float]
 
@@ -52,14 +54,23 @@ def status_from_profile(sigmas: float = WARN_SIGMAS) -> Column:
     )
 
 
+def _is_reported_in(kind: str, unit: str) -> Column:
+    return (F.col("sensor_type") == kind) & (F.col("unit") == unit)
+
+
+def has_foreign_unit() -> Column:
+    """Whether the value needs converting before it can be held against its limit."""
+    return reduce(or_, (_is_reported_in(kind, unit) for kind, unit in FOREIGN_UNITS))
+
+
 def in_standard_unit() -> Column:
-    """The value with Fahrenheit converted to Celsius and hectopascals to kilopascals."""
-    kind, unit, value = F.col("sensor_type"), F.col("unit"), F.col("reading_value")
-    return (
-        F.when((kind == "temperature") & (unit == "F"), (value - 32) / 1.8)
-        .when((kind == "pressure") & (unit == "hPa"), value / 10)
-        .otherwise(value)
-    )
+    """The value in the unit of its type's limit. Values in unknown units stay as they are."""
+    value = F.col("reading_value")
+    conversions = [
+        F.when(_is_reported_in(kind, unit), (value - offset) / factor)
+        for (kind, unit), (factor, offset) in FOREIGN_UNITS.items()
+    ]
+    return F.coalesce(*conversions, value)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

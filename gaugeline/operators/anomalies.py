@@ -60,17 +60,14 @@ def status_agreement(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def anomalies_under_site_limits(
-    readings: DataFrame,
-    limit_changes: DataFrame,
-    profiles: DataFrame,
-    slice_width: timedelta = SLICE_WIDTH,
+def _suspects_with_site_limit(
+    readings: DataFrame, limit_changes: DataFrame, profiles: DataFrame, slice_width: timedelta
 ) -> DataFrame:
-    """Anomalies judged by the limit in force at their site at their event time.
+    """Add ``default_limit``, and the ``applied_limit`` and ``change_id`` in force at event time.
 
     This as-of join sorts changes in among the readings, slice by slice, rather than pairing each
-    reading with every change of its site. Readings at or below the lowest limit that their site
-    ever had cannot be anomalies, and are left out beforehand.
+    reading with every change of its site. Readings that are no alert and not above the lowest
+    limit that their site ever had cannot be anomalies, and are left out beforehand.
     """
     defaults = profiles.select("sensor_type", F.col("upper_limit").alias("default_limit"))
     lowest = limit_changes.groupBy(*SERIES_KEY).agg(F.min("upper_limit").alias("lowest_limit"))
@@ -95,17 +92,43 @@ def anomalies_under_site_limits(
         )
         .where(F.isnull("change"))
         .join(from_other_slices(timeline, SERIES_KEY, earlier=["change"]), [SLICE, *SERIES_KEY])
-        .where(is_alert() | is_above(limit))
-        .select(
-            "device_id",
-            "event_time",
-            *SERIES_KEY,
-            "reading_value",
-            "status",
-            limit.alias("applied_limit"),
-            in_force["change_id"].alias("change_id"),
+        .withColumns({"applied_limit": limit, "change_id": in_force["change_id"]})
+    )
+
+
+def anomalies_under_site_limits(
+    readings: DataFrame,
+    limit_changes: DataFrame,
+    profiles: DataFrame,
+    slice_width: timedelta = SLICE_WIDTH,
+) -> DataFrame:
+    """Anomalies judged by the limit in force at their site at their event time.
+
+    Of changes that start together the highest id counts. A null limit restores the default.
+    """
+    suspects = _suspects_with_site_limit(readings, limit_changes, profiles, slice_width)
+    reading = ["device_id", "event_time", *SERIES_KEY, "reading_value", "status"]
+    found = suspects.where(is_alert() | is_above(F.col("applied_limit")))
+    return found.select(*reading, "applied_limit", "change_id")
+
+
+def limit_change_impact(
+    readings: DataFrame,
+    limit_changes: DataFrame,
+    profiles: DataFrame,
+    slice_width: timedelta = SLICE_WIDTH,
+) -> DataFrame:
+    """Every limit change with the breaches that it added to, and hid from, those of the default."""
+    now, by_default = is_above(F.col("applied_limit")), is_above(F.col("default_limit"))
+    effects = (
+        _suspects_with_site_limit(readings, limit_changes, profiles, slice_width)
+        .groupBy("change_id")
+        .agg(
+            F.count_if(now & ~by_default).alias("n_added"),
+            F.count_if(by_default & ~now).alias("n_hidden"),
         )
     )
+    return limit_changes.join(effects, "change_id", "left").fillna(0, ["n_added", "n_hidden"])
 
 
 def anomaly_bursts(

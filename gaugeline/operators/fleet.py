@@ -2,11 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import is_recent, staleness_measures
 from gaugeline.functions.times import MINUTE, SECOND, Time, floor_div, micros, micros_between
+from gaugeline.operators.cleaning import deduplicate
+from gaugeline.operators.metrics import side_by_side
+from gaugeline.operators.series import reading_gaps
+from gaugeline.sources.scratch import materialize
 
 
 def device_staleness(
@@ -52,3 +56,33 @@ def device_completeness(
         .fillna(0, ["n_filled"])
         .withColumn("completeness", F.col("n_filled") / F.col("n_expected"))
     )
+
+
+def misspelt_devices(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Unlisted device ids that differ from a listed one only by case or surrounding spaces.
+
+    Ids are compared exactly everywhere else, so each such spelling splits a device's series.
+    """
+    plain = F.lower(F.trim("device_id")).alias("plain_id")
+    listed = fleet.groupBy(plain).agg(F.min("device_id").alias("listed_id"))
+    return (
+        deliveries.groupBy("device_id")
+        .agg(F.count("*").alias("n_deliveries"), F.max("arrived_at").alias("last_arrived_at"))
+        .join(fleet, "device_id", "left_anti")
+        .select("*", plain)
+        .join(listed, "plain_id")
+        .select("device_id", "listed_id", "n_deliveries", "last_arrived_at")
+    )
+
+
+def gaps_left_by_backfill(readings: DataFrame, backfill: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Per device with gaps, their number and length without and with the uploaded readings."""
+    columns = ["device_id", "event_time", "site"]
+    streamed = materialize(readings.select(*columns))
+    completed = deduplicate(streamed.unionByName(backfill.select(*columns)))
+
+    def totals(rows: DataFrame, when: str) -> tuple[DataFrame, dict[str, Column]]:
+        measures = {f"n_gaps_{when}": F.count("*"), f"gap_seconds_{when}": F.sum("gap_seconds")}
+        return reading_gaps(rows, fleet), measures
+
+    return side_by_side(["device_id"], totals(streamed, "before"), totals(completed, "after"))

@@ -20,11 +20,20 @@ from gaugeline.functions.times import (
     seconds_between,
     utc_date,
 )
-from gaugeline.functions.values import has_finite_value, is_above
-from gaugeline.model import WARN_SIGMAS
+from gaugeline.functions.values import (
+    Limits,
+    exceeds_limit,
+    has_finite_value,
+    has_foreign_unit,
+    in_standard_unit,
+    is_above,
+    limit_of_type,
+)
+from gaugeline.model import UPPER_LIMITS, WARN_SIGMAS
 from gaugeline.operators.slices import (
     SLICE,
     SLICE_WIDTH,
+    equal_runs,
     look_back,
     sliced,
     so_far,
@@ -71,47 +80,28 @@ def stuck_stretches(
     readings: DataFrame, min_readings: int = 10, slice_width: timedelta = SLICE_WIDTH
 ) -> DataFrame:
     """Stretches of at least ``min_readings`` consecutive readings with one and the same value."""
-    value = F.col("reading_value")
-    inside = within_slice().orderBy("event_time")
-    pieces = (
-        sliced(finite_series(readings), slice_width)
-        .withColumns(
-            {
-                "changed": ~value.eqNullSafe(F.lag(value).over(inside)),
-                "ends_slice": F.lead(value).over(inside).isNull(),
-            }
-        )
-        .withColumn("piece", F.count_if("changed").over(so_far(inside)))
-        .groupBy(SLICE, "device_id", "piece")
-        .agg(
-            F.min("event_time").alias("stuck_from"),
-            F.max("event_time").alias("stuck_until"),
-            F.min(value).alias("reading_value"),
-            F.count("*").alias("n_readings"),
-            F.bool_or("ends_slice").alias("ends_slice"),
-        )
-    )
-
-    # Only the first and last piece of a slice can be part of a longer stretch.
-    starts_slice = F.col("piece") == 1
-    at_seam = starts_slice | F.col("ends_slice")
     long_enough = F.col("n_readings") >= min_readings
-    across = Window.partitionBy("device_id", "lane").orderBy("stuck_from")
-    return (
-        pieces.where(at_seam | long_enough)
-        .withColumn("lane", F.when(~at_seam, F.col(SLICE)))
-        .withColumn("is_new", ~(starts_slice & value.eqNullSafe(F.lag(value).over(across))))
-        .withColumn("stretch", F.count_if("is_new").over(so_far(across)))
-        .groupBy("device_id", "lane", "stretch")
-        .agg(
-            F.min("stuck_from").alias("stuck_from"),
-            F.max("stuck_until").alias("stuck_until"),
-            F.min(value).alias("reading_value"),
-            F.sum("n_readings").alias("n_readings"),
-        )
-        .where(long_enough)
-        .drop("lane", "stretch")
+    runs = equal_runs(finite_series(readings), "reading_value", long_enough, (), slice_width)
+    return runs.withColumnsRenamed({"first_time": "stuck_from", "last_time": "stuck_until"})
+
+
+def unit_switches(
+    readings: DataFrame, limits: Limits = UPPER_LIMITS, slice_width: timedelta = SLICE_WIDTH
+) -> DataFrame:
+    """Stretches in which a device reported in another unit than its limit is set in.
+
+    ``n_false_breaches`` counts the values that are above the limit only until they are converted.
+    Readings that name no unit are passed over.
+    """
+    false_breach = exceeds_limit(limits) & (in_standard_unit() <= limit_of_type(limits))
+    flagged = readings.where(F.col("unit") != "").select(
+        "device_id",
+        "event_time",
+        F.when(has_foreign_unit(), F.col("unit")).alias("unit"),
+        false_breach.cast("int").alias("n_false_breaches"),
     )
+    runs = equal_runs(flagged, "unit", F.isnotnull("unit"), ["n_false_breaches"], slice_width)
+    return runs.withColumnsRenamed({"first_time": "switched_from", "last_time": "switched_until"})
 
 
 def rolling_outliers(

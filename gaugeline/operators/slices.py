@@ -93,6 +93,59 @@ def with_previous(
     return look_back(readings, 1, previous, keep, slice_width)
 
 
+def equal_runs(
+    readings: DataFrame,
+    column: str,
+    keep: Column,
+    sums: Sequence[str] = (),
+    slice_width: timedelta = SLICE_WIDTH,
+) -> DataFrame:
+    """Each device's maximal runs of consecutive readings that agree in ``column``.
+
+    Args:
+        readings: Rows with at most one per ``device_id`` and ``event_time``.
+        column: What must stay the same. Nulls count as equal.
+        keep: A condition on a whole run that selects the ones wanted.
+        sums: Columns to add up over each run.
+        slice_width: Length of a slice.
+
+    Returns:
+        ``device_id``, ``first_time``, ``last_time``, ``column``, ``n_readings`` and ``sums``.
+    """
+    value = F.col(column)
+
+    def condensed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("device_id", *keys, column).agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.bool_or("_ends_slice").alias("_ends_slice"),
+            *(F.sum(name).alias(name) for name in ("n_readings", *sums)),
+        )
+
+    time, inside = F.col("event_time"), within_slice().orderBy("event_time")
+    continues = F.lag(time).over(inside).isNull() | value.eqNullSafe(F.lag(value).over(inside))
+    numbered = (
+        sliced(readings, slice_width)
+        .withColumns({"_is_new": ~continues, "_ends_slice": F.lead(time).over(inside).isNull()})
+        .withColumn("_piece", F.count_if("_is_new").over(so_far(inside)))
+        .withColumns({"first_time": time, "last_time": time, "n_readings": F.lit(1)})
+    )
+
+    # Only the first and last piece of a slice can be part of a longer run.
+    starts_slice = F.col("_piece") == 0
+    at_seam = starts_slice | F.col("_ends_slice")
+    across = Window.partitionBy("device_id", "_lane").orderBy("first_time")
+    pieces = (
+        condensed(numbered, SLICE, "_piece")
+        .where(at_seam | keep)
+        .withColumn("_lane", F.when(~at_seam, F.col(SLICE)))
+        .withColumn("_is_new", ~(starts_slice & value.eqNullSafe(F.lag(value).over(across))))
+        .withColumn("_run", F.count_if("_is_new").over(so_far(across)))
+    )
+    runs = condensed(pieces, "_lane", "_run").where(keep)
+    return runs.select("device_id", "first_time", "last_time", column, "n_readings", *sums)
+
+
 def from_other_slices(
     rows: DataFrame, keys: Sequence[str], earlier: Sequence[str] = (), later: Sequence[str] = ()
 ) -> DataFrame:

@@ -35,6 +35,15 @@ def anomalies_with_site_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def limit_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many limit breaches each site-specific limit added or hid, to tell if it is well set."""
+    return anomalies.limit_change_impact(
+        readings(spark, data_dir),
+        read_input(spark, data_dir, "limit_changes"),
+        read_input(spark, data_dir, "sensor_profiles"),
+    )
+
+
 def anomaly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a site's share of anomalies jumps."""
     return anomalies.anomaly_bursts(readings(spark, data_dir))

@@ -29,19 +29,31 @@ FROM (
     FROM classified WHERE derived_status IS NOT NULL GROUP BY ALL)
 """
 
-ANOMALIES_WITH_SITE_LIMITS = f"""
-WITH {READINGS},
+_LIMITED = f"""{READINGS},
 limited AS (
     SELECT device_id, event_time, r.site, r.sensor_type, reading_value, status,
-           coalesce(c.upper_limit, p.upper_limit) AS applied_limit, change_id
+           coalesce(c.upper_limit, p.upper_limit) AS applied_limit, change_id,
+           coalesce(reading_value > applied_limit, false) AS above,
+           coalesce(reading_value > p.upper_limit, false) AS above_default
     FROM readings r
     LEFT JOIN sensor_profiles p ON p.sensor_type = r.sensor_type
     LEFT JOIN limit_changes c ON c.site = r.site AND c.sensor_type = r.sensor_type
                              AND epoch_us(valid_from) <= epoch_us(event_time)
     QUALIFY row_number() OVER (
         PARTITION BY device_id, event_time ORDER BY valid_from DESC, change_id DESC) = 1
-)
-SELECT * FROM limited WHERE status = 'ALERT' OR reading_value > applied_limit
+)"""
+
+ANOMALIES_WITH_SITE_LIMITS = f"""
+WITH {_LIMITED} SELECT * EXCLUDE (above, above_default) FROM limited WHERE status = 'ALERT' OR above
+"""
+
+LIMIT_CHANGE_IMPACT = f"""
+WITH {_LIMITED}
+SELECT change_id, c.site, c.sensor_type, upper_limit,
+       make_timestamp(epoch_us(valid_from)) AS valid_from,
+       count(*) FILTER (above AND NOT above_default) AS n_added,
+       count(*) FILTER (above_default AND NOT above) AS n_hidden
+FROM limit_changes c LEFT JOIN limited USING (change_id) GROUP BY ALL
 """
 
 ANOMALY_BURSTS = f"""

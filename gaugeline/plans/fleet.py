@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.operators import delivery, fleet, latency, series
 from gaugeline.plans.inputs import AS_OF, PERIOD_LENGTH, PERIOD_START, deliveries, readings
@@ -32,6 +33,23 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reading_gaps(readings(spark, data_dir, through="site"), listed)
 
 
+def gaps_left_by_backfill(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START
+) -> DataFrame:
+    """How much of each device's missing time since ``start`` the uploads recover."""
+    return fleet.gaps_left_by_backfill(
+        readings(spark, data_dir, through="site", since=start),
+        read_input(spark, data_dir, "backfill_readings").where(F.col("event_time") >= start),
+        read_input(spark, data_dir, "fleet_devices"),
+    )
+
+
+def misspelt_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device ids that are a listed one in another case or with padding, for producers to fix."""
+    listed = read_input(spark, data_dir, "fleet_devices")
+    return fleet.misspelt_devices(deliveries(spark, data_dir), listed)
+
+
 def clock_skew_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose clocks run ahead of or behind the fleet."""
     return latency.clock_skew(readings(spark, data_dir, through="device_id"))

@@ -38,6 +38,37 @@ FROM readings r LEFT JOIN fleet_devices USING (device_id)
 QUALIFY gap_seconds > 3 * if(interval_s > 0, interval_s::BIGINT, 60)
 """
 
+GAPS_LEFT_BY_BACKFILL = f"""
+WITH {READINGS},
+times AS (
+    SELECT unnest([false, true]) AS completed, device_id, epoch_us(event_time) AS us FROM readings
+    UNION SELECT true, device_id, epoch_us(event_time) FROM backfill_readings
+),
+gaps AS (
+    SELECT completed, device_id,
+           (lead(us) OVER (PARTITION BY completed, device_id ORDER BY us) - us) / 1e6 AS length
+    FROM times LEFT JOIN fleet_devices USING (device_id) WHERE us >= epoch_us({PERIOD_START})
+    QUALIFY length > 3 * if(interval_s > 0, interval_s::BIGINT, 60)
+)
+SELECT device_id, count(*) FILTER (NOT completed) AS n_gaps_before,
+       sum(if(completed, 0, length)) AS gap_seconds_before,
+       count(*) FILTER (completed) AS n_gaps_after,
+       sum(if(completed, length, 0)) AS gap_seconds_after
+FROM gaps GROUP BY ALL
+"""
+
+MISSPELT_DEVICES = f"""
+WITH {DELIVERIES},
+unlisted AS (
+    SELECT device_id, count(*) AS n_deliveries, max(arrived_at) AS last_arrived_at
+    FROM deliveries ANTI JOIN fleet_devices USING (device_id) GROUP BY ALL
+)
+SELECT u.device_id, min(f.device_id) AS listed_id, n_deliveries, last_arrived_at
+FROM unlisted u
+JOIN fleet_devices f ON lower(trim(u.device_id, ' ')) = lower(trim(f.device_id, ' '))
+GROUP BY ALL
+"""
+
 CLOCK_SKEW_BY_DEVICE = f"""
 WITH {READINGS},
 devices AS (

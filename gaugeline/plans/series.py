@@ -16,6 +16,11 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.stuck_stretches(_values(spark, data_dir))
 
 
+def unit_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When devices sent Fahrenheit or hectopascals, and how many false breaches that caused."""
+    return series.unit_switches(readings(spark, data_dir, through="unit"))
+
+
 def rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far from their own device's last 30 values."""
     return series.rolling_outliers(_values(spark, data_dir))

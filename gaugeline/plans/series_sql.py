@@ -16,6 +16,28 @@ SELECT device_id, min(event_time) AS stuck_from, max(event_time) AS stuck_until,
 FROM numbered GROUP BY device_id, reading_value, run HAVING count(*) >= 10
 """
 
+UNIT_SWITCHES = f"""
+WITH {READINGS},
+flagged AS (
+    SELECT device_id, event_time,
+           CASE WHEN (sensor_type, unit) IN (('temperature', 'F'), ('pressure', 'hPa'))
+                THEN unit END AS foreign_unit,
+           CASE foreign_unit WHEN 'F' THEN reading_value > 90 AND reading_value <= 194
+                             WHEN 'hPa' THEN reading_value > 110 AND reading_value <= 1100
+           END AS false_breach
+    FROM readings WHERE unit <> ''
+),
+numbered AS (
+    SELECT *, row_number() OVER {_SERIES}
+              - row_number() OVER (PARTITION BY device_id, foreign_unit ORDER BY event_time) AS run
+    FROM flagged
+)
+SELECT device_id, min(event_time) AS switched_from, max(event_time) AS switched_until,
+       foreign_unit AS unit, count(*) AS n_readings,
+       count(*) FILTER (false_breach) AS n_false_breaches
+FROM numbered WHERE foreign_unit IS NOT NULL GROUP BY device_id, foreign_unit, run
+"""
+
 ROLLING_OUTLIERS = f"""
 WITH {READINGS},
 histories AS (
@@ -27,7 +49,8 @@ histories AS (
 SELECT device_id, event_time, reading_value, list_avg(history) AS history_mean,
        list_stddev_samp(history) AS history_sigma,
        (reading_value - history_mean) / history_sigma AS score
-FROM histories WHERE len(history) = 30 AND list_min(history) < list_max(history) AND abs(score) > 2.5
+FROM histories
+WHERE len(history) = 30 AND list_min(history) < list_max(history) AND abs(score) > 2.5
 """
 
 RESAMPLE_TO_MINUTES = f"""

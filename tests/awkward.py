@@ -57,6 +57,7 @@ def _raw_readings(rng):
         )
         rows.append((*row[:field], other, *row[field + 1 :]))
     rows += [delivery("copied", 5, 95.0)] * 300
+    rows += [delivery(" BUSY", time, 150.0 + time / 10, unit="F") for time in range(0, 900, 40)]
 
     for time in (None, NAN, INF, -INF, _EPOCH - 1, _EPOCH + 4e9, 1.7e12):
         rows += [delivery(device, time, arrived=40) for device in ("busy", None)]
@@ -111,7 +112,7 @@ def tables(seed=7):
     """The rows of every input table, by name."""
     rng = random.Random(seed)
     raw = _raw_readings(rng)
-    listed = sorted({row[0] for row in raw} - {None, "lonely"}) + ["absent"]
+    listed = sorted({row[0] for row in raw} - {None, "lonely", " BUSY"}) + ["absent"]
     return {
         "raw_readings": raw,
         "ingest_lines": _ingest_lines(rng, raw),

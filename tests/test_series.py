@@ -31,6 +31,7 @@ WIDTHS = [7 * SECOND, timedelta(days=3)]
     [
         (series.reading_gaps, ["fleet_devices"], fleet_sql.READING_GAPS),
         (series.stuck_stretches, [], series_sql.STUCK_SENSORS),
+        (series.unit_switches, [], series_sql.UNIT_SWITCHES),
         (series.rolling_outliers, [], series_sql.ROLLING_OUTLIERS),
         (series.resample, [], series_sql.RESAMPLE_TO_MINUTES),
         (series.time_above_limit, ["sensor_profiles"], series_sql.TIME_ABOVE_LIMIT),
@@ -40,7 +41,7 @@ WIDTHS = [7 * SECOND, timedelta(days=3)]
             anomalies_sql.ANOMALIES_WITH_SITE_LIMITS,
         ),
     ],
-    ids=["gaps", "stuck", "outliers", "resample", "above", "site_limits"],
+    ids=["gaps", "stuck", "units", "outliers", "resample", "above", "site_limits"],
 )
 def test_the_slice_width_never_changes_a_result(spark, awkward_dir, operator, tables, sql, width):
     others = [read_input(spark, awkward_dir, name) for name in tables]

@@ -23,6 +23,14 @@ def rate_per_second(count: Column, span: timedelta) -> Column:
     return F.round(count / span.total_seconds(), 1)
 
 
+def zero_if_constant(value: Column | str, measure: Column) -> Column:
+    """A variance-like ``measure`` of ``value``, but exactly 0 where all values are equal.
+
+    Merging the partial aggregates of many tasks would leave a trace of floating-point error.
+    """
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(measure)
+
+
 def percentile_measures(
     value: Column, percents: Sequence[int], name: str, accuracy: int = SKETCH_ACCURACY
 ) -> list[Column]:

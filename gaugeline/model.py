@@ -45,7 +45,7 @@ UPPER_LIMITS = MappingProxyType(
     {"temperature": 90.0, "humidity": 85.0, "vibration": 8.0, "pressure": 110.0}
 )
 
-# Other units that devices are known to send, as (factor, offset): sent = standard * factor + offset.
+# Other units that some devices send, as (factor, offset): sent = standard * factor + offset.
 FOREIGN_UNITS = MappingProxyType({("temperature", "F"): (1.8, 32), ("pressure", "hPa"): (10, 0)})
 
 # The labels that producers put on readings.

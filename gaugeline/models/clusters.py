@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.measures import zero_if_constant
 from gaugeline.functions.values import clamp, has_finite_value
 from gaugeline.sources.scratch import materialize
 
@@ -21,7 +22,11 @@ def device_behaviour(readings: DataFrame, profiles: DataFrame, min_readings: int
         .join(scales, "sensor_type")
         .withColumn("z", clamp(departure, -_MAX_DEPARTURE, _MAX_DEPARTURE))
         .groupBy("device_id")
-        .agg(F.count("*").alias("n"), F.avg("z").alias("level"), F.stddev_pop("z").alias("spread"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("z").alias("level"),
+            zero_if_constant("z", F.stddev_pop("z")).alias("spread"),
+        )
         .where(F.col("n") >= min_readings)
         .drop("n")
     )
@@ -35,7 +40,7 @@ def cluster_devices(behaviour: DataFrame, k: int = 4, seed: int = 0) -> DataFram
     if points.isEmpty():
         return points.select(*behaviour.columns, F.lit(0).alias("cluster"))
 
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9).fit(points)
+    model = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=1e-9).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.measures import zero_if_constant
 from gaugeline.functions.times import epoch_micros, floor_div, micros
 from gaugeline.functions.values import has_finite_value, is_alert
 from gaugeline.model import DRIFT_CYCLE, WARN_SIGMAS
@@ -32,6 +33,11 @@ def fit_drift(
     """
     terms = {"s": "sin", "c": "cos", "y": "reading_value"}
     pairs = ("ss", "cc", "sc", "sy", "cy", "yy")
+
+    def covariance(pair: str) -> Column:
+        first, second = (terms[term] for term in pair)
+        return zero_if_constant(second, F.covar_pop(first, second)).alias(pair)
+
     moments = (
         readings.where(has_finite_value() & ~is_alert())
         .withColumns(_phase(cycle))
@@ -40,7 +46,7 @@ def fit_drift(
             F.count("*").alias("n_readings"),
             F.bit_count(F.bit_or(F.expr("shiftleft(1, sector)"))).alias("n_sectors"),
             *(F.avg(column).alias(term) for term, column in terms.items()),
-            *(F.covar_pop(terms[pair[0]], terms[pair[1]]).alias(pair) for pair in pairs),
+            *map(covariance, pairs),
         )
         .where((F.col("n_readings") >= min_readings) & (F.col("n_sectors") >= _MIN_SECTORS))
     )

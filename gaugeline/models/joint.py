@@ -96,8 +96,8 @@ def score_joint_behaviour(
 
     score = F.sqrt(sum(F.pow(f"surprise_{i}", 2) for i in count))
     departures = [
-        F.struct((F.pow(f"gap_{i}", 2) / covariance(i, i)).alias("z"), F.lit(types[i]).alias("type"))
-        for i in count
+        F.struct((F.pow(f"gap_{i}", 2) / covariance(i, i)).alias("z"), F.lit(kind).alias("type"))
+        for i, kind in enumerate(types)
     ]
     return rows.select(
         *minutes.columns,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.lambdas import bind
-from gaugeline.functions.measures import percentile_measures
+from gaugeline.functions.measures import percentile_measures, zero_if_constant
 from gaugeline.functions.times import period_number, period_start
 from gaugeline.functions.values import has_finite_value, is_above
 from gaugeline.model import DRIFT_CYCLE, WARN_SIGMAS
@@ -102,7 +102,7 @@ def _clip_pass_by_pass(
         groups = materialize(
             kept.groupBy(*key, "n_all").agg(
                 F.avg(value).alias("baseline"),
-                F.stddev_pop(value).alias("sigma"),
+                zero_if_constant(value, F.stddev_pop(value)).alias("sigma"),
                 F.count("*").alias("n_kept"),
                 F.lit(passes).alias("n_rounds"),
                 F.min(value).alias("lowest"),

@@ -66,7 +66,7 @@ def _behind_front() -> Column:
 
 
 def late_deliveries(deliveries: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """The deliveries that a stream would drop. ``lost`` says that no other one saves the reading."""
+    """The deliveries that a stream would drop. ``lost`` if no other one saves the reading."""
     judged = with_front(deliveries).withColumn("late", _behind_front() >= micros(lateness))
     late = materialize(
         judged.where("late").select(

@@ -124,7 +124,8 @@ def throughput_history(
     # A reading first counts at the tick that ends its minute. Readings outside all look-backs
     # fall under a null tick, which keeps their site in the result.
     tick = period_number("ingestion_time", MINUTE) + 1
-    counts = readings.groupBy("site", F.when(tick.between(earliest, end), tick).alias("tick")).count()
+    tick = F.when(tick.between(earliest, end), tick).alias("tick")
+    counts = readings.groupBy("site", tick).count()
     entries = F.collect_list(F.when(F.isnotnull("tick"), F.struct("tick", "count")))
     grid = (
         counts.groupBy("site")

@@ -43,13 +43,13 @@ def exact_percentiles(
     def reaches(rank: Column, percent: int) -> Column:
         return rank * 100 >= F.col(count) * percent
 
-    group, below = Window.partitionBy(*keys), F.col("_below")
-    holds_rank = [reaches(below + F.col("_size"), p) & ~reaches(below, p) for p in percents.values()]
+    group, below, size = Window.partitionBy(*keys), F.col("_below"), F.col("_size")
+    holds_rank = [reaches(below + size, p) & ~reaches(below, p) for p in percents.values()]
     wanted = (
         values.groupBy(*place)
         .agg(F.sum("_n").alias("_size"))
-        .withColumn("_below", F.sum("_size").over(so_far(group.orderBy("_bucket"))) - F.col("_size"))
-        .withColumn(count, F.sum("_size").over(group))
+        .withColumn("_below", F.sum(size).over(so_far(group.orderBy("_bucket"))) - size)
+        .withColumn(count, F.sum(size).over(group))
         .where(reduce(or_, holds_rank))
     )
 

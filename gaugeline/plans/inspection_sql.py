@@ -22,7 +22,8 @@ WHERE reading_value > upper_limit
 """
 
 TRAILING = f"""
-WITH {READINGS} SELECT {CLEAN_COLUMNS} FROM readings WHERE event_time >= {AS_OF} - INTERVAL 10 MINUTE
+WITH {READINGS}
+SELECT {CLEAN_COLUMNS} FROM readings WHERE event_time >= {AS_OF} - INTERVAL 10 MINUTE
 """
 
 LATEST = f"""
@@ -32,7 +33,8 @@ WITH {READINGS} SELECT {CLEAN_COLUMNS} FROM readings ORDER BY event_time DESC, d
 ROW_COUNT = "SELECT count(*) AS rows_total FROM raw_readings"
 
 COUNT_BY = """
-SELECT site, count(*) AS n_deliveries FROM raw_readings GROUP BY ALL ORDER BY n_deliveries DESC, site
+SELECT site, count(*) AS n_deliveries FROM raw_readings
+GROUP BY ALL ORDER BY n_deliveries DESC, site
 """
 
 STALENESS = f"SELECT last_ingested_at, seconds_since_last_row FROM ({FRESHNESS_OVERVIEW})"

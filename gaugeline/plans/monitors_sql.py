@@ -16,7 +16,8 @@ FROM deliveries GROUP BY ALL
 
 DEVICE_STATE_STREAM = f"""
 WITH {READINGS}
-SELECT {CLEAN_COLUMNS} FROM readings QUALIFY event_time = max(event_time) OVER (PARTITION BY device_id)
+SELECT {CLEAN_COLUMNS} FROM readings
+QUALIFY event_time = max(event_time) OVER (PARTITION BY device_id)
 """
 
 SITE_SILENCE_STREAM = f"""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
-    """``rows`` as constants in the plan. ``createDataFrame`` would start Python workers for them."""
+    """``rows`` as constants in the plan. ``createDataFrame`` would start Python workers."""
     row_type = StructType.fromDDL(schema)
     structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
     return spark.tvf.inline(F.array(*structs))

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.session import tune
@@ -53,8 +52,8 @@ class Namespace:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
-        """A new, empty schema in the shared folder that lasts as long as the application."""
-        name = f"telemetry_{uuid4().hex[:12]}"
+        """A new, empty schema in the shared folder. Its files go when the application ends."""
+        name = f"scratch_{uuid4().hex[:12]}"
         return cls.create(spark, name, scratch_path(spark, name))
 
 
@@ -192,6 +191,7 @@ class AppendTable(Table):
         if self._holds_rows(staged):
             staged.publish(label or f"load-{uuid4().hex}")
         else:
+            # An empty append would wake every stream that reads the table, and slow its listing.
             staged.remove()
 
     def appended(self, label: str) -> DataFrame:
@@ -205,7 +205,7 @@ class AppendTable(Table):
         self._update_catalog()
 
     def _holds_rows(self, written: Folder) -> bool:
-        """Even a write without rows leaves one file, which would wake every stream that reads."""
+        """Whether a finished write has any row. Even one without rows leaves a single file."""
         first, *others = written.names()
         reader = self.spark.read.schema(self.schema)
         return bool(others) or not reader.parquet((written / first).path).isEmpty()

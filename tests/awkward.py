@@ -51,10 +51,9 @@ def _raw_readings(rng):
     rows += _series(rng, "busy", "north", PROFILES[2], busy_times)
 
     # Redeliveries: the same again, later, or at the same moment with one field changed.
+    changes = [(7, at(3605)), (1, "🏭"), (2, "flow"), (3, NAN), (4, None), (5, "ALERT")]
     for row in rng.sample(rows, 400):
-        field, other = rng.choice(
-            [(0, row[0]), (7, at(3605)), (1, "🏭"), (2, "flow"), (3, NAN), (4, None), (5, "ALERT")]
-        )
+        field, other = rng.choice([(0, row[0]), *changes])
         rows.append((*row[:field], other, *row[field + 1 :]))
     rows += [delivery("copied", 5, 95.0)] * 300
     rows += [delivery(" BUSY", time, 150.0 + time / 10, unit="F") for time in range(0, 900, 40)]
@@ -78,7 +77,8 @@ def _ingest_lines(rng, raw):
                 record[name] = json.dumps(value)
         items = [item for item in record.items() if item[1] is not None or rng.random() < 0.5]
         rng.shuffle(items)
-        return json.dumps(dict(items), ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
+        escaped, indent = rng.random() < 0.5, rng.choice([None, 1])
+        return json.dumps(dict(items), ensure_ascii=escaped, indent=indent)
 
     # Deliberately broken payloads, made up for the tests.
     sound = delivery("pushed", 10)

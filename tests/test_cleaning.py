@@ -44,7 +44,8 @@ def test_first_delivery_wins_and_keyless_rows_go(clean):
 
 
 def test_ties_go_to_the_least_row_with_nulls_first_and_nan_last(spark):
-    rows = [delivery("d", 0, NAN, unit=None), delivery("d", 0, INF), delivery("d", 0, INF, unit=None)]
+    versions = [(NAN, None), (INF, "C"), (INF, None)]
+    rows = [delivery("d", 0, value, unit=unit) for value, unit in versions]
     for order in (rows, rows[::-1]):
         assert_rows(cleaned(spark, order).select("reading_value", "unit"), [(INF, None)])
 

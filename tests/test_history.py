@@ -47,8 +47,9 @@ def test_repeating_a_backfill_changes_nothing(spark, namespace, awkward_dir):
     for _ in range(2):
         rollup.repair(backfill)
         history.merge_backfill(backfill)
-    for table, sql in [(history, maintenance_sql.BACKFILL_MERGE), (rollup, maintenance_sql.ROLLUP_REPAIR)]:
-        assert_matches_sql(table.table.read().drop(EVENT_DATE), sql, awkward_dir)
+    merged, repaired = (kept.table.read().drop(EVENT_DATE) for kept in (history, rollup))
+    assert_matches_sql(merged, maintenance_sql.BACKFILL_MERGE, awkward_dir)
+    assert_matches_sql(repaired, maintenance_sql.ROLLUP_REPAIR, awkward_dir)
 
 
 def test_a_backfill_leaves_other_dates_and_deletes_emptied_groups(spark, two_days):

@@ -30,7 +30,8 @@ def payload(*absent, **changes):
 
 
 def lines(spark, payloads):
-    return frame(spark, [(n, "gate", at(n), text) for n, text in enumerate(payloads)], "ingest_lines")
+    rows = [(number, "gate", at(number), text) for number, text in enumerate(payloads)]
+    return frame(spark, rows, "ingest_lines")
 
 
 def test_rejects_carry_the_first_reason_that_applies(spark):
@@ -69,7 +70,8 @@ def test_sound_records_are_decoded_but_not_tidied(spark):
         (f" {payload(reading_value=66)}\t", {"reading_value": 66.0}),
         (payload(reading_value="NaN"), {"reading_value": NAN}),
         (payload(status=1, unit={"a": [1]}), {"status": "1", "unit": '{"a":[1]}'}),
-        (payload(device_id="", site=" A", event_time=0), {"device_id": "", "site": " A", "event_time": 0.0}),
+        (payload(device_id="", site=" A"), {"device_id": "", "site": " A"}),
+        (payload(event_time=0), {"event_time": 0.0}),
     ]
     accepted, rejected = ingest_json(lines(spark, [text for text, _ in cases]))
     assert rejected.isEmpty()

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE
-from gaugeline.models import breach, forecast, joint, status
+from gaugeline.models import breach, clusters, drift, forecast, joint, status
 from gaugeline.plans import models as jobs
 from gaugeline.plans.inputs import CUT, readings
 from gaugeline.sources.files import read_input
 from tests.compare import assert_rows, finite_records, grouped, records, tuples
-from tests.rows import at, cleaned, delivery
+from tests.rows import PROFILES, at, cleaned, delivery, frame
 
 
 def minute_of(row):
@@ -32,8 +32,8 @@ def design(rows):
 
 
 def least_squares(rows):
-    fits = {}
-    for (device,), series in grouped([r for r in rows if r["status"] != "ALERT"], "device_id").items():
+    fits, normal = {}, [row for row in rows if row["status"] != "ALERT"]
+    for (device,), series in grouped(normal, "device_id").items():
         if len(series) >= 20 and len({phase(row) // 30 for row in series}) >= 4:
             values = np.array([row["reading_value"] for row in series])
             weights = np.linalg.lstsq(design(series), values)[0]
@@ -65,13 +65,25 @@ def test_drift_outliers_are_scored_by_the_earlier_fit(spark, any_dir):
     assert_rows(jobs.drift_residual_outliers(spark, any_dir), expected)
 
 
+def test_a_frozen_device_has_exactly_no_spread_and_is_not_scored(spark):
+    values = [0.1, 61.337, 64.903, 70.007]
+    rows = [delivery(str(value), -7.0 * step, value) for value in values for step in range(1, 200)]
+    frozen = cleaned(spark, rows).repartition(7)
+    fits = drift.fit_drift(frozen)
+    assert tuples(fits.select("amplitude", "noise_sigma")) == [(0.0, 0.0)] * 4
+    assert drift.drift_outliers(cleaned(spark, [delivery("0.1", 5, 80.0)]), fits).isEmpty()
+    behaviour = clusters.device_behaviour(frozen, frame(spark, PROFILES, "sensor_profiles"))
+    assert tuples(behaviour.select("spread")) == [(0.0,)] * 4
+
+
 def minute_series(clean):
     normal = [row for row in finite_records(clean) if row["status"] != "ALERT"]
     means = {}
     for row in normal:
         row["minute"] = minute_of(row)
     for (*key, minute), rows in grouped(normal, "site", "sensor_type", "minute").items():
-        means.setdefault(tuple(key), {})[minute] = statistics.fmean(r["reading_value"] for r in rows)
+        mean = statistics.fmean(row["reading_value"] for row in rows)
+        means.setdefault(tuple(key), {})[minute] = mean
     return means
 
 
@@ -143,7 +155,7 @@ def test_status_bands_fall_back_from_unit_to_type(spark):
     cases = [("temperature", "F"), ("temperature", "C"), (" Temperature", None), ("flow", "C")]
     new = [delivery("d", n, 150, kind=kind, unit=unit) for n, (kind, unit) in enumerate(cases)]
     predicted = status.predict_status(cleaned(spark, new), model).orderBy("event_time")
-    assert tuples(predicted.select("predicted_status")) == [("WARN",), ("ALERT",), ("ALERT",), ("OK",)]
+    assert [row.predicted_status for row in predicted.collect()] == ["WARN", "ALERT", "ALERT", "OK"]
 
 
 def test_breach_cases_and_outcomes(spark, any_dir):
@@ -179,13 +191,15 @@ def test_breach_training_and_features_do_not_see_the_future(spark, awkward_dir):
     profiles = read_input(spark, awkward_dir, "sensor_profiles")
     whole = breach.breach_cases(clean, profiles)
     past = breach.breach_cases(clean.where(F.col("event_time") < CUT), profiles)
-    assert_rows(whole.where(F.col("window_start") < CUT).drop("breached"), tuples(past.drop("breached")))
+    earlier = whole.where(F.col("window_start") < CUT)
+    assert_rows(earlier.drop("breached"), tuples(past.drop("breached")))
     weights = [breach.train_breach_model(cases, CUT) for cases in (whole, past)]
     assert_rows(weights[0], tuples(weights[1]), tolerance=1e-6)
 
 
 def test_devices_are_clustered_around_their_means(spark, any_dir):
-    profiles = {row[0]: row for row in tuples(read_input(spark, any_dir, "sensor_profiles")) if row[3]}
+    cycling = read_input(spark, any_dir, "sensor_profiles").where("amplitude > 0")
+    profiles = {row[0]: row for row in tuples(cycling)}
     known = [r for r in finite_records(readings(spark, any_dir)) if r["sensor_type"] in profiles]
     expected = []
     for (device,), rows in grouped(known, "device_id").items():
@@ -199,32 +213,33 @@ def test_devices_are_clustered_around_their_means(spark, any_dir):
         return
 
     points = np.column_stack([result["level"], result["spread"]])
-    clusters = result["cluster"].to_numpy()
-    assert set(clusters) == {0, 1, 2, 3}
-    centres = np.array([points[clusters == number].mean(axis=0) for number in range(4)])
+    assigned = result["cluster"].to_numpy()
+    assert set(assigned) == {0, 1, 2, 3}
+    centres = np.array([points[assigned == number].mean(axis=0) for number in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-    assert (distances.argmin(axis=1) == clusters).all()
+    assert (distances.argmin(axis=1) == assigned).all()
     assert distances.min(axis=1).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
 
 
 def test_joint_scores_are_mahalanobis_distances(spark):
-    rng, usual = random.Random(1), {"temperature": 65, "humidity": 45, "vibration": 3, "pressure": 100}
+    rng = random.Random(1)
+    usual = {"temperature": 65, "humidity": 45, "vibration": 3, "pressure": 100}
 
     def minute(number, **moves):
         together = rng.gauss(0, 1)
-        return [
-            delivery(kind, number * 60, level + moves.get(kind, together + rng.gauss(0, 0.1)), kind=kind)
-            for kind, level in usual.items()
-        ]
+        moves = {kind: together + rng.gauss(0, 0.1) for kind in usual} | moves
+        return [delivery(kind, number * 60, usual[kind] + moves[kind], kind=kind) for kind in usual]
 
-    history = joint.site_minutes(cleaned(spark, [row for n in range(100) for row in minute(-n - 1)]))
+    earlier = [row for number in range(100) for row in minute(-number - 1)]
+    history = joint.site_minutes(cleaned(spark, earlier))
     in_step = minute(0, **dict.fromkeys(usual, 1.5))
     out_of_step = minute(1, **dict.fromkeys(usual, 1.0) | {"humidity": -1.5})
     incomplete = minute(2, **dict.fromkeys(usual, 1.0))[1:3]
     later = joint.site_minutes(cleaned(spark, in_step + out_of_step + incomplete))
     model = joint.fit_joint_behaviour(history)
     scored = records(joint.score_joint_behaviour(later, model).orderBy("window_start"))
-    assert [(row["n_types"], row["is_odd"]) for row in scored] == [(4, False), (4, True), (2, False)]
+    assert [row["n_types"] for row in scored] == [4, 4, 2]
+    assert [row["is_odd"] for row in scored] == [False, True, False]
     assert (scored[1]["window_start"], scored[1]["main_type"]) == (at(60), "humidity")
 
     past = np.array(tuples(history.select(*usual)))

@@ -33,7 +33,8 @@ def test_look_backs_reach_the_scan_of_a_stored_table(spark, namespace, small_dir
 
 
 def test_jobs_over_raw_rows_read_only_what_they_need(spark, small_dir):
-    assert "GreaterThanOrEqual(event_time" in executed_plan(report_jobs.anomaly_feed(spark, small_dir))
+    feed = executed_plan(report_jobs.anomaly_feed(spark, small_dir))
+    assert "GreaterThanOrEqual(event_time" in feed
     read = "ReadSchema: struct<device_id:string,event_time:double,arrived_at:timestamp>"
     assert read in executed_plan(report_jobs.freshness_overview(spark, small_dir))
 

@@ -55,7 +55,8 @@ def smoothed_one_by_one(clean, half_life=MINUTE):
         average, previous = rows[0]["reading_value"], rows[0]["event_time"]
         for row in rows:
             kept = 0.5 ** ((row["event_time"] - previous) / half_life)
-            average, previous = kept * average + (1 - kept) * row["reading_value"], row["event_time"]
+            average = kept * average + (1 - kept) * row["reading_value"]
+            previous = row["event_time"]
             yield device, previous, row["reading_value"], average
 
 

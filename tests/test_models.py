@@ -66,14 +66,15 @@ def test_drift_outliers_are_scored_by_the_earlier_fit(spark, any_dir):
 
 
 def test_a_frozen_device_has_exactly_no_spread_and_is_not_scored(spark):
-    values = [0.1, 61.337, 64.903, 70.007]
+    values = [round(60 + step * 0.137, 3) for step in range(50)]
     rows = [delivery(str(value), -7.0 * step, value) for value in values for step in range(1, 200)]
     frozen = cleaned(spark, rows).repartition(7)
     fits = drift.fit_drift(frozen)
-    assert tuples(fits.select("amplitude", "noise_sigma")) == [(0.0, 0.0)] * 4
-    assert drift.drift_outliers(cleaned(spark, [delivery("0.1", 5, 80.0)]), fits).isEmpty()
+    assert tuples(fits.select("amplitude", "noise_sigma")) == [(0.0, 0.0)] * 50
+    thawed = cleaned(spark, [delivery(str(value), 5, 80.0) for value in values])
+    assert drift.drift_outliers(thawed, fits).isEmpty()
     behaviour = clusters.device_behaviour(frozen, frame(spark, PROFILES, "sensor_profiles"))
-    assert tuples(behaviour.select("spread")) == [(0.0,)] * 4
+    assert tuples(behaviour.select("spread")) == [(0.0,)] * 50
 
 
 def minute_series(clean):

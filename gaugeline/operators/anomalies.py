@@ -1,11 +1,12 @@
 """Find anomalous readings and put them in context."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import MINUTE, period_number, period_start, shift
+from gaugeline.functions.times import MINUTE, micros, period_number, period_start, shift
 from gaugeline.functions.values import (
     Limits,
     has_finite_value,
@@ -19,7 +20,8 @@ from gaugeline.operators.rollup import SERIES_KEY
 from gaugeline.operators.slices import (
     SLICE,
     SLICE_WIDTH,
-    from_other_slices,
+    fitting_slice_width,
+    slice_edges,
     sliced,
     so_far,
     within_slice,
@@ -61,7 +63,7 @@ def status_agreement(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _suspects_with_site_limit(
-    readings: DataFrame, limit_changes: DataFrame, profiles: DataFrame, slice_width: timedelta
+    readings: DataFrame, limit_changes: DataFrame, profiles: DataFrame, width: timedelta | None
 ) -> DataFrame:
     """Add ``default_limit``, and the ``applied_limit`` and ``change_id`` in force at event time.
 
@@ -81,7 +83,7 @@ def _suspects_with_site_limit(
         F.max(F.struct("change_id", "upper_limit")).alias("change")
     )
     timeline = materialize(candidates.unionByName(changes, allowMissingColumns=True))
-    timeline = sliced(timeline, slice_width)
+    timeline = sliced(timeline, width or fitting_slice_width(timeline, SERIES_KEY))
 
     changes_first = within_slice(SERIES_KEY).orderBy("event_time", F.isnull("change"))
     in_force = F.coalesce("slice_change", "earlier_change")
@@ -91,7 +93,7 @@ def _suspects_with_site_limit(
             "slice_change", F.last("change", ignorenulls=True).over(so_far(changes_first))
         )
         .where(F.isnull("change"))
-        .join(from_other_slices(timeline, SERIES_KEY, earlier=["change"]), [SLICE, *SERIES_KEY])
+        .join(slice_edges(timeline, SERIES_KEY, earlier=["change"]), [SLICE, *SERIES_KEY])
         .withColumns({"applied_limit": limit, "change_id": in_force["change_id"]})
     )
 
@@ -100,7 +102,7 @@ def anomalies_under_site_limits(
     readings: DataFrame,
     limit_changes: DataFrame,
     profiles: DataFrame,
-    slice_width: timedelta = SLICE_WIDTH,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Anomalies judged by the limit in force at their site at their event time.
 
@@ -116,7 +118,7 @@ def limit_change_impact(
     readings: DataFrame,
     limit_changes: DataFrame,
     profiles: DataFrame,
-    slice_width: timedelta = SLICE_WIDTH,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Every limit change with the breaches that it added to, and hid from, those of the default."""
     now, by_default = is_above(F.col("applied_limit")), is_above(F.col("default_limit"))
@@ -199,14 +201,18 @@ def top_anomalous_devices(
 
 
 def anomaly_context(
-    readings: DataFrame, lookback: timedelta = 5 * MINUTE, limits: Limits = UPPER_LIMITS
+    readings: DataFrame,
+    lookback: timedelta = 5 * MINUTE,
+    limits: Limits = UPPER_LIMITS,
+    slice_width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """For each anomaly, the device's normal readings in the ``lookback`` before, and its recovery.
 
-    A sliding frame would add up the whole look-back again for every row. Instead, slices are as
-    long as the look-back, which then consists of the tail of one slice and the head of the next.
-    Each anomaly puts a probe at both ends to read those two running totals.
+    A sliding frame would add up the whole look-back again for every row. But a look-back is just
+    the tail of one slice, some whole slices and the head of another. So each anomaly puts a probe
+    at both ends to read running totals, and adds the totals of the slices between.
     """
+    width = timedelta(microseconds=math.gcd(micros(lookback), micros(slice_width)))
     anomalous, time = is_anomaly(limits), F.col("event_time")
     positions = F.when(anomalous, F.array(time, shift(time, -lookback))).otherwise(F.array(time))
     timeline = readings.where(has_finite_value()).select(
@@ -216,37 +222,49 @@ def anomaly_context(
         F.explode(positions).alias("event_time"),
     )
     is_probe = F.isnotnull("anomaly_time")
-    normal_value, normal_time = F.when(~is_probe, F.col("reading_value")), F.when(~is_probe, time)
-    timeline = sliced(timeline, lookback)
+    timeline = (
+        sliced(timeline, width)
+        .repartition(SLICE, "device_id")
+        .withColumn("normal_value", F.when(~is_probe, F.col("reading_value")))
+        .withColumn("normal_time", F.when(~is_probe, time))
+    )
 
     head = so_far(within_slice().orderBy("event_time"))
     tail = so_far(within_slice().orderBy(F.desc("event_time"), is_probe))
     at_anomaly = time == F.col("anomaly_time")
-    probes = timeline.withColumns(
-        {
-            "n": F.when(at_anomaly, F.count(normal_value).over(head)).otherwise(
-                F.count(normal_value).over(tail)
-            ),
-            "total": F.when(at_anomaly, F.sum(normal_value).over(head)).otherwise(
-                F.sum(normal_value).over(tail)
-            ),
-            "last_value": F.last(normal_value, ignorenulls=True).over(head),
-            "next_time": F.min(normal_time).over(tail),
-        }
+    totals = {"n": F.count("normal_value"), "sum": F.sum("normal_value")}
+    probes = timeline.select(
+        "*",
+        *(
+            F.when(at_anomaly, total.over(head)).otherwise(total.over(tail)).alias(f"{name}_at_end")
+            for name, total in totals.items()
+        ),
+        F.last("normal_value", ignorenulls=True).over(head).alias("last_value"),
+        F.min("normal_time").over(tail).alias("next_time"),
     ).where(is_probe)
 
-    normals = timeline.withColumns({"value": normal_value, "time": normal_time})
-    outside = from_other_slices(normals, ["device_id"], earlier=["value"], later=["time"])
-    last_normal = F.when(at_anomaly, F.coalesce("last_value", "earlier_value"))
-    recovery = F.when(at_anomaly, F.coalesce("next_time", "later_time"))
+    per_slice = [total.alias(name) for name, total in totals.items()]
+    slices = slice_edges(timeline, ["device_id"], ["normal_value"], ["normal_time"], per_slice)
+    n_between = lookback // width - 1
+    between = Window.partitionBy("device_id").orderBy(SLICE).rangeBetween(-n_between, -1)
+    slices = slices.withColumns(
+        {f"{name}_between": F.sum(name).over(between) if n_between else F.lit(0) for name in totals}
+    )
+
+    def of_anomaly(*candidates: str) -> Column:
+        return F.max(F.when(at_anomaly, F.coalesce(*candidates)))
+
+    def in_lookback(name: str) -> Column:
+        return F.zeroifnull(F.sum(f"{name}_at_end")) + F.zeroifnull(of_anomaly(f"{name}_between"))
+
     return (
-        probes.join(outside, [SLICE, "device_id"])
+        probes.join(slices, [SLICE, "device_id"])
         .groupBy("device_id", F.col("anomaly_time").alias("event_time"))
         .agg(
-            F.max("reading_value").alias("reading_value"),
-            F.sum("n").alias("n_before"),
-            F.try_divide(F.sum("total"), F.sum("n")).alias("avg_before"),
-            F.max(last_normal).alias("last_normal_value"),
-            F.max(recovery).alias("recovered_at"),
+            of_anomaly("reading_value").alias("reading_value"),
+            in_lookback("n").alias("n_before"),
+            F.try_divide(in_lookback("sum"), in_lookback("n")).alias("avg_before"),
+            of_anomaly("last_value", "earlier_normal_value").alias("last_normal_value"),
+            of_anomaly("next_time", "later_normal_time").alias("recovered_at"),
         )
     )

@@ -10,6 +10,7 @@ from gaugeline.functions.times import MINUTE, SECOND, Time, floor_div, micros, m
 from gaugeline.operators.cleaning import deduplicate
 from gaugeline.operators.metrics import side_by_side
 from gaugeline.operators.series import reading_gaps
+from gaugeline.operators.slices import fitting_slice_width
 from gaugeline.sources.scratch import materialize
 
 
@@ -80,9 +81,10 @@ def gaps_left_by_backfill(readings: DataFrame, backfill: DataFrame, fleet: DataF
     columns = ["device_id", "event_time", "site"]
     streamed = materialize(readings.select(*columns))
     completed = deduplicate(streamed.unionByName(backfill.select(*columns)))
+    width = fitting_slice_width(streamed)
 
     def totals(rows: DataFrame, when: str) -> tuple[DataFrame, dict[str, Column]]:
         measures = {f"n_gaps_{when}": F.count("*"), f"gap_seconds_{when}": F.sum("gap_seconds")}
-        return reading_gaps(rows, fleet), measures
+        return reading_gaps(rows, fleet, slice_width=width), measures
 
     return side_by_side(["device_id"], totals(streamed, "before"), totals(completed, "after"))

@@ -3,7 +3,6 @@
 All take clean readings and work slice by slice, as :mod:`gaugeline.operators.slices` explains.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,6 +32,7 @@ from gaugeline.model import UPPER_LIMITS, WARN_SIGMAS
 from gaugeline.operators.slices import (
     SLICE,
     SLICE_WIDTH,
+    before,
     equal_runs,
     look_back,
     sliced,
@@ -41,8 +41,9 @@ from gaugeline.operators.slices import (
     within_slice,
 )
 
-# After this many half-lives a weight is exactly 0 in double precision.
-_HALF_LIVES_TO_ZERO = 1075
+# A double can hold the weights of 512 half-lives. After three such eras a weight is exactly 0.
+_HALF_LIVES_PER_ERA = 512
+_ERAS_TO_ZERO = 3
 
 
 def finite_series(readings: DataFrame) -> DataFrame:
@@ -222,39 +223,31 @@ def smooth(
     """
     # Weights are relative to the start of the slice and must stay far from overflowing.
     width = min(slice_width, 32 * half_life)
+    start = period_start(F.col(SLICE), width)
 
-    def fade(start: Time, end: Time) -> Column:
-        return F.pow(0.5, micros_between(start, end) / micros(half_life))
+    def faded_step(window: WindowSpec, old_value: str, old_time: str, new_value: str) -> Column:
+        step = F.lag(old_value).over(window) - F.col(new_value)
+        return F.coalesce(step * _fade(F.lag(old_time).over(window), start, half_life), F.lit(0.0))
 
-    slice_start = period_start(F.col(SLICE), width)
     inside = within_slice().orderBy("event_time")
-    step = F.lag("reading_value").over(inside) - F.col("reading_value")
     stepped = sliced(finite_series(readings), width).withColumn(
-        "step", F.coalesce(step * fade(F.lag("event_time").over(inside), slice_start), F.lit(0.0))
-    )
-
-    slices = stepped.groupBy(SLICE, "device_id").agg(
-        F.sum("step").alias("inner_steps"),
-        F.min_by("reading_value", "event_time").alias("first_value"),
-        F.max_by("reading_value", "event_time").alias("last_value"),
-        F.max("event_time").alias("last_time"),
+        "step", faded_step(inside, "reading_value", "event_time", "reading_value")
     )
     across = Window.partitionBy("device_id").orderBy(SLICE)
-    step_in = F.lag("last_value").over(across) - F.col("first_value")
-    slices = slices.withColumn(
-        "step_in",
-        F.coalesce(step_in * fade(F.lag("last_time").over(across), slice_start), F.lit(0.0)),
-    )
-    memory = across.rangeBetween(-math.ceil(_HALF_LIVES_TO_ZERO * half_life / width) - 1, -1)
-    total = F.struct(slice_start.alias("at"), (F.col("step_in") + F.col("inner_steps")).alias("of"))
-    carried = F.aggregate(
-        "earlier", F.col("step_in"), lambda sum_, old: sum_ + old.of * fade(old.at, slice_start)
-    )
-    carries = slices.withColumn("earlier", F.collect_list(total).over(memory)).select(
-        SLICE, "device_id", carried.alias("carried")
+    earlier_steps = _faded_sum_before(F.col("step_in") + F.col("inner_steps"), start, half_life)
+    carries = (
+        stepped.groupBy(SLICE, "device_id")
+        .agg(
+            F.sum("step").alias("inner_steps"),
+            F.min_by("reading_value", "event_time").alias("first_value"),
+            F.max_by("reading_value", "event_time").alias("last_value"),
+            F.max("event_time").alias("last_time"),
+        )
+        .withColumn("step_in", faded_step(across, "last_value", "last_time", "first_value"))
+        .select(SLICE, "device_id", (earlier_steps + F.col("step_in")).alias("carried"))
     )
 
-    trail = (F.col("carried") + F.col("steps_so_far")) * fade(slice_start, "event_time")
+    trail = (F.col("carried") + F.col("steps_so_far")) * _fade(start, "event_time", half_life)
     return (
         stepped.withColumn("steps_so_far", F.sum("step").over(so_far(inside)))
         .join(carries, [SLICE, "device_id"])
@@ -265,3 +258,22 @@ def smooth(
             (F.col("reading_value") + trail).alias("smoothed_value"),
         )
     )
+
+
+def _fade(start: Time, end: Time, half_life: timedelta) -> Column:
+    return F.pow(0.5, micros_between(start, end) / micros(half_life))
+
+
+def _faded_sum_before(amount: Column, time: Column, half_life: timedelta) -> Column:
+    """The sum of ``amount`` over a device's earlier rows, each faded from its own ``time``."""
+    length = _HALF_LIVES_PER_ERA * half_life
+    era = period_number(time, length)
+    at_era_end = amount * _fade(time, period_start(era + 1, length), half_life)
+    by_era = Window.partitionBy("device_id").orderBy(era)
+    frames = [before(Window.partitionBy("device_id", era).orderBy(time))]
+    frames += [by_era.rangeBetween(-age, -age) for age in range(1, _ERAS_TO_ZERO + 1)]
+    return sum(
+        F.coalesce(F.sum(at_era_end).over(frame), F.lit(0.0))
+        * _fade(period_start(era + 1 - age, length), time, half_life)
+        for age, frame in enumerate(frames)
+    )

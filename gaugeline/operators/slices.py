@@ -3,8 +3,8 @@
 A window partitioned by device sorts all of a busy device's readings in one task. Here a series is
 cut into slices of event time that are processed in parallel. Only a few rows per slice go on to a
 second window, which joins the slices up again. That window grows with the time covered, not with
-how often a device reports. The slice width changes how work is spread, never the result; choose a
-narrower one for sensors that report many thousand times a second.
+how often a device reports. The slice width changes how work is spread, never the result.
+:func:`fitting_slice_width` picks one that suits the busiest series.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,14 +13,30 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import MINUTE, period_number
+from gaugeline.functions.times import MINUTE, SECOND, period_number
 
 SLICE_WIDTH = 5 * MINUTE
+_NARROWER_WIDTHS = (MINUTE, 10 * SECOND, SECOND, SECOND / 10)
 
 # Name of the column that holds a row's slice number.
 SLICE = "_slice"
 
 
+def fitting_slice_width(
+    rows: DataFrame, keys: Sequence[str] = ("device_id",), max_rows: int = 1_000_000
+) -> timedelta:
+    """The widest slice that holds no more than about ``max_rows`` of any one series.
+
+    This scans the key and time columns, so pass rows that are cheap to read.
+    """
+    if rows.count() <= max_rows:
+        return SLICE_WIDTH
+    sizes = sliced(rows.dropna(subset=[*keys, "event_time"])).groupBy(*keys, SLICE).count()
+    busiest = sizes.agg(F.max("count")).first()[0] or 0
+    widths = (SLICE_WIDTH, *_NARROWER_WIDTHS)
+    return next((w for w in widths if busiest * (w / SLICE_WIDTH) <= max_rows), widths[-1])
+
+
 def sliced(rows: DataFrame, width: timedelta = SLICE_WIDTH) -> DataFrame:
     """Add the slice number of each row's ``event_time``."""
     # A join on a nullable number would push a null test into one side's scan only. The two sides
@@ -146,13 +162,18 @@ def equal_runs(
     return runs.select("device_id", "first_time", "last_time", column, "n_readings", *sums)
 
 
-def from_other_slices(
-    rows: DataFrame, keys: Sequence[str], earlier: Sequence[str] = (), later: Sequence[str] = ()
+def slice_edges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    earlier: Sequence[str] = (),
+    later: Sequence[str] = (),
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """For each slice of :func:`sliced` rows, the nearest non-null values outside it.
 
     ``earlier_<column>`` is the last value before the slice and ``later_<column>`` the first one
-    after it, however far away. Join the result to the rows by ``keys`` and the slice number.
+    after it, however far away. ``totals`` are further aggregates over the slice itself. Join the
+    result to the rows by ``keys`` and the slice number.
     """
 
     def time_of(name: str) -> Column:
@@ -161,6 +182,7 @@ def from_other_slices(
     edges = rows.groupBy(*keys, SLICE).agg(
         *(F.max_by(name, time_of(name)).alias(f"earlier_{name}") for name in earlier),
         *(F.min_by(name, time_of(name)).alias(f"later_{name}") for name in later),
+        *totals,
     )
     series = Window.partitionBy(*keys)
     sides = {f"earlier_{name}": series.orderBy(SLICE) for name in earlier}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import anomalies, incidents
-from gaugeline.plans.inputs import readings
+from gaugeline.plans.inputs import readings, slice_width
 from gaugeline.sources.files import read_input
 
 
@@ -56,7 +56,8 @@ def top_anomalous_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a device read in the five minutes before each anomaly, and when it recovered."""
-    return anomalies.anomaly_context(readings(spark, data_dir))
+    width = slice_width(spark, data_dir)
+    return anomalies.anomaly_context(readings(spark, data_dir), slice_width=width)
 
 
 def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:

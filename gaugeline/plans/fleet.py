@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators import delivery, fleet, latency, series
-from gaugeline.plans.inputs import AS_OF, PERIOD_LENGTH, PERIOD_START, deliveries, readings
+from gaugeline.plans.inputs import (
+    AS_OF,
+    PERIOD_LENGTH,
+    PERIOD_START,
+    deliveries,
+    readings,
+    slice_width,
+)
 from gaugeline.sources.files import read_input
 
 
@@ -30,7 +37,8 @@ def device_completeness(
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each device's series, for requesting backfills."""
     listed = read_input(spark, data_dir, "fleet_devices")
-    return series.reading_gaps(readings(spark, data_dir, through="site"), listed)
+    width = slice_width(spark, data_dir)
+    return series.reading_gaps(readings(spark, data_dir, through="site"), listed, slice_width=width)
 
 
 def gaps_left_by_backfill(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.model import RAW_FIELDS
 from gaugeline.operators.cleaning import ON_ARRIVAL, clean_readings, normalize_types
+from gaugeline.operators.slices import fitting_slice_width
 from gaugeline.sources.files import read_input
 
 # A data folder is a recording, so jobs over it take their times from these defaults and not from
@@ -54,6 +55,11 @@ def readings(
     return clean_readings(raw, ON_ARRIVAL, only=wanted)
 
 
+def slice_width(spark: SparkSession, data_dir: str) -> timedelta:
+    """A slice width that spreads the folder's busiest device over enough tasks."""
+    return fitting_slice_width(deliveries(spark, data_dir))
+
+
 def loads(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
     """``rows`` split by arrival at the ascending ``cuts``. A row on a cut is in the later load."""
     arrived = F.col("arrived_at")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import baselines, series
-from gaugeline.plans.inputs import readings
+from gaugeline.plans.inputs import readings, slice_width
 from gaugeline.sources.files import read_input
 
 
@@ -13,33 +13,39 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors frozen on one value, a fault that no upper limit catches."""
-    return series.stuck_stretches(_values(spark, data_dir))
+    width = slice_width(spark, data_dir)
+    return series.stuck_stretches(_values(spark, data_dir), slice_width=width)
 
 
 def unit_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """When devices sent Fahrenheit or hectopascals, and how many false breaches that caused."""
-    return series.unit_switches(readings(spark, data_dir, through="unit"))
+    width = slice_width(spark, data_dir)
+    return series.unit_switches(readings(spark, data_dir, through="unit"), slice_width=width)
 
 
 def rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far from their own device's last 30 values."""
-    return series.rolling_outliers(_values(spark, data_dir))
+    width = slice_width(spark, data_dir)
+    return series.rolling_outliers(_values(spark, data_dir), slice_width=width)
 
 
 def resample_to_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All devices on a common one-minute grid, bridging short holes only."""
-    return series.resample(_values(spark, data_dir))
+    width = slice_width(spark, data_dir)
+    return series.resample(_values(spark, data_dir), slice_width=width)
 
 
 def smoothed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's series smoothed with a half-life of one minute."""
-    return series.smooth(_values(spark, data_dir))
+    width = slice_width(spark, data_dir)
+    return series.smooth(_values(spark, data_dir), slice_width=width)
 
 
 def time_above_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each device spent above its limit per day."""
     profiles = read_input(spark, data_dir, "sensor_profiles")
-    return series.time_above_limit(_values(spark, data_dir), profiles)
+    width = slice_width(spark, data_dir)
+    return series.time_above_limit(_values(spark, data_dir), profiles, slice_width=width)
 
 
 def level_shift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:

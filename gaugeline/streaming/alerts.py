@@ -20,6 +20,7 @@ from gaugeline.operators.incidents import (
     coincident_anomalies,
 )
 from gaugeline.operators.rollup import sliding_anomaly_rate
+from gaugeline.operators.slices import fitting_slice_width
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, Namespace, SnapshotTable
 from gaugeline.streaming.sinks import Feed, append_stream, for_each_batch
@@ -132,8 +133,9 @@ class AlarmWatch:
 
         settled = rows.where((role != _LAST_CHANGE) & (time <= mark))
         alarms = carried.where(role == _LAST_CHANGE)
-        evidence = alarm_evidence(settled, self._evidence).where(is_new)
-        self.transitions.append(alarm_changes(evidence.unionByName(alarms)).where(is_new), label)
+        width = fitting_slice_width(rows)
+        evidence = alarm_evidence(settled, self._evidence, width).where(is_new).unionByName(alarms)
+        self.transitions.append(alarm_changes(evidence, width).where(is_new), label)
 
         changes = self.transitions.appended(label).withColumns(
             {"anomalous": F.col("transition") == "raised", "role": F.lit(_LAST_CHANGE)}

@@ -75,10 +75,11 @@ class JsonIngest:
         """Land all present lines in one batch. With a ``label`` it is safe to retry."""
         self._land_backlog(self._lines.read(), label)
 
-    def start(self, every: timedelta | None = None) -> StreamingQuery:
-        """Land the lines that no earlier stream has landed."""
+    def start(self, every: timedelta | None = None, batch_bytes: int = 2**38) -> StreamingQuery:
+        """Land the lines that no earlier stream has landed, about ``batch_bytes`` at a time."""
+        lines = self._lines.stream(maxBytesPerTrigger=str(batch_bytes))
         land = self._land_backlog if every is None else self._land
-        return for_each_batch(self._lines.stream(), self.raw, land, every)
+        return for_each_batch(lines, self.raw, land, every)
 
     def _land_backlog(self, lines: DataFrame, label: str | None) -> None:
         self._land(spread(lines), label)

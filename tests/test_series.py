@@ -7,6 +7,7 @@ import pytest
 
 from gaugeline.functions.times import MINUTE, SECOND
 from gaugeline.operators import anomalies, baselines, series
+from gaugeline.operators.slices import fitting_slice_width
 from gaugeline.plans import anomalies_sql, fleet_sql, series_sql
 from gaugeline.plans import series as jobs
 from gaugeline.plans.inputs import readings
@@ -33,6 +34,7 @@ WIDTHS = [7 * SECOND, timedelta(days=3)]
         (series.stuck_stretches, [], series_sql.STUCK_SENSORS),
         (series.unit_switches, [], series_sql.UNIT_SWITCHES),
         (series.rolling_outliers, [], series_sql.ROLLING_OUTLIERS),
+        (anomalies.anomaly_context, [], anomalies_sql.ANOMALY_CONTEXT),
         (series.resample, [], series_sql.RESAMPLE_TO_MINUTES),
         (series.time_above_limit, ["sensor_profiles"], series_sql.TIME_ABOVE_LIMIT),
         (
@@ -41,7 +43,7 @@ WIDTHS = [7 * SECOND, timedelta(days=3)]
             anomalies_sql.ANOMALIES_WITH_SITE_LIMITS,
         ),
     ],
-    ids=["gaps", "stuck", "units", "outliers", "resample", "above", "site_limits"],
+    ids=["gaps", "stuck", "units", "outliers", "context", "resample", "above", "site_limits"],
 )
 def test_the_slice_width_never_changes_a_result(spark, awkward_dir, operator, tables, sql, width):
     others = [read_input(spark, awkward_dir, name) for name in tables]
@@ -50,6 +52,14 @@ def test_the_slice_width_never_changes_a_result(spark, awkward_dir, operator, ta
     assert_matches_sql(result, sql, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("max_rows", "width"), [(600, 5 * MINUTE), (599, MINUTE), (20, 10 * SECOND), (0, SECOND / 10)]
+)
+def test_slices_narrow_to_fit_the_busiest_device(spark, max_rows, width):
+    rows = [delivery("busy", step / 2) for step in range(1200)] + [delivery("calm", 0)]
+    assert fitting_slice_width(cleaned(spark, rows), max_rows=max_rows) == width
+
+
 def smoothed_one_by_one(clean, half_life=MINUTE):
     for (device,), rows in grouped(finite_records(clean), "device_id").items():
         average, previous = rows[0]["reading_value"], rows[0]["event_time"]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.functions.lambdas import bind
+from gaugeline.functions.reuse import bind
 
 # Spark accepts these two extensions of JSON unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -22,9 +22,10 @@ def _dated(rows: DataFrame, time: str = "event_time") -> DataFrame:
     return rows.withColumn(EVENT_DATE, utc_date(time))
 
 
-def _in_few_files(rows: DataFrame, time: str = "event_time") -> DataFrame:
-    """Let Spark size the files: it merges small dates and splits large ones over many tasks."""
-    return rows.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, time)
+def _in_few_files(readings: DataFrame) -> DataFrame:
+    """Evenly sized files that each cover one stretch of time. Spark merges the small ones."""
+    by_time = readings.repartitionByRange(*READING_KEY)
+    return by_time.sortWithinPartitions(EVENT_DATE, "event_time")
 
 
 class ReadingHistory:

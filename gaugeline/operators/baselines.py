@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.lambdas import bind
 from gaugeline.functions.measures import percentile_measures, zero_if_constant
+from gaugeline.functions.reuse import bind
 from gaugeline.functions.times import period_number, period_start
 from gaugeline.functions.values import has_finite_value, is_above
 from gaugeline.model import DRIFT_CYCLE, WARN_SIGMAS

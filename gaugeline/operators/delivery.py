@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.reuse import self_join_key
 from gaugeline.functions.times import (
     MINUTE,
     SECOND,
@@ -43,7 +44,7 @@ def with_front(deliveries: DataFrame) -> DataFrame:
         deliveries.where(F.isnotnull("event_time"))
         .groupBy(second.alias("second"))
         .agg(F.max("event_time").alias("newest"))
-        .withColumn("block", floor_div(F.col("second"), _SECONDS_PER_BLOCK))
+        .withColumn("block", self_join_key(floor_div(F.col("second"), _SECONDS_PER_BLOCK)))
     )
     blocks = (
         seconds.groupBy("block")
@@ -67,17 +68,15 @@ def _behind_front() -> Column:
 
 def late_deliveries(deliveries: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """The deliveries that a stream would drop. ``lost`` if no other one saves the reading."""
-    judged = with_front(deliveries).withColumn("late", _behind_front() >= micros(lateness))
-    late = materialize(
-        judged.where("late").select(
-            "device_id", "site", "event_time", "arrived_at", shift("front", -lateness).alias("mark")
-        )
-    )
-    key = list(READING_KEY)
-    saved = judged.where(~F.col("late")).join(late, key, "left_semi").select(*key).distinct()
-    return late.join(saved.withColumn("saved", F.lit(True)), key, "left").select(
-        *late.columns, F.isnull("saved").alias("lost")
-    )
+    key, fronted = list(READING_KEY), with_front(deliveries)
+    is_late = _behind_front() >= micros(lateness)
+    # Only distinct keys are shuffled, so a flood of copies stays spread out.
+    late_keys = materialize(fronted.where(is_late).select(*key).distinct())
+    saved = fronted.where(~is_late).join(late_keys, key, "left_semi")
+    saved = materialize(saved.select(*key, F.lit(True).alias("saved")).distinct())
+    mark, lost = shift("front", -lateness).alias("mark"), F.isnull("saved").alias("lost")
+    late = fronted.where(is_late).join(saved, key, "left")
+    return late.select("device_id", "site", "event_time", "arrived_at", mark, lost)
 
 
 def lateness_sweep(

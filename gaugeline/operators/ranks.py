@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.reuse import self_join_key
 from gaugeline.operators.slices import so_far
 
 
@@ -36,7 +37,7 @@ def exact_percentiles(
     values = (
         rows.groupBy(value, *keys)
         .agg(F.count("*").alias("_n"))
-        .withColumn("_bucket", F.coalesce(F.floor(F.col(value) / bucket_width), F.lit(0)))
+        .withColumn("_bucket", self_join_key(F.floor(F.col(value) / bucket_width)))
         .repartition(*place)
     )
 
@@ -45,10 +46,11 @@ def exact_percentiles(
 
     group, below, size = Window.partitionBy(*keys), F.col("_below"), F.col("_size")
     holds_rank = [reaches(below + size, p) & ~reaches(below, p) for p in percents.values()]
+    # Ordering by the least value keeps that column in use, so both sides share one shuffle.
     wanted = (
         values.groupBy(*place)
-        .agg(F.sum("_n").alias("_size"))
-        .withColumn("_below", F.sum(size).over(so_far(group.orderBy("_bucket"))) - size)
+        .agg(F.sum("_n").alias("_size"), F.min(value).alias("_least"))
+        .withColumn("_below", F.sum(size).over(so_far(group.orderBy("_least"))) - size)
         .withColumn(count, F.sum(size).over(group))
         .where(reduce(or_, holds_rank))
     )

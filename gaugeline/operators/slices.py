@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugeline.functions.reuse import self_join_key
 from gaugeline.functions.times import MINUTE, SECOND, period_number
 
 SLICE_WIDTH = 5 * MINUTE
@@ -39,9 +40,7 @@ def fitting_slice_width(
 
 def sliced(rows: DataFrame, width: timedelta = SLICE_WIDTH) -> DataFrame:
     """Add the slice number of each row's ``event_time``."""
-    # A join on a nullable number would push a null test into one side's scan only. The two sides
-    # would then differ, and could no longer share their shuffles.
-    return rows.withColumn(SLICE, F.coalesce(period_number("event_time", width), F.lit(0)))
+    return rows.withColumn(SLICE, self_join_key(period_number("event_time", width)))
 
 
 def within_slice(keys: Sequence[str] = ("device_id",)) -> WindowSpec:

@@ -44,10 +44,9 @@ class Namespace:
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> Namespace:
         """Open the schema ``name``, creating it if it is absent."""
-        location = Folder(spark, location).path
         tune(spark).sql(
             f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} "
-            f"COMMENT 'Sensor telemetry' LOCATION {_literal(location)}"
+            f"COMMENT 'Sensor telemetry' LOCATION {_literal(Folder(spark, location).path)}"
         )
         return cls(spark, name, location)
 

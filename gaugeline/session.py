@@ -11,6 +11,8 @@ _Result = TypeVar("_Result")
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Unless this is lowered, listing a table takes one task for every folder in it.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -29,7 +31,6 @@ _ON_A_CLUSTER = {
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    _LISTING_TASKS: "200",
 }
 
 _ON_ONE_MACHINE = {
@@ -49,14 +50,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's preferred settings, leaving alone any that the caller has set."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    preferred = dict(_EVERYWHERE)
+    cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
-        preferred |= _ON_ONE_MACHINE
-        preferred["spark.sql.shuffle.partitions"] = cores
-        preferred[_LISTING_TASKS] = cores
+        preferred = _EVERYWHERE | _ON_ONE_MACHINE | {_PARTITIONS: cores, _LISTING_TASKS: cores}
     else:
-        preferred |= _ON_A_CLUSTER
+        sized = {_PARTITIONS: max(200, 4 * cores), _LISTING_TASKS: 200}
+        preferred = _EVERYWHERE | _ON_A_CLUSTER | sized
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,11 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
+    def changed_at(self) -> datetime:
+        """When an entry was last added to or taken from the folder."""
+        millis = self._files.getFileStatus(self._location).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
     def names(self) -> list[str]:
         """Sorted names of the entries, without those that Spark treats as hidden."""
         if not self.exists():

@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,9 +171,13 @@ class AppendTable(Table):
         """All present and future rows. ``options`` are those of Spark's file stream source."""
         return self.spark.readStream.options(**options).table(self.name)
 
-    def labels(self) -> list[str]:
-        """The labels of all appends so far."""
-        return self._location().names()
+    def labels(self, prefix: str = "") -> list[str]:
+        """The labels of the appends so far that start with ``prefix``."""
+        return [name for name in self._location().names() if name.startswith(prefix)]
+
+    def last_write_time(self) -> datetime:
+        """When an append last began or ended, even an empty one, by the file system's clock."""
+        return self._location().changed_at()
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under ``label``."""

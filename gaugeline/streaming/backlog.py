@@ -1,0 +1,51 @@
+"""Keep a large backlog out of the cleaning stream's state.
+
+The watermark moves only between micro-batches. At a first start, or after a long stop, a stream
+would therefore put every waiting key into its state, only to evict nearly all of them at once.
+A batch job can clean exactly those readings: the ones newer than anything seen, yet behind where
+the watermark will stand. The stream leaves their times out, and the table comes out the same.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gaugeline.functions.times import epoch_micros, watermark_behind
+from gaugeline.operators.cleaning import CleaningPolicy, clean_readings, normalize_types
+from gaugeline.sources.tables import AppendTable
+
+# A backlog is appended under this label, followed by its first and last event microsecond.
+_LABEL = "backlog_"
+
+
+def clean_backlog(
+    deliveries: DataFrame, clean: AppendTable, policy: CleaningPolicy, max_streamed: int
+) -> None:
+    """Clean the backlog in batch if over ``max_streamed`` rows have landed since the last run.
+
+    ``deliveries`` is the whole raw table, read from files. No stream may be feeding ``clean``.
+    """
+    is_waiting = F.lit(True)
+    if clean.checkpoint.exists():
+        is_waiting = F.col("_metadata.file_modification_time") > clean.last_write_time()
+    if deliveries.where(is_waiting).count() <= max_streamed:
+        return
+
+    # Rows that a rule dropped have moved the watermark too, though the table does not show them.
+    seen = normalize_types(deliveries.where(~is_waiting)).select("event_time")
+    seen = seen.union(clean.read().select("event_time"))
+    newest = F.max("event_time")
+    first = seen.agg(F.coalesce(epoch_micros(newest) + 1, F.lit(0))).first()[0]
+    mark = watermark_behind(newest, policy.lateness)
+    last = normalize_types(deliveries).agg(epoch_micros(mark)).first()[0]
+    if last is not None and first <= last:
+        in_backlog = epoch_micros("event_time").between(first, last)
+        clean.append(clean_readings(deliveries, policy, only=in_backlog), f"{_LABEL}{first}_{last}")
+
+
+def outside_backlogs(clean: AppendTable) -> Column:
+    """Whether a reading's time is left to the stream, because no batch job has covered it."""
+    outside = F.lit(True)
+    for label in clean.labels(_LABEL):
+        first, last = map(int, label.removeprefix(_LABEL).split("_"))
+        outside &= ~epoch_micros("event_time").between(first, last)
+    return outside

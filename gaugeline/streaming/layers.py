@@ -12,11 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import MINUTE, SECOND, epoch_micros, watermark_behind
+from gaugeline.functions.times import MINUTE, SECOND
 from gaugeline.functions.values import Limits
 from gaugeline.model import LATENESS, UPPER_LIMITS
 from gaugeline.operators.anomalies import detect_anomalies
@@ -32,9 +32,11 @@ from gaugeline.operators.metrics import side_by_side
 from gaugeline.operators.rollup import SERIES_KEY, window_rollup
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, Namespace
+from gaugeline.streaming.backlog import clean_backlog, outside_backlogs
 from gaugeline.streaming.sinks import (
     append_stream,
     append_updates,
+    feeding,
     finish,
     rule_failures,
     stop_feeding,
@@ -42,9 +44,6 @@ from gaugeline.streaming.sinks import (
 
 _log = logging.getLogger(__name__)
 
-# Label of the append that holds a backlog. It ends in the backlog's last event microsecond.
-_BACKLOG = "backlog-until-"
-
 
 @dataclass(frozen=True)
 class TableNames:
@@ -63,8 +62,8 @@ class LayerSettings:
         cleaning: How deliveries become readings.
         limits: Upper limit per sensor type.
         window: Length of a rollup window.
-        max_streamed_backlog: If more raw rows than this wait at the very first start, the old
-            ones are cleaned by a batch job instead of passing through the stream's state.
+        max_streamed_backlog: If more raw rows than this wait at a start, the old ones are cleaned
+            by a batch job instead of passing through the stream's state.
         raw_options: Options of the raw file stream, such as ``maxBytesPerTrigger``.
     """
 
@@ -128,9 +127,9 @@ class Layers:
 
     def start_clean(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new raw rows into the clean table."""
-        unsettled = self._clean_backlog()
+        policy = self.settings.cleaning
         deliveries = self.raw.stream(**self.settings.raw_options)
-        readings = clean_readings(deliveries, self.settings.cleaning, only=unsettled)
+        readings = clean_readings(deliveries, policy, only=outside_backlogs(self.clean))
         return append_updates(readings, self.clean, every)
 
     def start_rollup(self, every: timedelta | None = None) -> StreamingQuery:
@@ -146,6 +145,10 @@ class Layers:
 
     def drain_clean(self) -> dict[str, int]:
         """Bring the clean table up to date, and return the new deliveries' failures per rule."""
+        if feeding(self.clean):
+            raise RuntimeError(f"a stream is already feeding {self.clean.name}")
+        settings = self.settings
+        clean_backlog(self.raw.read(), self.clean, settings.cleaning, settings.max_streamed_backlog)
         query = self.start_clean()
         finish(query)
         failures = rule_failures(query)
@@ -162,8 +165,10 @@ class Layers:
     def running(self, every: timedelta = SECOND) -> Iterator[list[StreamingQuery]]:
         """Keep all three tables current for the length of a ``with`` block.
 
-        It yields the queries, upstream first.
+        It yields the queries, upstream first. What is waiting is cleaned beforehand, so that the
+        rollup meets all of it in one batch and takes none of it for late.
         """
+        self.drain_clean()
         try:
             yield [self.start_clean(every), self.start_rollup(every), self.start_anomalies(every)]
         finally:
@@ -228,25 +233,3 @@ class Layers:
             self.anomalies.read(),
             self.settings.window,
         )
-
-    def _clean_backlog(self) -> Column | None:
-        """Clean a large first backlog in batch, and return the condition for the stream's share.
-
-        A stream's first batch has no watermark yet, so it would put every waiting key into its
-        state, only to evict nearly all of them at once. A batch job takes exactly those readings.
-        Any that arrive for those times later are behind the watermark, so the result is the same.
-        """
-        label = next((name for name in self.clean.labels() if name.startswith(_BACKLOG)), None)
-        time = epoch_micros("event_time")
-        if label:
-            return time > int(label.removeprefix(_BACKLOG))
-        if self.clean.checkpoint.exists():
-            return None
-
-        waiting, policy = self.raw.read(), self.settings.cleaning
-        mark = epoch_micros(watermark_behind(F.max("event_time"), policy.lateness))
-        size, until = normalize_types(waiting).agg(F.count("event_time"), mark).first()
-        if size <= self.settings.max_streamed_backlog:
-            return None
-        self.clean.append(clean_readings(waiting, policy, only=time <= until), f"{_BACKLOG}{until}")
-        return time > until

@@ -96,13 +96,16 @@ def catch_up(*queries: StreamingQuery) -> None:
         query.processAllAvailable()
 
 
+def feeding(table: Table) -> StreamingQuery | None:
+    """The session's running stream that writes to ``table``, if there is one."""
+    stream_name = table.stream_name
+    return next((query for query in table.spark.streams.active if query.name == stream_name), None)
+
+
 def stop_feeding(*tables: Table) -> None:
     """Stop whichever of the session's streams write to ``tables``."""
-    for table in tables:
-        stream_name = table.stream_name
-        for query in table.spark.streams.active:
-            if query.name == stream_name:
-                query.stop()
+    for query in filter(None, map(feeding, tables)):
+        query.stop()
 
 
 def rule_failures(query: StreamingQuery) -> dict[str, int]:

@@ -91,16 +91,30 @@ def test_running_again_without_new_rows_changes_nothing(spark, namespace, awkwar
     assert_rows(run_all_layers(spark, awkward_dir, namespace), first)
 
 
-def test_a_backlog_cleaned_in_batch_gives_the_same_tables(spark, namespace, raw, awkward_dir):
+@pytest.mark.parametrize("always_on", [False, True])
+def test_backlogs_cleaned_in_batch_change_no_table(spark, namespace, raw, awkward_dir, always_on):
     for load in loads(read_input(spark, awkward_dir, "raw_readings"), CUT):
         raw.append(load)
         layers = Layers(namespace, raw, replace(RECORDED, max_streamed_backlog=0))
-        layers.drain()
-    assert any(label.startswith("backlog") for label in layers.clean.labels())
+        if always_on:
+            with layers.running(100 * MILLISECOND) as queries:
+                catch_up(*queries)
+        else:
+            layers.drain()
+    assert len(layers.clean.labels("backlog")) == 2
     assert_matches_sql(layers.clean.read(), layers_sql.RESUME_CLEAN_AFTER_STOP, awkward_dir)
     assert_matches_sql(layers.rollup.read(), layers_sql.RESUME_ROLLUP_AFTER_STOP, awkward_dir)
 
 
+@pytest.mark.parametrize("max_streamed_backlog", [0, 100])
+def test_a_row_without_a_device_still_moves_the_mark(spark, namespace, raw, max_streamed_backlog):
+    layers = Layers(namespace, raw, replace(RECORDED, max_streamed_backlog=max_streamed_backlog))
+    for sent in ([("a", 0), (None, 1000)], [("late", 880), ("b", 881), ("c", 2000), ("d", 3000)]):
+        raw.append(frame(spark, [delivery(*row) for row in sent]))
+        layers.drain_clean()
+    assert_rows(layers.clean.read().select("device_id"), [(name,) for name in "abcd"])
+
+
 def test_always_on_layers_keep_up_with_a_live_producer(spark, namespace):
     def flush(number):
         now = (datetime.now(UTC) - at(0)).total_seconds()
@@ -126,6 +140,8 @@ def test_a_reset_stops_running_streams_and_forgets_their_state(spark, namespace,
     with layers.running(100 * MILLISECOND) as queries:
         raw.append(frame(spark, [delivery("d", 0, 99.0), delivery("d", 900)]))
         catch_up(*queries)
+        with pytest.raises(RuntimeError, match="already feeding"):
+            layers.drain()
         layers.reset()
         assert not spark.streams.active
     assert set(layers.row_counts().values()) == {0}

@@ -1,6 +1,5 @@
 """Operate a sensor telemetry deployment: one catalog schema and the folder of its tables."""
 
-import importlib
 import time
 from argparse import ArgumentParser
 from argparse import Namespace as Options
@@ -8,17 +7,15 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugeline.dashboard import Dashboard
-from gaugeline.history import ReadingHistory, RollupHistory
+from gaugeline.deployment import Deployment
 from gaugeline.model import UPPER_LIMITS
 from gaugeline.operators import reports
+from gaugeline.plans.directory import all_jobs
 from gaugeline.session import build_session
-from gaugeline.sources.files import INPUT_SCHEMAS, LandingFolder, ParquetSource
+from gaugeline.sources.files import INPUT_SCHEMAS, ParquetSource
 from gaugeline.sources.tables import Namespace
-from gaugeline.streaming.landing import RAW_TABLE, JsonIngest, create_raw_table
-from gaugeline.streaming.layers import Layers, LayerSettings
+from gaugeline.streaming.landing import RAW_TABLE
 from gaugeline.streaming.sinks import finish
 
 # Each report and the layer that it reads.
@@ -34,33 +31,25 @@ _REPORTS = {
 }
 
 
-def _namespace(spark: SparkSession, options: Options) -> Namespace:
-    return Namespace.create(spark, options.schema, options.location)
-
-
-def _settings(options: Options) -> LayerSettings:
-    return LayerSettings(limits={**UPPER_LIMITS, **dict(options.limit)})
-
-
-def _layers(spark: SparkSession, options: Options, settings: LayerSettings | None = None) -> Layers:
-    namespace = _namespace(spark, options)
-    return Layers(namespace, create_raw_table(namespace, options.raw_table), settings)
+def _open(spark: SparkSession, options: Options) -> Deployment:
+    namespace = Namespace.create(spark, options.schema, options.location)
+    limits = {**UPPER_LIMITS, **dict(getattr(options, "limit", []))}
+    return Deployment(namespace, options.raw_table, limits)
 
 
 def setup(spark: SparkSession, options: Options) -> None:
     """Create the schema and its four tables where they are absent."""
-    _layers(spark, options)
+    _open(spark, options)
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
     """Land the new JSON-lines files of a folder in the raw table."""
-    lines = LandingFolder(spark, options.landing_dir)
-    finish(JsonIngest(_namespace(spark, options), lines, options.raw_table).start(options.every))
+    finish(_open(spark, options).ingest(options.landing_dir).start(options.every))
 
 
 def run(spark: SparkSession, options: Options) -> None:
     """Bring the clean, rollup and anomaly tables up to date."""
-    layers = _layers(spark, options, _settings(options))
+    layers = _open(spark, options).layers
     if options.every is None:
         for rule, failures in layers.drain().items():
             print(f"{rule}: {failures} failed")
@@ -69,62 +58,57 @@ def run(spark: SparkSession, options: Options) -> None:
             finish(*queries)
 
 
+def watch(spark: SparkSession, options: Options) -> None:
+    """Bring the monitoring and alert tables up to date."""
+    finish(*(feed.start(options.every) for feed in _open(spark, options).feeds()))
+
+
 def status(spark: SparkSession, options: Options) -> DataFrame:
     """Count the rows of every layer per site and sensor type."""
-    return _layers(spark, options).reconcile().orderBy("site", "sensor_type")
+    return _open(spark, options).layers.reconcile().orderBy("site", "sensor_type")
 
 
 def report(spark: SparkSession, options: Options) -> DataFrame:
     """Show one of the standard reports."""
     build, layer = _REPORTS[options.name]
-    return build(getattr(_layers(spark, options), layer).read(), as_of=options.as_of)
+    return build(getattr(_open(spark, options).layers, layer).read(), as_of=options.as_of)
 
 
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Refresh the dashboard tables and show the headline counters."""
-    layers = _layers(spark, options)
-    board = Dashboard(layers.namespace)
-    while True:
-        snapshots = layers.clean.read(), layers.rollup.read(), layers.anomalies.read()
-        board.refresh(*snapshots, options.as_of)
-        board.counters().show()
-        if options.every is None:
-            return
+    deployment = _open(spark, options)
+    deployment.refresh_dashboard(options.as_of).show()
+    while options.every is not None:
         time.sleep(options.every.total_seconds())
+        deployment.refresh_dashboard(options.as_of).show()
 
 
 def rebuild(spark: SparkSession, options: Options) -> None:
-    """Derive all tables afresh from the raw table. Stop any running streams first."""
-    _layers(spark, options).rebuild(_settings(options))
+    """Derive the layers afresh from the raw table. Stop any running streams first."""
+    deployment = _open(spark, options)
+    deployment.reset(keep_raw=True)
+    deployment.layers.drain()
 
 
 def reset(spark: SparkSession, options: Options) -> None:
     """Empty the tables and forget all progress. Stop any running streams first."""
-    _layers(spark, options).reset(options.keep_raw)
+    _open(spark, options).reset(options.keep_raw)
 
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Copy new clean readings into the history tables, in few files per date."""
-    layers = _layers(spark, options)
-    clean = layers.clean.read()
-    if options.since:
-        clean = clean.where(F.col("ingestion_time") >= options.since)
-    history = ReadingHistory(layers.namespace, like=clean)
-    RollupHistory(layers.namespace, history).rebuild(history.compact_from(clean))
+    _open(spark, options).compact(options.since)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
     """Merge readings uploaded from device logs into the history tables."""
-    layers = _layers(spark, options)
-    uploads = ParquetSource(spark, options.uploads, INPUT_SCHEMAS["backfill_readings"]).read()
-    history = ReadingHistory(layers.namespace, like=layers.clean.read())
-    RollupHistory(layers.namespace, history).repair(uploads)
-    history.merge_backfill(uploads)
+    uploads = ParquetSource(spark, options.uploads, INPUT_SCHEMAS["backfill_readings"])
+    _open(spark, options).backfill(uploads.read())
 
 
 def job(spark: SparkSession, options: Options) -> DataFrame:
-    """Run one of the jobs in gaugeline.plans over a data folder."""
-    return options.name(spark, options.data_dir)
+    """Run a ready-made job over a data folder."""
+    return options.job(spark, options.data_dir)
 
 
 def _seconds(text: str) -> timedelta:
@@ -141,14 +125,6 @@ def _limit(text: str) -> tuple[str, float]:
     return sensor_type, float(value)
 
 
-def _job(text: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, name = text.split(".")
-    try:
-        return getattr(importlib.import_module(f"gaugeline.plans.{module}"), name)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise ValueError(text) from error
-
-
 def _parser() -> ArgumentParser:
     tables, streaming, limits, clock, output = (ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("--schema", default="iot", help="catalog schema (default: iot)")
@@ -177,6 +153,7 @@ def _parser() -> ArgumentParser:
     command(setup, tables)
     command(ingest, tables, streaming).add_argument("landing_dir")
     command(run, tables, streaming, limits)
+    command(watch, tables, streaming, limits)
     command(status, tables, output)
     command(report, tables, clock, output).add_argument("name", choices=_REPORTS)
     command(dashboard, tables, clock, streaming)
@@ -184,9 +161,12 @@ def _parser() -> ArgumentParser:
     command(reset, tables).add_argument("--keep-raw", action="store_true")
     command(compact, tables).add_argument("--since", type=_time, help="skip what came in earlier")
     command(backfill, tables).add_argument("uploads", help="Parquet file or folder")
-    one_job = command(job, output)
-    one_job.add_argument("name", type=_job, help="module and job, such as series.stuck_sensors")
-    one_job.add_argument("data_dir")
+    jobs = command(job).add_subparsers(required=True, metavar="JOB")
+    for name, function in all_jobs().items():
+        purpose = function.__doc__
+        one_job = jobs.add_parser(name, parents=[output], help=purpose, description=purpose)
+        one_job.add_argument("data_dir")
+        one_job.set_defaults(job=function)
     return parser
 
 

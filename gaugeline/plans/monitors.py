@@ -11,6 +11,7 @@ from gaugeline.sources.files import input_source, read_input
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming import alerts, monitors
 from gaugeline.streaming.layers import anomaly_table, clean_table
+from gaugeline.streaming.sinks import finish
 
 
 def _stored_clean(namespace: Namespace, data_dir: str) -> AppendTable:
@@ -40,20 +41,17 @@ def device_state_stream(spark: SparkSession, data_dir: str, cut: datetime = CUT)
     """Each device's newest reading, after a run up to ``cut``, a stop, and a run over the rest."""
     namespace, rows = Namespace.scratch(spark), read_input(spark, data_dir, "raw_readings")
     raw = empty_raw_table(namespace, rows)
-
-    def run(load: DataFrame) -> DataFrame:
+    feed = monitors.track_device_state(namespace, raw)
+    for load in loads(rows, cut):
         raw.append(load)
-        return monitors.track_device_state(namespace, raw, clock="arrived_at").drained()
-
-    earlier, later = loads(rows, cut)
-    run(earlier)
-    return run(later)
+        finish(feed.start())
+    return feed.table.read()
 
 
 def site_silence_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every period of over a minute in which a site delivered nothing."""
     raw = input_source(spark, data_dir, "raw_readings")
-    return monitors.SilenceWatch(Namespace.scratch(spark), raw, as_of=as_of).start().drained()
+    return monitors.track_silences(Namespace.scratch(spark), raw, as_of=as_of).drained()
 
 
 def latency_percentiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def sliding_anomaly_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def alarm_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms raised by three anomalies in a row, and cleared by three normal readings."""
     namespace = Namespace.scratch(spark)
-    return alerts.AlarmWatch(namespace, _stored_clean(namespace, data_dir)).start().drained()
+    return alerts.track_alarms(namespace, _stored_clean(namespace, data_dir)).drained()
 
 
 def anomaly_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.session import tune
 
@@ -64,18 +65,26 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Text files with one JSON record per line, read as the column ``payload``."""
+    """Text files with one JSON record per line, read as the column ``payload``.
+
+    With ``stamped``, the column ``arrived_at`` tells when each line's file was written.
+    """
 
     spark: SparkSession
     path: str
+    stamped: bool = False
 
     def read(self) -> DataFrame:
         """The lines that are there now."""
-        return self.spark.read.text(self.path).toDF("payload")
+        return self._as_lines(self.spark.read.text(self.path))
 
     def stream(self, **options: str) -> DataFrame:
         """The lines of all present and future files."""
-        return self.spark.readStream.options(**options).text(self.path).toDF("payload")
+        return self._as_lines(self.spark.readStream.options(**options).text(self.path))
+
+    def _as_lines(self, text: DataFrame) -> DataFrame:
+        arrival = [F.col("_metadata.file_modification_time").alias("arrived_at")]
+        return text.select(F.col("value").alias("payload"), *(arrival if self.stamped else []))
 
 
 def input_source(spark: SparkSession, data_dir: str, name: str) -> ParquetSource:

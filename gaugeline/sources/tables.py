@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from gaugeline.sources.scratch import scratch_path
 # A rewritten table keeps this many versions, so that queries in flight can finish.
 VERSIONS_KEPT = 5
 
+_EMPTY_VERSION = "0000000000"
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -34,6 +36,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(folder_name: str) -> str:
+    column, value = folder_name.split("=")
+    return f"PARTITION ({_identifier(column)} = {_literal(value)})"
+
+
 @dataclass(frozen=True)
 class Namespace:
     """A catalog schema and the folder that holds its tables."""
@@ -61,7 +68,9 @@ class Namespace:
 class Table(ABC):
     """A commented catalog table. Opening it creates it if absent and never replaces it.
 
-    ``properties`` become table properties, such as ``quality="silver"``.
+    The rows and the progress of the stream that feeds them lie together in a numbered generation,
+    so :meth:`clear` forgets both in one step. ``properties`` become table properties, such as
+    ``quality="silver"``.
     """
 
     partition_by: str | None = None
@@ -85,18 +94,14 @@ class Table(ABC):
             self._update_catalog()
 
     @property
-    @abstractmethod
     def checkpoint(self) -> Folder:
         """Where the stream that feeds this table keeps its progress."""
+        return self._root / f"{self._generation():06d}/checkpoint"
 
     @property
-    @abstractmethod
     def stream_name(self) -> str:
         """Name of the stream that feeds this table. It changes whenever the checkpoint does."""
-
-    @abstractmethod
-    def _location(self) -> Folder:
-        """The folder that the catalog entry should point to."""
+        return f"{self._plain_name}.{self._generation()}"
 
     def read(self) -> DataFrame:
         """A snapshot of all committed rows, also while the table is being written."""
@@ -110,6 +115,21 @@ class Table(ABC):
             self._alter(f"ADD COLUMNS ({column})")
             self.schema = self.spark.table(self.name).schema
 
+    def clear(self) -> None:
+        """Start an empty generation with the same definition. The old files are left in place."""
+        (self._root / f"{self._generation() + 1:06d}").make()
+        self._update_catalog()
+
+    @abstractmethod
+    def _location(self) -> Folder:
+        """The folder that the catalog entry should point to."""
+
+    def _generation(self) -> int:
+        return max(map(int, self._root.names()), default=0)
+
+    def _data(self) -> Folder:
+        return self._root / f"{self._generation():06d}/data"
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order. A write never widens or retypes the table."""
         expected = {field.name: field.dataType.simpleString() for field in self.schema}
@@ -137,18 +157,14 @@ class Table(ABC):
             raise ValueError(f"{self._plain_name} already exists outside {self._root.path}")
 
     def _update_catalog(self) -> None:
-        self._alter(f"SET LOCATION {_literal(self._location().path)}")
+        self._alter(f"SET LOCATION {_literal(self._location().make().path)}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
 class AppendTable(Table):
-    """A table that only grows, and can therefore be read as a stream.
-
-    Rows and the progress of the stream that feeds them lie together in a numbered generation, so
-    :meth:`clear` forgets both in one step.
-    """
+    """A table that only grows, and can therefore be read as a stream."""
 
     @classmethod
     def store(
@@ -159,33 +175,25 @@ class AppendTable(Table):
         table.append(rows)
         return table
 
-    @property
-    def checkpoint(self) -> Folder:
-        return self._root / f"{self._generation():06d}/checkpoint"
-
-    @property
-    def stream_name(self) -> str:
-        return f"{self._plain_name}.{self._generation()}"
-
     def stream(self, **options: str) -> DataFrame:
         """All present and future rows. ``options`` are those of Spark's file stream source."""
         return self.spark.readStream.options(**options).table(self.name)
 
     def labels(self, prefix: str = "") -> list[str]:
         """The labels of the appends so far that start with ``prefix``."""
-        return [name for name in self._location().names() if name.startswith(prefix)]
+        return [name for name in self._data().names() if name.startswith(prefix)]
 
     def last_write_time(self) -> datetime:
         """When an append last began or ended, even an empty one, by the file system's clock."""
-        return self._location().changed_at()
+        return self._data().changed_at()
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under ``label``."""
-        return (self._location() / label).exists()
+        return (self._data() / label).exists()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none. Under a ``label`` already used, nothing is added."""
-        data = self._location()
+        data = self._data()
         if (data / "_spark_metadata").exists():
             raise ValueError(f"{self._plain_name} is fed by a file sink, which hides other rows")
         if label and self.has(label):
@@ -201,25 +209,17 @@ class AppendTable(Table):
 
     def appended(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        paths = [(self._location() / label).path] if self.has(label) else []
+        paths = [(self._data() / label).path] if self.has(label) else []
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def clear(self) -> None:
-        """Start an empty generation with the same definition. The old files are left in place."""
-        (self._root / f"{self._generation() + 1:06d}/data").make()
-        self._update_catalog()
-
     def _holds_rows(self, written: Folder) -> bool:
         """Whether a finished write has any row. Even one without rows leaves a single file."""
         first, *others = written.names()
         reader = self.spark.read.schema(self.schema)
         return bool(others) or not reader.parquet((written / first).path).isEmpty()
 
-    def _generation(self) -> int:
-        return max(map(int, self._root.names()), default=0)
-
     def _location(self) -> Folder:
-        return self._root / f"{self._generation():06d}/data"
+        return self._data()
 
 
 class SnapshotTable(Table):
@@ -251,17 +251,9 @@ class SnapshotTable(Table):
         table.replace(rows)
         return table
 
-    @property
-    def checkpoint(self) -> Folder:
-        return self._root / "checkpoint"
-
-    @property
-    def stream_name(self) -> str:
-        return self._plain_name
-
     def has(self, label: str) -> bool:
         """Whether one of the kept versions was written under ``label``."""
-        return any(name.partition("-")[2] == label for name in self._versions().names())
+        return any(name.partition("-")[2] == label for name in self._data().names())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
@@ -281,7 +273,7 @@ class SnapshotTable(Table):
         if label and self.has(label):
             return
         writer = self._conform(rows).write.mode("append")
-        staged = OwnFolder(self._versions())
+        staged = OwnFolder(self._data())
         writer.parquet(staged.path, partitionBy=self.partition_by)
         number = int(self._newest_version().partition("-")[0]) + 1
         staged.publish(f"{number:010d}-{label}" if label else f"{number:010d}")
@@ -319,34 +311,34 @@ class SnapshotTable(Table):
 
         self.merge(changes, overlay, label)
 
-    def _versions(self) -> Folder:
-        return self._root / "versions"
-
     def _newest_version(self) -> str:
-        return max(self._versions().names(), default=f"{0:010d}")
+        return max(self._data().names(), default=_EMPTY_VERSION)
 
     def _location(self) -> Folder:
-        return self._versions() / (f"{0:010d}" if self.partition_by else self._newest_version())
+        return self._data() / (_EMPTY_VERSION if self.partition_by else self._newest_version())
 
     def _update_catalog(self) -> None:
+        super()._update_catalog()
         if not self.partition_by:
-            super()._update_catalog()
             return
         newest = {}
-        for version in self._versions().names():
-            folder = self._versions() / version
+        for version in self._data().names():
+            folder = self._data() / version
             newest.update({name: folder / name for name in folder.names()})
+        for name in self._known_partitions() - newest.keys():
+            self._alter(f"DROP {_partition(name)}")
         self._point_partitions(newest)
 
+    def _known_partitions(self) -> set[str]:
+        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
     def _point_partitions(self, folders: dict[str, Folder]) -> None:
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        additions = []
+        known, additions = self._known_partitions(), []
         for name, folder in folders.items():
-            spec = f"PARTITION ({_identifier(self.partition_by)} = {_literal(name.split('=')[1])})"
             if name in known:
-                self._alter(f"{spec} SET LOCATION {_literal(folder.path)}")
+                self._alter(f"{_partition(name)} SET LOCATION {_literal(folder.path)}")
             else:
-                additions.append(f"{spec} LOCATION {_literal(folder.path)}")
+                additions.append(f"{_partition(name)} LOCATION {_literal(folder.path)}")
         if additions:
             self._alter(f"ADD IF NOT EXISTS {' '.join(additions)}")
 

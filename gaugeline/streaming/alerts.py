@@ -1,9 +1,8 @@
-"""Streams that turn single anomalies into something worth an operator's attention.
-
-Each function starts its stream and returns it together with the table that it feeds.
-"""
+"""Streams that turn single anomalies into something worth an operator's attention."""
 
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,101 +28,80 @@ from gaugeline.streaming.sinks import Feed, append_stream, for_each_batch
 _UNSETTLED, _CONTEXT, _LAST_CHANGE = "unsettled", "context", "last_change"
 
 
-def _feed(
-    namespace: Namespace, name: str, rows: DataFrame, comment: str, every: timedelta | None
-) -> Feed:
+def _feed(namespace: Namespace, name: str, rows: DataFrame, comment: str) -> Feed:
     table = AppendTable(namespace, name, rows.schema, comment, quality="gold")
-    return Feed(table, append_stream(rows, table, every))
+    return Feed(table, partial(append_stream, rows, table))
 
 
 def track_anomaly_rate(
-    namespace: Namespace,
-    clean: Source,
-    limits: Limits = UPPER_LIMITS,
-    name: str = "anomaly_rate",
-    every: timedelta | None = None,
+    namespace: Namespace, clean: Source, limits: Limits = UPPER_LIMITS, name: str = "anomaly_rate"
 ) -> Feed:
     """Each site's share of anomalies in sliding windows, stored as the windows close."""
     rates = sliding_anomaly_rate(bound_lateness(clean.stream()), limits=limits)
-    return _feed(namespace, name, rates, "Share of anomalies per site and sliding window", every)
+    return _feed(namespace, name, rates, "Share of anomalies per site and sliding window")
 
 
-def track_episodes(
-    namespace: Namespace,
-    anomalies: Source,
-    name: str = "anomaly_episodes",
-    every: timedelta | None = None,
-) -> Feed:
+def track_episodes(namespace: Namespace, anomalies: Source, name: str = "anomaly_episodes") -> Feed:
     """One record per closed episode of a device's anomalies."""
     episodes = anomaly_episodes(anomalies.stream())
-    return _feed(namespace, name, episodes, "Closed episodes of anomalies per device", every)
+    return _feed(namespace, name, episodes, "Closed episodes of anomalies per device")
 
 
 def track_coincidences(
-    namespace: Namespace,
-    anomalies: Source,
-    name: str = "coincident_anomalies",
-    every: timedelta | None = None,
+    namespace: Namespace, anomalies: Source, name: str = "coincident_anomalies"
 ) -> Feed:
     """Temperature and vibration anomalies that strike one site at nearly the same time."""
     pairs = coincident_anomalies(anomalies.stream())
-    return _feed(namespace, name, pairs, "Temperature and vibration anomalies that coincide", every)
+    return _feed(namespace, name, pairs, "Temperature and vibration anomalies that coincide")
 
 
-class AlarmWatch:
-    """Keeps ``transitions``: each device's alarm, raised and cleared on sustained evidence only.
+def track_alarms(
+    namespace: Namespace,
+    clean: Source,
+    limits: Limits = UPPER_LIMITS,
+    evidence: int = ALARM_EVIDENCE,
+    lateness: timedelta = LATENESS,
+    name: str = "alarm_transitions",
+) -> Feed:
+    """Each device's alarm, raised and cleared by ``evidence`` settled readings in a row.
 
-    A reading is settled once it is ``lateness`` behind the newest one, and readings that come
-    later than that are ignored. State keyed by device would gather a busy device's whole backlog
-    in one task. So each micro-batch is a sliced batch job, and the state is a table: unsettled
-    readings, each device's last few settled ones, and its last transition.
+    A reading is settled once it is ``lateness`` behind the newest one. Readings that come later
+    than that are ignored.
+    """
+    columns = [
+        "device_id",
+        "event_time",
+        "reading_value",
+        is_anomaly(limits).alias("anomalous"),
+        F.lit(_UNSETTLED).alias("role"),
+    ]
+    like, comment = clean.read().select(columns), "Alarms raised and cleared per device"
+    table = AppendTable(namespace, name, alarm_changes(like).schema, comment, quality="gold")
+    state = SnapshotTable(namespace, f"{name}_state", like.schema, "What the alarms still need")
+    write = _AlarmStep(table, state, evidence, lateness)
+    return Feed(table, partial(for_each_batch, clean.stream().select(columns), state, write), state)
+
+
+@dataclass(frozen=True)
+class _AlarmStep:
+    """One micro-batch of the alarm stream.
+
+    State keyed by device would gather a busy device's whole backlog in one task. So each batch is
+    a sliced job, and the state is a table: the unsettled readings, each device's last few settled
+    ones, and its last transition.
     """
 
-    def __init__(
-        self,
-        namespace: Namespace,
-        clean: Source,
-        limits: Limits = UPPER_LIMITS,
-        evidence: int = ALARM_EVIDENCE,
-        lateness: timedelta = LATENESS,
-        name: str = "alarm_transitions",
-    ):
-        self._clean, self._limits = clean, limits
-        self._evidence, self._lateness = evidence, lateness
-        readings = self._flagged(clean.read())
-        self._carried = SnapshotTable(
-            namespace, f"{name}_state", readings.schema, "What the alarm stream still needs"
-        )
-        comment = "Alarms raised and cleared per device"
-        self.transitions = AppendTable(
-            namespace, name, alarm_changes(readings).schema, comment, quality="gold"
-        )
-
-    def start(self, every: timedelta | None = None) -> Feed:
-        """Follow the readings that no earlier stream has seen."""
-        readings = self._flagged(self._clean.stream())
-        return Feed(self.transitions, for_each_batch(readings, self._carried, self._advance, every))
-
-    def _flagged(self, readings: DataFrame) -> DataFrame:
-        return readings.select(
-            "device_id",
-            "event_time",
-            "reading_value",
-            is_anomaly(self._limits).alias("anomalous"),
-            F.lit(_UNSETTLED).alias("role"),
-        )
-
-    def _mark(self, rows: DataFrame) -> int | None:
-        """The last settled event microsecond. The newest reading is always among the carried."""
-        mark = watermark_behind(F.max("event_time"), self._lateness)
-        return rows.agg(epoch_micros(mark)).first()[0]
+    transitions: AppendTable
+    state: SnapshotTable
+    evidence: int
+    lateness: timedelta
 
-    def _advance(self, batch: DataFrame, label: str) -> None:
+    def __call__(self, batch: DataFrame, label: str) -> None:
         """Store the batch's transitions, then the state. Either step is skipped on a replay."""
-        if self._carried.has(label):
+        if self.state.has(label):
             return
         time, role = epoch_micros("event_time"), F.col("role")
-        carried = self._carried.read()
+        carried = self.state.read()
         old_mark = self._mark(carried)
         is_new = F.lit(True) if old_mark is None else time > old_mark
         rows = carried.unionByName(batch.where(is_new))
@@ -134,19 +112,24 @@ class AlarmWatch:
         settled = rows.where((role != _LAST_CHANGE) & (time <= mark))
         alarms = carried.where(role == _LAST_CHANGE)
         width = fitting_slice_width(rows)
-        evidence = alarm_evidence(settled, self._evidence, width).where(is_new).unionByName(alarms)
+        evidence = alarm_evidence(settled, self.evidence, width).where(is_new).unionByName(alarms)
         self.transitions.append(alarm_changes(evidence, width).where(is_new), label)
 
         changes = self.transitions.appended(label).withColumns(
             {"anomalous": F.col("transition") == "raised", "role": F.lit(_LAST_CHANGE)}
         )
-        self._carried.replace(
+        self.state.replace(
             rows.where(time > mark)
-            .unionByName(_last_rows(settled, self._evidence).withColumn("role", F.lit(_CONTEXT)))
+            .unionByName(_last_rows(settled, self.evidence).withColumn("role", F.lit(_CONTEXT)))
             .unionByName(_last_rows(alarms.unionByName(changes.drop("transition")), 1)),
             label,
         )
 
+    def _mark(self, rows: DataFrame) -> int | None:
+        """The last settled event microsecond. The newest reading is always among the carried."""
+        mark = watermark_behind(F.max("event_time"), self.lateness)
+        return rows.agg(epoch_micros(mark)).first()[0]
+
 
 def _last_rows(rows: DataFrame, count: int) -> DataFrame:
     age = F.row_number().over(Window.partitionBy("device_id").orderBy(F.desc("event_time")))

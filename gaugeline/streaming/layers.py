@@ -119,7 +119,7 @@ class Layers:
     ):
         names = names or TableNames()
         self.settings = settings or LayerSettings()
-        self.namespace, self.raw = namespace, raw
+        self.raw = raw
         readings = clean_readings(raw.read(), self.settings.cleaning)
         self.clean = clean_table(namespace, readings, names.clean)
         self.rollup = rollup_table(namespace, window_rollup(readings), names.rollup)

@@ -1,25 +1,13 @@
-"""Streams that keep a table about the health of the flow current.
+"""Streams that keep a table about the health of the flow current."""
 
-Each function starts its stream and returns it together with the table that it feeds.
-"""
+from datetime import datetime, timedelta
+from functools import partial
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    Time,
-    duration,
-    instant,
-    micros,
-    micros_between,
-    period_number,
-    seconds_between,
-)
+from gaugeline.functions.times import DAY, HOUR, MINUTE, Time, duration, period_number
 from gaugeline.model import RAW_FIELDS
 from gaugeline.operators.cleaning import (
     ingest_lag,
@@ -30,7 +18,7 @@ from gaugeline.operators.cleaning import (
 from gaugeline.operators.delivery import quality_counts
 from gaugeline.operators.latency import lag_percentiles_by_minute
 from gaugeline.operators.quality import drop_invalid
-from gaugeline.operators.slices import before, so_far
+from gaugeline.operators.silence import activity_spans, join_spans, silences
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import Namespace, SnapshotTable
 from gaugeline.streaming.sinks import Feed, for_each_batch
@@ -44,9 +32,7 @@ def _by_hour(minutes: DataFrame) -> DataFrame:
     return minutes.withColumn(ARRIVAL_HOUR, period_number("arrival_minute", HOUR))
 
 
-def track_quality(
-    namespace: Namespace, raw: Source, name: str = "quality_metrics", every: timedelta | None = None
-) -> Feed:
+def track_quality(namespace: Namespace, raw: Source, name: str = "quality_metrics") -> Feed:
     """Rule failures per site and arrival minute.
 
     Each batch's counts are added to the stored ones exactly once. The stream itself holds no
@@ -67,15 +53,11 @@ def track_quality(
     comment = "Quality rule failures per site and arrival minute"
     table = SnapshotTable(namespace, name, count(raw.read()).schema, comment, ARRIVAL_HOUR)
     deliveries = raw.stream().select("device_id", "site", "sensor_type", "event_time", "arrived_at")
-    return Feed(table, for_each_batch(deliveries, table, write, every))
+    return Feed(table, partial(for_each_batch, deliveries, table, write))
 
 
 def track_device_state(
-    namespace: Namespace,
-    raw: Source,
-    clock: Time = None,
-    name: str = "device_state",
-    every: timedelta | None = None,
+    namespace: Namespace, raw: Source, clock: Time = "arrived_at", name: str = "device_state"
 ) -> Feed:
     """Every device's newest reading. Older readings, repeats and replays leave it as it is."""
 
@@ -91,15 +73,11 @@ def track_device_state(
 
     readings = stamped(raw.stream())
     table = SnapshotTable(namespace, name, readings.schema, "The newest reading of each device")
-    return Feed(table, for_each_batch(readings, table, write, every))
+    return Feed(table, partial(for_each_batch, readings, table, write))
 
 
 def track_lag_percentiles(
-    namespace: Namespace,
-    clean: Source,
-    memory: timedelta = DAY,
-    name: str = "lag_percentiles",
-    every: timedelta | None = None,
+    namespace: Namespace, clean: Source, memory: timedelta = DAY, name: str = "lag_percentiles"
 ) -> Feed:
     """Lag percentiles per minute of ingestion and sensor type, the current minute included.
 
@@ -114,79 +92,41 @@ def track_lag_percentiles(
     def write(changed: DataFrame, label: str) -> None:
         table.upsert(changed, ["arrival_minute", "sensor_type"], label)
 
-    return Feed(table, for_each_batch(minutes, table, write, every))
+    return Feed(table, partial(for_each_batch, minutes, table, write))
 
 
-class SilenceWatch:
-    """Keeps ``silences``: every period over ``patience`` in which a site delivered nothing.
+def track_silences(
+    namespace: Namespace,
+    raw: Source,
+    patience: timedelta = MINUTE,
+    as_of: datetime | None = None,
+    name: str = "site_silences",
+) -> Feed:
+    """Every period over ``patience`` in which a site delivered nothing, up to ``as_of``.
 
     Arrivals are condensed into spans of activity, which are stored. Spans merge in any order and
-    as often as one likes, so late files and replays do no harm. Silences are the holes between
-    spans, and the time from a site's last span to ``as_of``, by default the present.
+    as often as one likes, so late files and replays do no harm. Without ``as_of``, ongoing
+    silences are measured up to the latest batch, or to the latest start if nothing has arrived.
     """
+    arrivals = raw.stream().select("site", "arrived_at")
+    if as_of:
+        arrivals = arrivals.where(F.col("arrived_at") <= as_of)
+    like = activity_spans(raw.read(), patience)
+    spans = SnapshotTable(namespace, f"{name}_state", like.schema, "When each site was delivering")
+    comment = "Ended and ongoing silences per site"
+    table = SnapshotTable(namespace, name, silences(like, patience).schema, comment)
+
+    def publish() -> None:
+        table.replace(silences(spans.read(), patience, as_of))
+
+    def write(batch: DataFrame, label: str) -> None:
+        known = spans.read().unionByName(activity_spans(batch, patience))
+        spans.replace(join_spans(known, patience), label)
+        publish()
+
+    def start(every: timedelta | None = None) -> StreamingQuery:
+        if spans.checkpoint.exists():
+            publish()
+        return for_each_batch(arrivals, spans, write, every)
 
-    def __init__(
-        self,
-        namespace: Namespace,
-        raw: Source,
-        patience: timedelta = MINUTE,
-        as_of: Time = None,
-        name: str = "site_silences",
-    ):
-        self._raw, self._patience, self._as_of = raw, patience, as_of
-        spans = self._short_spans(raw.read())
-        self._spans = SnapshotTable(
-            namespace, f"{name}_activity", spans.schema, "Spans in which a site kept delivering"
-        )
-        self.silences = SnapshotTable(
-            namespace, name, self._holes(spans).schema, "Ended and ongoing silences per site"
-        )
-
-    def start(self, every: timedelta | None = None) -> Feed:
-        """Take in the deliveries that no earlier stream has seen."""
-        arrivals = self._raw.stream().select("site", "arrived_at")
-        return Feed(self.silences, for_each_batch(arrivals, self._spans, self._take_in, every))
-
-    def refresh(self) -> None:
-        """Bring ongoing silences up to the clock. Call it on a timer if all sites may go quiet."""
-        self.silences.replace(self._holes(self._spans.read()))
-
-    def _take_in(self, arrivals: DataFrame, label: str) -> None:
-        if self._as_of is not None:
-            arrivals = arrivals.where(F.col("arrived_at") <= instant(self._as_of))
-        spans = self._spans.read().unionByName(self._short_spans(arrivals))
-        self._spans.replace(self._joined(spans), label)
-        self.refresh()
-
-    def _short_spans(self, arrivals: DataFrame) -> DataFrame:
-        """One span per site and period. A period is too short to hide a silence."""
-        period = period_number("arrived_at", self._patience).alias("period")
-        spans = arrivals.groupBy("site", period).agg(
-            F.min("arrived_at").alias("active_from"), F.max("arrived_at").alias("active_until")
-        )
-        return spans.drop("period")
-
-    def _joined(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("site").orderBy("active_from", "active_until")
-        pause = micros_between(F.max("active_until").over(before(in_order)), "active_from")
-        return (
-            spans.withColumn("after_silence", pause > micros(self._patience))
-            .withColumn("span", F.count_if("after_silence").over(so_far(in_order)))
-            .groupBy("site", "span")
-            .agg(
-                F.min("active_from").alias("active_from"),
-                F.max("active_until").alias("active_until"),
-            )
-            .drop("span")
-        )
-
-    def _holes(self, spans: DataFrame) -> DataFrame:
-        resumed = F.lead("active_from").over(Window.partitionBy("site").orderBy("active_from"))
-        length = seconds_between("silent_from", F.coalesce("resumed_at", instant(self._as_of)))
-        return (
-            spans.select(
-                "site", F.col("active_until").alias("silent_from"), resumed.alias("resumed_at")
-            )
-            .withColumn("silent_seconds", length)
-            .where(F.col("silent_seconds") > self._patience.total_seconds())
-        )
+    return Feed(table, start, state=spans)

@@ -1,14 +1,14 @@
 """Ways to write a stream into tables exactly once.
 
-Every function here starts a query that keeps its progress with the table it feeds, so calling it
+Every query started here keeps its progress with the table that it feeds, so starting it
 again after a stop or a crash resumes. With ``every`` the query runs until it is stopped, looking
 for new rows that often. Without, it works off what is there and ends.
 """
 
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,17 +18,32 @@ from gaugeline.operators.quality import RULE_METRICS
 from gaugeline.sources.tables import AppendTable, Table
 
 
-class Feed(NamedTuple):
-    """A table and the running stream that keeps it current."""
+@dataclass(frozen=True)
+class Feed:
+    """A table and the stream that keeps it current.
+
+    Attributes:
+        table: The table to read.
+        start: Starts or resumes the stream. It takes ``every``.
+        state: A second table in which the stream keeps its state and progress, if it needs one.
+    """
 
     table: Table
-    query: StreamingQuery
+    start: Callable[..., StreamingQuery]
+    state: Table | None = None
 
     def drained(self) -> DataFrame:
-        """Wait for the stream to end, then read the table."""
-        finish(self.query)
+        """Work off the rows that are waiting, then read the table."""
+        finish(self.start())
         return self.table.read()
 
+    def reset(self) -> None:
+        """Stop the stream, empty the table and forget all progress."""
+        tables = [self.table, self.state] if self.state else [self.table]
+        stop_feeding(*tables)
+        for table in tables:
+            table.clear()
+
 
 def _writer(rows: DataFrame, table: Table, every: timedelta | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}

@@ -37,8 +37,16 @@ def test_a_deployment_from_setup_to_reset(spark, namespace, tmp_path, capsys):
     run("dashboard")
     assert values("dashboard_anomaly_feed") == []
 
+    run("watch")
+    assert values("device_state") == [95.0]
+    assert values("anomaly_episodes", "peak_value") == []
+
     run("rebuild", "--limit", "temperature=80")
     assert values("sensor_anomalies") == [85.0, 95.0]
+    assert values("quality_metrics", "n_deliveries") == []
+    run("watch", "--limit", "temperature=80")
+    assert values("quality_metrics", "n_deliveries") == [3]
+    assert values("anomaly_episodes", "peak_value") == [85.0]
 
     correction = ("d", "north", "temperature", 70.0, "C", "OK", at(0), at(900))
     pq.write_table(arrow_table("backfill_readings", [correction]), tmp_path / "uploads.parquet")
@@ -51,11 +59,11 @@ def test_a_deployment_from_setup_to_reset(spark, namespace, tmp_path, capsys):
 
 
 def test_a_job_can_store_its_whole_result(spark, empty_dir, tmp_path):
-    main(["job", "inspection.row_count", empty_dir, "--output", str(tmp_path / "out")], spark)
+    main(["job", "row_count", empty_dir, "--output", str(tmp_path / "out")], spark)
     assert_rows(pq.read_table(tmp_path / "out"), [(0,)])
 
 
-def test_an_unknown_job_is_a_usage_error(capsys):
+def test_the_help_tells_what_each_job_is_for(capsys):
     with pytest.raises(SystemExit):
-        main(["job", "reports.nothing", "anywhere"])
-    assert "reports.nothing" in capsys.readouterr().err
+        main(["job", "--help"])
+    assert "Sensors frozen on one value" in " ".join(capsys.readouterr().out.split())

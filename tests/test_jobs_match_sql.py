@@ -1,11 +1,11 @@
 """Every job that has SQL beside it returns exactly what that SQL does."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from gaugeline import plans
+from gaugeline.plans.directory import all_jobs
 from tests.compare import assert_matches_sql
 
 ORDERED = {
@@ -19,13 +19,10 @@ ORDERED = {
 
 
 def jobs_with_sql():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith(".inputs_sql"):
-            jobs = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                job = jobs.get(name.lower())
-                if name.isupper() and getattr(job, "__module__", None) == jobs["__name__"]:
-                    yield pytest.param(job, sql, id=job.__name__)
+    for name, job in all_jobs().items():
+        beside = f"{job.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))

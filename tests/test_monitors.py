@@ -1,6 +1,7 @@
 """Monitors and alerts give the same tables however their input is split, stopped or replayed."""
 
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,10 @@ from gaugeline.plans.monitors import latency_percentiles_stream
 from gaugeline.sources.files import read_input
 from gaugeline.sources.tables import AppendTable
 from gaugeline.streaming import alerts, monitors
+from gaugeline.streaming.sinks import finish
 from tests.compare import assert_matches_sql, assert_near_rank, records, tuples
 from tests.crashes import lose_last_commit
-from tests.rows import at, cleaned, delivery
+from tests.rows import at, cleaned, delivery, frame
 
 
 def run_in_parts(namespace, parts, start):
@@ -45,14 +47,8 @@ def nearly_ordered_parts(rows):
     ("start", "sql"),
     [
         (monitors.track_quality, monitors_sql.QUALITY_METRICS_STREAM),
-        (
-            lambda namespace, raw: monitors.track_device_state(namespace, raw, "arrived_at"),
-            monitors_sql.DEVICE_STATE_STREAM,
-        ),
-        (
-            lambda namespace, raw: monitors.SilenceWatch(namespace, raw, as_of=AS_OF).start(),
-            monitors_sql.SITE_SILENCE_STREAM,
-        ),
+        (monitors.track_device_state, monitors_sql.DEVICE_STATE_STREAM),
+        (partial(monitors.track_silences, as_of=AS_OF), monitors_sql.SITE_SILENCE_STREAM),
     ],
     ids=["quality", "device_state", "silence"],
 )
@@ -66,11 +62,7 @@ def test_raw_monitors_accept_any_order(spark, namespace, awkward_dir, start, sql
     ("start", "only_anomalies", "sql"),
     [
         (alerts.track_anomaly_rate, False, monitors_sql.SLIDING_ANOMALY_RATE_STREAM),
-        (
-            lambda namespace, clean: alerts.AlarmWatch(namespace, clean).start(),
-            False,
-            monitors_sql.ALARM_TRANSITIONS_STREAM,
-        ),
+        (alerts.track_alarms, False, monitors_sql.ALARM_TRANSITIONS_STREAM),
         (alerts.track_episodes, True, monitors_sql.ANOMALY_EPISODES_STREAM),
         (alerts.track_coincidences, True, monitors_sql.COINCIDENT_ANOMALIES_STREAM),
     ],
@@ -92,15 +84,21 @@ def test_an_alarm_waits_for_settled_evidence_and_ignores_late_rows(spark, namesp
     source = AppendTable(namespace, "source", cleaned(spark, []).schema, "")
     for sent, expected in steps:
         source.append(cleaned(spark, [delivery("d", *row) for row in sent]))
-        stored = alerts.AlarmWatch(namespace, source).start().drained()
+        stored = alerts.track_alarms(namespace, source).drained()
         assert sorted(tuples(stored.select("event_time", "transition"))) == expected
 
 
+def test_a_silence_grows_although_nothing_arrives(spark, namespace):
+    raw = AppendTable.store(namespace, "raw", frame(spark, [delivery("d", 0, arrived=0)]), "")
+    for now, expected in [(60, []), (90, [("north", at(0), None, 90.0)])]:
+        assert tuples(monitors.track_silences(namespace, raw, as_of=at(now)).drained()) == expected
+
+
 def test_the_coincidence_stream_forgets_old_anomalies(spark, namespace, awkward_dir):
     anomalies = detect_anomalies(readings(spark, awkward_dir))
     feed = alerts.track_coincidences(namespace, AppendTable.store(namespace, "a", anomalies, ""))
-    feed.drained()
-    first, last = (feed.query.recentProgress[index].stateOperators[0] for index in (0, -1))
+    finish(query := feed.start())
+    first, last = (query.recentProgress[index].stateOperators[0] for index in (0, -1))
     assert last.numRowsTotal < first.numRowsTotal / 10
 
 

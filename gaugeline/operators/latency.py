@@ -95,12 +95,14 @@ def lag_by_flush(
     """Follow the readings of each flush, known by its ``sent_at``, into the derived tables.
 
     The lag runs from the flush to ``ingestion_time``, so device clocks do not affect it.
+    ``p95_stored_ms`` runs on until the file of the ``clean`` table was written.
     """
     key = list(READING_KEY)
     first_sent = deliveries.groupBy(*key).agg(F.min("sent_at").alias("sent_at"))
     lag = millis_between("sent_at", "ingestion_time")
     return (
-        clean.withColumn("window_start", floor_time("event_time", window))
+        clean.withColumn("stored_at", F.col("_metadata.file_modification_time"))
+        .withColumn("window_start", floor_time("event_time", window))
         .join(first_sent, key)
         .join(anomalies.select(*key, F.lit(True).alias("flagged")), key, "left")
         .join(rollup.select(*ROLLUP_KEY, "window_end"), list(ROLLUP_KEY), "left")
@@ -110,6 +112,7 @@ def lag_by_flush(
             F.count("window_end").alias("n_rolled_up"),
             F.count("flagged").alias("n_anomalies"),
             *percentile_measures(lag, (50, 95), "p{}_lag_ms"),
+            *percentile_measures(millis_between("sent_at", "stored_at"), [95], "p{}_stored_ms"),
         )
         .withColumn("target_met", F.col("p95_lag_ms") < target / MILLISECOND)
     )

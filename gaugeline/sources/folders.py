@@ -35,12 +35,13 @@ class Folder:
         millis = self._files.getFileStatus(self._location).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries, without those that Spark treats as hidden."""
+    def names(self, pattern: str = "[!_.]*") -> list[str]:
+        """Sorted names of the entries that match a glob; by default all that are not hidden."""
         if not self.exists():
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(self._location, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
 
 class OwnFolder(Folder):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeline.session import tune
+from gaugeline.sources.catalog import scan_table, stream_table
 from gaugeline.sources.folders import Folder, OwnFolder
 from gaugeline.sources.scratch import scratch_path
 
@@ -105,8 +106,7 @@ class Table(ABC):
 
     def read(self) -> DataFrame:
         """A snapshot of all committed rows, also while the table is being written."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return scan_table(self.spark, self.name)
 
     def add_column(self, name: str, sql_type: str, comment: str) -> None:
         """Add a column if it is absent. Stored rows stay as they are and read as null in it."""
@@ -177,11 +177,11 @@ class AppendTable(Table):
 
     def stream(self, **options: str) -> DataFrame:
         """All present and future rows. ``options`` are those of Spark's file stream source."""
-        return self.spark.readStream.options(**options).table(self.name)
+        return stream_table(self.spark, self.name, **options)
 
-    def labels(self, prefix: str = "") -> list[str]:
+    def labels(self, prefix: str) -> list[str]:
         """The labels of the appends so far that start with ``prefix``."""
-        return [name for name in self._data().names() if name.startswith(prefix)]
+        return self._data().names(f"{prefix}*")
 
     def last_write_time(self) -> datetime:
         """When an append last began or ended, even an empty one, by the file system's clock."""

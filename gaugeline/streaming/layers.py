@@ -187,7 +187,7 @@ class Layers:
         tables = [self.anomalies, self.rollup, self.clean]
         if not keep_raw:
             if not isinstance(self.raw, AppendTable):
-                raise ValueError("the raw rows are input files; reset with keep_raw=True")
+                raise ValueError("the raw rows are not ours to empty; reset with keep_raw=True")
             tables.append(self.raw)
         stop_feeding(*tables)
         for table in tables:

@@ -11,6 +11,7 @@ from gaugeline.operators.cleaning import ON_ARRIVAL, ON_PROCESSING
 from gaugeline.plans import layers_sql
 from gaugeline.plans.inputs import CUT, loads
 from gaugeline.plans.layers import RECORDED, empty_raw_table, layers_over, run_all_layers
+from gaugeline.sources.catalog import CatalogSource
 from gaugeline.sources.files import read_input
 from gaugeline.streaming.layers import Layers, LayerSettings
 from gaugeline.streaming.sinks import catch_up, finish
@@ -151,6 +152,15 @@ def test_a_reset_stops_running_streams_and_forgets_their_state(spark, namespace,
     assert layers.row_counts() == {"raw": 1, "clean": 1, "rollup": 0, "anomalies": 1}
 
 
+def test_the_layers_can_follow_a_table_that_another_system_fills(spark, namespace):
+    name = f"{namespace.name}.theirs"
+    for time in (0, 500):
+        frame(spark, [delivery("d", time, 99.0)]).write.mode("append").saveAsTable(name)
+        layers = Layers(namespace, CatalogSource(spark, name))
+        layers.drain()
+    assert layers.row_counts() == {"raw": 2, "clean": 2, "rollup": 1, "anomalies": 2}
+
+
 def test_input_files_cannot_be_reset(namespace, small_dir):
     with pytest.raises(ValueError, match="keep_raw"):
         layers_over(namespace, small_dir).reset()

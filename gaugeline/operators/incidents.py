@@ -48,17 +48,20 @@ def coincident_anomalies(
     anomaly is compared only with those close to it. A stream forgets an anomaly once the
     watermark has passed its last possible partner.
     """
+    reaching = anomalies.withColumn("reach", shift("event_time", tolerance))
+    reaching = bound_lateness(reaching, lateness, "reach")
 
     def side(kind: str, period: Column) -> DataFrame:
-        rows = anomalies.where(F.col("sensor_type") == kind).select(
+        # Spark would move a plain filter below the watermark, which a quiet type would then stall.
+        is_of_kind = F.when(F.col("sensor_type") == kind, F.col("reach")).isNotNull()
+        return reaching.where(is_of_kind).select(
             "site",
             period.alias("period"),
             F.col("device_id").alias(f"{kind}_device"),
             F.col("event_time").alias(f"{kind}_time"),
             F.col("reading_value").alias(f"{kind}_value"),
-            shift("event_time", tolerance).alias(f"{kind}_reach"),
+            F.col("reach").alias(f"{kind}_reach"),
         )
-        return rows.withWatermark(f"{kind}_reach", duration(lateness))
 
     width = 2 * tolerance
     nearby = [period_number(shift("event_time", by), width) for by in (-tolerance, tolerance)]

@@ -94,8 +94,9 @@ def test_a_silence_grows_although_nothing_arrives(spark, namespace):
         assert tuples(monitors.track_silences(namespace, raw, as_of=at(now)).drained()) == expected
 
 
-def test_the_coincidence_stream_forgets_old_anomalies(spark, namespace, awkward_dir):
-    anomalies = detect_anomalies(readings(spark, awkward_dir))
+@pytest.mark.parametrize("present", ["true", "sensor_type <> 'vibration'"])
+def test_the_coincidence_stream_forgets_old_anomalies(spark, namespace, awkward_dir, present):
+    anomalies = detect_anomalies(readings(spark, awkward_dir)).where(present)
     feed = alerts.track_coincidences(namespace, AppendTable.store(namespace, "a", anomalies, ""))
     finish(query := feed.start())
     first, last = (query.recentProgress[index].stateOperators[0] for index in (0, -1))

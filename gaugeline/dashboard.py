@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gaugeline.operators import reports
-from gaugeline.session import in_parallel
+from gaugeline.parallel import in_parallel
 from gaugeline.sources.tables import Namespace, SnapshotTable
 
 

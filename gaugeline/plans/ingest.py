@@ -11,8 +11,8 @@ from gaugeline.operators.cleaning import CleaningPolicy
 from gaugeline.operators.ingest import field_usage, ingest_json
 from gaugeline.operators.metrics import side_by_side
 from gaugeline.operators.rollup import ROLLUP_KEY, SERIES_KEY
+from gaugeline.parallel import spread
 from gaugeline.plans.inputs import CUT, loads
-from gaugeline.session import spread
 from gaugeline.sources.files import LandingFolder, input_source, read_input
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming.landing import (

@@ -10,9 +10,9 @@ from gaugeline.functions.times import MINUTE
 from gaugeline.operators import reports
 from gaugeline.operators.anomalies import detect_anomalies
 from gaugeline.operators.rollup import window_rollup
+from gaugeline.parallel import in_parallel
 from gaugeline.plans.inputs import AS_OF, readings
 from gaugeline.plans.layers import layers_with_clean_table
-from gaugeline.session import in_parallel
 from gaugeline.sources.tables import Namespace
 
 

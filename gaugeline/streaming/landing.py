@@ -20,7 +20,7 @@ from gaugeline.operators.ingest import (
     rejected_lines,
 )
 from gaugeline.operators.quality import Rule, label_failures
-from gaugeline.session import in_parallel, spread
+from gaugeline.parallel import in_parallel, spread
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming.sinks import for_each_batch

@@ -33,8 +33,8 @@ _REPORTS = {
 
 def _open(spark: SparkSession, options: Options) -> Deployment:
     namespace = Namespace.create(spark, options.schema, options.location)
-    limits = {**UPPER_LIMITS, **dict(getattr(options, "limit", []))}
-    return Deployment(namespace, options.raw_table, limits)
+    limits = {**UPPER_LIMITS, **dict(options.limit)}
+    return Deployment(namespace, options.raw_table, limits, options.guard_clocks)
 
 
 def setup(spark: SparkSession, options: Options) -> None:
@@ -126,21 +126,25 @@ def _limit(text: str) -> tuple[str, float]:
 
 
 def _parser() -> ArgumentParser:
-    tables, streaming, limits, clock, output = (ArgumentParser(add_help=False) for _ in range(5))
+    tables, streaming, policy, clock, output = (ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("--schema", default="iot", help="catalog schema (default: iot)")
     tables.add_argument("--location", required=True, help="shared folder of the tables")
     tables.add_argument("--raw-table", default=RAW_TABLE, help="name of the raw table")
     streaming.add_argument(
         "--every", type=_seconds, metavar="SECONDS", help="keep running, polling this often"
     )
-    limits.add_argument(
+    policy.add_argument(
         "--limit", type=_limit, action="append", default=[], help="an upper limit, as TYPE=VALUE"
     )
+    policy.add_argument(
+        "--guard-clocks", action="store_true", help="keep out readings from clocks that run ahead"
+    )
     clock.add_argument("--as-of", type=_time, help="ISO time to report at (default: now)")
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--show", type=int, default=100, help="rows to print otherwise")
 
     parser = ArgumentParser(prog="gaugeline", description=__doc__)
+    parser.set_defaults(limit=[], guard_clocks=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable[..., DataFrame | None], *groups: ArgumentParser) -> ArgumentParser:
@@ -152,12 +156,12 @@ def _parser() -> ArgumentParser:
 
     command(setup, tables)
     command(ingest, tables, streaming).add_argument("landing_dir")
-    command(run, tables, streaming, limits)
-    command(watch, tables, streaming, limits)
+    command(run, tables, streaming, policy)
+    command(watch, tables, streaming, policy)
     command(status, tables, output)
     command(report, tables, clock, output).add_argument("name", choices=_REPORTS)
     command(dashboard, tables, clock, streaming)
-    command(rebuild, tables, limits)
+    command(rebuild, tables, policy)
     command(reset, tables).add_argument("--keep-raw", action="store_true")
     command(compact, tables).add_argument("--since", type=_time, help="skip what came in earlier")
     command(backfill, tables).add_argument("uploads", help="Parquet file or folder")

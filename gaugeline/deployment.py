@@ -11,6 +11,7 @@ from gaugeline.functions.values import Limits
 from gaugeline.history import ReadingHistory, RollupHistory
 from gaugeline.model import UPPER_LIMITS
 from gaugeline.operators.cleaning import CleaningPolicy
+from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD
 from gaugeline.sources.files import LandingFolder
 from gaugeline.sources.tables import Namespace
 from gaugeline.streaming import alerts, monitors
@@ -24,15 +25,21 @@ _ARRIVAL = StructField("arrived_at", TimestampType(), metadata={"comment": "When
 class Deployment:
     """The raw table of a namespace and all that is derived from it. Missing layers are created.
 
-    Raw rows record their arrival, and the clean table is stamped with the processing time.
+    Raw rows record their arrival, and the clean table is stamped with the processing time. With
+    ``guard_clocks``, readings timed over a minute after their arrival stay in the raw table only.
     """
 
     def __init__(
-        self, namespace: Namespace, raw_name: str = RAW_TABLE, limits: Limits = UPPER_LIMITS
+        self,
+        namespace: Namespace,
+        raw_name: str = RAW_TABLE,
+        limits: Limits = UPPER_LIMITS,
+        guard_clocks: bool = False,
     ):
         self._namespace, self._raw_name = namespace, raw_name
         self.raw = create_raw_table(namespace, raw_name, [_ARRIVAL])
-        settings = LayerSettings(CleaningPolicy(first_by=["arrived_at"]), limits)
+        rules = (*DEFAULT_RULES, NOT_AHEAD) if guard_clocks else DEFAULT_RULES
+        settings = LayerSettings(CleaningPolicy(first_by=["arrived_at"], rules=rules), limits)
         self.layers = Layers(namespace, self.raw, settings)
         self.dashboard = Dashboard(namespace)
 

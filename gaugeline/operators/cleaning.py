@@ -18,7 +18,14 @@ from gaugeline.functions.times import (
     shift,
 )
 from gaugeline.model import LATENESS, RAW_FIELDS, READING_KEY
-from gaugeline.operators.quality import DEFAULT_RULES, Rule, drop_invalid, observe_rules
+from gaugeline.operators.quality import (
+    DEFAULT_RULES,
+    GUARD,
+    Rule,
+    drop_invalid,
+    fails_any,
+    observe_rules,
+)
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,10 @@ class CleaningPolicy:
     rules: Sequence[Rule] = DEFAULT_RULES
     lateness: timedelta = LATENESS
 
+    def admits(self) -> Column:
+        """Whether a typed delivery passes every guard rule."""
+        return ~fails_any(rule for rule in self.rules if rule.action == GUARD)
+
 
 ON_PROCESSING = CleaningPolicy()
 
@@ -138,10 +149,12 @@ def clean_readings(
         # A watermark starts at 1970 exactly, which would make a clock reset to zero late from the
         # outset. So the state runs a millisecond ahead of the event time.
         key = ("_time", "device_id")
-        rows = rows.withColumn("_time", shift("event_time", MILLISECOND))
+        rows = rows.withColumn("_time", F.when(policy.admits(), shift("event_time", MILLISECOND)))
         rows = observe_rules(bound_lateness(rows, policy.lateness, "_time"), policy.rules)
         # A key without a time would stay in the state for ever.
-        rows = rows.where(F.col("event_time").isNotNull())
+        rows = rows.where(F.isnotnull("_time"))
+    else:
+        rows = rows.where(policy.admits())
     if only is not None:
         rows = rows.where(only)
     rows = drop_invalid(deduplicate(rows, key, policy.first_by), policy.rules)

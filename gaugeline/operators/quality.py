@@ -1,14 +1,18 @@
 """Named quality rules: drop the rows that fail them, count failures, or label each row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.model import STATUSES, UPPER_LIMITS
 
-DROP, WARN_ONLY = "drop", "warn"
+# What happens to a row that fails a rule. A warning only counts it. A drop removes it after
+# de-duplication. A guard removes it before, so that it cannot move a stream's watermark either.
+WARN_ONLY, DROP, GUARD = ACTIONS = ("warn", "drop", "guard")
 
 # Key of the rule counts in a streaming query's observed metrics.
 RULE_METRICS = "quality_rules"
@@ -23,8 +27,8 @@ class Rule:
     action: str = WARN_ONLY
 
     def __post_init__(self) -> None:
-        if self.action not in (DROP, WARN_ONLY):
-            raise ValueError(f"rule {self.name}: action must be {DROP!r} or {WARN_ONLY!r}")
+        if self.action not in ACTIONS:
+            raise ValueError(f"rule {self.name}: action must be one of {ACTIONS}")
 
     def fails(self) -> Column:
         """Whether a row fails the rule. Never null."""
@@ -37,6 +41,11 @@ KNOWN_TYPE = Rule("known_sensor_type", f"sensor_type IN {tuple(UPPER_LIMITS)}")
 
 DEFAULT_RULES = (HAS_DEVICE, HAS_TIME, KNOWN_TYPE)
 
+# For deliveries that record their arrival. One clock far ahead would make all other rows late.
+NOT_AHEAD = Rule(
+    "clock_not_ahead", "event_time IS NULL OR event_time <= arrived_at + INTERVAL 1 MINUTE", GUARD
+)
+
 # A stricter set, for rows that have been through with_profile_unit().
 PROFILE_RULES = (
     HAS_DEVICE,
@@ -53,19 +62,20 @@ def with_profile_unit(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return rows.join(units, "sensor_type", "left").select(*rows.columns, "profile_unit")
 
 
+def fails_any(rules: Iterable[Rule]) -> Column:
+    """Whether a row fails at least one of ``rules``."""
+    return reduce(or_, (rule.fails() for rule in rules), F.lit(False))
+
+
 def is_dropped(rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
-    """Whether a row fails any drop rule."""
-    dropped = F.lit(False)
-    for rule in rules:
-        if rule.action == DROP:
-            dropped |= rule.fails()
-    return dropped
+    """Whether a row fails a rule that is more than a warning."""
+    return fails_any(rule for rule in rules if rule.action != WARN_ONLY)
 
 
 def drop_invalid(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Keep the rows that pass every drop rule."""
+    """Keep the rows that pass every rule that is more than a warning."""
     for rule in rules:
-        if rule.action == DROP:
+        if rule.action != WARN_ONLY:
             rows = rows.where(rule.condition)
     return rows
 

@@ -138,12 +138,18 @@ def equal_runs(
         )
 
     time, inside = F.col("event_time"), within_slice().orderBy("event_time")
-    continues = F.lag(time).over(inside).isNull() | value.eqNullSafe(F.lag(value).over(inside))
+    changed = ~value.eqNullSafe(F.lag(value).over(inside))
+    marks = {
+        "_is_new": changed & F.lag(time).over(inside).isNotNull(),
+        "_ends_slice": F.lead(time).over(inside).isNull(),
+        "_goes_on": value.eqNullSafe(F.lead(value).over(inside)),
+    }
+    stands_alone = F.col("_is_new") & ~F.col("_ends_slice") & ~F.col("_goes_on")
     numbered = (
         sliced(readings, slice_width)
-        .withColumns({"_is_new": ~continues, "_ends_slice": F.lead(time).over(inside).isNull()})
+        .withColumns({**marks, "first_time": time, "last_time": time, "n_readings": F.lit(1)})
+        .where(~stands_alone | keep)
         .withColumn("_piece", F.count_if("_is_new").over(so_far(inside)))
-        .withColumns({"first_time": time, "last_time": time, "n_readings": F.lit(1)})
     )
 
     # Only the first and last piece of a slice can be part of a longer run.

@@ -30,13 +30,14 @@ def clean_backlog(
     if deliveries.where(is_waiting).count() <= max_streamed:
         return
 
+    def times(rows: DataFrame) -> DataFrame:
+        return normalize_types(rows).where(policy.admits()).select("event_time")
+
     # Rows that a rule dropped have moved the watermark too, though the table does not show them.
-    seen = normalize_types(deliveries.where(~is_waiting)).select("event_time")
-    seen = seen.union(clean.read().select("event_time"))
+    seen = times(deliveries.where(~is_waiting)).union(clean.read().select("event_time"))
     newest = F.max("event_time")
     first = seen.agg(F.coalesce(epoch_micros(newest) + 1, F.lit(0))).first()[0]
-    mark = watermark_behind(newest, policy.lateness)
-    last = normalize_types(deliveries).agg(epoch_micros(mark)).first()[0]
+    last = times(deliveries).agg(epoch_micros(watermark_behind(newest, policy.lateness))).first()[0]
     if last is not None and first <= last:
         in_backlog = epoch_micros("event_time").between(first, last)
         clean.append(clean_readings(deliveries, policy, only=in_backlog), f"{_LABEL}{first}_{last}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MILLISECOND, SECOND
 from gaugeline.operators.cleaning import ON_ARRIVAL, ON_PROCESSING
+from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD
 from gaugeline.plans import layers_sql
 from gaugeline.plans.inputs import CUT, loads
 from gaugeline.plans.layers import RECORDED, empty_raw_table, layers_over, run_all_layers
@@ -116,6 +117,16 @@ def test_a_row_without_a_device_still_moves_the_mark(spark, namespace, raw, max_
     assert_rows(layers.clean.read().select("device_id"), [(name,) for name in "abcd"])
 
 
+@pytest.mark.parametrize("streamed", [0, 100])
+def test_a_guard_keeps_a_fast_clock_from_moving_the_mark(spark, namespace, raw, streamed):
+    policy = replace(ON_ARRIVAL, rules=[*DEFAULT_RULES, NOT_AHEAD])
+    layers = Layers(namespace, raw, LayerSettings(policy, max_streamed_backlog=streamed))
+    for sent in ([("a", 0), ("fast", 9e6, 60.0, 1)], [("b", 500), ("fast", 300, 60.0, 2)]):
+        raw.append(frame(spark, [delivery(*row) for row in sent]))
+        assert layers.drain_clean()["clock_not_ahead"] == 1
+    assert_rows(layers.clean.read().select("device_id"), [("a",), ("b",)])
+
+
 def test_always_on_layers_keep_up_with_a_live_producer(spark, namespace):
     def flush(number):
         now = (datetime.now(UTC) - at(0)).total_seconds()

@@ -8,19 +8,14 @@ match. Each rewrites only the dates it touches, and can be run again after an in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import MINUTE, floor_time, utc_date
-from gaugeline.model import READING_KEY
+from gaugeline.functions.times import MINUTE, floor_time
+from gaugeline.model import EVENT_DATE, READING_KEY
 from gaugeline.operators.backfill import KEPT, latest_uploads, overlay_uploads
+from gaugeline.operators.metrics import with_event_date
 from gaugeline.operators.rollup import ROLLUP_KEY, window_rollup
 from gaugeline.sources.scratch import materialize
 from gaugeline.sources.tables import Namespace, SnapshotTable
 
-EVENT_DATE = "event_date"
-
-
-def _dated(rows: DataFrame, time: str = "event_time") -> DataFrame:
-    return rows.withColumn(EVENT_DATE, utc_date(time))
-
 
 def _in_few_files(readings: DataFrame) -> DataFrame:
     """Evenly sized files that each cover one stretch of time. Spark merges the small ones."""
@@ -59,13 +54,13 @@ class ReadingHistory:
 
     def merge_backfill(self, backfill: DataFrame) -> None:
         """Upsert uploaded readings: each replaces the stored one of its device and time."""
-        uploads = materialize(_dated(latest_uploads(backfill)))
+        uploads = materialize(with_event_date(latest_uploads(backfill)))
         stored = self.table.read(self.table.partitions_of(uploads))
         self.table.replace(overlay_uploads(stored, uploads))
 
     @staticmethod
     def _as_stored(readings: DataFrame) -> DataFrame:
-        return _dated(readings.withColumn("origin", F.lit(KEPT)))
+        return with_event_date(readings.withColumn("origin", F.lit(KEPT)))
 
 
 class RollupHistory:
@@ -89,7 +84,7 @@ class RollupHistory:
         Run this before the backfill is merged into the readings. A correction may move a reading
         to another site or type, and only the old reading tells which group it leaves.
         """
-        uploads = materialize(_dated(latest_uploads(backfill)))
+        uploads = materialize(with_event_date(latest_uploads(backfill)))
         dates = self.table.partitions_of(uploads)
         stored = self._readings.read(dates).drop("origin")
         reading, group = list(READING_KEY), list(ROLLUP_KEY)
@@ -105,4 +100,4 @@ class RollupHistory:
 
     @staticmethod
     def _roll_up(readings: DataFrame) -> DataFrame:
-        return _dated(window_rollup(readings), "window_start")
+        return with_event_date(window_rollup(readings))

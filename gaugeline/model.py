@@ -40,6 +40,9 @@ ANOMALY_COLUMNS = (
 # rarely has to compare device ids.
 READING_KEY = ("event_time", "device_id")
 
+# The column that large tables are partitioned by: the UTC date of the event time or window start.
+EVENT_DATE = "event_date"
+
 # Hard upper limit of each known sensor type, in C, %, mm/s and kPa.
 UPPER_LIMITS = MappingProxyType(
     {"temperature": 90.0, "humidity": 85.0, "vibration": 8.0, "pressure": 110.0}

@@ -15,19 +15,26 @@ from gaugeline.functions.measures import (
     staleness_measures,
 )
 from gaugeline.functions.times import MINUTE, Time, shift, utc_date
+from gaugeline.model import EVENT_DATE
 
 # The time columns whose UTC date a table laid out by ``event_date`` is partitioned on.
 _DATED_COLUMNS = ("event_time", "window_start")
 
 
+def with_event_date(rows: DataFrame) -> DataFrame:
+    """Add the partition column to readings or to rollup rows."""
+    time = next(name for name in _DATED_COLUMNS if name in rows.columns)
+    return rows.withColumn(EVENT_DATE, utc_date(time))
+
+
 def trailing(rows: DataFrame, time_col: str, span: timedelta, as_of: Time = None) -> DataFrame:
     """Rows whose ``time_col`` is at or after ``as_of - span``, with no upper bound.
 
     The bound reaches the Parquet scan as a constant. On a table laid out by ``event_date`` it
     also skips whole partitions.
     """
-    if time_col in _DATED_COLUMNS and "event_date" in rows.columns:
-        rows = rows.where(F.col("event_date") >= utc_date(shift(as_of, -span)))
+    if time_col in _DATED_COLUMNS and EVENT_DATE in rows.columns:
+        rows = rows.where(F.col(EVENT_DATE) >= utc_date(shift(as_of, -span)))
     return rows.where(is_recent(time_col, span, as_of))
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MILLISECOND, MINUTE, epoch_micros
 from gaugeline.functions.values import Limits
-from gaugeline.model import UPPER_LIMITS
+from gaugeline.model import EVENT_DATE, UPPER_LIMITS
 from gaugeline.operators.cleaning import ON_ARRIVAL
 from gaugeline.plans.inputs import AS_OF, CUT, loads, readings
 from gaugeline.sources.files import input_source, read_input
 from gaugeline.sources.literals import literal_rows
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming.landing import RAW_TABLE
-from gaugeline.streaming.layers import Layers, LayerSettings
+from gaugeline.streaming.layers import Layers, LayerSettings, clean_table
 from gaugeline.streaming.sinks import append_stream, catch_up, finish
 
 RECORDED = LayerSettings(cleaning=ON_ARRIVAL)
@@ -29,13 +29,12 @@ def layers_over(namespace: Namespace, data_dir: str, settings: LayerSettings = R
     return Layers(namespace, input_source(namespace.spark, data_dir, "raw_readings"), settings)
 
 
-def layers_with_clean_table(
-    namespace: Namespace, data_dir: str, settings: LayerSettings = RECORDED
-) -> Layers:
-    """Layers whose clean table has been filled in one batch, ready to be read as a stream."""
-    layers = layers_over(namespace, data_dir, settings)
-    layers.clean.append(readings(namespace.spark, data_dir))
-    return layers
+def stored_clean_table(namespace: Namespace, data_dir: str) -> AppendTable:
+    """A clean table filled in one batch, ready to be read as a stream."""
+    rows = readings(namespace.spark, data_dir)
+    table = clean_table(namespace, like=rows)
+    table.append(rows)
+    return table
 
 
 def empty_raw_table(namespace: Namespace, like: DataFrame, name: str = RAW_TABLE) -> AppendTable:
@@ -54,19 +53,20 @@ def clean_readings_stream(
 
 def minute_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored clean table into the rollup table, and return the closed minutes."""
-    layers = layers_with_clean_table(Namespace.scratch(spark), data_dir)
+    layers = layers_over(Namespace.scratch(spark), data_dir)
+    layers.clean.append(readings(spark, data_dir))
     finish(layers.start_rollup())
-    return layers.rollup.read()
+    return layers.rollup.read().drop(EVENT_DATE)
 
 
 def anomalies_stream(
     spark: SparkSession, data_dir: str, limits: Limits = UPPER_LIMITS
 ) -> DataFrame:
     """Stream the stored clean table into the anomaly table, and return it."""
-    settings = replace(RECORDED, limits=limits)
-    layers = layers_with_clean_table(Namespace.scratch(spark), data_dir, settings)
+    layers = layers_over(Namespace.scratch(spark), data_dir, replace(RECORDED, limits=limits))
+    layers.clean.append(readings(spark, data_dir))
     finish(layers.start_anomalies())
-    return layers.anomalies.read()
+    return layers.anomalies.read().drop(EVENT_DATE)
 
 
 def run_all_layers(
@@ -97,7 +97,7 @@ def resume_rollup_after_stop(spark: SparkSession, data_dir: str, cut: datetime =
     for load in loads(rows, cut):
         raw.append(load)
         layers.drain()
-    return layers.rollup.read()
+    return layers.rollup.read().drop(EVENT_DATE)
 
 
 def reset_and_reload(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
@@ -130,7 +130,7 @@ def rebuild_from_raw(
     layers = layers_over(Namespace.scratch(spark), data_dir)
     layers.drain()
     layers.rebuild(LayerSettings(replace(ON_ARRIVAL, clock=clock), limits or REVISED_LIMITS))
-    return layers.anomalies.read()
+    return layers.anomalies.read().drop(EVENT_DATE)
 
 
 def snapshots_during_load(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, period_number
 from gaugeline.functions.values import in_standard_unit
-from gaugeline.history import EVENT_DATE, ReadingHistory, RollupHistory
+from gaugeline.history import ReadingHistory, RollupHistory
+from gaugeline.model import EVENT_DATE
 from gaugeline.operators.cleaning import ON_ARRIVAL, clean_readings
 from gaugeline.plans.inputs import CUT, loads, readings
 from gaugeline.sources.files import read_input

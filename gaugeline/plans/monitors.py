@@ -6,26 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators.anomalies import detect_anomalies
 from gaugeline.plans.inputs import AS_OF, CUT, loads, readings
-from gaugeline.plans.layers import empty_raw_table
+from gaugeline.plans.layers import empty_raw_table, stored_clean_table
 from gaugeline.sources.files import input_source, read_input
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming import alerts, monitors
-from gaugeline.streaming.layers import anomaly_table, clean_table
+from gaugeline.streaming.layers import TableNames
 from gaugeline.streaming.sinks import finish
 
 
-def _stored_clean(namespace: Namespace, data_dir: str) -> AppendTable:
-    rows = readings(namespace.spark, data_dir)
-    table = clean_table(namespace, like=rows)
-    table.append(rows)
-    return table
-
-
 def _stored_anomalies(namespace: Namespace, data_dir: str) -> AppendTable:
     rows = detect_anomalies(readings(namespace.spark, data_dir))
-    table = anomaly_table(namespace, like=rows)
-    table.append(rows)
-    return table
+    return AppendTable.store(namespace, TableNames.anomalies, rows, "All anomalies", quality="gold")
 
 
 def quality_metrics_stream(
@@ -57,20 +48,20 @@ def site_silence_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def latency_percentiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail lag per arrival minute and sensor type."""
     namespace = Namespace.scratch(spark)
-    feed = monitors.track_lag_percentiles(namespace, _stored_clean(namespace, data_dir))
+    feed = monitors.track_lag_percentiles(namespace, stored_clean_table(namespace, data_dir))
     return feed.drained().drop(monitors.ARRIVAL_HOUR)
 
 
 def sliding_anomaly_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's anomaly rate over five minutes, updated every minute."""
     namespace = Namespace.scratch(spark)
-    return alerts.track_anomaly_rate(namespace, _stored_clean(namespace, data_dir)).drained()
+    return alerts.track_anomaly_rate(namespace, stored_clean_table(namespace, data_dir)).drained()
 
 
 def alarm_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms raised by three anomalies in a row, and cleared by three normal readings."""
     namespace = Namespace.scratch(spark)
-    return alerts.track_alarms(namespace, _stored_clean(namespace, data_dir)).drained()
+    return alerts.track_alarms(namespace, stored_clean_table(namespace, data_dir)).drained()
 
 
 def anomaly_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

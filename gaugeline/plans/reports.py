@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.dashboard import Dashboard
 from gaugeline.functions.times import MINUTE
+from gaugeline.model import EVENT_DATE
 from gaugeline.operators import reports
 from gaugeline.operators.anomalies import detect_anomalies
+from gaugeline.operators.metrics import with_event_date
 from gaugeline.operators.rollup import window_rollup
 from gaugeline.parallel import in_parallel
 from gaugeline.plans.inputs import AS_OF, readings
-from gaugeline.plans.layers import layers_with_clean_table
-from gaugeline.sources.tables import Namespace
+from gaugeline.plans.layers import stored_clean_table
+from gaugeline.sources.tables import Namespace, SnapshotTable
+from gaugeline.streaming.layers import TableNames
 
 
 def freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -74,13 +77,16 @@ def anomalies_by_sensor(
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the three layers, refresh the dashboard from them and return its four counters."""
     namespace = Namespace.scratch(spark)
-    layers = layers_with_clean_table(namespace, data_dir)
-    clean = layers.clean.read()
-    in_parallel(
-        spark,
-        partial(layers.rollup.append, window_rollup(clean)),
-        partial(layers.anomalies.append, detect_anomalies(clean)),
-    )
+    clean = stored_clean_table(namespace, data_dir).read()
+    gold = {TableNames.rollup: window_rollup(clean), TableNames.anomalies: detect_anomalies(clean)}
+    tables, writes = [], []
+    for name, rows in gold.items():
+        dated, comment = with_event_date(rows), "Derived from the clean table in one batch"
+        table = SnapshotTable(namespace, name, dated.schema, comment, EVENT_DATE, quality="gold")
+        tables.append(table)
+        writes.append(partial(table.replace, dated))
+    in_parallel(spark, *writes)
+
     dashboard = Dashboard(namespace)
-    dashboard.refresh(clean, layers.rollup.read(), layers.anomalies.read(), as_of)
+    dashboard.refresh(clean, *(table.read() for table in tables), as_of)
     return dashboard.counters()

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,15 +71,21 @@ class Table(ABC):
     """A commented catalog table. Opening it creates it if absent and never replaces it.
 
     The rows and the progress of the stream that feeds them lie together in a numbered generation,
-    so :meth:`clear` forgets both in one step. ``properties`` become table properties, such as
+    so :meth:`clear` forgets both in one step. ``partition_by`` names a non-null calendar column,
+    such as a date or an hour number. ``properties`` become table properties, as in
     ``quality="silver"``.
     """
 
-    partition_by: str | None = None
-
     def __init__(
-        self, namespace: Namespace, name: str, schema: StructType, comment: str, **properties: str
+        self,
+        namespace: Namespace,
+        name: str,
+        schema: StructType,
+        comment: str,
+        partition_by: str | None = None,
+        **properties: str,
     ):
+        self.partition_by = partition_by
         self.spark = namespace.spark
         self.name = f"{_identifier(namespace.name)}.{_identifier(name)}"
         self._plain_name = f"{namespace.name}.{name}"
@@ -163,8 +170,19 @@ class Table(ABC):
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
-class AppendTable(Table):
-    """A table that only grows, and can therefore be read as a stream."""
+class GrowingTable(Table):
+    """A table that only grows, so that Spark's file sink can feed it and streams can read it."""
+
+    def stream(self, **options: str) -> DataFrame:
+        """All present and future rows. ``options`` are those of Spark's file stream source."""
+        return stream_table(self.spark, self.name, **options)
+
+    def _location(self) -> Folder:
+        return self._data()
+
+
+class AppendTable(GrowingTable):
+    """An unpartitioned growing table that takes whole batches, each in a folder of its own."""
 
     @classmethod
     def store(
@@ -175,10 +193,6 @@ class AppendTable(Table):
         table.append(rows)
         return table
 
-    def stream(self, **options: str) -> DataFrame:
-        """All present and future rows. ``options`` are those of Spark's file stream source."""
-        return stream_table(self.spark, self.name, **options)
-
     def labels(self, prefix: str) -> list[str]:
         """The labels of the appends so far that start with ``prefix``."""
         return self._data().names(f"{prefix}*")
@@ -218,29 +232,18 @@ class AppendTable(Table):
         reader = self.spark.read.schema(self.schema)
         return bool(others) or not reader.parquet((written / first).path).isEmpty()
 
-    def _location(self) -> Folder:
-        return self._data()
-
 
 class SnapshotTable(Table):
     """A table that one job changes by rewriting it, whole or partition by partition.
 
     Each rewrite is a numbered version, and the catalog points to the newest version of each
-    partition. ``partition_by`` names a non-null calendar column, such as a date or an hour number.
+    partition.
     """
 
-    def __init__(
-        self,
-        namespace: Namespace,
-        name: str,
-        schema: StructType,
-        comment: str,
-        partition_by: str | None = None,
-        **properties: str,
-    ):
-        self.partition_by = partition_by
-        self._own_versions: list[tuple[OwnFolder, list[str]]] = []
-        super().__init__(namespace, name, schema, comment, **properties)
+    @cached_property
+    def _own_versions(self) -> list[tuple[OwnFolder, list[str]]]:
+        """The versions written through this object, oldest first, with the parts they replaced."""
+        return []
 
     @classmethod
     def store(
@@ -352,4 +355,4 @@ class SnapshotTable(Table):
             else:
                 kept.append((folder, parts))
             newer.update(parts)
-        self._own_versions = kept[::-1]
+        self._own_versions[:] = reversed(kept)

@@ -21,7 +21,7 @@ from gaugeline.operators.incidents import (
 from gaugeline.operators.rollup import sliding_anomaly_rate
 from gaugeline.operators.slices import fitting_slice_width
 from gaugeline.sources.files import Source
-from gaugeline.sources.tables import AppendTable, Namespace, SnapshotTable
+from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace, SnapshotTable
 from gaugeline.streaming.sinks import Feed, append_stream, for_each_batch
 
 # Why a row is carried over to the next micro-batch of the alarm stream.
@@ -29,7 +29,7 @@ _UNSETTLED, _CONTEXT, _LAST_CHANGE = "unsettled", "context", "last_change"
 
 
 def _feed(namespace: Namespace, name: str, rows: DataFrame, comment: str) -> Feed:
-    table = AppendTable(namespace, name, rows.schema, comment, quality="gold")
+    table = GrowingTable(namespace, name, rows.schema, comment, quality="gold")
     return Feed(table, partial(append_stream, rows, table))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.times import MINUTE, SECOND
 from gaugeline.functions.values import Limits
-from gaugeline.model import LATENESS, UPPER_LIMITS
+from gaugeline.model import EVENT_DATE, LATENESS, UPPER_LIMITS
 from gaugeline.operators.anomalies import detect_anomalies
 from gaugeline.operators.cleaning import (
     ON_PROCESSING,
@@ -28,10 +28,10 @@ from gaugeline.operators.cleaning import (
     normalize_types,
 )
 from gaugeline.operators.latency import lag_by_flush
-from gaugeline.operators.metrics import side_by_side
+from gaugeline.operators.metrics import side_by_side, with_event_date
 from gaugeline.operators.rollup import SERIES_KEY, window_rollup
 from gaugeline.sources.files import Source
-from gaugeline.sources.tables import AppendTable, Namespace
+from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace
 from gaugeline.streaming.backlog import clean_backlog, outside_backlogs
 from gaugeline.streaming.sinks import (
     append_stream,
@@ -87,27 +87,12 @@ def clean_table(namespace: Namespace, like: DataFrame, name: str = TableNames.cl
     return AppendTable(namespace, name, like.schema, comment, quality="silver")
 
 
-def rollup_table(
-    namespace: Namespace, like: DataFrame, name: str = TableNames.rollup
-) -> AppendTable:
-    """Open the rollup table, creating it with the columns of ``like`` if it is absent."""
-    comment = "Statistics per closed window, site and sensor type"
-    return AppendTable(namespace, name, like.schema, comment, quality="gold")
-
-
-def anomaly_table(
-    namespace: Namespace, like: DataFrame, name: str = TableNames.anomalies
-) -> AppendTable:
-    """Open the anomaly table, creating it with the columns of ``like`` if it is absent."""
-    comment = "Readings labelled ALERT or above the limit of their sensor type"
-    return AppendTable(namespace, name, like.schema, comment, quality="gold")
-
-
 class Layers:
     """The three derived tables of one raw table, and the streams between them.
 
     Missing tables are created and existing ones are never replaced. All progress is stored, so a
-    run resumes where the last one stopped, with its remembered keys and open windows.
+    run resumes where the last one stopped, with its remembered keys and open windows. The gold
+    tables are partitioned by event date, so reports open only the files of the last day or two.
     """
 
     def __init__(
@@ -122,8 +107,17 @@ class Layers:
         self.raw = raw
         readings = clean_readings(raw.read(), self.settings.cleaning)
         self.clean = clean_table(namespace, readings, names.clean)
-        self.rollup = rollup_table(namespace, window_rollup(readings), names.rollup)
-        self.anomalies = anomaly_table(namespace, detect_anomalies(readings), names.anomalies)
+
+        def gold(name: str, like: DataFrame, comment: str) -> GrowingTable:
+            schema = with_event_date(like).schema
+            return GrowingTable(namespace, name, schema, comment, EVENT_DATE, quality="gold")
+
+        self.rollup = gold(
+            names.rollup, window_rollup(readings), "Statistics per closed window, site and type"
+        )
+        self.anomalies = gold(
+            names.anomalies, detect_anomalies(readings), "Readings labelled ALERT or above a limit"
+        )
 
     def start_clean(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new raw rows into the clean table."""
@@ -136,12 +130,12 @@ class Layers:
         """Stream new clean rows into the rollup table."""
         lateness = self.settings.cleaning.lateness
         windows = stream_rollup(self.clean.stream(), self.settings.window, lateness)
-        return append_stream(windows, self.rollup, every)
+        return append_stream(with_event_date(windows), self.rollup, every)
 
     def start_anomalies(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new clean rows into the anomaly table."""
         anomalies = detect_anomalies(self.clean.stream(), self.settings.limits)
-        return append_stream(anomalies, self.anomalies, every)
+        return append_stream(with_event_date(anomalies), self.anomalies, every)
 
     def drain_clean(self) -> dict[str, int]:
         """Bring the clean table up to date, and return the new deliveries' failures per rule."""

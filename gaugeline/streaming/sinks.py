@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.functions.times import duration
 from gaugeline.operators.quality import RULE_METRICS
-from gaugeline.sources.tables import AppendTable, Table
+from gaugeline.sources.tables import AppendTable, GrowingTable, Table
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,11 @@ def _writer(rows: DataFrame, table: Table, every: timedelta | None) -> DataStrea
 
 
 def append_stream(
-    rows: DataFrame, table: AppendTable, every: timedelta | None = None
+    rows: DataFrame, table: GrowingTable, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append ``rows`` through Spark's file sink, which must be the table's only writer."""
-    return _writer(rows, table, every).format("parquet").outputMode("append").toTable(table.name)
+    writer = _writer(rows, table, every).format("parquet").outputMode("append")
+    return writer.toTable(table.name, partitionBy=table.partition_by)
 
 
 def for_each_batch(

@@ -2,7 +2,8 @@
 
 import pytest
 
-from gaugeline.history import EVENT_DATE, ReadingHistory, RollupHistory
+from gaugeline.history import ReadingHistory, RollupHistory
+from gaugeline.model import EVENT_DATE
 from gaugeline.operators.rollup import window_rollup
 from gaugeline.plans import maintenance_sql
 from gaugeline.plans.inputs import readings

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MILLISECOND, SECOND
+from gaugeline.model import EVENT_DATE
 from gaugeline.operators.cleaning import ON_ARRIVAL, ON_PROCESSING
 from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD
 from gaugeline.plans import layers_sql
@@ -14,6 +15,7 @@ from gaugeline.plans.inputs import CUT, loads
 from gaugeline.plans.layers import RECORDED, empty_raw_table, layers_over, run_all_layers
 from gaugeline.sources.catalog import CatalogSource
 from gaugeline.sources.files import read_input
+from gaugeline.streaming.alerts import track_episodes
 from gaugeline.streaming.layers import Layers, LayerSettings
 from gaugeline.streaming.sinks import catch_up, finish
 from tests.compare import assert_matches_sql, assert_rows, records, tuples
@@ -105,7 +107,8 @@ def test_backlogs_cleaned_in_batch_change_no_table(spark, namespace, raw, awkwar
             layers.drain()
     assert len(layers.clean.labels("backlog")) == 2
     assert_matches_sql(layers.clean.read(), layers_sql.RESUME_CLEAN_AFTER_STOP, awkward_dir)
-    assert_matches_sql(layers.rollup.read(), layers_sql.RESUME_ROLLUP_AFTER_STOP, awkward_dir)
+    closed = layers.rollup.read().drop(EVENT_DATE)
+    assert_matches_sql(closed, layers_sql.RESUME_ROLLUP_AFTER_STOP, awkward_dir)
 
 
 @pytest.mark.parametrize("max_streamed_backlog", [0, 100])
@@ -147,6 +150,18 @@ def test_always_on_layers_keep_up_with_a_live_producer(spark, namespace):
     assert 0 < layers.clean.read().agg(F.max("ingest_lag_ms")).first()[0] < 5000
 
 
+def test_a_stream_can_follow_a_gold_table_that_is_still_empty(spark, namespace, raw):
+    layers = Layers(namespace, raw, RECORDED)
+    episodes = track_episodes(namespace, layers.anomalies)
+    follower = episodes.start(100 * MILLISECOND)
+    for times in ([-500, -10], [10, 900]):
+        raw.append(frame(spark, [delivery("d", time, 99.0) for time in times]))
+        layers.drain()
+        catch_up(follower)
+    closed = episodes.table.read().select("started_at", "n_anomalies")
+    assert_rows(closed, [(at(-500), 1), (at(-10), 2)])
+
+
 def test_a_reset_stops_running_streams_and_forgets_their_state(spark, namespace, raw):
     layers = Layers(namespace, raw, RECORDED)
     with layers.running(100 * MILLISECOND) as queries:

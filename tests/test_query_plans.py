@@ -9,8 +9,11 @@ from gaugeline.operators import reports
 from gaugeline.plans import anomalies, delivery, fleet, series, series_sql, trends, trends_sql
 from gaugeline.plans import reports as report_jobs
 from gaugeline.plans.inputs import AS_OF, readings
+from gaugeline.plans.layers import layers_over
 from tests.compare import assert_matches_sql
 
+ONLY_LAST_DATE = r"PartitionFilters: \[[^]]*event_date#\d+ >= 2025-03-05"
+
 
 def executed_plan(result):
     """The plan that ran, after adaptive execution, with scan details in full."""
@@ -27,11 +30,19 @@ def test_look_backs_reach_the_scan_of_a_stored_table(spark, namespace, small_dir
     assert "GreaterThanOrEqual(ingestion_time" in executed_plan(reports.throughput(stored, AS_OF))
     feed = executed_plan(reports.anomaly_feed(stored, as_of=AS_OF))
     assert "GreaterThanOrEqual(event_time" in feed
-    assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2025-03-05", feed)
+    assert re.search(ONLY_LAST_DATE, feed)
     assert "TakeOrderedAndProject" in feed
     assert "Exchange" not in feed
 
 
+def test_reports_skip_old_dates_of_the_streamed_tables(namespace, small_dir):
+    layers = layers_over(namespace, small_dir)
+    layers.drain()
+    tables = {reports.trend_series: layers.rollup, reports.anomaly_feed: layers.anomalies}
+    for report, table in tables.items():
+        assert re.search(ONLY_LAST_DATE, executed_plan(report(table.read(), as_of=AS_OF)))
+
+
 def test_jobs_over_raw_rows_read_only_what_they_need(spark, small_dir):
     feed = executed_plan(report_jobs.anomaly_feed(spark, small_dir))
     assert "GreaterThanOrEqual(event_time" in feed

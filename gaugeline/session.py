@@ -1,6 +1,7 @@
 """Spark sessions and the settings that the jobs work best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,24 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in the block at most one state partition per local core.
+
+    Adaptive execution merges surplus partitions of a batch job, but a stream has to commit each of
+    its own in every micro-batch. On a cluster, which may yet grow, the session's number stands.
+    """
+    partitions, cores = spark.conf.get(_PARTITIONS), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or int(partitions) <= cores:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, partitions)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

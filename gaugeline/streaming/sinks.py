@@ -1,8 +1,8 @@
 """Ways to write a stream into tables exactly once.
 
-Every query started here keeps its progress with the table that it feeds, so starting it
-again after a stop or a crash resumes. With ``every`` the query runs until it is stopped, looking
-for new rows that often. Without, it works off what is there and ends.
+Every query started here keeps its progress with the table that it feeds, so starting it again
+after a stop or a crash resumes. With ``every`` the query runs until it is stopped, looking for
+new rows that often. Without, it works off what is there and ends.
 """
 
 from collections import Counter
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.functions.times import duration
 from gaugeline.operators.quality import RULE_METRICS
+from gaugeline.session import sized_for_state
 from gaugeline.sources.tables import AppendTable, GrowingTable, Table
 
 
@@ -56,7 +57,8 @@ def append_stream(
 ) -> StreamingQuery:
     """Append ``rows`` through Spark's file sink, which must be the table's only writer."""
     writer = _writer(rows, table, every).format("parquet").outputMode("append")
-    return writer.toTable(table.name, partitionBy=table.partition_by)
+    with sized_for_state(rows.sparkSession):
+        return writer.toTable(table.name, partitionBy=table.partition_by)
 
 
 def for_each_batch(
@@ -75,7 +77,8 @@ def for_each_batch(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch, f"{stream_name}.{batch_id:010d}")
 
-    return _writer(rows, table, every).outputMode("update").foreachBatch(write_batch).start()
+    with sized_for_state(rows.sparkSession):
+        return _writer(rows, table, every).outputMode("update").foreachBatch(write_batch).start()
 
 
 def append_updates(

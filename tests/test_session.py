@@ -1,7 +1,8 @@
 """Session settings."""
 
-from gaugeline.session import tune
+from gaugeline.session import sized_for_state, tune
 
+PARTITIONS = "spark.sql.shuffle.partitions"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 TIMESTAMPS = "spark.sql.parquet.outputTimestampType"
 
@@ -13,6 +14,14 @@ def test_settings_made_by_the_caller_stay(spark):
     assert tune(spark.newSession()).conf.get(TIMESTAMPS) == "TIMESTAMP_MICROS"
 
 
+def test_local_streams_get_one_partition_per_core(spark):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS, "5000")
+    with sized_for_state(session):
+        assert int(session.conf.get(PARTITIONS)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(PARTITIONS) == "5000"
+
+
 def test_a_cluster_keeps_stream_state_off_the_heap(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     session = tune(spark.newSession())

@@ -24,6 +24,8 @@ def forecast_minutes(
     The forecast is the series' median at the same point of the drift cycle, moved by the median
     error of that pattern over the last ``level_cycles`` cycles. Medians keep stray units and
     spikes from bending it. Alerts are ignored, and nothing from ``start`` on is learned from.
+
+    Readings are reduced to minute means first, so a task holds 1,440 rows per series and day.
     """
     key, period = list(SERIES_KEY), cycle // MINUTE
     first, minute = period_number(start, MINUTE), F.col("minute")

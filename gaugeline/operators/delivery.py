@@ -175,18 +175,23 @@ def active_devices(deliveries: DataFrame, minutes: int = 15) -> DataFrame:
         .groupBy("sensor_type", period_number("arrived_at", MINUTE).alias("minute"))
         .agg(F.count("*").alias("n"), devices.alias("devices"))
     )
-    minute = F.col("minute")
-    merged = F.theta_union_agg("devices", _SKETCH_SIZE_LOG2)
+
+    # Blocks of minutes are merged in parallel. The end of each is also lent to the next.
+    minute, block_size = F.col("minute"), 4 * minutes
+    own_block = floor_div(minute, block_size)
+    blocks = F.sequence(own_block, floor_div(minute + minutes - 1, block_size))
+    span = Window.partitionBy("sensor_type", "block").orderBy(minute).rangeBetween(1 - minutes, 0)
+    merged = F.theta_union_agg("devices", _SKETCH_SIZE_LOG2).over(span)
     return (
-        per_minute.withColumn("span_end", F.explode(F.sequence(minute, minute + minutes - 1)))
-        .groupBy(period_start(F.col("span_end"), MINUTE).alias("arrival_minute"), "sensor_type")
-        .agg(
-            F.sum("n").alias("n_deliveries"),
-            F.theta_sketch_estimate(merged).alias("active_devices"),
-            F.bool_or(minute == F.col("span_end")).alias("has_arrivals"),
+        per_minute.withColumn("block", F.explode(blocks))
+        .withColumns({"n_deliveries": F.sum("n").over(span), "devices": merged})
+        .where(F.col("block") == own_block)
+        .select(
+            period_start(minute, MINUTE).alias("arrival_minute"),
+            "sensor_type",
+            "n_deliveries",
+            F.theta_sketch_estimate("devices").alias("active_devices"),
         )
-        .where("has_arrivals")
-        .drop("has_arrivals")
     )
 
 

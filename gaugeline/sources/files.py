@@ -33,6 +33,9 @@ INPUT_SCHEMAS = {
     ),
 }
 
+# By default a stream silently skips a file dated over a week before the newest that it has read.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Source(Protocol):
     """Rows that can be read all at once or as they arrive."""
@@ -60,7 +63,8 @@ class ParquetSource:
         """All present and future rows."""
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         pattern = re.sub(r"([^/]+)/?$", r"{\1}", self.path)
-        return self.spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+        reader = self.spark.readStream.schema(self.schema).options(**(_ANY_AGE | options))
+        return reader.parquet(pattern)
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ class LandingFolder:
 
     def stream(self, **options: str) -> DataFrame:
         """The lines of all present and future files."""
-        return self._as_lines(self.spark.readStream.options(**options).text(self.path))
+        return self._as_lines(self.spark.readStream.options(**(_ANY_AGE | options)).text(self.path))
 
     def _as_lines(self, text: DataFrame) -> DataFrame:
         arrival = [F.col("_metadata.file_modification_time").alias("arrived_at")]

@@ -1,6 +1,7 @@
 """Holding JSON lines to the raw schema. All payloads, broken ones too, are made up for the test."""
 
 import json
+import os
 
 import pytest
 
@@ -103,6 +104,17 @@ def test_a_restarted_ingest_reads_only_new_files(spark, namespace, tmp_path):
     assert_rows(ingest.rejects.read().select("payload"), [("0",), ("1",)])
 
 
+def test_a_file_that_keeps_an_old_date_is_still_landed(spark, namespace, tmp_path):
+    (tmp_path / "in").mkdir()
+    ingest = JsonIngest(namespace, LandingFolder(spark, str(tmp_path / "in"), stamped=True))
+    written = [at(0), at(-1e7)]
+    for number, time in enumerate(written):
+        (tmp_path / f"in/{number}.json").write_text(payload())
+        os.utime(tmp_path / f"in/{number}.json", (0, time.timestamp()))
+        finish(ingest.start())
+    assert_rows(ingest.raw.read().select("arrived_at"), [(time,) for time in written])
+
+
 @pytest.mark.parametrize(
     ("time", "verdict"),
     [(60, "passed"), (60.5, "ahead"), (-86400, "passed"), (-86401, "behind"), (NAN, "no_time")],

@@ -1,5 +1,7 @@
 """Sort devices of all types into steady, cycling and miscalibrated ones."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import zero_if_constant
 from gaugeline.functions.values import clamp, has_finite_value
+from gaugeline.parallel import in_parallel
 from gaugeline.sources.scratch import materialize
 
 # Departures are cut off at this many amplitudes, so that spikes do not define a device.
@@ -32,15 +35,20 @@ def device_behaviour(readings: DataFrame, profiles: DataFrame, min_readings: int
     )
 
 
-def cluster_devices(behaviour: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
-    """Add ``cluster`` by k-means on level and spread. Clusters are numbered by rising level."""
+def cluster_devices(behaviour: DataFrame, k: int = 4, starts: int = 4) -> DataFrame:
+    """Add ``cluster`` by k-means on level and spread. Clusters are numbered by rising level.
+
+    One start may settle in a poor local optimum, so the best of several is kept.
+    """
     points = materialize(behaviour).withColumn(
         "features", array_to_vector(F.array("level", "spread"))
     )
     if points.isEmpty():
         return points.select(*behaviour.columns, F.lit(0).alias("cluster"))
 
-    model = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=1e-9).fit(points)
+    tries = [KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=1e-9) for seed in range(starts)]
+    fits = in_parallel(points.sparkSession, *(partial(each.fit, points) for each in tries))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(

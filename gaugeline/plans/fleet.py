@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline.operators import delivery, fleet, latency, series
 from gaugeline.plans.inputs import (
@@ -41,13 +40,11 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reading_gaps(readings(spark, data_dir, through="site"), listed, slice_width=width)
 
 
-def gaps_left_by_backfill(
-    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START
-) -> DataFrame:
-    """How much of each device's missing time since ``start`` the uploads recover."""
+def gaps_left_by_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each device's missing time the uploads recover."""
     return fleet.gaps_left_by_backfill(
-        readings(spark, data_dir, through="site", since=start),
-        read_input(spark, data_dir, "backfill_readings").where(F.col("event_time") >= start),
+        readings(spark, data_dir, through="site"),
+        read_input(spark, data_dir, "backfill_readings"),
         read_input(spark, data_dir, "fleet_devices"),
     )
 

@@ -47,7 +47,7 @@ times AS (
 gaps AS (
     SELECT completed, device_id,
            (lead(us) OVER (PARTITION BY completed, device_id ORDER BY us) - us) / 1e6 AS length
-    FROM times LEFT JOIN fleet_devices USING (device_id) WHERE us >= epoch_us({PERIOD_START})
+    FROM times LEFT JOIN fleet_devices USING (device_id)
     QUALIFY length > 3 * if(interval_s > 0, interval_s::BIGINT, 60)
 )
 SELECT device_id, count(*) FILTER (NOT completed) AS n_gaps_before,

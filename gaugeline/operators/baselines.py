@@ -1,6 +1,6 @@
 """What values are normal, and which sensors have moved away from them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import percentile_measures, zero_if_constant
-from gaugeline.functions.reuse import bind
 from gaugeline.functions.times import period_number, period_start
 from gaugeline.functions.values import has_finite_value, is_above
 from gaugeline.model import DRIFT_CYCLE, WARN_SIGMAS
@@ -32,76 +31,27 @@ def value_quantiles(readings: DataFrame, percents: Sequence[int] = (1, 50, 95, 9
 
 
 def clipped_baselines(
-    readings: DataFrame,
-    sigmas: float = WARN_SIGMAS,
-    max_passes: int = 10,
-    max_array_size: int = 100_000,
+    readings: DataFrame, sigmas: float = WARN_SIGMAS, max_passes: int = 10
 ) -> DataFrame:
     """Mean and spread per site and sensor type after repeatedly discarding far-off values.
 
     A pass discards the values more than ``sigmas`` deviations from the mean of those still kept.
-    A group of up to ``max_array_size`` values goes through all its passes as one array. Larger
-    groups stay spread over many tasks and take one aggregation per pass, with the same result.
+    What is kept is always one interval, so each pass is one aggregation under the last one's bounds.
     """
-    key = list(SERIES_KEY)
-    values = materialize(readings.where(has_finite_value()).select(*key, "reading_value"))
-    sizes = values.groupBy(*key).agg(F.count("*").alias("n_all"))
-    large = materialize(sizes.where(F.col("n_all") > max_array_size))
-    groups = _clip_as_arrays(values.join(large, key, "left_anti"), sigmas, max_passes)
-    if not large.isEmpty():
-        groups = groups.unionByName(_clip_pass_by_pass(values, large, sigmas, max_passes))
-    discarded = (F.col("n_all") - F.col("n_kept")).alias("n_discarded")
-    return groups.select(*key, "baseline", "sigma", "n_kept", discarded, "n_rounds")
-
-
-def _clip_as_arrays(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def described(kept: Column, passes: Column) -> Column:
-        def average(term: Callable[[Column], Column]) -> Column:
-            return F.aggregate(kept, F.lit(0.0), lambda total, x: total + term(x)) / F.size(kept)
-
-        def around(mean: Column) -> Column:
-            sigma = F.sqrt(average(lambda x: (x - mean) * (x - mean)))
-            parts = {"kept": kept, "baseline": mean, "sigma": sigma, "n_rounds": passes}
-            return F.struct(*(part.alias(name) for name, part in parts.items()))
-
-        # Summing differences from one member gives equal values exactly their own mean.
-        return bind(kept[0] + average(lambda x: x - kept[0]), around)
-
-    def clip(group: Column, number: Column) -> Column:
-        def outcome(near: Column) -> Column:
-            is_settled = F.size(near) == F.size(group.kept)
-            return F.when(is_settled, group).otherwise(described(near, number))
-
-        near = F.filter(group.kept, lambda x: F.abs(x - group.baseline) <= sigmas * group.sigma)
-        return F.when(group.n_rounds == number - 1, bind(near, outcome)).otherwise(group)
-
-    passes = F.lit(list(range(1, max_passes + 1)))
-    return (
-        values.groupBy(*SERIES_KEY)
-        .agg(F.collect_list("reading_value").alias("all"), F.count("*").alias("n_all"))
-        .withColumn("group", F.aggregate(passes, described(F.col("all"), F.lit(0)), clip))
-        .select(*SERIES_KEY, "n_all", "group.*")
-        .withColumn("n_kept", F.size("kept").cast("long"))
-        .drop("kept")
-    )
-
-
-def _clip_pass_by_pass(
-    values: DataFrame, groups: DataFrame, sigmas: float, max_passes: int
-) -> DataFrame:
-    """What is kept is always one interval, so a pass needs only the bounds from the one before."""
     key, value = list(SERIES_KEY), F.col("reading_value")
+    values = materialize(readings.where(has_finite_value()).select(*key, value))
     lowest, highest = F.col("lowest"), F.col("highest")
 
     def is_near(candidate: Column) -> Column:
         return F.abs(candidate - F.col("baseline")) <= sigmas * F.col("sigma")
 
     is_settled = (lowest == highest) | (is_near(lowest) & is_near(highest))
-    kept, finished = values.join(groups, key), []
+    kept, finished = values, []
     for passes in range(max_passes + 1):
         groups = materialize(
-            kept.groupBy(*key, "n_all").agg(
-                F.avg(value).alias("baseline"),
+            kept.groupBy(*key).agg(
+                (F.max("n_all") if passes else F.count("*")).alias("n_all"),
+                F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).alias("baseline"),
                 zero_if_constant(value, F.stddev_pop(value)).alias("sigma"),
                 F.count("*").alias("n_kept"),
                 F.lit(passes).alias("n_rounds"),
@@ -115,7 +65,9 @@ def _clip_pass_by_pass(
         if unfinished.isEmpty():
             break
         kept = values.join(unfinished, key).where(value.between(lowest, highest) & is_near(value))
-    return reduce(DataFrame.unionByName, finished)
+    discarded = (F.col("n_all") - F.col("n_kept")).alias("n_discarded")
+    columns = *key, "baseline", "sigma", "n_kept", discarded, "n_rounds"
+    return reduce(DataFrame.unionByName, finished).select(*columns)
 
 
 def level_shifts(

@@ -32,6 +32,7 @@ from gaugeline.model import UPPER_LIMITS, WARN_SIGMAS
 from gaugeline.operators.slices import (
     SLICE,
     SLICE_WIDTH,
+    Width,
     before,
     equal_runs,
     look_back,
@@ -109,7 +110,7 @@ def rolling_outliers(
     readings: DataFrame,
     history: int = 30,
     sigmas: float = WARN_SIGMAS,
-    slice_width: timedelta = SLICE_WIDTH,
+    slice_width: Width = SLICE_WIDTH,
 ) -> DataFrame:
     """Readings more than ``sigmas`` deviations from the mean of the ``history`` before them.
 

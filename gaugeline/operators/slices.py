@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.reuse import self_join_key
-from gaugeline.functions.times import MINUTE, SECOND, period_number
+from gaugeline.functions.times import DAY, MINUTE, SECOND, epoch_micros, floor_div, micros
+from gaugeline.sources.scratch import materialize
 
 SLICE_WIDTH = 5 * MINUTE
 _NARROWER_WIDTHS = (MINUTE, 10 * SECOND, SECOND, SECOND / 10)
@@ -22,6 +23,9 @@ _NARROWER_WIDTHS = (MINUTE, 10 * SECOND, SECOND, SECOND / 10)
 # Name of the column that holds a row's slice number.
 SLICE = "_slice"
 
+# One length for all slices, or the table of busy devices from device_slice_widths().
+Width = timedelta | DataFrame
+
 
 def fitting_slice_width(
     rows: DataFrame, keys: Sequence[str] = ("device_id",), max_rows: int = 1_000_000
@@ -38,9 +42,27 @@ def fitting_slice_width(
     return next((w for w in widths if busiest * (w / SLICE_WIDTH) <= max_rows), widths[-1])
 
 
-def sliced(rows: DataFrame, width: timedelta = SLICE_WIDTH) -> DataFrame:
+def device_slice_widths(rows: DataFrame, max_rows: int = 1_000_000) -> Width:
+    """A day for most devices, and for each busy one a width that holds about ``max_rows``.
+
+    Use this where measures reach back so far that narrow slices would be mostly seams.
+    """
+    if rows.count() <= max_rows:
+        return DAY
+    sizes = sliced(rows.dropna(subset=["device_id", "event_time"])).groupBy("device_id", SLICE).count()
+    width = F.ceil(micros(SLICE_WIDTH) * max_rows / F.max("count")).alias("_width")
+    busy = materialize(sizes.groupBy("device_id").agg(width).where(F.col("_width") < micros(DAY)))
+    return DAY if busy.isEmpty() else busy
+
+
+def sliced(rows: DataFrame, width: Width = SLICE_WIDTH) -> DataFrame:
     """Add the slice number of each row's ``event_time``."""
-    return rows.withColumn(SLICE, self_join_key(period_number("event_time", width)))
+    if isinstance(width, DataFrame):
+        rows, length = rows.join(width, "device_id", "left"), F.coalesce("_width", F.lit(micros(DAY)))
+    else:
+        length = micros(width)
+    number = self_join_key(floor_div(epoch_micros("event_time"), length))
+    return rows.withColumn(SLICE, number).drop("_width")
 
 
 def within_slice(keys: Sequence[str] = ("device_id",)) -> WindowSpec:
@@ -63,7 +85,7 @@ def look_back(
     reach: int,
     measures: Callable[[WindowSpec], Mapping[str, Column]],
     keep: Column,
-    slice_width: timedelta = SLICE_WIDTH,
+    slice_width: Width = SLICE_WIDTH,
 ) -> DataFrame:
     """Add measures over each reading's ``reach`` predecessors, and keep the rows that qualify.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import baselines, series
-from gaugeline.plans.inputs import readings, slice_width
+from gaugeline.operators.slices import device_slice_widths
+from gaugeline.plans.inputs import deliveries, readings, slice_width
 from gaugeline.sources.files import read_input
 
 
@@ -25,7 +26,7 @@ def unit_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far from their own device's last 30 values."""
-    width = slice_width(spark, data_dir)
+    width = device_slice_widths(deliveries(spark, data_dir))
     return series.rolling_outliers(_values(spark, data_dir), slice_width=width)
 
 

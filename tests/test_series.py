@@ -7,7 +7,7 @@ import pytest
 
 from gaugeline.functions.times import MINUTE, SECOND
 from gaugeline.operators import anomalies, baselines, series
-from gaugeline.operators.slices import fitting_slice_width
+from gaugeline.operators.slices import device_slice_widths, fitting_slice_width
 from gaugeline.plans import anomalies_sql, fleet_sql, series_sql
 from gaugeline.plans import series as jobs
 from gaugeline.plans.inputs import readings
@@ -113,20 +113,13 @@ def test_clipping_matches_a_plain_loop(spark, any_dir):
     assert_rows(jobs.clipped_baselines(spark, any_dir), expected)
 
 
-def test_large_groups_are_clipped_to_the_same_result(spark, awkward_dir):
-    clean = readings(spark, awkward_dir)
-    result = baselines.clipped_baselines(clean, max_array_size=100)
-    assert_rows(result, list(clipped_one_by_one(clean)))
-
-
-@pytest.mark.parametrize("max_array_size", [0, 1000])
-def test_clipping_stops_after_ten_passes(spark, max_array_size):
+def test_clipping_stops_after_ten_passes(spark):
     ladder = [delivery("d", step, 3.0**step) for step in range(40)]
     flat = [delivery("e", step, 0.1, site="south") for step in range(7)]
     clean = cleaned(spark, ladder + flat)
     expected = list(clipped_one_by_one(clean))
     assert sorted(row[-1] for row in expected) == [0, 10]
-    assert_rows(baselines.clipped_baselines(clean, max_array_size=max_array_size), expected)
+    assert_rows(baselines.clipped_baselines(clean), expected)
 
 
 def test_value_quantiles_are_near_their_ranks(spark, any_dir):
@@ -139,3 +132,11 @@ def test_value_quantiles_are_near_their_ranks(spark, any_dir):
         assert (row["min_value"], row["max_value"]) == (min(values), max(values))
         for percent in (1, 50, 95, 99):
             assert_near_rank(row[f"p{percent:02d}"], values, percent)
+
+
+def test_only_busy_devices_are_cut_into_narrow_slices(spark, awkward_dir):
+    clean = readings(spark, awkward_dir)
+    widths = device_slice_widths(clean, max_rows=300)
+    assert 0 < widths.count() < clean.select("device_id").distinct().count()
+    found = series.rolling_outliers(clean, slice_width=widths)
+    assert_matches_sql(found, series_sql.ROLLING_OUTLIERS, awkward_dir)

@@ -41,22 +41,25 @@ def coincident_anomalies(
     types: tuple[str, str] = ("temperature", "vibration"),
     tolerance: timedelta = 30 * SECOND,
     lateness: timedelta = LATENESS,
+    salts: int = 8,
 ) -> DataFrame:
     """Pairs of anomalies of two sensor types at one site, at most ``tolerance`` apart.
 
-    The join key includes a short period of time, so a busy site is spread over many tasks and an
-    anomaly is compared only with those close to it. A stream forgets an anomaly once the
-    watermark has passed its last possible partner.
+    The join key includes a short period of time, so an anomaly is compared only with those close
+    to it. The first type is dealt into ``salts`` parts and the second is copied to each, so even one
+    site's burst is spread over that many tasks. A stream forgets an anomaly once the watermark has
+    passed its last possible partner.
     """
     reaching = anomalies.withColumn("reach", shift("event_time", tolerance))
     reaching = bound_lateness(reaching, lateness, "reach")
 
-    def side(kind: str, period: Column) -> DataFrame:
+    def side(kind: str, period: Column, salt: Column) -> DataFrame:
         # Spark would move a plain filter below the watermark, which a quiet type would then stall.
         is_of_kind = F.when(F.col("sensor_type") == kind, F.col("reach")).isNotNull()
         return reaching.where(is_of_kind).select(
             "site",
             period.alias("period"),
+            salt.alias("salt"),
             F.col("device_id").alias(f"{kind}_device"),
             F.col("event_time").alias(f"{kind}_time"),
             F.col("reading_value").alias(f"{kind}_value"),
@@ -65,13 +68,14 @@ def coincident_anomalies(
 
     width = 2 * tolerance
     nearby = [period_number(shift("event_time", by), width) for by in (-tolerance, tolerance)]
-    left = side(types[0], F.explode(F.array(*nearby)))
-    right = side(types[1], period_number("event_time", width))
+    dealt = F.pmod(F.hash("device_id", "event_time"), F.lit(salts))
+    left = side(types[0], F.explode(F.array(*nearby)), dealt)
+    right = side(types[1], period_number("event_time", width), F.explode(F.lit([*range(salts)])))
 
     ours, theirs = (F.col(f"{kind}_reach") for kind in types)
     slack = F.expr(f"INTERVAL {duration(tolerance)}")
     return (
-        left.join(right, ["site", "period"])
+        left.join(right, ["site", "period", "salt"])
         .where(theirs.between(ours - slack, ours + slack))
         .select("site", *(f"{k}_{part}" for k in types for part in ("device", "time", "value")))
     )
@@ -113,7 +117,9 @@ def incident_groups(anomalies: DataFrame) -> DataFrame:
     """
     occasion = F.concat_ws("@", "site", period_number("event_time", MINUTE))
     visits = materialize(anomalies.select("device_id", occasion.alias("occasion")).distinct())
-    roots = connected_components(_links(visits)).toDF("device_id", "group_id")
+    twins = materialize(_twins(visits))
+    links = _links(visits.join(twins, "device_id", "left_anti")).union(twins)
+    roots = connected_components(links).toDF("device_id", "group_id")
     sizes = roots.groupBy("group_id").agg(F.count("*").alias("n_others"))
     return (
         visits.select("device_id")
@@ -125,6 +131,18 @@ def incident_groups(anomalies: DataFrame) -> DataFrame:
     )
 
 
+def _twins(visits: DataFrame) -> DataFrame:
+    """Each device whose two or more occasions are exactly those of a lesser one, with the least.
+
+    That one stands in for them all, so a site that is anomalous as a whole costs one device.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "occasion")) for seed in range(2))
+    devices = visits.groupBy("device_id").agg(F.array(*digests).alias("digest"), F.count("*").alias("n"))
+    devices = materialize(devices.where(F.col("n") > 1))
+    firsts = devices.groupBy("digest").agg(F.min("device_id").alias("twin"))
+    return devices.join(firsts, "digest").select("device_id", "twin").where("device_id != twin")
+
+
 def _links(visits: DataFrame) -> DataFrame:
     """Enough links to connect all devices that share two occasions.
 

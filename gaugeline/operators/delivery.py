@@ -68,15 +68,14 @@ def _behind_front() -> Column:
 
 def late_deliveries(deliveries: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """The deliveries that a stream would drop. ``lost`` if no other one saves the reading."""
-    key, fronted = list(READING_KEY), with_front(deliveries)
-    is_late = _behind_front() >= micros(lateness)
-    # Only distinct keys are shuffled, so a flood of copies stays spread out.
-    late_keys = materialize(fronted.where(is_late).select(*key).distinct())
-    saved = fronted.where(~is_late).join(late_keys, key, "left_semi")
-    saved = materialize(saved.select(*key, F.lit(True).alias("saved")).distinct())
-    mark, lost = shift("front", -lateness).alias("mark"), F.isnull("saved").alias("lost")
-    late = fronted.where(is_late).join(saved, key, "left")
-    return late.select("device_id", "site", "event_time", "arrived_at", mark, lost)
+    key, mark = list(READING_KEY), shift("front", -lateness).alias("mark")
+    late = with_front(deliveries).where(_behind_front() >= micros(lateness))
+    late = materialize(late.select("device_id", "site", "event_time", "arrived_at", mark))
+    # The mark never falls, so a reading is saved exactly if it came before its first late delivery.
+    firsts = late.groupBy(*key).agg(F.min("arrived_at").alias("first_late"))
+    earlier = deliveries.join(firsts, key).where(F.col("arrived_at") < F.col("first_late"))
+    saved = earlier.select(*key, F.lit(True).alias("saved")).distinct()
+    return late.join(saved, key, "left").select(*late.columns, F.isnull("saved").alias("lost"))
 
 
 def lateness_sweep(

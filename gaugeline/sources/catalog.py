@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.sources.files import ANY_AGE
+
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A snapshot of a table's committed rows, not the file list that the session has cached."""
@@ -13,7 +15,7 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, name: str, **options: str) -> DataFrame:
     """All present and future rows of a table that is only appended to."""
-    return spark.readStream.options(**options).table(name)
+    return spark.readStream.options(**(ANY_AGE | options)).table(name)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ _READING = (
 
 INPUT_SCHEMAS = {
     "raw_readings": f"{_READING}, event_time double, arrived_at timestamp, run_id bigint",
+    "coupled_readings": f"{_READING}, event_time double, arrived_at timestamp",
     "backfill_readings": f"{_READING}, event_time timestamp, ingestion_time timestamp",
     "ingest_lines": "line_id bigint, sender string, arrived_at timestamp, payload string",
     "fleet_devices": "device_id string, site string, sensor_type string, interval_s int",
@@ -34,7 +35,7 @@ INPUT_SCHEMAS = {
 }
 
 # By default a stream silently skips a file dated over a week before the newest that it has read.
-_ANY_AGE = {"maxFileAge": "36500d"}
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 class Source(Protocol):
@@ -63,7 +64,7 @@ class ParquetSource:
         """All present and future rows."""
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         pattern = re.sub(r"([^/]+)/?$", r"{\1}", self.path)
-        reader = self.spark.readStream.schema(self.schema).options(**(_ANY_AGE | options))
+        reader = self.spark.readStream.schema(self.schema).options(**(ANY_AGE | options))
         return reader.parquet(pattern)
 
 
@@ -84,7 +85,7 @@ class LandingFolder:
 
     def stream(self, **options: str) -> DataFrame:
         """The lines of all present and future files."""
-        return self._as_lines(self.spark.readStream.options(**(_ANY_AGE | options)).text(self.path))
+        return self._as_lines(self.spark.readStream.options(**(ANY_AGE | options)).text(self.path))
 
     def _as_lines(self, text: DataFrame) -> DataFrame:
         arrival = [F.col("_metadata.file_modification_time").alias("arrived_at")]

@@ -3,6 +3,8 @@
 A model is a small table of logistic regression weights, one row per ``feature``.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
@@ -13,6 +15,8 @@ from gaugeline.functions.times import MINUTE, Time, instant, period_number, peri
 from gaugeline.functions.values import clamp, has_finite_value, is_above
 from gaugeline.sources.literals import literal_rows
 
+_log = logging.getLogger(__name__)
+
 FEATURES = ("level_now", "level_lately", "rise", "high_share")
 _INTERCEPT = "intercept"
 
@@ -68,22 +72,27 @@ def train_breach_model(cases: DataFrame, until: Time, regularization: float = 1e
     """Fit the weights on the cases whose outcome was settled by ``until``.
 
     Breaches are rare, so weights are kept non-negative: a few chance cases cannot teach the model
-    that a higher level is safer.
+    that a higher level is safer. Without both outcomes among the cases nothing can be fitted. The
+    model then has hand-set weights, which ``is_fallback`` marks.
     """
     examples = cases.where(F.isnotnull("breached") & (F.col("known_at") <= instant(until))).select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("breached").cast("double").alias("label"),
     )
-    weights = _UNTRAINED_WEIGHTS
-    if examples.agg(F.min("label") < F.max("label")).first()[0]:
+    is_fallback = not examples.agg(F.min("label") < F.max("label")).first()[0]
+    if is_fallback:
+        _log.warning("the cases lack breaches or calm spells; using hand-set breach weights")
+        weights = _UNTRAINED_WEIGHTS
+    else:
         fitted = LogisticRegression(
             regParam=regularization,
             tol=1e-4,
             lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
         ).fit(examples)
         weights = {_INTERCEPT: fitted.intercept, **dict(zip(FEATURES, fitted.coefficients))}
-    rows = [(feature, float(weight)) for feature, weight in weights.items()]
-    return literal_rows(cases.sparkSession, rows, "feature string, weight double")
+    rows = [(feature, float(weight), is_fallback) for feature, weight in weights.items()]
+    columns = "feature string, weight double, is_fallback boolean"
+    return literal_rows(cases.sparkSession, rows, columns)
 
 
 def score_breach_risk(cases: DataFrame, model: DataFrame) -> DataFrame:

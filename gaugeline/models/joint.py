@@ -69,11 +69,13 @@ def score_joint_behaviour(
     """Add each minute's Mahalanobis distance from its site's model as ``score``.
 
     Types that the minute or the model lacks are left out of the distance, and ``n_types`` counts
-    the others. ``main_type`` is the one furthest from its own mean.
+    the others. ``main_type`` is the one furthest from its own mean. ``odd_within_limits`` marks the
+    odd minutes that hold no anomaly, and so would go unnoticed otherwise. A minute with nothing to
+    compare, as at a site without a model, stays with a null score and is not odd.
     """
     count = range(len(types))
     gaps = {f"gap_{i}": F.col(types[i]) - F.col("means")[i] for i in count}
-    rows = minutes.join(model, "site").withColumns(gaps)
+    rows = minutes.join(model, "site", "left").withColumns(gaps)
 
     def covariance(i: int, j: int) -> Column:
         entry = F.when(F.isnotnull(f"gap_{i}") & F.isnotnull(f"gap_{j}"), F.col("covariance")[i][j])
@@ -94,15 +96,18 @@ def score_joint_behaviour(
         surprise = (F.coalesce(f"gap_{i}", F.lit(0.0)) - explained) / factor(i, i)
         rows = rows.withColumn(f"surprise_{i}", surprise)
 
-    score = F.sqrt(sum(F.pow(f"surprise_{i}", 2) for i in count))
+    n_types = sum(F.isnotnull(gap).cast("int") for gap in gaps)
+    score = F.when(n_types > 0, F.sqrt(sum(F.pow(f"surprise_{i}", 2) for i in count)))
+    is_odd = F.coalesce(score > odd_distance, F.lit(False))
     departures = [
         F.struct((F.pow(f"gap_{i}", 2) / covariance(i, i)).alias("z"), F.lit(kind).alias("type"))
         for i, kind in enumerate(types)
     ]
     return rows.select(
         *minutes.columns,
-        sum(F.isnotnull(gap).cast("int") for gap in gaps).alias("n_types"),
+        n_types.alias("n_types"),
         score.alias("score"),
-        (score > odd_distance).alias("is_odd"),
-        F.array_max(F.array(*departures))["type"].alias("main_type"),
-    ).where(F.col("n_types") > 0)
+        is_odd.alias("is_odd"),
+        (is_odd & (F.col("n_anomalies") == 0)).alias("odd_within_limits"),
+        F.when(n_types > 0, F.array_max(F.array(*departures))["type"]).alias("main_type"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE
 from gaugeline.models import breach, clusters, drift, forecast, joint, status
+from gaugeline.operators.cleaning import ON_ARRIVAL, clean_readings
 from gaugeline.plans import models as jobs
 from gaugeline.plans.inputs import CUT, readings
 from gaugeline.sources.files import read_input
@@ -255,5 +256,38 @@ def test_joint_scores_are_mahalanobis_distances(spark):
 def test_joint_scores_are_finite_and_cover_the_later_minutes(spark, any_dir):
     rows = records(jobs.multisensor_anomaly_score(spark, any_dir))
     assert len({(row["site"], row["window_start"]) for row in rows}) == len(rows)
-    assert all(row["window_start"] >= CUT and 0 <= row["score"] < math.inf for row in rows)
-    assert bool(rows) != readings(spark, any_dir).isEmpty()
+    assert len(rows) == joint.site_minutes(readings(spark, any_dir, since=CUT)).count()
+    for row in rows:
+        assert 0 <= row["score"] < math.inf if row["n_types"] else row["score"] is None
+        assert row["odd_within_limits"] == (row["is_odd"] and not row["n_anomalies"])
+
+
+def test_faults_injected_into_held_out_minutes_are_found(spark, medium_dir):
+    clean = clean_readings(read_input(spark, medium_dir, "coupled_readings"), ON_ARRIVAL)
+    minutes = joint.site_minutes(clean).where(F.col("window_start") < CUT).dropna().cache()
+    is_held_out = F.minute("window_start") % 4 == 0
+    model = joint.fit_joint_behaviour(minutes.where(~is_held_out))
+    sound = minutes.where(is_held_out).join(model, "site").where("means[0] IS NOT NULL")
+    # Made-up faults: where temperature is a deviation off its mean, it runs the opposite way.
+    swing = F.col("temperature") - F.col("means")[0]
+    faulty = sound.where(swing**2 > F.col("covariance")[0][0])
+    faulty = faulty.withColumn("temperature", F.col("temperature") - 2 * swing)
+
+    def odd_share(rows):
+        scored = joint.score_joint_behaviour(rows.select(minutes.columns), model)
+        return scored.agg(F.avg(F.col("is_odd").cast("int"))).first()[0]
+
+    assert odd_share(sound) < 0.1 and odd_share(faulty) > 0.9
+
+
+def test_a_site_without_a_model_stays_unscored(spark):
+    minutes = joint.site_minutes(cleaned(spark, [delivery("d", 0)]))
+    scored = joint.score_joint_behaviour(minutes, joint.fit_joint_behaviour(minutes.limit(0)))
+    assert_rows(scored.select("score", "is_odd", "main_type"), [(None, False, None)])
+
+
+def test_hand_set_breach_weights_are_marked(spark, caplog):
+    calm = cleaned(spark, [delivery("d", -60 * minute) for minute in range(30)])
+    cases = breach.breach_cases(calm, frame(spark, PROFILES, "sensor_profiles"))
+    assert_rows(breach.train_breach_model(cases, CUT).select("is_fallback").distinct(), [(True,)])
+    assert "hand-set" in caplog.text

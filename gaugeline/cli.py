@@ -1,45 +1,43 @@
 """Operate a sensor telemetry deployment: one catalog schema and the folder of its tables."""
 
 import time
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.deployment import Deployment
-from gaugeline.model import UPPER_LIMITS
-from gaugeline.operators import reports
+from gaugeline.deployment import Deployment, Settings
 from gaugeline.plans.directory import all_jobs
 from gaugeline.session import build_session
+from gaugeline.snapshot import REPORTS
 from gaugeline.sources.files import INPUT_SCHEMAS, ParquetSource
 from gaugeline.sources.tables import Namespace
 from gaugeline.streaming.landing import RAW_TABLE
-from gaugeline.streaming.sinks import finish
+from gaugeline.streaming.sinks import finish, keep_running
 
-# Each report and the layer that it reads.
-_REPORTS = {
-    "freshness": (reports.freshness, "clean"),
-    "freshness_overview": (reports.freshness_overview, "clean"),
-    "throughput": (reports.throughput, "clean"),
-    "recent_trends": (reports.recent_trends, "rollup"),
-    "trend_series": (reports.trend_series, "rollup"),
-    "recent_anomalies": (reports.recent_anomalies, "anomalies"),
-    "anomaly_feed": (reports.anomaly_feed, "anomalies"),
-    "anomalies_by_sensor": (reports.anomalies_by_sensor, "anomalies"),
-}
+
+def _namespace(spark: SparkSession, options: Options) -> Namespace:
+    return Namespace.create(spark, options.schema, options.location)
 
 
 def _open(spark: SparkSession, options: Options) -> Deployment:
-    namespace = Namespace.create(spark, options.schema, options.location)
-    limits = {**UPPER_LIMITS, **dict(options.limit)}
-    return Deployment(namespace, options.raw_table, limits, options.guard_clocks)
+    return Deployment(_namespace(spark, options), options.raw_table)
+
+
+def _changed(settings: Settings, options: Options) -> Settings:
+    guard = settings.guard_clocks if options.guard_clocks is None else options.guard_clocks
+    return Settings({**settings.limits, **dict(options.limit)}, guard)
 
 
 def setup(spark: SparkSession, options: Options) -> None:
-    """Create the schema and its four tables where they are absent."""
-    _open(spark, options)
+    """Create the schema and its tables where they are absent, and store the settings."""
+    namespace = _namespace(spark, options)
+    stored = Deployment(namespace, options.raw_table, _changed(Settings(), options)).settings
+    if _changed(stored, options) != stored:
+        raise SystemExit("the deployment already has other settings; change them with rebuild")
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
@@ -51,16 +49,23 @@ def run(spark: SparkSession, options: Options) -> None:
     """Bring the clean, rollup and anomaly tables up to date."""
     layers = _open(spark, options).layers
     if options.every is None:
-        for rule, failures in layers.drain().items():
-            print(f"{rule}: {failures} failed")
+        layers.drain()
     else:
-        with layers.running(options.every) as queries:
-            finish(*queries)
+        layers.keep_running(options.every)
 
 
 def watch(spark: SparkSession, options: Options) -> None:
     """Bring the monitoring and alert tables up to date."""
-    finish(*(feed.start(options.every) for feed in _open(spark, options).feeds()))
+    feeds = _open(spark, options).feeds()
+    if options.every is None:
+        finish(*(feed.start() for feed in feeds))
+    else:
+        keep_running(*(partial(feed.start, options.every) for feed in feeds))
+
+
+def rules(spark: SparkSession, options: Options) -> DataFrame:
+    """Show how many rows have passed and failed each rule of the clean table."""
+    return _open(spark, options).layers.rule_counts.read()
 
 
 def status(spark: SparkSession, options: Options) -> DataFrame:
@@ -70,8 +75,7 @@ def status(spark: SparkSession, options: Options) -> DataFrame:
 
 def report(spark: SparkSession, options: Options) -> DataFrame:
     """Show one of the standard reports."""
-    build, layer = _REPORTS[options.name]
-    return build(getattr(_open(spark, options).layers, layer).read(), as_of=options.as_of)
+    return _open(spark, options).snapshot().report(options.name, options.as_of)
 
 
 def dashboard(spark: SparkSession, options: Options) -> None:
@@ -84,10 +88,9 @@ def dashboard(spark: SparkSession, options: Options) -> None:
 
 
 def rebuild(spark: SparkSession, options: Options) -> None:
-    """Derive the layers afresh from the raw table. Stop any running streams first."""
+    """Store changed settings and derive the layers afresh. Stop any running streams first."""
     deployment = _open(spark, options)
-    deployment.reset(keep_raw=True)
-    deployment.layers.drain()
+    deployment.rebuild(_changed(deployment.settings, options))
 
 
 def reset(spark: SparkSession, options: Options) -> None:
@@ -96,12 +99,18 @@ def reset(spark: SparkSession, options: Options) -> None:
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Copy new clean readings into the history tables, in few files per date."""
-    _open(spark, options).compact(options.since)
+    """Rewrite the newly streamed readings into few files per date, for the reports to read."""
+    _open(spark, options).compact()
+
+
+def superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders that no table needs any more, one per line. Nothing is removed."""
+    for path in _namespace(spark, options).superseded_folders():
+        print(path)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
-    """Merge readings uploaded from device logs into the history tables."""
+    """Merge readings uploaded from device logs into the tables that reports read."""
     uploads = ParquetSource(spark, options.uploads, INPUT_SCHEMAS["backfill_readings"])
     _open(spark, options).backfill(uploads.read())
 
@@ -137,14 +146,13 @@ def _parser() -> ArgumentParser:
         "--limit", type=_limit, action="append", default=[], help="an upper limit, as TYPE=VALUE"
     )
     policy.add_argument(
-        "--guard-clocks", action="store_true", help="keep out readings from clocks that run ahead"
+        "--guard-clocks", action=BooleanOptionalAction, help="keep out implausibly timed readings"
     )
     clock.add_argument("--as-of", type=_time, help="ISO time to report at (default: now)")
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--show", type=int, default=100, help="rows to print otherwise")
 
     parser = ArgumentParser(prog="gaugeline", description=__doc__)
-    parser.set_defaults(limit=[], guard_clocks=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable[..., DataFrame | None], *groups: ArgumentParser) -> ArgumentParser:
@@ -154,16 +162,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(setup, tables)
+    command(setup, tables, policy)
     command(ingest, tables, streaming).add_argument("landing_dir")
-    command(run, tables, streaming, policy)
-    command(watch, tables, streaming, policy)
+    command(run, tables, streaming)
+    command(watch, tables, streaming)
+    command(rules, tables, output)
     command(status, tables, output)
-    command(report, tables, clock, output).add_argument("name", choices=_REPORTS)
+    command(report, tables, clock, output).add_argument("name", choices=REPORTS)
     command(dashboard, tables, clock, streaming)
     command(rebuild, tables, policy)
     command(reset, tables).add_argument("--keep-raw", action="store_true")
-    command(compact, tables).add_argument("--since", type=_time, help="skip what came in earlier")
+    command(compact, tables)
+    command(superseded, tables)
     command(backfill, tables).add_argument("uploads", help="Parquet file or folder")
     jobs = command(job).add_subparsers(required=True, metavar="JOB")
     for name, function in all_jobs().items():

@@ -5,10 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gaugeline.operators import reports
 from gaugeline.parallel import in_parallel
+from gaugeline.snapshot import Snapshot
 from gaugeline.sources.tables import Namespace, SnapshotTable
 
+_SHOWN = "freshness_overview", "throughput", "trend_series", "anomaly_feed", "anomalies_by_sensor"
+
 
 class Dashboard:
     """Five small tables named ``<prefix>_<report>``, replaced on every refresh."""
@@ -17,31 +19,19 @@ class Dashboard:
         self._namespace, self._prefix = namespace, prefix
         self.tables: dict[str, SnapshotTable] = {}
 
-    def refresh(
-        self,
-        clean: DataFrame,
-        rollup: DataFrame,
-        anomalies: DataFrame,
-        as_of: datetime | None = None,
-    ) -> None:
-        """Compute all data sets from one snapshot of each layer and at one clock time."""
+    def refresh(self, layers: Snapshot, as_of: datetime | None = None) -> None:
+        """Compute all data sets from one snapshot of the layers and at one clock time."""
         as_of = as_of or datetime.now(UTC)
-        results = {
-            "freshness_overview": reports.freshness_overview(clean, as_of=as_of),
-            "throughput": reports.throughput(clean, as_of=as_of),
-            "trend_series": reports.trend_series(rollup, as_of=as_of),
-            "anomaly_feed": reports.anomaly_feed(anomalies, as_of=as_of),
-            "anomalies_by_sensor": reports.anomalies_by_sensor(anomalies, as_of=as_of),
-        }
-        for name in results.keys() - self.tables.keys():
-            self.tables[name] = SnapshotTable(
-                self._namespace,
-                f"{self._prefix}_{name}",
-                results[name].schema,
-                f"Dashboard data set {name}, as of the last refresh",
-            )
-        writes = [partial(self.tables[name].replace, rows) for name, rows in results.items()]
-        in_parallel(self._namespace.spark, *writes)
+
+        def store(name: str) -> None:
+            rows = layers.report(name, as_of)
+            if name not in self.tables:
+                comment = f"Dashboard data set {name}, as of the last refresh"
+                table_name = f"{self._prefix}_{name}"
+                self.tables[name] = SnapshotTable(self._namespace, table_name, rows.schema, comment)
+            self.tables[name].replace(rows)
+
+        in_parallel(self._namespace.spark, *(partial(store, name) for name in _SHOWN))
 
     def counters(self) -> DataFrame:
         """The four headline numbers of the last refresh, in one row."""

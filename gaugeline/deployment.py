@@ -1,19 +1,21 @@
 """Everything that belongs to one running installation: its tables and the jobs between them."""
 
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from gaugeline.dashboard import Dashboard
-from gaugeline.functions.values import Limits
-from gaugeline.history import ReadingHistory, RollupHistory
+from gaugeline.functions.values import Limits, limit_map
+from gaugeline.history import LayerHistory
 from gaugeline.model import UPPER_LIMITS
 from gaugeline.operators.cleaning import CleaningPolicy
-from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD
-from gaugeline.sources.files import LandingFolder
-from gaugeline.sources.tables import Namespace
+from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD, NOT_BEHIND
+from gaugeline.snapshot import Snapshot
+from gaugeline.sources.files import INPUT_SCHEMAS, LandingFolder
+from gaugeline.sources.tables import AppendTable, Namespace, SnapshotTable
 from gaugeline.streaming import alerts, monitors
 from gaugeline.streaming.landing import RAW_TABLE, JsonIngest, create_raw_table
 from gaugeline.streaming.layers import Layers, LayerSettings
@@ -22,25 +24,44 @@ from gaugeline.streaming.sinks import Feed
 _ARRIVAL = StructField("arrived_at", TimestampType(), metadata={"comment": "When the row landed"})
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What a deployment remembers between runs.
+
+    Attributes:
+        limits: Upper limit per sensor type.
+        guard_clocks: Whether readings timed over a minute after their arrival, or over a day
+            before it, stay in the raw table only.
+    """
+
+    limits: Limits = field(default_factory=lambda: dict(UPPER_LIMITS))
+    guard_clocks: bool = False
+
+    def for_layers(self) -> LayerSettings:
+        """The same as settings of layers over a raw table that records arrivals."""
+        rules = (*DEFAULT_RULES, NOT_AHEAD, NOT_BEHIND) if self.guard_clocks else DEFAULT_RULES
+        return LayerSettings(CleaningPolicy(first_by=["arrived_at"], rules=rules), self.limits)
+
+
 class Deployment:
     """The raw table of a namespace and all that is derived from it. Missing layers are created.
 
-    Raw rows record their arrival, and the clean table is stamped with the processing time. With
-    ``guard_clocks``, readings timed over a minute after their arrival stay in the raw table only.
+    Raw rows record their arrival, and the clean table is stamped with the processing time. A new
+    deployment stores the ``initial`` settings. After that only :meth:`rebuild` changes them, so no
+    table ever mixes two limits.
     """
 
     def __init__(
-        self,
-        namespace: Namespace,
-        raw_name: str = RAW_TABLE,
-        limits: Limits = UPPER_LIMITS,
-        guard_clocks: bool = False,
+        self, namespace: Namespace, raw_name: str = RAW_TABLE, initial: Settings | None = None
     ):
         self._namespace, self._raw_name = namespace, raw_name
+        schema = StructType.fromDDL("limits map<string, double>, guard_clocks boolean")
+        self._stored = SnapshotTable(namespace, "settings", schema, "Limits and clock guard in force")
+        if self._stored.read().isEmpty():
+            self._store(initial or Settings())
+        self.settings = Settings(*self._stored.read().first())
         self.raw = create_raw_table(namespace, raw_name, [_ARRIVAL])
-        rules = (*DEFAULT_RULES, NOT_AHEAD) if guard_clocks else DEFAULT_RULES
-        settings = LayerSettings(CleaningPolicy(first_by=["arrived_at"], rules=rules), limits)
-        self.layers = Layers(namespace, self.raw, settings)
+        self.layers = Layers(namespace, self.raw, self.settings.for_layers())
         self.dashboard = Dashboard(namespace)
 
     def ingest(self, landing_dir: str) -> JsonIngest:
@@ -62,28 +83,53 @@ class Deployment:
             alerts.track_coincidences(namespace, layers.anomalies),
         ]
 
+    def snapshot(self) -> Snapshot:
+        """What the reports read: the layers with all compactions and backfills so far."""
+        return self._history().snapshot()
+
     def refresh_dashboard(self, as_of: datetime | None = None) -> DataFrame:
         """Refresh the dashboard tables and return the headline counters."""
-        tables = self.layers.clean, self.layers.rollup, self.layers.anomalies
-        self.dashboard.refresh(*(table.read() for table in tables), as_of)
+        self.dashboard.refresh(self.snapshot(), as_of)
         return self.dashboard.counters()
 
+    def compact(self) -> None:
+        """Rewrite the newly streamed readings into few files per date, for the reports to read."""
+        self._history().compact()
+
+    def backfill(self, uploads: DataFrame) -> None:
+        """Merge readings uploaded from device logs. They are also kept, to outlast a rebuild."""
+        self._uploads().append(uploads)
+        self._history().backfill(uploads)
+
+    def rebuild(self, settings: Settings | None = None) -> None:
+        """Derive everything afresh from raw rows and uploads, under ``settings`` from now on."""
+        self.reset(keep_raw=True)
+        self.settings = settings or self.settings
+        self._store(self.settings)
+        self.layers.settings = self.settings.for_layers()
+        self.layers.drain()
+        if not (uploads := self._uploads().read()).isEmpty():
+            self._history().backfill(uploads)
+
     def reset(self, keep_raw: bool = False) -> None:
-        """Empty the layers and the tables of all feeds. The history tables stay."""
+        """Empty all derived tables, and without ``keep_raw`` raw rows and uploads too."""
         for feed in self.feeds():
             feed.reset()
+        self._history().clear()
         self.layers.reset(keep_raw)
+        if not keep_raw:
+            self._uploads().clear()
 
-    def compact(self, since: datetime | None = None) -> None:
-        """Copy the clean readings ingested from ``since`` on into the history tables."""
-        clean = self.layers.clean.read()
-        if since:
-            clean = clean.where(F.col("ingestion_time") >= since)
-        history = ReadingHistory(self._namespace, like=clean)
-        RollupHistory(self._namespace, history).rebuild(history.compact_from(clean))
+    def _history(self) -> LayerHistory:
+        # Opened anew each time, because other processes compact and backfill too.
+        return LayerHistory(self._namespace, self.layers)
 
-    def backfill(self, uploads: DataFrame) -> None:
-        """Merge readings uploaded from device logs into the history tables."""
-        history = ReadingHistory(self._namespace, like=self.layers.clean.read())
-        RollupHistory(self._namespace, history).repair(uploads)
-        history.merge_backfill(uploads)
+    def _uploads(self) -> AppendTable:
+        schema = StructType.fromDDL(INPUT_SCHEMAS["backfill_readings"])
+        comment = "Readings from device logs as uploaded"
+        return AppendTable(self._namespace, "uploaded_readings", schema, comment, quality="bronze")
+
+    def _store(self, settings: Settings) -> None:
+        limits = limit_map(settings.limits).alias("limits")
+        guard = F.lit(settings.guard_clocks).alias("guard_clocks")
+        self._stored.replace(self._namespace.spark.range(1, numPartitions=1).select(limits, guard))

@@ -27,11 +27,15 @@ def is_above(limit: Column) -> Column:
     return F.coalesce(F.col("reading_value") > limit, F.lit(False))
 
 
+def limit_map(limits: Limits) -> Column:
+    """``limits`` as a map column."""
+    entries = [F.lit(item) for kind, limit in limits.items() for item in (kind, float(limit))]
+    return F.create_map(*entries).cast("map<string,double>")
+
+
 def limit_of_type(limits: Limits = UPPER_LIMITS) -> Column:
     """The upper limit of the reading's sensor type, or null if the type has none."""
-    entries = [F.lit(item) for kind, limit in limits.items() for item in (kind, float(limit))]
-    lookup = F.create_map(*entries).cast("map<string,double>")
-    return F.try_element_at(lookup, F.col("sensor_type"))
+    return F.try_element_at(limit_map(limits), F.col("sensor_type"))
 
 
 def exceeds_limit(limits: Limits = UPPER_LIMITS) -> Column:

@@ -1,20 +1,40 @@
 """Long-term tables laid out by event date, and the jobs that maintain them.
 
 The streams append many small files and never revisit a closed minute. These jobs move the clean
-readings into few large files, merge in what devices upload later, and correct the rollup to
-match. Each rewrites only the dates it touches, and can be run again after an interruption.
+readings into few large files, merge in what devices upload later, and correct what is derived from
+them. Each rewrites only the dates it touches, and can be run again after an interruption. The
+streams' own files are never touched, so no stream sees a row twice.
 """
 
-from pyspark.sql import DataFrame
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugeline.functions.times import MINUTE, floor_time
-from gaugeline.model import EVENT_DATE, READING_KEY
+from gaugeline.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    period_number,
+    utc_date,
+    watermark_behind,
+)
+from gaugeline.functions.values import Limits
+from gaugeline.model import EVENT_DATE, READING_KEY, UPPER_LIMITS
+from gaugeline.operators.anomalies import detect_anomalies
 from gaugeline.operators.backfill import KEPT, latest_uploads, overlay_uploads
 from gaugeline.operators.metrics import with_event_date
+from gaugeline.operators.reports import latency_counts
 from gaugeline.operators.rollup import ROLLUP_KEY, window_rollup
+from gaugeline.parallel import in_parallel
+from gaugeline.snapshot import Snapshot
 from gaugeline.sources.scratch import materialize
-from gaugeline.sources.tables import Namespace, SnapshotTable
+from gaugeline.sources.tables import APPEND_HOUR, Namespace, SnapshotTable
+from gaugeline.streaming.layers import Layers
+
+_PROGRESS = "hour bigint, n_appends bigint, closed_before_s bigint"
 
 
 def _in_few_files(readings: DataFrame) -> DataFrame:
@@ -52,11 +72,12 @@ class ReadingHistory:
             self.table.replace(_in_few_files(self.table.read(changed).unionByName(added)))
         return dates
 
-    def merge_backfill(self, backfill: DataFrame) -> None:
-        """Upsert uploaded readings: each replaces the stored one of its device and time."""
+    def merge_backfill(self, backfill: DataFrame) -> list[str]:
+        """Put each upload in place of the reading of its device and time, and return their dates."""
         uploads = materialize(with_event_date(latest_uploads(backfill)))
-        stored = self.table.read(self.table.partitions_of(uploads))
-        self.table.replace(overlay_uploads(stored, uploads))
+        dates = self.table.partitions_of(uploads)
+        self.table.replace(overlay_uploads(self.table.read(dates), uploads))
+        return dates
 
     @staticmethod
     def _as_stored(readings: DataFrame) -> DataFrame:
@@ -101,3 +122,145 @@ class RollupHistory:
     @staticmethod
     def _roll_up(readings: DataFrame) -> DataFrame:
         return with_event_date(window_rollup(readings))
+
+
+class History:
+    """The readings by event date, with the rollup, anomalies and latency counts drawn from them."""
+
+    def __init__(self, namespace: Namespace, like: DataFrame, limits: Limits = UPPER_LIMITS):
+        def gold(name: str, rows: DataFrame, comment: str) -> SnapshotTable:
+            schema = with_event_date(rows).schema
+            return SnapshotTable(namespace, name, schema, comment, EVENT_DATE, quality="gold")
+
+        self.readings = ReadingHistory(namespace, like)
+        self._detect = partial(detect_anomalies, limits=limits)
+        self._derived = {
+            RollupHistory(namespace, self.readings).table: window_rollup,
+            gold("anomaly_history", self._detect(like), "Anomalies by event date"): self._detect,
+            gold("latency_history", latency_counts(like), "Readings per latency"): latency_counts,
+        }
+
+    def load(self, readings: DataFrame) -> None:
+        """Store ``readings``, and what derives from them, in place of the dates that they cover."""
+        self.readings.load(readings)
+        self._derive(self.readings.table.partitions())
+
+    def backfill(self, uploads: DataFrame) -> None:
+        """Merge uploaded readings, adding the anomalies that were missed and withdrawing others."""
+        self._derive(self.readings.merge_backfill(uploads))
+
+    def snapshot(self) -> Snapshot:
+        """The stored tables. The latency counts tell which dates hold recent ingestions."""
+        readings = self.readings.table.read().drop("origin")
+        rollup, anomalies, latencies = (table.read() for table in self._derived)
+
+        def ingested_since(time: datetime) -> DataFrame:
+            recent = latencies.where(F.col("ingestion_time") >= time)
+            return readings.where(F.col(EVENT_DATE).isin(self.readings.table.partitions_of(recent)))
+
+        return Snapshot(readings, rollup, anomalies, latencies, ingested_since)
+
+    def clear(self) -> None:
+        """Empty all the tables."""
+        for table in (self.readings.table, *self._derived):
+            table.clear()
+
+    def _derive(self, dates: list[str]) -> None:
+        readings = self.readings.table.read(dates)
+        writes = [
+            partial(table.replace, with_event_date(derive(readings)), covering=dates)
+            for table, derive in self._derived.items()
+        ]
+        in_parallel(readings.sparkSession, *writes)
+
+
+class LayerHistory(History):
+    """The history of running layers. Its snapshots go on with what was streamed since compaction."""
+
+    def __init__(self, namespace: Namespace, layers: Layers):
+        self._layers = layers
+        comment = "How far the clean table is compacted, and which minutes were closed by then"
+        schema = StructType.fromDDL(_PROGRESS)
+        self._progress = SnapshotTable(namespace, "compaction_progress", schema, comment)
+        # Progress is written last and read first, so the tables are never behind it.
+        self._reached = self._read_progress()
+        super().__init__(namespace, layers.clean.template(), layers.settings.limits)
+
+    def compact(self) -> None:
+        """Take over the appends since the last compaction. The streams may keep running."""
+        hour, n_appends = position = self._layers.clean.position()
+        if position == self._reached[:2]:
+            return
+        new = self._streamed_since().drop(APPEND_HOUR)
+        self._derive(self.readings.compact_from(new))
+        mark = watermark_behind(F.max("event_time"), self._layers.settings.cleaning.lateness)
+        closed = F.unix_seconds(floor_time(mark, MINUTE))
+        self._progress.replace(
+            new.agg(
+                F.lit(hour).cast("long").alias("hour"),
+                F.lit(n_appends).cast("long").alias("n_appends"),
+                F.greatest(closed, F.lit(self._reached.closed_before_s)).alias("closed_before_s"),
+            )
+        )
+        self._reached = self._read_progress()
+
+    def backfill(self, uploads: DataFrame) -> None:
+        """Compact, then merge uploaded readings.
+
+        Uploads for minutes that are still open reach the rollup with the first compaction after
+        these have closed.
+        """
+        self.compact()
+        super().backfill(uploads)
+
+    def snapshot(self) -> Snapshot:
+        """The history for the minutes that were closed at the last compaction, then the layers."""
+        stored, layers = super().snapshot(), self._layers
+        closed = datetime.fromtimestamp(self._reached.closed_before_s, UTC)
+        whole_hours = closed.replace(minute=0)
+        # These are uploads, and rows that a compaction took early. They hide their streamed twins.
+        ahead = stored.clean.where(_from("event_time", closed))
+
+        def unless_stored(rows: DataFrame) -> DataFrame:
+            return rows.join(ahead, list(READING_KEY), "left_anti")
+
+        tail = unless_stored(with_event_date(self._streamed_since()))
+
+        def ingested_since(time: datetime) -> DataFrame:
+            # A row is appended after its ingestion; the spare hour allows for differing clocks.
+            recent = tail.where(F.col(APPEND_HOUR) >= period_number(time, HOUR) - 1)
+            settled = stored.ingested_since(time).where(F.col("event_time") < closed)
+            return settled.unionByName(ahead).unionByName(recent.drop(APPEND_HOUR))
+
+        streamed = tail.drop(APPEND_HOUR)
+        uncounted = stored.clean.where(_from("event_time", whole_hours)).unionByName(streamed)
+        return Snapshot(
+            clean=stored.clean.unionByName(streamed),
+            rollup=stored.rollup.where(F.col("window_start") < closed).unionByName(
+                layers.rollup.read().where(_from("window_start", closed))
+            ),
+            anomalies=stored.anomalies.where(F.col("event_time") < closed)
+            .unionByName(with_event_date(self._detect(ahead)))
+            .unionByName(unless_stored(layers.anomalies.read().where(_from("event_time", closed)))),
+            latencies=stored.latencies.where(F.col("window_start") < whole_hours).unionByName(
+                with_event_date(latency_counts(uncounted))
+            ),
+            ingested_since=ingested_since,
+        )
+
+    def clear(self) -> None:
+        """Empty all the tables, and forget how far compaction had come."""
+        self._progress.clear()
+        super().clear()
+        self._reached = self._read_progress()
+
+    def _read_progress(self) -> Row:
+        return self._progress.read().first() or Row(hour=0, n_appends=0, closed_before_s=0)
+
+    def _streamed_since(self) -> DataFrame:
+        return self._layers.clean.read_from(self._reached.hour, self._reached.n_appends)
+
+
+def _from(time_col: str, start: datetime) -> Column:
+    """A lower bound on the event time that also skips earlier dates."""
+    return (F.col(EVENT_DATE) >= utc_date(start)) & (F.col(time_col) >= start)

@@ -24,7 +24,10 @@ def overlay_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     inserted stays ``inserted``, so overlaying the same uploads again changes nothing.
     """
     key = list(READING_KEY)
-    origin = F.when(F.col("origin") != INSERTED, REPLACED).otherwise(INSERTED)
-    matched = stored.select(*key, "origin").join(uploads, key, "left_semi")
-    new = uploads.join(matched, key, "left").withColumn("origin", origin)
-    return stored.join(uploads, key, "left_anti").unionByName(new).select(*stored.columns)
+    fields = [name for name in uploads.columns if name not in key]
+    upload = F.col("upload")
+    joined = stored.join(uploads.select(*key, F.struct(*fields).alias("upload")), key, "full")
+    taken = {name: upload[name] for name in fields}
+    taken["origin"] = F.when(F.col("origin") != INSERTED, REPLACED).otherwise(INSERTED)
+    merged = {name: F.nvl2(upload, value, F.col(name)) for name, value in taken.items()}
+    return joined.withColumns(merged).select(*stored.columns)

@@ -18,14 +18,7 @@ from gaugeline.functions.times import (
     shift,
 )
 from gaugeline.model import LATENESS, RAW_FIELDS, READING_KEY
-from gaugeline.operators.quality import (
-    DEFAULT_RULES,
-    GUARD,
-    Rule,
-    drop_invalid,
-    fails_any,
-    observe_rules,
-)
+from gaugeline.operators.quality import DEFAULT_RULES, GUARD, Rule, drop_invalid, fails_any
 
 
 @dataclass(frozen=True)
@@ -114,12 +107,14 @@ def deduplicate(
         return rows.dropDuplicates(list(keys))
 
     others = [name for name in rows.columns if name not in (*keys, *first_by)]
+    # A subquery is evaluated once per micro-batch. A key is new while it has met only one mark.
+    fresh = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
     return (
-        rows.withColumn("_batch_time", F.current_timestamp())
+        rows.withColumn("_batch", rows.sparkSession.range(1, numPartitions=1).select(fresh).scalar())
         .groupBy(*keys)
         .agg(
             F.min(F.struct(*first_by, *others)).alias("_first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+            (F.min("_batch") == F.max("_batch")).alias("_is_new"),
         )
         .where("_is_new")
         .select(*keys, "_first.*")
@@ -127,6 +122,30 @@ def deduplicate(
     )
 
 
+def distinct_deliveries(deliveries: DataFrame, policy: CleaningPolicy) -> DataFrame:
+    """What the rules of a stream test: the first delivery per device and time that is not late.
+
+    Nulls count as equal, so the state keeps one key per device for its deliveries without a time.
+    Deliveries that fail a guard come out one by one, and touch neither state nor watermark.
+    """
+    rows = normalize_types(deliveries)
+    # A watermark starts at 1970 exactly, which would make a clock reset to zero late from the
+    # outset. So the state runs a millisecond ahead of the event time.
+    admitted = rows.where(policy.admits()).withColumn("_time", shift("event_time", MILLISECOND))
+    admitted = bound_lateness(admitted, policy.lateness, "_time")
+    firsts = deduplicate(admitted, ("_time", "device_id"), policy.first_by).drop("_time")
+    if any(rule.action == GUARD for rule in policy.rules):
+        return firsts.unionByName(rows.where(~policy.admits()))
+    return firsts
+
+
+def as_readings(tested: DataFrame, policy: CleaningPolicy, keep: Sequence[str] = ()) -> DataFrame:
+    """The de-duplicated deliveries that no rule drops, stamped with ingestion time and lag."""
+    fields = [name for name in RAW_FIELDS if name in tested.columns]
+    stamped = ingest_lag(stamp_ingestion(drop_invalid(tested, policy.rules), policy.clock))
+    return stamped.select(*fields, "ingestion_time", "ingest_lag_ms", *keep)
+
+
 def clean_readings(
     deliveries: DataFrame,
     policy: CleaningPolicy = ON_PROCESSING,
@@ -135,32 +154,19 @@ def clean_readings(
 ) -> DataFrame:
     """One valid reading per device and event time, with its ingestion time and lag.
 
-    A batch drops nothing for lateness. A stream does, and reports rule failures in its progress.
+    A batch drops nothing for lateness. A stream does.
 
     Args:
         deliveries: Rows with the raw fields. Other columns are left out of the result.
         policy: Clock, order of deliveries, rules and lateness.
         keep: Further columns of the winning delivery to pass on.
-        only: A condition on the typed ``event_time`` that selects the readings wanted. In a
-            stream, the others are still counted and still advance the watermark.
+        only: A condition on the typed ``event_time`` that selects the readings wanted.
     """
-    rows, key = normalize_types(deliveries), READING_KEY
-    if rows.isStreaming:
-        # A watermark starts at 1970 exactly, which would make a clock reset to zero late from the
-        # outset. So the state runs a millisecond ahead of the event time.
-        key = ("_time", "device_id")
-        rows = rows.withColumn("_time", F.when(policy.admits(), shift("event_time", MILLISECOND)))
-        rows = observe_rules(bound_lateness(rows, policy.lateness, "_time"), policy.rules)
-        # A key without a time would stay in the state for ever.
-        rows = rows.where(F.isnotnull("_time"))
-    else:
-        rows = rows.where(policy.admits())
-    if only is not None:
-        rows = rows.where(only)
-    rows = drop_invalid(deduplicate(rows, key, policy.first_by), policy.rules)
-    fields = [name for name in RAW_FIELDS if name in deliveries.columns]
-    stamped = ingest_lag(stamp_ingestion(rows, policy.clock))
-    return stamped.select(*fields, "ingestion_time", "ingest_lag_ms", *keep)
+    wanted = F.lit(True) if only is None else only
+    if deliveries.isStreaming:
+        return as_readings(distinct_deliveries(deliveries, policy).where(wanted), policy, keep)
+    rows = normalize_types(deliveries).where(policy.admits() & wanted)
+    return as_readings(deduplicate(rows, READING_KEY, policy.first_by), policy, keep)
 
 
 def newest_per_device(readings: DataFrame) -> DataFrame:

@@ -2,29 +2,30 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.measures import percentile_measures, rate_per_second
+from gaugeline.functions.measures import rate_per_second
 from gaugeline.functions.times import (
     MILLISECOND,
     MINUTE,
     SECOND,
-    duration,
     floor_time,
-    millis_between,
     period_number,
     period_start,
 )
-from gaugeline.model import LAG_TARGET, READING_KEY
+from gaugeline.model import LAG_TARGET
 from gaugeline.operators.ranks import exact_percentiles
-from gaugeline.operators.rollup import ROLLUP_KEY
 from gaugeline.sources.scratch import materialize
 
 # Lags are whole microseconds, so a bucket of this width has at most 250,000 distinct ones.
 _LAG_BUCKET_MS = 250.0
 
+# A sketch is exact up to this many lags, and beyond that off by about one rank in 20,000.
+_LAG_SKETCH_SIZE = 65_535
+
 
 def _exact_lags(readings: DataFrame, keys: Sequence[str], **percents: int) -> DataFrame:
     return exact_percentiles(
@@ -73,49 +74,26 @@ def clock_skew(readings: DataFrame, tolerance: timedelta = 5 * SECOND) -> DataFr
     ).withColumn("verdict", verdict)
 
 
-def lag_percentiles_by_minute(
-    readings: DataFrame, percents: Sequence[int] = (50, 95, 99)
-) -> DataFrame:
-    """Approximate lag percentiles per minute of ingestion and sensor type, in batch or stream."""
-    stats = readings.groupBy(F.window("ingestion_time", duration(MINUTE)), "sensor_type").agg(
-        F.count("*").alias("n_readings"),
-        *percentile_measures(F.col("ingest_lag_ms"), percents, "p{}_lag_ms"),
-    )
-    return stats.select(F.col("window.start").alias("arrival_minute"), *stats.columns[1:])
+def lag_sketches(readings: DataFrame) -> DataFrame:
+    """A mergeable ``sketch`` of the lags per minute of ingestion and sensor type."""
+    minute = floor_time("ingestion_time", MINUTE).alias("arrival_minute")
+    sketch = F.kll_sketch_agg_double("ingest_lag_ms", _LAG_SKETCH_SIZE).alias("sketch")
+    return readings.groupBy(minute, "sensor_type").agg(sketch)
 
 
-def lag_by_flush(
-    deliveries: DataFrame,
-    clean: DataFrame,
-    rollup: DataFrame,
-    anomalies: DataFrame,
-    window: timedelta = MINUTE,
-    target: timedelta = LAG_TARGET,
-) -> DataFrame:
-    """Follow the readings of each flush, known by its ``sent_at``, into the derived tables.
+def merge_lag_sketches(*parts: DataFrame) -> DataFrame:
+    """One sketch for each group that occurs in any of the results of :func:`lag_sketches`."""
+    key = "arrival_minute", "sensor_type"
+    stacked = reduce(DataFrame.union, (part.select(*key, "sketch") for part in parts))
+    merged = F.kll_merge_agg_double("sketch", _LAG_SKETCH_SIZE).alias("sketch")
+    return stacked.groupBy(*key).agg(merged)
 
-    The lag runs from the flush to ``ingestion_time``, so device clocks do not affect it.
-    ``p95_stored_ms`` runs on until the file of the ``clean`` table was written.
-    """
-    key = list(READING_KEY)
-    first_sent = deliveries.groupBy(*key).agg(F.min("sent_at").alias("sent_at"))
-    lag = millis_between("sent_at", "ingestion_time")
-    return (
-        clean.withColumn("stored_at", F.col("_metadata.file_modification_time"))
-        .withColumn("window_start", floor_time("event_time", window))
-        .join(first_sent, key)
-        .join(anomalies.select(*key, F.lit(True).alias("flagged")), key, "left")
-        .join(rollup.select(*ROLLUP_KEY, "window_end"), list(ROLLUP_KEY), "left")
-        .groupBy("sent_at")
-        .agg(
-            F.count("*").alias("n_clean"),
-            F.count("window_end").alias("n_rolled_up"),
-            F.count("flagged").alias("n_anomalies"),
-            *percentile_measures(lag, (50, 95), "p{}_lag_ms"),
-            *percentile_measures(millis_between("sent_at", "stored_at"), [95], "p{}_stored_ms"),
-        )
-        .withColumn("target_met", F.col("p95_lag_ms") < target / MILLISECOND)
-    )
+
+def with_lag_percentiles(sketches: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Add the exact count and the percentiles that each ``sketch`` holds."""
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    percentiles = {f"p{percent}_lag_ms": values[index] for index, percent in enumerate(percents)}
+    return sketches.withColumns({"n_readings": F.kll_sketch_get_n_double("sketch"), **percentiles})
 
 
 def throughput_history(

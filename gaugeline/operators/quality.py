@@ -14,9 +14,6 @@ from gaugeline.model import STATUSES, UPPER_LIMITS
 # de-duplication. A guard removes it before, so that it cannot move a stream's watermark either.
 WARN_ONLY, DROP, GUARD = ACTIONS = ("warn", "drop", "guard")
 
-# Key of the rule counts in a streaming query's observed metrics.
-RULE_METRICS = "quality_rules"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -45,13 +42,17 @@ DEFAULT_RULES = (HAS_DEVICE, HAS_TIME, KNOWN_TYPE)
 NOT_AHEAD = Rule(
     "clock_not_ahead", "event_time IS NULL OR event_time <= arrived_at + INTERVAL 1 MINUTE", GUARD
 )
+NOT_BEHIND = Rule(
+    "clock_not_behind", "event_time IS NULL OR event_time >= arrived_at - INTERVAL 24 HOURS", GUARD
+)
+KNOWN_STATUS = Rule("known_status", f"status IN {STATUSES}")
 
 # A stricter set, for rows that have been through with_profile_unit().
 PROFILE_RULES = (
     HAS_DEVICE,
     HAS_TIME,
     Rule("known_sensor_type", "profile_unit IS NOT NULL"),
-    Rule("known_status", f"status IN {STATUSES}"),
+    KNOWN_STATUS,
     Rule("unit_matches", "unit = profile_unit"),
 )
 
@@ -100,10 +101,3 @@ def audit_rules(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataF
         for rule in rules
     ]
     return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
-def observe_rules(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Pass a stream through, reporting each rule's failures in the progress of every batch."""
-    if not rules:
-        return rows
-    return rows.observe(RULE_METRICS, *(F.count_if(r.fails()).alias(r.name) for r in rules))

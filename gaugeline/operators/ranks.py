@@ -18,6 +18,7 @@ def exact_percentiles(
     percents: Mapping[str, int],
     bucket_width: float,
     count: str = "n_rows",
+    repeats: str | None = None,
 ) -> DataFrame:
     """Per group its size ``n`` and, for each named percent, the value at rank ``ceil(n * p/100)``.
 
@@ -32,11 +33,12 @@ def exact_percentiles(
         percents: Result column names with their percents, from 1 to 100.
         bucket_width: Width of a bucket, in the unit of ``value``. It never changes the result.
         count: Name of the result column that holds ``n``.
+        repeats: A column that tells how many times each row counts; by default once.
     """
     place = ["_bucket", *keys]
     values = (
         rows.groupBy(value, *keys)
-        .agg(F.count("*").alias("_n"))
+        .agg((F.sum(repeats) if repeats else F.count("*")).alias("_n"))
         .withColumn("_bucket", self_join_key(F.floor(F.col(value) / bucket_width)))
         .repartition(*place)
     )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import is_recent, latency_measures, staleness_measures
-from gaugeline.functions.times import MINUTE, Time, instant
+from gaugeline.functions.times import HOUR, MINUTE, Time, floor_time, instant, whole_seconds_between
 from gaugeline.operators.metrics import count_by, horizon_counts, latest, trailing
+from gaugeline.operators.ranks import exact_percentiles
 from gaugeline.operators.rollup import ROLLUP_KEY, SERIES_KEY
 
 _TREND = (*ROLLUP_KEY, "avg_value", "n_readings", "n_alerts")
@@ -40,6 +41,27 @@ def freshness_overview(clean: DataFrame, minutes: int = 5, as_of: Time = None) -
     return clean.agg(recent.alias("rows_total"), *staleness_measures(as_of), *latency_measures())
 
 
+def latency_counts(clean: DataFrame) -> DataFrame:
+    """Per hour of event time and latency in whole seconds: the readings and their last ingestion."""
+    hour = floor_time("event_time", HOUR).alias("window_start")
+    latency = whole_seconds_between("event_time", "ingestion_time").alias("latency_s")
+    return clean.groupBy(hour, latency).agg(
+        F.count("*").alias("n_readings"), F.max("ingestion_time").alias("ingestion_time")
+    )
+
+
+def overview_from_counts(
+    recent: DataFrame, latencies: DataFrame, minutes: int = 5, as_of: Time = None
+) -> DataFrame:
+    """:func:`freshness_overview` from ``recent`` readings and all history's :func:`latency_counts`."""
+    percents = {"e2e_latency_p50_s": 50, "e2e_latency_p95_s": 95}
+    exact = exact_percentiles(latencies, [], "latency_s", percents, 100_000, repeats="n_readings")
+    count = trailing(recent, "ingestion_time", minutes * MINUTE, as_of).agg(F.count("*"))
+    age = latencies.agg(F.struct(*staleness_measures(as_of)))
+    parts = {"rows_total": count.scalar(), "age": age.scalar()}
+    return exact.withColumns(parts).select("rows_total", "age.*", *percents)
+
+
 def throughput(clean: DataFrame, as_of: Time = None) -> DataFrame:
     """Readings ingested in the last 1, 5 and 60 minutes, and the current rate per second."""
     return horizon_counts(clean, (1, 5, 60), as_of)

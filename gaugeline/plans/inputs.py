@@ -1,10 +1,12 @@
 """What the jobs start from: the deliveries in a data folder, and the readings among them."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.times import is_usable_epoch
 from gaugeline.model import RAW_FIELDS
 from gaugeline.operators.cleaning import ON_ARRIVAL, clean_readings, normalize_types
 from gaugeline.operators.slices import fitting_slice_width
@@ -18,6 +20,10 @@ PERIOD_LENGTH = timedelta(hours=2)
 AS_OF = datetime(2025, 3, 5, 1, 0, 10, tzinfo=UTC)
 CUT = datetime(2025, 3, 5, tzinfo=UTC)
 
+# A scan is bounded by at most this many ranges of event time, made of periods of this length.
+_MAX_RANGES = 16
+_RANGE_SECONDS = 900
+
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row, repeats included, with its event time as a timestamp or null."""
@@ -55,6 +61,26 @@ def readings(
     return clean_readings(raw, ON_ARRIVAL, only=wanted)
 
 
+def ingestions_since(spark: SparkSession, data_dir: str, start: datetime) -> DataFrame:
+    """Device and times of the readings that were first delivered at or after ``start``.
+
+    One scan, bounded by arrival, finds the periods of event time that have had deliveries since.
+    A second, bounded by those periods, sees every delivery of these readings. So redelivering an
+    old reading adds nothing, and the rest of history is neither read nor shuffled.
+    """
+    raw = read_input(spark, data_dir, "raw_readings").select("device_id", "event_time", "arrived_at")
+    time = F.col("event_time")
+    recent = raw.where((F.col("arrived_at") >= start) & is_usable_epoch(time))
+    # The calendar bounds their number.
+    periods = sorted(recent.agg(F.collect_set(F.floor(time / _RANGE_SECONDS))).first()[0])
+    gaps = sorted(pairwise(periods), key=lambda pair: pair[0] - pair[1])[: _MAX_RANGES - 1]
+    skipped = [end for before, after in gaps if after > before + 1 for end in (before, after)]
+    ends, touched = sorted([*periods[:1], *skipped, *periods[-1:]]), F.lit(False)
+    for first, last in zip(ends[::2], ends[1::2]):
+        touched |= time.between(first * _RANGE_SECONDS - 1, (last + 1) * _RANGE_SECONDS + 1)
+    return clean_readings(raw.where(touched), ON_ARRIVAL).where(F.col("ingestion_time") >= start)
+
+
 def slice_width(spark: SparkSession, data_dir: str) -> timedelta:
     """A slice width that spreads the folder's busiest device over enough tasks."""
     return fitting_slice_width(deliveries(spark, data_dir))

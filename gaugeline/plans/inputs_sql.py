@@ -60,3 +60,23 @@ def layers(source: str, prefix: str = "", ties: str = f"{LEAST_ROW}, run_id NULL
 
 
 READINGS = f"{DELIVERIES}, {layers('deliveries')}"
+
+
+def in_loads(count: int) -> str:
+    """The deliveries as ``loaded`` in equal parts of the period, each with its ``late`` rows."""
+    return f"""{DELIVERIES},
+numbered AS (
+    SELECT *, (1 + least(greatest(
+        (epoch_us(arrived_at) - epoch_us({PERIOD_START})) // {7_200_000_000 // count}, 0
+    ), {count - 1}))::INT AS load_no FROM deliveries
+),
+loads AS (
+    SELECT n::INT AS load_no, (
+        SELECT date_trunc('millisecond', max(event_time)) - INTERVAL 2 MINUTE
+        FROM numbered WHERE load_no < n) AS mark
+    FROM generate_series(1, {count}) t(n)
+),
+loaded AS (
+    SELECT numbered.*, coalesce(event_time <= mark, false) AS late
+    FROM numbered JOIN loads USING (load_no)
+)"""

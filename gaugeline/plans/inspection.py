@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.functions import values
 from gaugeline.functions.times import MINUTE
 from gaugeline.operators import cleaning, metrics, quality
-from gaugeline.plans.inputs import AS_OF, deliveries, readings
+from gaugeline.plans.inputs import AS_OF, deliveries, ingestions_since, readings
 from gaugeline.sources.files import read_input
 
 
@@ -73,4 +73,5 @@ def horizon_counts(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Readings ingested in the last 10, 30 and 120 minutes, and the rate over the shortest."""
-    return metrics.horizon_counts(readings(spark, data_dir, through="device_id"), minutes, as_of)
+    recent = ingestions_since(spark, data_dir, as_of - max(minutes) * MINUTE)
+    return metrics.horizon_counts(recent, minutes, as_of)

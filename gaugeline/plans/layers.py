@@ -1,15 +1,18 @@
 """Run, resume, reset and rebuild the layers over the deliveries in a data folder."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.deployment import Deployment, Settings
 from gaugeline.functions.times import MILLISECOND, MINUTE, epoch_micros
-from gaugeline.functions.values import Limits
+from gaugeline.functions.values import Limits, limit_of_type
 from gaugeline.model import EVENT_DATE, UPPER_LIMITS
 from gaugeline.operators.cleaning import ON_ARRIVAL
+from gaugeline.operators.quality import DEFAULT_RULES, KNOWN_STATUS, Rule
 from gaugeline.plans.inputs import AS_OF, CUT, loads, readings
 from gaugeline.sources.files import input_source, read_input
 from gaugeline.sources.literals import literal_rows
@@ -133,6 +136,46 @@ def rebuild_from_raw(
     return layers.anomalies.read().drop(EVENT_DATE)
 
 
+def run_with_stored_settings(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
+    """Rebuild under a lower limit and the clock guard, then resume knowing only the location."""
+    namespace = Namespace.scratch(spark)
+    deployment = Deployment(namespace)
+    rows = read_input(spark, data_dir, "raw_readings").select(deployment.raw.schema.names)
+    earlier, later = loads(rows, cut)
+    deployment.raw.append(earlier)
+    deployment.layers.drain()
+    deployment.rebuild(Settings({**UPPER_LIMITS, "temperature": 80.0}, guard_clocks=True))
+    deployment.raw.append(later)
+
+    reopened = Deployment(namespace)
+    reopened.layers.drain()
+    limit = limit_of_type(reopened.settings.limits).alias("upper_limit")
+    counts = reopened.layers.reconcile()
+    return counts.select("site", "sensor_type", limit, "n_raw", "n_clean", "n_anomalies")
+
+
+def live_rule_counts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[Rule] = (*DEFAULT_RULES, KNOWN_STATUS),
+    cut: datetime = CUT,
+) -> DataFrame:
+    """The stored totals of each rule after each of four loads, with a restart after the second."""
+    namespace, rows = Namespace.scratch(spark), read_input(spark, data_dir, "raw_readings")
+    raw, seen = empty_raw_table(namespace, rows), []
+    numbered = list(enumerate(loads(rows, cut - 30 * MINUTE, cut, cut + 30 * MINUTE), 1))
+    for loads_of_run in (numbered[:2], numbered[2:]):
+        layers = Layers(namespace, raw, LayerSettings(replace(ON_ARRIVAL, rules=rules)))
+        with layers.running(50 * MILLISECOND) as queries:
+            for load_no, load in loads_of_run:
+                raw.append(load)
+                catch_up(*queries)
+                totals = {row.rule: row[2:] for row in layers.rule_counts.read().collect()}
+                seen += [(load_no, r.name, r.action, *totals.get(r.name, (0, 0))) for r in rules]
+    columns = "load_no int, rule string, action string, n_passed bigint, n_failed bigint"
+    return literal_rows(spark, seen, columns)
+
+
 def snapshots_during_load(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
     """Count a table before and after each of four loads, while a stream keeps writing to it."""
     namespace, rows = Namespace.scratch(spark), read_input(spark, data_dir, "raw_readings")

@@ -6,7 +6,10 @@ from gaugeline.plans.inputs_sql import (
     CLEAN_COLUMNS,
     CUT,
     DELIVERIES,
+    KNOWN_TYPES,
+    LEAST_ROW,
     READINGS,
+    in_loads,
     is_anomaly,
     layers,
 )
@@ -73,6 +76,47 @@ SELECT {ANOMALY_COLUMNS} FROM (
     FROM readings WHERE {is_anomaly(80, 70, 6, 115)})
 """
 
+RUN_WITH_STORED_SETTINGS = f"""
+WITH {DELIVERIES},
+passed AS (
+    FROM deliveries
+    WHERE event_time BETWEEN arrived_at - INTERVAL 1 DAY AND arrived_at + INTERVAL 1 MINUTE
+),
+survivors AS (
+    FROM passed WHERE arrived_at < {CUT} OR event_time > (
+        SELECT coalesce(date_trunc('millisecond', max(event_time)) - INTERVAL 2 MINUTE, '-infinity')
+        FROM passed WHERE arrived_at < {CUT})
+), {layers("survivors")}
+SELECT site, sensor_type,
+       CASE sensor_type WHEN 'temperature' THEN 80 WHEN 'humidity' THEN 85
+            WHEN 'vibration' THEN 8 WHEN 'pressure' THEN 110 END::DOUBLE AS upper_limit,
+       n_raw, coalesce(n_clean, 0) AS n_clean, coalesce(n_anomalies, 0) AS n_anomalies
+FROM (SELECT site, sensor_type, count(*) AS n_raw FROM deliveries GROUP BY ALL)
+LEFT JOIN (SELECT site, sensor_type, count(*) AS n_clean,
+                  count(*) FILTER ({is_anomaly(temperature=80)}) AS n_anomalies
+           FROM readings GROUP BY ALL) USING (site, sensor_type)
+"""
+
+LIVE_RULE_COUNTS = f"""
+WITH {in_loads(4)},
+tested AS (
+    FROM loaded WHERE NOT late
+    QUALIFY row_number() OVER (PARTITION BY device_id, event_time ORDER BY arrived_at, {LEAST_ROW}) = 1
+),
+rules(number, rule, action) AS (
+    VALUES (1, 'device_id_not_null', 'drop'), (2, 'event_time_not_null', 'drop'),
+           (3, 'known_sensor_type', 'warn'), (4, 'known_status', 'warn')
+),
+outcomes AS (
+    SELECT load_no AS tested_in, [device_id IS NOT NULL, event_time IS NOT NULL,
+        sensor_type IN {KNOWN_TYPES}, coalesce(status IN ('OK', 'WARN', 'ALERT'), false)] AS passes
+    FROM tested
+)
+SELECT load_no, rule, action, count(*) FILTER (passes[number]) AS n_passed,
+       count(*) FILTER (NOT passes[number]) AS n_failed
+FROM loads LEFT JOIN outcomes ON tested_in <= load_no, rules GROUP BY ALL
+"""
+
 SNAPSHOTS_DURING_LOAD = f"""
 WITH {DELIVERIES},
 loads(load_no, until) AS (

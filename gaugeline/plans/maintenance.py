@@ -5,13 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.dashboard import Dashboard
 from gaugeline.functions.times import MINUTE, period_number
 from gaugeline.functions.values import in_standard_unit
-from gaugeline.history import ReadingHistory, RollupHistory
+from gaugeline.history import History, LayerHistory, ReadingHistory, RollupHistory
 from gaugeline.model import EVENT_DATE
 from gaugeline.operators.cleaning import ON_ARRIVAL, clean_readings
-from gaugeline.plans.inputs import CUT, loads, readings
+from gaugeline.operators.metrics import side_by_side
+from gaugeline.operators.rollup import SERIES_KEY
+from gaugeline.plans.inputs import AS_OF, CUT, loads, readings
+from gaugeline.plans.layers import layers_over
 from gaugeline.sources.files import read_input
+from gaugeline.sources.scratch import materialize
 from gaugeline.sources.tables import Namespace
 from gaugeline.streaming.layers import clean_table
 
@@ -39,25 +44,46 @@ def rollup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.table.read().drop(EVENT_DATE)
 
 
+def backfill_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What the layers and the trend chart hold per site and type, before and after the uploads."""
+    namespace, clean = Namespace.scratch(spark), readings(spark, data_dir)
+    history, dashboard = History(namespace, like=clean), Dashboard(namespace)
+
+    def refresh_and_count(phase: str) -> DataFrame:
+        layers, rows = history.snapshot(), F.count("*")
+        dashboard.refresh(layers, as_of)
+        counts = side_by_side(
+            SERIES_KEY,
+            (layers.clean, {"n_clean": rows}),
+            (layers.rollup, {"n_windows": rows, "n_alerts": F.sum("n_alerts")}),
+            (layers.anomalies, {"n_anomalies": rows}),
+            (dashboard.tables["trend_series"].read(), {"n_trend_readings": F.sum("n_readings")}),
+        )
+        return materialize(counts.select(F.lit(phase).alias("phase"), "*"))
+
+    history.load(clean)
+    before = refresh_and_count("before")
+    history.backfill(read_input(spark, data_dir, "backfill_readings"))
+    return before.union(refresh_and_count("after"))
+
+
 def compact_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a clean table of many small files, and count the result per date and site."""
     namespace, clean = Namespace.scratch(spark), readings(spark, data_dir)
     # A stream leaves files like these: split by device and by when the readings came in.
     files = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scattered = clean_table(namespace, like=clean)
-    scattered.append(clean.repartition(files, "device_id", period_number("ingestion_time", MINUTE)))
+    scattered = clean.repartition(files, "device_id", period_number("ingestion_time", MINUTE))
+    layers = layers_over(namespace, data_dir)
+    layers.clean.append(scattered)
 
-    history = ReadingHistory(namespace, like=clean)
-    history.compact_from(scattered.read())
-    return (
-        history.table.read()
-        .groupBy(EVENT_DATE, "site")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_distinct("device_id").alias("n_devices"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-        )
+    history = LayerHistory(namespace, layers)
+    history.compact()
+    compacted = history.snapshot().clean
+    return compacted.groupBy(EVENT_DATE, "site").agg(
+        F.count("*").alias("n_readings"),
+        F.count_distinct("device_id").alias("n_devices"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
     )
 
 

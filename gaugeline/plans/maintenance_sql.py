@@ -1,6 +1,14 @@
 """The results of :mod:`gaugeline.plans.maintenance` in DuckDB SQL."""
 
-from gaugeline.plans.inputs_sql import CLEAN_COLUMNS, CUT, LEAST_ROW, READINGS, VALUE_MEASURES
+from gaugeline.plans.inputs_sql import (
+    AS_OF,
+    CLEAN_COLUMNS,
+    CUT,
+    LEAST_ROW,
+    READINGS,
+    VALUE_MEASURES,
+    is_anomaly,
+)
 
 _MERGED = f"""{READINGS},
 uploads AS (
@@ -27,6 +35,19 @@ SELECT start AS window_start, start + INTERVAL 1 MINUTE AS window_end, site, sen
 FROM (SELECT *, date_trunc('minute', event_time) AS start FROM merged) GROUP BY ALL
 """
 
+BACKFILL_TO_DASHBOARD = f"""
+WITH {_MERGED}
+SELECT phase, site, sensor_type, count(*) AS n_clean,
+       count(DISTINCT date_trunc('minute', event_time)) AS n_windows,
+       count(*) FILTER (status = 'ALERT') AS n_alerts,
+       count(*) FILTER ({is_anomaly()}) AS n_anomalies,
+       count(*) FILTER (date_trunc('minute', event_time) >= {AS_OF} - INTERVAL 30 MINUTE)
+           AS n_trend_readings
+FROM (SELECT 'before' AS phase, {CLEAN_COLUMNS} FROM readings
+      UNION ALL SELECT 'after', {CLEAN_COLUMNS} FROM merged)
+GROUP BY ALL
+"""
+
 COMPACT_CLEAN_TABLE = f"""
 WITH {READINGS}
 SELECT event_time::DATE AS event_date, site, count(*) AS n_readings,

@@ -49,7 +49,7 @@ def latency_percentiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail lag per arrival minute and sensor type."""
     namespace = Namespace.scratch(spark)
     feed = monitors.track_lag_percentiles(namespace, stored_clean_table(namespace, data_dir))
-    return feed.drained().drop(monitors.ARRIVAL_HOUR)
+    return feed.drained().drop(monitors.ARRIVAL_HOUR, "sketch")
 
 
 def sliding_anomaly_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

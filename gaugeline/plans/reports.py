@@ -1,27 +1,22 @@
 """The standard reports and the dashboard, straight from a data folder."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.dashboard import Dashboard
-from gaugeline.functions.times import MINUTE
-from gaugeline.model import EVENT_DATE
+from gaugeline.functions.times import HOUR, MINUTE
+from gaugeline.history import History
 from gaugeline.operators import reports
 from gaugeline.operators.anomalies import detect_anomalies
-from gaugeline.operators.metrics import with_event_date
 from gaugeline.operators.rollup import window_rollup
-from gaugeline.parallel import in_parallel
-from gaugeline.plans.inputs import AS_OF, readings
-from gaugeline.plans.layers import stored_clean_table
-from gaugeline.sources.tables import Namespace, SnapshotTable
-from gaugeline.streaming.layers import TableNames
+from gaugeline.plans.inputs import AS_OF, ingestions_since, readings
+from gaugeline.sources.tables import Namespace
 
 
 def freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How fresh the clean readings are, and the latency of the last five minutes."""
-    return reports.freshness(readings(spark, data_dir, through="device_id"), as_of=as_of)
+    return reports.freshness(ingestions_since(spark, data_dir, as_of - 5 * MINUTE), 5, as_of)
 
 
 def freshness_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -31,7 +26,7 @@ def freshness_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def throughput(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Readings ingested in the last 1, 5 and 60 minutes, and the current rate."""
-    return reports.throughput(readings(spark, data_dir, through="device_id"), as_of)
+    return reports.throughput(ingestions_since(spark, data_dir, as_of - HOUR), as_of)
 
 
 def recent_trends(
@@ -76,17 +71,8 @@ def anomalies_by_sensor(
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the three layers, refresh the dashboard from them and return its four counters."""
-    namespace = Namespace.scratch(spark)
-    clean = stored_clean_table(namespace, data_dir).read()
-    gold = {TableNames.rollup: window_rollup(clean), TableNames.anomalies: detect_anomalies(clean)}
-    tables, writes = [], []
-    for name, rows in gold.items():
-        dated, comment = with_event_date(rows), "Derived from the clean table in one batch"
-        table = SnapshotTable(namespace, name, dated.schema, comment, EVENT_DATE, quality="gold")
-        tables.append(table)
-        writes.append(partial(table.replace, dated))
-    in_parallel(spark, *writes)
-
-    dashboard = Dashboard(namespace)
-    dashboard.refresh(clean, *(table.read() for table in tables), as_of)
+    namespace, clean = Namespace.scratch(spark), readings(spark, data_dir)
+    history, dashboard = History(namespace, like=clean), Dashboard(namespace)
+    history.load(clean)
+    dashboard.refresh(history.snapshot(), as_of)
     return dashboard.counters()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,18 +30,17 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def changed_at(self) -> datetime:
-        """When an entry was last added to or taken from the folder."""
-        millis = self._files.getFileStatus(self._location).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, UTC)
-
     def names(self, pattern: str = "[!_.]*") -> list[str]:
         """Sorted names of the entries that match a glob; by default all that are not hidden."""
-        if not self.exists():
-            return []
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def count(self, pattern: str = "[!_.]*") -> int:
+        """How many entries match a glob."""
+        return len(self._entries(pattern))
+
+    def _entries(self, pattern: str) -> Sequence:
         matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        entries = self._files.listStatus(self._location, matching)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return self._files.listStatus(self._location, matching) if self.exists() else []
 
 
 class OwnFolder(Folder):

@@ -8,19 +8,22 @@ a file system that renames folders atomically.
 from __future__ import annotations
 
 import json
+import re
+import time
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.session import tune
 from gaugeline.sources.catalog import scan_table, stream_table
+from gaugeline.sources.files import ANY_AGE
 from gaugeline.sources.folders import Folder, OwnFolder
 from gaugeline.sources.scratch import scratch_path
 
@@ -29,6 +32,25 @@ VERSIONS_KEPT = 5
 
 _EMPTY_VERSION = "0000000000"
 
+# The table property that names the newest version whose partitions the catalog points to.
+_VERSION_PROPERTY = "gaugeline.version"
+
+# The folder levels of an append table: the hour number since 1970, and within it each append by
+# its running number and label. Their paths sort in the order of appending.
+APPEND_HOUR, _APPEND = "append_hour", "append"
+
+
+def current_hour() -> int:
+    """The number of the present hour since 1970."""
+    return int(time.time()) // 3600
+
+
+def _numbered_from(level: str, first: int) -> str:
+    """A glob for the folders of a level that have the number ``first`` or a higher one."""
+    digits = f"{first:07d}"
+    higher = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
+    return f"{level}={{{','.join([digits, *higher])}}}*"
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -66,6 +88,29 @@ class Namespace:
         name = f"scratch_{uuid4().hex[:12]}"
         return cls.create(spark, name, scratch_path(spark, name))
 
+    def superseded_folders(self) -> Iterator[str]:
+        """Folders that no table needs any more: cleared generations and outdated versions.
+
+        A process removes only what it wrote itself, so earlier ones leave these behind.
+        """
+        root = Folder(self.spark, self.location)
+        for table in (root / name for name in root.names()):
+            generations = [table / name for name in table.names("[0-9]" * 6)]
+            yield from (generation.path for generation in generations[:-1])
+            for data in (generation / "data" for generation in generations[-1:]):
+                versions = (data / name for name in data.names("[0-9]*") if name != _EMPTY_VERSION)
+                parts = [(version, version.names("*=*") or ["all"]) for version in versions]
+                yield from (version.path for version in _outdated(parts))
+
+
+def _outdated(versions: Sequence[tuple[Folder, list[str]]]) -> Iterator[Folder]:
+    """Among versions with their parts, oldest first, those rewritten often enough in every part."""
+    newer: Counter[str] = Counter()
+    for folder, parts in reversed(versions):
+        if parts and all(newer[part] >= VERSIONS_KEPT for part in parts):
+            yield folder
+        newer.update(parts)
+
 
 class Table(ABC):
     """A commented catalog table. Opening it creates it if absent and never replaces it.
@@ -115,6 +160,10 @@ class Table(ABC):
         """A snapshot of all committed rows, also while the table is being written."""
         return scan_table(self.spark, self.name)
 
+    def template(self) -> DataFrame:
+        """The table's columns without any row. No file is listed."""
+        return self.spark.read.schema(self.schema).parquet()
+
     def add_column(self, name: str, sql_type: str, comment: str) -> None:
         """Add a column if it is absent. Stored rows stay as they are and read as null in it."""
         if name not in self.schema.names:
@@ -182,7 +231,10 @@ class GrowingTable(Table):
 
 
 class AppendTable(GrowingTable):
-    """An unpartitioned growing table that takes whole batches, each in a folder of its own."""
+    """A growing table that takes whole batches, each in a folder under the hour of its append.
+
+    An hour that has passed never changes, so readers that are done with it need not list it again.
+    """
 
     @classmethod
     def store(
@@ -193,17 +245,38 @@ class AppendTable(GrowingTable):
         table.append(rows)
         return table
 
-    def labels(self, prefix: str) -> list[str]:
-        """The labels of the appends so far that start with ``prefix``."""
-        return self._data().names(f"{prefix}*")
-
-    def last_write_time(self) -> datetime:
-        """When an append last began or ended, even an empty one, by the file system's clock."""
-        return self._data().changed_at()
+    def position(self) -> tuple[int, int]:
+        """Where the table ends: the last hour with an append, and how many that hour has."""
+        data = self._data()
+        hour = max(data.names(), default=f"{APPEND_HOUR}=0")
+        return int(hour.partition("=")[2]), (data / hour).count()
+
+    def read_from(self, hour: int = 0, number: int = 0) -> DataFrame:
+        """The rows appended since a :meth:`position`, with the partition column ``append_hour``."""
+        data, schema = self._data(), StructType([*self.schema]).add(APPEND_HOUR, "long")
+        begun = data / f"{APPEND_HOUR}={hour:07d}"
+        paths = [f"{begun.path}/{name}" for name in begun.names(_numbered_from(_APPEND, number))]
+        paths += [f"{data.path}/{name}" for name in data.names(_numbered_from(APPEND_HOUR, hour + 1))]
+        reader = self.spark.read.schema(schema).option("basePath", data.path)
+        return reader.parquet(*paths).drop(_APPEND)
+
+    def resume_stream(self, checkpoint: Folder, **options: str) -> DataFrame:
+        """:meth:`stream` for the query with this checkpoint, without the hours it has finished."""
+        taken = checkpoint / "sources/0"
+        batches = taken.names()
+        if not batches:
+            return self.stream(**options)
+        last = taken / max(batches, key=lambda name: int(name.partition(".")[0]))
+        hour = F.regexp_extract("value", f"{APPEND_HOUR}=([0-9]+)", 1).try_cast("long")
+        reached = self.spark.read.text(last.path).agg(F.max(hour)).first()[0] or 1
+        # The hour before stays in view, in case another writer was still appending to it.
+        unread = f"{self._data().path}/{_numbered_from(APPEND_HOUR, reached - 1)}"
+        reader = self.spark.readStream.schema(self.schema).options(**(ANY_AGE | options))
+        return reader.parquet(unread, recursiveFileLookup=True)
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under ``label``."""
-        return (self._data() / label).exists()
+        return self._find(label) is not None
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none. Under a ``label`` already used, nothing is added."""
@@ -216,16 +289,33 @@ class AppendTable(GrowingTable):
         staged = OwnFolder(data)
         rows.write.mode("append").parquet(staged.path)
         if self._holds_rows(staged):
-            staged.publish(label or f"load-{uuid4().hex}")
+            # If the clock has been set back, the newest hour stays open until it has caught up.
+            later = data.names(_numbered_from(APPEND_HOUR, now := current_hour()))
+            hour = max(later, default=f"{APPEND_HOUR}={now:07d}")
+            number = (data / hour).make().count()
+            staged.publish(f"{hour}/{_APPEND}={number:07d}-{label or uuid4().hex}")
         else:
             # An empty append would wake every stream that reads the table, and slow its listing.
             staged.remove()
 
     def appended(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        paths = [(self._data() / label).path] if self.has(label) else []
+        paths = [folder.path] if (folder := self._find(label)) else []
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _find(self, label: str) -> Folder | None:
+        # A stream replays only its last batch, so the search ends at the last hour that it wrote.
+        same_stream = re.sub(r"(?<=\.)[0-9]{10}$", "*", label)
+        data = self._data()
+        for first in (current_hour() - 1, 0):
+            for name in reversed(data.names(_numbered_from(APPEND_HOUR, first))):
+                hour = data / name
+                if found := hour.names(f"{_APPEND}=???????-{label}"):
+                    return hour / found[0]
+                if hour.count(f"{_APPEND}=???????-{same_stream}"):
+                    return None
+        return None
+
     def _holds_rows(self, written: Folder) -> bool:
         """Whether a finished write has any row. Even one without rows leaves a single file."""
         first, *others = written.names()
@@ -258,6 +348,10 @@ class SnapshotTable(Table):
         """Whether one of the kept versions was written under ``label``."""
         return any(name.partition("-")[2] == label for name in self._data().names())
 
+    def partitions(self) -> list[str]:
+        """All the partitions of the table."""
+        return sorted(name.partition("=")[2] for name in self._known_partitions())
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
         values = rows.select(self.partition_by).distinct()
@@ -268,22 +362,27 @@ class SnapshotTable(Table):
         rows = super().read()
         return rows if partitions is None else rows.where(rows[self.partition_by].isin(*partitions))
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, label: str | None = None, covering: Sequence[str] = ()
+    ) -> None:
         """Put ``rows`` in place of the stored ones, unless that was done under ``label`` before.
 
-        In a partitioned table, partitions that do not occur in ``rows`` stay as they are.
+        In a partitioned table, partitions that do not occur in ``rows`` stay as they are, except
+        that those in ``covering`` are emptied.
         """
         if label and self.has(label):
             return
         writer = self._conform(rows).write.mode("append")
         staged = OwnFolder(self._data())
         writer.parquet(staged.path, partitionBy=self.partition_by)
+        for value in covering:
+            (staged / f"{self.partition_by}={value}").make()
         number = int(self._newest_version().partition("-")[0]) + 1
-        staged.publish(f"{number:010d}-{label}" if label else f"{number:010d}")
+        staged.publish(version := f"{number:010d}-{label}" if label else f"{number:010d}")
 
         if self.partition_by:
             written = staged.names()
-            self._point_partitions({name: staged / name for name in written})
+            self._point_partitions(dict.fromkeys(written, version), version)
         else:
             written = [self.name]
             self._update_catalog()
@@ -324,35 +423,39 @@ class SnapshotTable(Table):
         super()._update_catalog()
         if not self.partition_by:
             return
-        newest = {}
-        for version in self._data().names():
-            folder = self._data() / version
-            newest.update({name: folder / name for name in folder.names()})
-        for name in self._known_partitions() - newest.keys():
+        data, known = self._data(), self._known_partitions()
+        newest = {name: version for version in data.names() for name in (data / version).names()}
+        for name in known - newest.keys():
             self._alter(f"DROP {_partition(name)}")
-        self._point_partitions(newest)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        applied, generation = properties.get(_VERSION_PROPERTY, ""), self._generation()
+        changed = {
+            name: version
+            for name, version in newest.items()
+            if name not in known or f"{generation:06d}/{version}" > applied
+        }
+        if changed:
+            self._point_partitions(changed, max(changed.values()))
 
     def _known_partitions(self) -> set[str]:
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
-    def _point_partitions(self, folders: dict[str, Folder]) -> None:
-        known, additions = self._known_partitions(), []
-        for name, folder in folders.items():
+    def _point_partitions(self, versions: dict[str, str], newest: str) -> None:
+        data, known, additions = self._data(), self._known_partitions(), []
+        for name, version in versions.items():
+            location = _literal(f"{data.path}/{version}/{name}")
             if name in known:
-                self._alter(f"{_partition(name)} SET LOCATION {_literal(folder.path)}")
+                self._alter(f"{_partition(name)} SET LOCATION {location}")
             else:
-                additions.append(f"{_partition(name)} LOCATION {_literal(folder.path)}")
+                additions.append(f"{_partition(name)} LOCATION {location}")
         if additions:
             self._alter(f"ADD IF NOT EXISTS {' '.join(additions)}")
+        applied = _literal(f"{self._generation():06d}/{newest}")
+        self._alter(f"SET TBLPROPERTIES ({_literal(_VERSION_PROPERTY)} = {applied})")
 
     def _remove_superseded(self) -> None:
         """Remove versions that this object wrote itself and has since rewritten often enough."""
-        newer: Counter[str] = Counter()
-        kept = []
-        for folder, parts in reversed(self._own_versions):
-            if parts and all(newer[part] >= VERSIONS_KEPT for part in parts):
-                folder.remove()
-            else:
-                kept.append((folder, parts))
-            newer.update(parts)
-        self._own_versions[:] = reversed(kept)
+        outdated = list(_outdated(self._own_versions))
+        for folder in outdated:
+            folder.remove()
+        self._own_versions[:] = [own for own in self._own_versions if own[0] not in outdated]

@@ -1,8 +1,8 @@
 """Streams that turn single anomalies into something worth an operator's attention."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,37 +22,46 @@ from gaugeline.operators.rollup import sliding_anomaly_rate
 from gaugeline.operators.slices import fitting_slice_width
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace, SnapshotTable
-from gaugeline.streaming.sinks import Feed, append_stream, for_each_batch
+from gaugeline.streaming.sinks import Feed, append_stream, batches_of, follow
 
 # Why a row is carried over to the next micro-batch of the alarm stream.
 _UNSETTLED, _CONTEXT, _LAST_CHANGE = "unsettled", "context", "last_change"
 
 
-def _feed(namespace: Namespace, name: str, rows: DataFrame, comment: str) -> Feed:
-    table = GrowingTable(namespace, name, rows.schema, comment, quality="gold")
-    return Feed(table, partial(append_stream, rows, table))
+def _feed(
+    namespace: Namespace,
+    name: str,
+    source: Source,
+    derive: Callable[[DataFrame], DataFrame],
+    comment: str,
+) -> Feed:
+    table = GrowingTable(namespace, name, derive(source.stream()).schema, comment, quality="gold")
+    return Feed(table, lambda every=None: append_stream(derive(follow(source, table)), table, every))
 
 
 def track_anomaly_rate(
     namespace: Namespace, clean: Source, limits: Limits = UPPER_LIMITS, name: str = "anomaly_rate"
 ) -> Feed:
     """Each site's share of anomalies in sliding windows, stored as the windows close."""
-    rates = sliding_anomaly_rate(bound_lateness(clean.stream()), limits=limits)
-    return _feed(namespace, name, rates, "Share of anomalies per site and sliding window")
+
+    def rates(readings: DataFrame) -> DataFrame:
+        return sliding_anomaly_rate(bound_lateness(readings), limits=limits)
+
+    return _feed(namespace, name, clean, rates, "Share of anomalies per site and sliding window")
 
 
 def track_episodes(namespace: Namespace, anomalies: Source, name: str = "anomaly_episodes") -> Feed:
     """One record per closed episode of a device's anomalies."""
-    episodes = anomaly_episodes(anomalies.stream())
-    return _feed(namespace, name, episodes, "Closed episodes of anomalies per device")
+    comment = "Closed episodes of anomalies per device"
+    return _feed(namespace, name, anomalies, anomaly_episodes, comment)
 
 
 def track_coincidences(
     namespace: Namespace, anomalies: Source, name: str = "coincident_anomalies"
 ) -> Feed:
     """Temperature and vibration anomalies that strike one site at nearly the same time."""
-    pairs = coincident_anomalies(anomalies.stream())
-    return _feed(namespace, name, pairs, "Temperature and vibration anomalies that coincide")
+    comment = "Temperature and vibration anomalies that coincide"
+    return _feed(namespace, name, anomalies, coincident_anomalies, comment)
 
 
 def track_alarms(
@@ -79,7 +88,7 @@ def track_alarms(
     table = AppendTable(namespace, name, alarm_changes(like).schema, comment, quality="gold")
     state = SnapshotTable(namespace, f"{name}_state", like.schema, "What the alarms still need")
     write = _AlarmStep(table, state, evidence, lateness)
-    return Feed(table, partial(for_each_batch, clean.stream().select(columns), state, write), state)
+    return Feed(table, batches_of(clean, lambda rows: rows.select(columns), state, write), state)
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,11 @@
                              +--> anomalies (gold)
 """
 
-import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +23,27 @@ from gaugeline.operators.anomalies import detect_anomalies
 from gaugeline.operators.cleaning import (
     ON_PROCESSING,
     CleaningPolicy,
+    as_readings,
     bound_lateness,
     clean_readings,
-    normalize_types,
+    distinct_deliveries,
 )
-from gaugeline.operators.latency import lag_by_flush
 from gaugeline.operators.metrics import side_by_side, with_event_date
 from gaugeline.operators.rollup import SERIES_KEY, window_rollup
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace
-from gaugeline.streaming.backlog import clean_backlog, outside_backlogs
+from gaugeline.streaming.rule_counts import counting, rule_count_table
 from gaugeline.streaming.sinks import (
+    append_once,
     append_stream,
-    append_updates,
     feeding,
     finish,
-    rule_failures,
+    follow,
+    for_each_batch,
+    keep_running,
     stop_feeding,
 )
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class TableNames:
@@ -52,6 +52,7 @@ class TableNames:
     clean: str = "sensor_readings_clean"
     rollup: str = "sensor_minute_agg"
     anomalies: str = "sensor_anomalies"
+    rule_counts: str = "rule_counts"
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,12 @@ class LayerSettings:
         cleaning: How deliveries become readings.
         limits: Upper limit per sensor type.
         window: Length of a rollup window.
-        max_streamed_backlog: If more raw rows than this wait at a start, the old ones are cleaned
-            by a batch job instead of passing through the stream's state.
         raw_options: Options of the raw file stream, such as ``maxBytesPerTrigger``.
     """
 
     cleaning: CleaningPolicy = ON_PROCESSING
     limits: Limits = field(default_factory=lambda: UPPER_LIMITS)
     window: timedelta = MINUTE
-    max_streamed_backlog: int = 2_000_000
     raw_options: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -93,6 +91,7 @@ class Layers:
     Missing tables are created and existing ones are never replaced. All progress is stored, so a
     run resumes where the last one stopped, with its remembered keys and open windows. The gold
     tables are partitioned by event date, so reports open only the files of the last day or two.
+    ``rule_counts`` holds the running totals of the clean table's quality rules.
     """
 
     def __init__(
@@ -105,8 +104,10 @@ class Layers:
         names = names or TableNames()
         self.settings = settings or LayerSettings()
         self.raw = raw
-        readings = clean_readings(raw.read(), self.settings.cleaning)
+        deliveries = raw.template() if isinstance(raw, AppendTable) else raw.read()
+        readings = clean_readings(deliveries, self.settings.cleaning)
         self.clean = clean_table(namespace, readings, names.clean)
+        self.rule_counts = rule_count_table(namespace, names.rule_counts)
 
         def gold(name: str, like: DataFrame, comment: str) -> GrowingTable:
             schema = with_event_date(like).schema
@@ -120,40 +121,43 @@ class Layers:
         )
 
     def start_clean(self, every: timedelta | None = None) -> StreamingQuery:
-        """Stream new raw rows into the clean table."""
+        """Stream new raw rows into the clean table, and count how they fare under its rules."""
         policy = self.settings.cleaning
-        deliveries = self.raw.stream(**self.settings.raw_options)
-        readings = clean_readings(deliveries, policy, only=outside_backlogs(self.clean))
-        return append_updates(readings, self.clean, every)
+
+        def store(tested: DataFrame, label: str) -> None:
+            append_once(self.clean, as_readings(tested, policy), label)
+
+        deliveries = follow(self.raw, self.clean, **self.settings.raw_options)
+        write = counting(store, policy.rules, self.rule_counts)
+        return for_each_batch(distinct_deliveries(deliveries, policy), self.clean, write, every)
 
     def start_rollup(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new clean rows into the rollup table."""
         lateness = self.settings.cleaning.lateness
-        windows = stream_rollup(self.clean.stream(), self.settings.window, lateness)
+        windows = stream_rollup(follow(self.clean, self.rollup), self.settings.window, lateness)
         return append_stream(with_event_date(windows), self.rollup, every)
 
     def start_anomalies(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new clean rows into the anomaly table."""
-        anomalies = detect_anomalies(self.clean.stream(), self.settings.limits)
+        anomalies = detect_anomalies(follow(self.clean, self.anomalies), self.settings.limits)
         return append_stream(with_event_date(anomalies), self.anomalies, every)
 
-    def drain_clean(self) -> dict[str, int]:
-        """Bring the clean table up to date, and return the new deliveries' failures per rule."""
+    def drain_clean(self) -> None:
+        """Bring the clean table up to date."""
         if feeding(self.clean):
             raise RuntimeError(f"a stream is already feeding {self.clean.name}")
-        settings = self.settings
-        clean_backlog(self.raw.read(), self.clean, settings.cleaning, settings.max_streamed_backlog)
-        query = self.start_clean()
-        finish(query)
-        failures = rule_failures(query)
-        _log.info("rule failures on the way into %s: %s", self.clean.name, failures)
-        return failures
-
-    def drain(self) -> dict[str, int]:
-        """Bring all three tables up to date, and return the new deliveries' failures per rule."""
-        failures = self.drain_clean()
+        finish(self.start_clean())
+
+    def drain(self) -> None:
+        """Bring all three tables up to date."""
+        self.drain_clean()
         finish(self.start_rollup(), self.start_anomalies())
-        return failures
+
+    def keep_running(self, every: timedelta = SECOND) -> None:
+        """Keep all three tables current until the streams are stopped, for however long."""
+        self.drain_clean()
+        starts = self.start_clean, self.start_rollup, self.start_anomalies
+        keep_running(*(partial(start, every) for start in starts))
 
     @contextmanager
     def running(self, every: timedelta = SECOND) -> Iterator[list[StreamingQuery]]:
@@ -178,7 +182,7 @@ class Layers:
         With ``keep_raw`` the next run rebuilds the derived tables from all raw rows. If a reset
         is interrupted, run it again.
         """
-        tables = [self.anomalies, self.rollup, self.clean]
+        tables = [self.anomalies, self.rollup, self.clean, self.rule_counts]
         if not keep_raw:
             if not isinstance(self.raw, AppendTable):
                 raise ValueError("the raw rows are not ours to empty; reset with keep_raw=True")
@@ -214,16 +218,3 @@ class Layers:
             (self.rollup.read(), {"n_windows": rows, "n_rolled_up": F.sum("n_readings")}),
             (self.anomalies.read(), {"n_anomalies": rows}),
         )
-
-    def lag_by_flush(self, sent_col: str) -> DataFrame:
-        """How soon each producer flush was processed, and what it added to the three tables.
-
-        ``sent_col`` is the raw column that holds the wall-clock time of the flush.
-        """
-        return lag_by_flush(
-            normalize_types(self.raw.read()).withColumnRenamed(sent_col, "sent_at"),
-            self.clean.read(),
-            self.rollup.read(),
-            self.anomalies.read(),
-            self.settings.window,
-        )

@@ -1,13 +1,14 @@
 """Streams that keep a table about the health of the flow current."""
 
 from datetime import datetime, timedelta
-from functools import partial
+from threading import Lock, Thread
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import DAY, HOUR, MINUTE, Time, duration, period_number
+from gaugeline.functions.times import HOUR, MINUTE, Time, period_number
 from gaugeline.model import RAW_FIELDS
 from gaugeline.operators.cleaning import (
     ingest_lag,
@@ -16,12 +17,12 @@ from gaugeline.operators.cleaning import (
     stamp_ingestion,
 )
 from gaugeline.operators.delivery import quality_counts
-from gaugeline.operators.latency import lag_percentiles_by_minute
+from gaugeline.operators.latency import lag_sketches, merge_lag_sketches, with_lag_percentiles
 from gaugeline.operators.quality import drop_invalid
 from gaugeline.operators.silence import activity_spans, join_spans, silences
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import Namespace, SnapshotTable
-from gaugeline.streaming.sinks import Feed, for_each_batch
+from gaugeline.streaming.sinks import Feed, batches_of
 
 # Tables with a row per arrival minute are split by this column, the hour number since 1970, so
 # that a micro-batch rewrites only the hours it touches.
@@ -52,8 +53,8 @@ def track_quality(namespace: Namespace, raw: Source, name: str = "quality_metric
 
     comment = "Quality rule failures per site and arrival minute"
     table = SnapshotTable(namespace, name, count(raw.read()).schema, comment, ARRIVAL_HOUR)
-    deliveries = raw.stream().select("device_id", "site", "sensor_type", "event_time", "arrived_at")
-    return Feed(table, partial(for_each_batch, deliveries, table, write))
+    columns = "device_id", "site", "sensor_type", "event_time", "arrived_at"
+    return Feed(table, batches_of(raw, lambda rows: rows.select(*columns), table, write))
 
 
 def track_device_state(
@@ -71,28 +72,34 @@ def track_device_state(
     def write(batch: DataFrame, label: str) -> None:
         table.merge(newest_per_device(batch), newest, label)
 
-    readings = stamped(raw.stream())
-    table = SnapshotTable(namespace, name, readings.schema, "The newest reading of each device")
-    return Feed(table, partial(for_each_batch, readings, table, write))
+    comment = "The newest reading of each device"
+    table = SnapshotTable(namespace, name, stamped(raw.read()).schema, comment)
+    return Feed(table, batches_of(raw, stamped, table, write))
 
 
 def track_lag_percentiles(
-    namespace: Namespace, clean: Source, memory: timedelta = DAY, name: str = "lag_percentiles"
+    namespace: Namespace, clean: Source, name: str = "lag_percentiles"
 ) -> Feed:
     """Lag percentiles per minute of ingestion and sensor type, the current minute included.
 
-    The state is one sketch per group. It is let go ``memory`` after the minute, since ingestion
-    times only move forward.
+    Each row keeps its ``sketch``, and every batch is merged into those exactly once. The stream
+    itself holds no state, so no reading is ever too old to be counted.
     """
-    readings = clean.stream().withWatermark("ingestion_time", duration(memory))
-    minutes = _by_hour(lag_percentiles_by_minute(readings))
-    comment = "Ingest lag percentiles per minute and sensor type"
-    table = SnapshotTable(namespace, name, minutes.schema, comment, ARRIVAL_HOUR)
 
-    def write(changed: DataFrame, label: str) -> None:
-        table.upsert(changed, ["arrival_minute", "sensor_type"], label)
+    def as_stored(sketches: DataFrame) -> DataFrame:
+        return _by_hour(with_lag_percentiles(sketches))
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return as_stored(merge_lag_sketches(stored, new))
+
+    def write(batch: DataFrame, label: str) -> None:
+        table.merge(_by_hour(lag_sketches(batch)), add, label)
 
-    return Feed(table, partial(for_each_batch, minutes, table, write))
+    like = as_stored(lag_sketches(clean.read()))
+    comment = "Ingest lag percentiles per minute and sensor type"
+    table = SnapshotTable(namespace, name, like.schema, comment, ARRIVAL_HOUR)
+    columns = "ingestion_time", "sensor_type", "ingest_lag_ms"
+    return Feed(table, batches_of(clean, lambda rows: rows.select(*columns), table, write))
 
 
 def track_silences(
@@ -106,27 +113,43 @@ def track_silences(
 
     Arrivals are condensed into spans of activity, which are stored. Spans merge in any order and
     as often as one likes, so late files and replays do no harm. Without ``as_of``, ongoing
-    silences are measured up to the latest batch, or to the latest start if nothing has arrived.
+    silences are measured up to the present. While the stream runs they are renewed several times
+    per ``patience``, so an outage of all sites shows although no batch arrives.
     """
-    arrivals = raw.stream().select("site", "arrived_at")
-    if as_of:
-        arrivals = arrivals.where(F.col("arrived_at") <= as_of)
+
+    def arrivals(deliveries: DataFrame) -> DataFrame:
+        signs = deliveries.select("site", "arrived_at")
+        return signs.where(F.col("arrived_at") <= as_of) if as_of else signs
+
     like = activity_spans(raw.read(), patience)
     spans = SnapshotTable(namespace, f"{name}_state", like.schema, "When each site was delivering")
     comment = "Ended and ongoing silences per site"
     table = SnapshotTable(namespace, name, silences(like, patience).schema, comment)
+    writing = Lock()
 
     def publish() -> None:
-        table.replace(silences(spans.read(), patience, as_of))
+        with writing:
+            table.replace(silences(spans.read(), patience, as_of))
 
     def write(batch: DataFrame, label: str) -> None:
-        known = spans.read().unionByName(activity_spans(batch, patience))
-        spans.replace(join_spans(known, patience), label)
+        with writing:
+            known = spans.read().unionByName(activity_spans(batch, patience))
+            spans.replace(join_spans(known, patience), label)
         publish()
 
+    def publish_while_active(query: StreamingQuery, period: timedelta) -> None:
+        sleep(period.total_seconds())
+        while query.isActive:
+            publish()
+            sleep(period.total_seconds())
+
     def start(every: timedelta | None = None) -> StreamingQuery:
         if spans.checkpoint.exists():
             publish()
-        return for_each_batch(arrivals, spans, write, every)
+        query = batches_of(raw, arrivals, spans, write)(every)
+        if every is not None and as_of is None:
+            timing = query, max(every, patience / 4)
+            Thread(target=publish_while_active, args=timing, daemon=True).start()
+        return query
 
     return Feed(table, start, state=spans)

@@ -5,7 +5,7 @@ after a stop or a crash resumes. With ``every`` the query runs until it is stopp
 new rows that often. Without, it works off what is there and ends.
 """
 
-from collections import Counter
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,9 +13,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeline.functions.times import duration
-from gaugeline.operators.quality import RULE_METRICS
+from gaugeline.functions.times import HOUR, duration
 from gaugeline.session import sized_for_state
+from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, GrowingTable, Table
 
 
@@ -46,6 +46,13 @@ class Feed:
             table.clear()
 
 
+def follow(source: Source, table: Table, **options: str) -> DataFrame:
+    """``source`` as the stream that feeds ``table``. It lists no hour that it has finished."""
+    if isinstance(source, AppendTable):
+        return source.resume_stream(table.checkpoint, **options)
+    return source.stream(**options)
+
+
 def _writer(rows: DataFrame, table: Table, every: timedelta | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = rows.writeStream.queryName(table.stream_name).trigger(**trigger)
@@ -81,30 +88,49 @@ def for_each_batch(
         return _writer(rows, table, every).outputMode("update").foreachBatch(write_batch).start()
 
 
-def append_updates(
-    rows: DataFrame, table: AppendTable, every: timedelta | None = None
-) -> StreamingQuery:
-    """Append the output of a query in update mode, which Spark's file sink does not accept."""
+def batches_of(
+    source: Source,
+    prepare: Callable[[DataFrame], DataFrame],
+    table: Table,
+    write: Callable[[DataFrame, str], None],
+) -> Callable[..., StreamingQuery]:
+    """How to start :func:`for_each_batch` on the prepared rows of ``source``, given ``every``."""
+    return lambda every=None: for_each_batch(prepare(follow(source, table)), table, write, every)
+
 
-    def write(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            # The rows of this replay are stored, but it must still run for its state to be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, label)
+def append_once(table: AppendTable, batch: DataFrame, label: str) -> None:
+    """Compute a micro-batch exactly once, and append it unless that was done before."""
+    if table.has(label):
+        # The rows of this replay are stored, but it must still run for its state to be saved.
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, label)
 
-    return for_each_batch(rows, table, write, every)
 
+def finish(*queries: StreamingQuery, within: timedelta = timedelta.max) -> bool:
+    """Wait until all queries have ended, and tell whether they did so ``within`` the time.
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    After that time they are stopped. If one fails, the others are stopped and its error is raised.
+    """
+    deadline = time.monotonic() + within.total_seconds()
     try:
         waiting = list(queries)
-        while waiting:
+        while waiting and time.monotonic() < deadline:
             waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
+    return not waiting
+
+
+def keep_running(*starts: Callable[[], StreamingQuery], renewal: timedelta = HOUR) -> None:
+    """Run streams until they are stopped, resuming them afresh after every ``renewal``.
+
+    A stream lists everything from the hour it had reached when it was started. Renewing it keeps
+    that listing short however long it runs.
+    """
+    while not finish(*(start() for start in starts), within=renewal):
+        continue
 
 
 def catch_up(*queries: StreamingQuery) -> None:
@@ -125,12 +151,3 @@ def stop_feeding(*tables: Table) -> None:
     """Stop whichever of the session's streams write to ``tables``."""
     for query in filter(None, map(feeding, tables)):
         query.stop()
-
-
-def rule_failures(query: StreamingQuery) -> dict[str, int]:
-    """Failures per quality rule over the micro-batches that ``query`` still has progress for."""
-    totals: Counter[str] = Counter()
-    for progress in query.recentProgress:
-        if RULE_METRICS in progress.observedMetrics:
-            totals.update(progress.observedMetrics[RULE_METRICS].asDict())
-    return dict(totals)

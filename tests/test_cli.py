@@ -1,6 +1,7 @@
 """One deployment's life, from setup to reset, through the command line."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,10 +25,14 @@ def test_a_deployment_from_setup_to_reset(spark, namespace, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     lines = [json.dumps(dict(zip(RAW_FIELDS, row))) for row in sent]
     (tmp_path / "in/lines.json").write_text("\n".join(lines))
+    os.utime(tmp_path / "in/lines.json", (at(500).timestamp(),) * 2)
 
     run("setup")
+    with pytest.raises(SystemExit, match="rebuild"):
+        run("setup", "--limit", "temperature=80")
     run("ingest", str(tmp_path / "in"))
-    assert "known_sensor_type: 0 failed" in run("run")
+    run("run")
+    assert "|known_sensor_type  |warn  |2       |0 " in run("rules")
     assert values("sensor_anomalies") == [95.0]
     assert "|north|temperature|3    |2      |1 " in run("status")
     assert "|temperature|1 " in run("report", "anomalies_by_sensor", "--as-of", "2025-03-05T00:10")
@@ -41,10 +46,10 @@ def test_a_deployment_from_setup_to_reset(spark, namespace, tmp_path, capsys):
     assert values("device_state") == [95.0]
     assert values("anomaly_episodes", "peak_value") == []
 
-    run("rebuild", "--limit", "temperature=80")
+    run("rebuild", "--limit", "temperature=80", "--guard-clocks")
     assert values("sensor_anomalies") == [85.0, 95.0]
     assert values("quality_metrics", "n_deliveries") == []
-    run("watch", "--limit", "temperature=80")
+    run("watch")
     assert values("quality_metrics", "n_deliveries") == [3]
     assert values("anomaly_episodes", "peak_value") == [85.0]
 
@@ -54,6 +59,18 @@ def test_a_deployment_from_setup_to_reset(spark, namespace, tmp_path, capsys):
     run("backfill", str(tmp_path / "uploads.parquet"))
     assert values("reading_history") == values("rollup_history", "avg_value") == [70.0, 95.0]
 
+    later = [delivery("d", 410, 81.0), delivery("fast clock", 9000, 99.0)]
+    lines = [json.dumps(dict(zip(RAW_FIELDS, row))) for row in later]
+    (tmp_path / "in/more.json").write_text("\n".join(lines))
+    os.utime(tmp_path / "in/more.json", (at(600).timestamp(),) * 2)
+    run("ingest", str(tmp_path / "in"))
+    for command in ("run", "rebuild"):
+        run(command)
+        run("dashboard", "--as-of", "2025-03-05T00:10")
+        assert values("dashboard_anomaly_feed") == [81.0, 95.0]
+        assert values("dashboard_trend_series", "avg_value") == [70.0]
+    assert "/sensor_anomalies/000001\n" in run("superseded")
+
     run("reset")
     assert values("sensor_readings") == values("sensor_readings_clean") == []
 

@@ -2,13 +2,16 @@
 
 import pytest
 
-from gaugeline.history import ReadingHistory, RollupHistory
+from gaugeline.history import LayerHistory, ReadingHistory, RollupHistory
 from gaugeline.model import EVENT_DATE
+from gaugeline.operators import reports
 from gaugeline.operators.rollup import window_rollup
 from gaugeline.plans import maintenance_sql
-from gaugeline.plans.inputs import readings
+from gaugeline.plans.inputs import AS_OF, CUT, loads, readings
+from gaugeline.plans.layers import RECORDED, empty_raw_table
 from gaugeline.sources.files import read_input
 from gaugeline.sources.tables import AppendTable
+from gaugeline.streaming.layers import Layers
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.rows import at, cleaned, delivery, frame
 
@@ -80,3 +83,63 @@ def test_compaction_does_not_undo_a_correction(spark, two_days):
         history.table.read().select("reading_value", "origin"),
         [(1.0, "kept"), (7.0, "replaced"), (3.0, "kept")],
     )
+
+
+@pytest.fixture
+def layers(spark, namespace):
+    return Layers(namespace, empty_raw_table(namespace, frame(spark, [])), RECORDED)
+
+
+def assert_shows_the_layers(snapshot, layers):
+    clean = layers.clean.read()
+    assert_rows(snapshot.clean.select(clean.columns), tuples(clean))
+    assert_rows(snapshot.rollup, tuples(layers.rollup.read()), tolerance=1e-3)
+    assert_rows(snapshot.anomalies, tuples(layers.anomalies.read()))
+    for report in (reports.freshness_overview, reports.throughput):
+        assert_rows(snapshot.report(report.__name__, AS_OF), tuples(report(clean, as_of=AS_OF)))
+
+
+def test_reports_read_fewer_files_and_the_same_rows(spark, namespace, layers, awkward_dir):
+    history = LayerHistory(namespace, layers)
+    for load in loads(read_input(spark, awkward_dir, "raw_readings"), CUT):
+        layers.raw.append(load)
+        layers.drain()
+        assert_shows_the_layers(before := history.snapshot(), layers)
+        n_files = len(before.clean.inputFiles())
+        history.compact()
+        assert len(history.snapshot().clean.inputFiles()) <= 3 < n_files
+    counts = layers.row_counts()
+    layers.drain()
+    assert layers.row_counts() == counts
+    assert_shows_the_layers(LayerHistory(namespace, layers).snapshot(), layers)
+
+
+def test_an_interrupted_compaction_shows_no_row_twice(spark, namespace, layers, monkeypatch):
+    layers.raw.append(frame(spark, [delivery("d", time, 99.0) for time in (-30, 30, 3500)]))
+    layers.drain()
+    history = LayerHistory(namespace, layers)
+    monkeypatch.setattr(history, "_derive", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        history.compact()
+    reopened = LayerHistory(namespace, layers)
+    assert_shows_the_layers(reopened.snapshot(), layers)
+    reopened.compact()
+    assert_shows_the_layers(reopened.snapshot(), layers)
+
+
+def test_a_backfill_adds_and_withdraws_anomalies_in_the_reports(spark, namespace, layers):
+    layers.raw.append(frame(spark, [delivery("d", -30, 99.0), delivery("d", 600, 98.0)]))
+    layers.drain()
+    history = LayerHistory(namespace, layers)
+    for time, value in [(-30, 60.0), (30, 97.0), (600, 61.0)]:
+        history.backfill(upload(spark, "d", time, value))
+
+    def shown(report, column):
+        return sorted(row[column] for row in history.snapshot().report(report, at(900)).collect())
+
+    assert shown("anomaly_feed", "reading_value") == [97.0]
+    assert shown("trend_series", "avg_value") == [60.0, 97.0]
+    layers.raw.append(frame(spark, [delivery("d", 900)]))
+    layers.drain()
+    history.compact()
+    assert shown("trend_series", "avg_value") == [60.0, 61.0, 97.0]

@@ -1,7 +1,10 @@
 """The layered streams across batches, restarts, crashes and resets."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,15 +12,17 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import MILLISECOND, SECOND
 from gaugeline.model import EVENT_DATE
 from gaugeline.operators.cleaning import ON_ARRIVAL, ON_PROCESSING
-from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD
+from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD, Rule
 from gaugeline.plans import layers_sql
 from gaugeline.plans.inputs import CUT, loads
 from gaugeline.plans.layers import RECORDED, empty_raw_table, layers_over, run_all_layers
+from gaugeline.sources import tables
 from gaugeline.sources.catalog import CatalogSource
 from gaugeline.sources.files import read_input
 from gaugeline.streaming.alerts import track_episodes
 from gaugeline.streaming.layers import Layers, LayerSettings
-from gaugeline.streaming.sinks import catch_up, finish
+from gaugeline.streaming.sinks import append_stream, catch_up, finish, follow, keep_running
+from gaugeline.streaming.visibility import FlushTimer
 from tests.compare import assert_matches_sql, assert_rows, records, tuples
 from tests.crashes import lose_last_commit
 from tests.rows import NAN, at, delivery, frame
@@ -55,18 +60,37 @@ def test_a_stored_reading_is_never_replaced(spark, namespace, raw):
 
 
 def test_rule_failures_are_counted_and_old_keys_forgotten(spark, namespace, raw):
-    rows = [delivery("d", time) for time in (0, 100, 300)] + [delivery("v", 300, kind="voltage")]
+    rows = [delivery("d", when) for when in (0, 100, 300)] + [delivery("v", 300, kind="voltage")]
     raw.append(frame(spark, [*rows, delivery(None, 0), delivery("d", NAN, arrived=0)]))
     layers = Layers(namespace, raw, RECORDED)
-    assert layers.drain_clean() == dict.fromkeys(
-        ["device_id_not_null", "event_time_not_null", "known_sensor_type"], 1
-    )
+    layers.drain_clean()
+    assert_rows(layers.rule_counts.read(), [(r.name, r.action, 5, 1) for r in DEFAULT_RULES])
     assert layers.clean.read().count() == 4
 
     raw.append(frame(spark, [delivery("d", 301)]))
     query = layers.start_clean()
     finish(query)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    # Three recent readings, and the one key of the device that sent no time.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3 + 1
+
+
+def test_rule_totals_are_exact_while_running_and_after_a_replay(spark, namespace, raw):
+    rules = [Rule("warm", "reading_value > 50", "drop"), *DEFAULT_RULES]
+    layers = Layers(namespace, raw, LayerSettings(replace(ON_ARRIVAL, rules=rules)))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        with layers.running(50 * MILLISECOND) as queries:
+            for load in range(1, 5):
+                raw.append(frame(spark, [delivery("cold", load, 1.0), delivery("repeat", 0)]))
+                catch_up(*queries)
+                assert ("warm", "drop", 1, load) in tuples(layers.rule_counts.read())
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    raw.append(frame(spark, [delivery("cold", 0, 1.0)]))
+    layers.drain_clean()
+    lose_last_commit(layers.clean.checkpoint.path)
+    layers.drain_clean()
+    assert ("warm", "drop", 1, 5) in tuples(layers.rule_counts.read())
 
 
 def test_tables_are_tagged_with_their_layer(spark, namespace, raw):
@@ -80,8 +104,8 @@ def test_tables_are_tagged_with_their_layer(spark, namespace, raw):
 
 def test_a_batch_replayed_after_a_crash_is_stored_once(spark, namespace, raw):
     layers = Layers(namespace, raw, RECORDED)
-    for time in (500, 499):
-        raw.append(frame(spark, [delivery("d", time, 99.0), delivery("d", 0)]))
+    for second in (500, 499):
+        raw.append(frame(spark, [delivery("d", second, 99.0), delivery("d", 0)]))
         layers.drain()
     before = layers.row_counts()
     for table in (layers.clean, layers.rollup, layers.anomalies):
@@ -96,66 +120,100 @@ def test_running_again_without_new_rows_changes_nothing(spark, namespace, awkwar
 
 
 @pytest.mark.parametrize("always_on", [False, True])
-def test_backlogs_cleaned_in_batch_change_no_table(spark, namespace, raw, awkward_dir, always_on):
+def test_waiting_rows_are_never_taken_for_late(spark, namespace, raw, awkward_dir, always_on):
     for load in loads(read_input(spark, awkward_dir, "raw_readings"), CUT):
         raw.append(load)
-        layers = Layers(namespace, raw, replace(RECORDED, max_streamed_backlog=0))
+        layers = Layers(namespace, raw, RECORDED)
         if always_on:
             with layers.running(100 * MILLISECOND) as queries:
                 catch_up(*queries)
         else:
             layers.drain()
-    assert len(layers.clean.labels("backlog")) == 2
     assert_matches_sql(layers.clean.read(), layers_sql.RESUME_CLEAN_AFTER_STOP, awkward_dir)
     closed = layers.rollup.read().drop(EVENT_DATE)
     assert_matches_sql(closed, layers_sql.RESUME_ROLLUP_AFTER_STOP, awkward_dir)
 
 
-@pytest.mark.parametrize("max_streamed_backlog", [0, 100])
-def test_a_row_without_a_device_still_moves_the_mark(spark, namespace, raw, max_streamed_backlog):
-    layers = Layers(namespace, raw, replace(RECORDED, max_streamed_backlog=max_streamed_backlog))
+def test_a_row_without_a_device_still_moves_the_mark(spark, namespace, raw):
+    layers = Layers(namespace, raw, RECORDED)
     for sent in ([("a", 0), (None, 1000)], [("late", 880), ("b", 881), ("c", 2000), ("d", 3000)]):
         raw.append(frame(spark, [delivery(*row) for row in sent]))
         layers.drain_clean()
     assert_rows(layers.clean.read().select("device_id"), [(name,) for name in "abcd"])
 
 
-@pytest.mark.parametrize("streamed", [0, 100])
-def test_a_guard_keeps_a_fast_clock_from_moving_the_mark(spark, namespace, raw, streamed):
+def test_a_guard_keeps_a_fast_clock_from_moving_the_mark(spark, namespace, raw):
     policy = replace(ON_ARRIVAL, rules=[*DEFAULT_RULES, NOT_AHEAD])
-    layers = Layers(namespace, raw, LayerSettings(policy, max_streamed_backlog=streamed))
+    layers = Layers(namespace, raw, LayerSettings(policy))
     for sent in ([("a", 0), ("fast", 9e6, 60.0, 1)], [("b", 500), ("fast", 300, 60.0, 2)]):
         raw.append(frame(spark, [delivery(*row) for row in sent]))
-        assert layers.drain_clean()["clock_not_ahead"] == 1
+        layers.drain_clean()
+    assert ("clock_not_ahead", "guard", 2, 2) in tuples(layers.rule_counts.read())
     assert_rows(layers.clean.read().select("device_id"), [("a",), ("b",)])
 
 
-def test_always_on_layers_keep_up_with_a_live_producer(spark, namespace):
-    def flush(number):
-        now = (datetime.now(UTC) - at(0)).total_seconds()
-        rows = [delivery(f"d{number}-{index}", now, 50.0 + index) for index in range(50)]
-        return frame(spark, rows).withColumn("sent_at", F.current_timestamp())
-
-    raw = empty_raw_table(namespace, flush(0))
+def test_always_on_layers_keep_up_with_a_live_producer(spark, namespace, raw):
     layers = Layers(namespace, raw)
     with layers.running(100 * MILLISECOND) as queries:
+        timer = FlushTimer(layers, queries)
         for number in range(3):
-            raw.append(flush(number))
-        catch_up(*queries)
-        flushes = records(layers.lag_by_flush("sent_at"))
+            now = (datetime.now(UTC) - at(0)).total_seconds()
+            timer.flush(frame(spark, [delivery(f"{number}-{n}", now, 50.0 + n) for n in range(50)]))
     assert not spark.streams.active
-    assert [(row["n_clean"], row["n_anomalies"], row["target_met"]) for row in flushes] == [
-        (50, 9, True)
-    ] * 3
+    flushes = timer.report().select("n_clean", "n_anomalies", "rollup_p95_ms", "target_met")
+    assert_rows(flushes, [(50, 9, None, True)] * 3)
     assert 0 < layers.clean.read().agg(F.max("ingest_lag_ms")).first()[0] < 5000
 
 
+def test_a_slow_sink_misses_the_target(spark, namespace, raw, monkeypatch):
+    layers = Layers(namespace, raw, RECORDED)
+    append, delays = layers.clean.append, [5]
+
+    def slow_append(*arguments):
+        time.sleep(delays.pop() if delays else 0)
+        append(*arguments)
+
+    with layers.running(100 * MILLISECOND) as queries:
+        timer = FlushTimer(layers, queries)
+        timer.flush(frame(spark, [delivery("d", 200)]))
+        monkeypatch.setattr(layers.clean, "append", slow_append)
+        timer.flush(frame(spark, [delivery("d", 80), delivery("d", 80), delivery("d", 400)]))
+    slow = records(timer.report())[1]
+    assert [slow[name] for name in ("n_raw", "n_late", "n_clean", "n_windows")] == [3, 2, 1, 1]
+    assert 5000 < slow["clean_p95_ms"] <= slow["rollup_p95_ms"] and not slow["target_met"]
+
+
+def test_resumed_streams_list_only_recent_hours(spark, namespace, raw, monkeypatch):
+    layers, hours = Layers(namespace, raw, RECORDED), [499_998, 499_999, 500_000, 500_020, 500_019]
+    for number, hour in enumerate(hours):
+        monkeypatch.setattr(tables, "current_hour", lambda hour=hour: hour)
+        raw.append(frame(spark, [delivery("d", number, 99.0)]), f"load-{number}")
+        layers.drain()
+    assert layers.row_counts() == {"raw": 5, "clean": 5, "rollup": 0, "anomalies": 5}
+    assert raw.has("load-0") and raw.position() == (500_020, 2)
+
+    listed = empty_raw_table(namespace, raw.read(), "listed")
+    finish(append_stream(follow(raw, layers.clean), listed))
+    assert listed.read().count() == 2
+
+
+def test_long_runs_are_renewed_without_losing_or_doubling_rows(spark, namespace, raw):
+    layers, starts = Layers(namespace, raw, RECORDED), []
+
+    def start():
+        starts.append(raw.append(frame(spark, [delivery("d", len(starts))])))
+        return layers.start_clean(100 * MILLISECOND if len(starts) < 3 else None)
+
+    keep_running(start, renewal=3 * SECOND)
+    assert layers.clean.read().count() == len(starts) >= 3
+
+
 def test_a_stream_can_follow_a_gold_table_that_is_still_empty(spark, namespace, raw):
     layers = Layers(namespace, raw, RECORDED)
     episodes = track_episodes(namespace, layers.anomalies)
     follower = episodes.start(100 * MILLISECOND)
     for times in ([-500, -10], [10, 900]):
-        raw.append(frame(spark, [delivery("d", time, 99.0) for time in times]))
+        raw.append(frame(spark, [delivery("d", second, 99.0) for second in times]))
         layers.drain()
         catch_up(follower)
     closed = episodes.table.read().select("started_at", "n_anomalies")
@@ -178,10 +236,13 @@ def test_a_reset_stops_running_streams_and_forgets_their_state(spark, namespace,
     assert layers.row_counts() == {"raw": 1, "clean": 1, "rollup": 0, "anomalies": 1}
 
 
-def test_the_layers_can_follow_a_table_that_another_system_fills(spark, namespace):
+def test_the_layers_follow_another_systems_table_however_old_its_files(spark, namespace):
     name = f"{namespace.name}.theirs"
-    for time in (0, 500):
-        frame(spark, [delivery("d", time, 99.0)]).write.mode("append").saveAsTable(name)
+    for second, days_old in [(0, 0), (500, 8)]:
+        known = set(Path(namespace.location).rglob("*.parquet"))
+        frame(spark, [delivery("d", second, 99.0)]).write.mode("append").saveAsTable(name)
+        for file in set(Path(namespace.location).rglob("*.parquet")) - known:
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
         layers = Layers(namespace, CatalogSource(spark, name))
         layers.drain()
     assert layers.row_counts() == {"raw": 2, "clean": 2, "rollup": 1, "anomalies": 2}

@@ -1,5 +1,6 @@
 """Monitors and alerts give the same tables however their input is split, stopped or replayed."""
 
+import time
 from collections import defaultdict
 from functools import partial
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.functions.times import MILLISECOND, SECOND
 from gaugeline.operators.anomalies import detect_anomalies
 from gaugeline.plans import monitors_sql
 from gaugeline.plans.inputs import AS_OF, readings
@@ -14,7 +16,7 @@ from gaugeline.plans.monitors import latency_percentiles_stream
 from gaugeline.sources.files import read_input
 from gaugeline.sources.tables import AppendTable
 from gaugeline.streaming import alerts, monitors
-from gaugeline.streaming.sinks import finish
+from gaugeline.streaming.sinks import catch_up, finish
 from tests.compare import assert_matches_sql, assert_near_rank, records, tuples
 from tests.crashes import lose_last_commit
 from tests.rows import at, cleaned, delivery, frame
@@ -125,3 +127,40 @@ def test_lag_sketches_are_merged_across_restarts(spark, namespace, awkward_dir):
     clean = readings(spark, awkward_dir)
     parts = [clean.where(F.pmod(F.hash("event_time"), F.lit(2)) == part) for part in range(2)]
     assert_lag_percentiles(run_in_parts(namespace, parts, monitors.track_lag_percentiles), clean)
+
+
+def test_an_arrival_of_two_days_ago_still_counts(spark, namespace):
+    new, old = (cleaned(spark, [delivery("d", second)]) for second in (0, -2 * 86_400))
+    result = run_in_parts(namespace, [new, old], monitors.track_lag_percentiles)
+    assert_lag_percentiles(result, new.union(old))
+
+
+def test_lag_sketches_of_large_groups_stay_near_their_ranks(spark, namespace):
+    clean = spark.range(400_000).selectExpr(
+        "timestamp_seconds(id % 60) AS ingestion_time",
+        "'flow' AS sensor_type",
+        "double(hash(id)) AS ingest_lag_ms",
+    )
+    parts = [clean.where("ingest_lag_ms < 0"), clean.where("ingest_lag_ms >= 0")]
+    assert_lag_percentiles(run_in_parts(namespace, parts, monitors.track_lag_percentiles), clean)
+
+
+def test_a_total_outage_shows_without_a_restart(spark, namespace):
+    raw = AppendTable(namespace, "raw", frame(spark, []).schema, "")
+    feed = monitors.track_silences(namespace, raw, patience=8 * SECOND)
+    query = feed.start(100 * MILLISECOND)
+    raw.append(frame(spark, [delivery("d", 0)]).withColumn("arrived_at", F.current_timestamp()))
+    catch_up(query)
+    deadline = time.monotonic() + 60
+    while feed.table.read().isEmpty() and time.monotonic() < deadline:
+        time.sleep(0.5)
+    assert tuples(feed.table.read().select("site", "resumed_at")) == [("north", None)]
+
+
+def test_one_hot_site_minute_is_joined_by_several_tasks(spark, namespace):
+    kinds = "temperature", "vibration"
+    burst = [delivery(f"{kind}{n}", 30, 99.0, kind=kind) for kind in kinds for n in range(60)]
+    anomalies = AppendTable.store(namespace, "a", detect_anomalies(cleaned(spark, burst)), "")
+    pairs = alerts.track_coincidences(namespace, anomalies).drained()
+    per_task = [n for _, n in tuples(pairs.select("_metadata.file_name").groupBy("file_name").count())]
+    assert sum(per_task) == 60 * 60 > 2 * max(per_task)

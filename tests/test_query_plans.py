@@ -4,12 +4,23 @@ import re
 
 import pytest
 
-from gaugeline.history import ReadingHistory
+from gaugeline.history import LayerHistory, ReadingHistory
 from gaugeline.operators import reports
-from gaugeline.plans import anomalies, delivery, fleet, series, series_sql, trends, trends_sql
+from gaugeline.operators.backfill import overlay_uploads
+from gaugeline.plans import (
+    anomalies,
+    delivery,
+    fleet,
+    inspection,
+    series,
+    series_sql,
+    trends,
+    trends_sql,
+)
 from gaugeline.plans import reports as report_jobs
 from gaugeline.plans.inputs import AS_OF, readings
 from gaugeline.plans.layers import layers_over
+from gaugeline.sources.scratch import materialize
 from tests.compare import assert_matches_sql
 
 ONLY_LAST_DATE = r"PartitionFilters: \[[^]]*event_date#\d+ >= 2025-03-05"
@@ -43,6 +54,34 @@ def test_reports_skip_old_dates_of_the_streamed_tables(namespace, small_dir):
         assert re.search(ONLY_LAST_DATE, executed_plan(report(table.read(), as_of=AS_OF)))
 
 
+def test_look_backs_prune_the_clean_table_that_reports_read(namespace, small_dir):
+    layers = layers_over(namespace, small_dir)
+    layers.drain()
+    history = LayerHistory(namespace, layers)
+    streamed = executed_plan(history.snapshot().report("throughput", AS_OF))
+    assert re.search(r"PartitionFilters: \[[^]]*append_hour#\d+L >= ", streamed)
+    history.compact()
+    overview = executed_plan(history.snapshot().report("freshness_overview", AS_OF))
+    scans = [line for line in overview.splitlines() if re.search("FileScan.*reading_history", line)]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*= 2025-03-05", scan) for scan in scans)
+
+
+@pytest.mark.parametrize("job", [report_jobs.freshness, report_jobs.throughput, inspection.horizon_counts])
+def test_look_backs_over_raw_rows_bound_both_of_their_scans(spark, small_dir, monkeypatch, job):
+    probes, frame_type = [], type(spark.range(0))
+    first = frame_type.first
+    monkeypatch.setattr(frame_type, "first", lambda rows: probes.append(rows) or first(rows))
+    assert "GreaterThanOrEqual(event_time,1.74" in executed_plan(job(spark, small_dir))
+    assert "GreaterThanOrEqual(arrived_at" in executed_plan(*probes)
+
+
+def test_an_upsert_is_one_join_over_one_scan_of_each_side(spark, small_dir):
+    uploads = materialize(readings(spark, small_dir))
+    stored = materialize(uploads.selectExpr("*", "'kept' AS origin"))
+    plan = executed_plan(overlay_uploads(stored, uploads))
+    assert (plan.count("Join"), plan.count("FileScan")) == (1, 2)
+
+
 def test_jobs_over_raw_rows_read_only_what_they_need(spark, small_dir):
     feed = executed_plan(report_jobs.anomaly_feed(spark, small_dir))
     assert "GreaterThanOrEqual(event_time" in feed
@@ -62,6 +101,7 @@ def test_copies_are_reduced_before_the_shuffle(spark, small_dir):
         anomalies.anomalies_with_site_limits,
         anomalies.anomaly_bursts,
         anomalies.anomaly_context,
+        delivery.late_deliveries,
         delivery.latency_by_flush_interval,
         delivery.latency_target_by_site,
         delivery.throughput_history,

@@ -157,6 +157,28 @@ def test_only_own_superseded_versions_are_removed(namespace, rows):
     assert len(data_files(namespace)) == 1 + 2 + VERSIONS_KEPT
 
 
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "day"}])
+def test_what_earlier_processes_left_behind_is_listed(namespace, rows, layout):
+    SnapshotTable.store(namespace, "t", rows(("cleared", 1)), "", **layout).clear()
+    AppendTable.store(namespace, "log", rows(("kept", 1)), "")
+    for number in range(VERSIONS_KEPT + 2):
+        SnapshotTable.store(namespace, "t", rows((str(number), 1)), "", **layout)
+    listed = sorted(path.rpartition("/t/")[2] for path in namespace.superseded_folders())
+    assert listed == ["000000", "000001/data/0000000001", "000001/data/0000000002"]
+
+
+def test_opening_a_table_points_anew_only_at_partitions_that_changed(namespace, rows, monkeypatch):
+    table = SnapshotTable.store(namespace, "t", rows(("a", 1), ("b", 2)), "", partition_by="day")
+    with monkeypatch.context() as crashed:
+        crashed.setattr(table, "_point_partitions", lambda *_: None)
+        table.replace(rows(("c", 2)))
+    changes, alter = [], SnapshotTable._alter
+    monkeypatch.setattr(SnapshotTable, "_alter", lambda t, c: changes.append(c) or alter(t, c))
+    reopened = SnapshotTable(namespace, "t", table.schema, "", partition_by="day")
+    assert sum(change.startswith("PARTITION") for change in changes) == 1
+    assert_rows(reopened.read(), [("a", 1), ("c", 2)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     [file] = scratch.materialize(rows(("a", 1))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -5,11 +5,12 @@ diluted by a long document. Labels belong to documents, so training follows the
 
 A word enters twice: as itself, and as the character n-grams that let unseen spellings borrow from
 known ones. Both are hashed into *features*. Each feature has a trained embedding and its
-*evidence*: how far the labelled documents that contain it lean towards toxic. That lets the
+*evidence*: how far its uses in labelled documents lean towards toxic ones. That lets the
 network learn from a few hundred documents.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ _WORD_PART = slice(3, 3 + _EMBEDDING_WIDTH)
 _CHARACTER_PART = slice(_WORD_PART.stop, _WORD_PART.stop + _EMBEDDING_WIDTH)
 _INPUT_WIDTH = _CHARACTER_PART.stop
 
-# Evidence is shrunk as if this many typical documents had the feature too, then scaled.
-_PRIOR_DOCS = 10
+# Evidence is shrunk as if the feature had this many typical uses too, then scaled.
+_PRIOR_USES = 4
 _EVIDENCE_SCALE = 4
 _WINDOWS_AT_ONCE = 1024
 _CLEAN_PER_STEP, _TOXIC_PER_STEP = 40, 24
@@ -59,6 +60,9 @@ class _Spellings:
         offsets = arrays.offsets_of(counts.sum(axis=1))
         return cls(_features(words.vocabulary_hashes()), _features(grams), offsets)
 
+    def features(self) -> np.ndarray:
+        return np.concatenate([self.words, self.grams])
+
     def take(self, chosen: np.ndarray) -> "_Spellings":
         starts = self.offsets[chosen]
         counts = self.offsets[chosen + 1] - starts
@@ -87,17 +91,18 @@ class ToxicityModel:
     def predict(self, texts: pa.LargeStringArray) -> list[np.ndarray | pa.Array]:
         """The score of each text, and the word at which its worst window starts."""
         words = arrays.plain_words(texts)
-        vectors = self.vectors(_Spellings.of(words), self.evidence)
+        spellings = _Spellings.of(words)
+        vectors = self.vectors(spellings, self.evidence.take(spellings.features()))
         logits, starts = self.worst_windows(vectors, words.codes, words.offsets)
         first_words = pa.array(starts - words.offsets[:-1], mask=np.diff(words.offsets) == 0)
         return [gru.sigmoid(logits), first_words]
 
     def vectors(self, spellings: _Spellings, evidence: np.ndarray) -> np.ndarray:
-        """The network's input for each distinct word."""
+        """The network's input for each distinct word, given the evidence of its ``features()``."""
         firsts, counts = spellings.offsets[:-1], np.diff(spellings.offsets)
         vectors = np.ones((len(firsts), _INPUT_WIDTH), np.float32)
-        vectors[:, 1] = evidence.take(spellings.words)
-        vectors[:, 2] = np.maximum.reduceat(evidence.take(spellings.grams), firsts)
+        vectors[:, 1] = evidence[: len(firsts)]
+        vectors[:, 2] = np.maximum.reduceat(evidence[len(firsts) :], firsts)
         vectors[:, _WORD_PART] = self.embeddings.take(_rows(spellings.words), axis=0)
         characters = self.embeddings.take(_rows(spellings.grams), axis=0)
         vectors[:, _CHARACTER_PART] = np.add.reduceat(characters, firsts) / counts[:, None]
@@ -141,59 +146,60 @@ class _Training:
         words = arrays.plain_words(texts)
         self._spellings = _Spellings.of(words)
         self._docs, seen = ([], []), set()
-        self._counts = np.zeros((2, _N_FEATURES), np.float32)
+        self._counts = np.zeros((2, _N_FEATURES), np.int64)
         split = np.split(words.codes, words.offsets[1:-1])
         for codes, shingles, label in zip(split, words.shingles(5), labels):
             # Copies would vouch for each other's words. Most have the same least shingle.
             if len(codes) and (mark := (label, shingles.min())) not in seen:
                 seen.add(mark)
-                self._docs[label].append(codes)
-                own = self._spellings.take(codes)
-                self._counts[label, np.concatenate([own.words, own.grams])] += 1
+                distinct, places = np.unique(codes, return_inverse=True)
+                self._docs[label].append((distinct, places.astype(np.int32)))
+                np.add.at(self._counts[label], self._spellings.take(distinct).features(), 1)
+        clean, toxic = self._counts.sum(axis=1) + 1
+        self._odds = toxic / clean
 
     def fit(self, n_units: int, window: int, stride: int, steps: int, seed: int) -> ToxicityModel:
         random = np.random.default_rng(seed)
         weights = gru.initial_weights(_INPUT_WIDTH, n_units, random)
         embeddings = np.zeros((_N_EMBEDDINGS, _EMBEDDING_WIDTH), np.float32)
-        model = ToxicityModel(weights, embeddings, self._evidence(0, 0), window, stride)
+        model = ToxicityModel(weights, embeddings, self._evidence(self._counts), window, stride)
         n_clean, n_toxic = map(len, self._docs)
         if not n_clean or not n_toxic:
             weights["output"][:], weights["bias"][:] = 0, np.log((n_toxic + 1) / (n_clean + 2))
             return model
-        # A document is shown the evidence of all others, never what its own label has added.
-        without_own = self._evidence(1, 0), self._evidence(0, 1)
         optimizer = gru.Adam(weights)
         for step in range(steps):
-            found = self._learn_from_batch(model, without_own, random)
+            found = self._learn_from_batch(model, random)
             optimizer.step(found, _LEARNING_RATE * min(1, 2 - 2 * step / steps))
         return model
 
-    def _evidence(self, less_clean: int, less_toxic: int) -> np.ndarray:
-        clean = np.maximum(self._counts[0] - less_clean, 0)
-        toxic = np.maximum(self._counts[1] - less_toxic, 0)
-        odds = (len(self._docs[1]) + 1) / (len(self._docs[0]) + 1)
-        return _EVIDENCE_SCALE * (toxic - odds * clean) / (toxic + clean + _PRIOR_DOCS)
+    def _evidence(self, counts: np.ndarray) -> np.ndarray:
+        clean, toxic = counts
+        lean = (toxic - self._odds * clean) / (toxic + clean + _PRIOR_USES)
+        return (_EVIDENCE_SCALE * lean).astype(np.float32)
+
+    def _unbiased_vectors(self, model: ToxicityModel, words: np.ndarray, label: int) -> np.ndarray:
+        """The inputs for one document's words, less the evidence that its own label has added."""
+        spellings = self._spellings.take(words)
+        codes, features = arrays.factorize(spellings.features())
+        counts = self._counts[:, features]
+        counts[label] -= np.bincount(codes)
+        return model.vectors(spellings, self._evidence(counts)[codes])
 
-    def _learn_from_batch(
-        self, model: ToxicityModel, evidence: tuple[np.ndarray, ...], random: np.random.Generator
-    ) -> gru.Weights:
+    def _learn_from_batch(self, model: ToxicityModel, random: np.random.Generator) -> gru.Weights:
         """Update the embeddings on one batch, and return the gradient of the other weights."""
         labels = np.repeat([0, 1], [_CLEAN_PER_STEP, _TOXIC_PER_STEP])
-        docs = [self._docs[label][random.integers(len(self._docs[label]))] for label in labels]
-        sizes = np.array(list(map(len, docs)))
-        # A word has one vector in clean documents and another in toxic ones.
-        n_words = len(self._spellings.words)
-        keys = np.concatenate(docs) + n_words * labels.repeat(sizes)
-        keys, codes = np.unique(keys, return_inverse=True)
-        classes, words = np.divmod(keys, n_words)
-        vectors = np.concatenate(
-            [model.vectors(self._spellings.take(words[classes == c]), evidence[c]) for c in (0, 1)]
-        )
+        docs = (self._docs[label][random.integers(len(self._docs[label]))] for label in labels)
+        distinct, places = zip(*docs)
+        vectors = np.concatenate(list(map(partial(self._unbiased_vectors, model), distinct, labels)))
+        sizes, firsts = np.array(list(map(len, places))), arrays.offsets_of(list(map(len, distinct)))
+        codes = np.concatenate(places) + firsts[:-1].repeat(sizes)
         _, starts = model.worst_windows(vectors, codes, arrays.offsets_of(sizes))
         steps, present = _lay_out(codes, starts, np.minimum(sizes, model.window))
         found, d_inputs = gru.gradients(model.weights, vectors[steps], present, labels)
 
-        used, changes = self._spellings.take(words[steps[present]]), d_inputs[present]
+        used = self._spellings.take(np.concatenate(distinct)[steps[present]])
+        changes = d_inputs[present]
         counts = np.diff(used.offsets)
         per_gram = (changes[:, _CHARACTER_PART] / counts[:, None]).repeat(counts, axis=0)
         rows = _rows(np.concatenate([used.words, used.grams]))

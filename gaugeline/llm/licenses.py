@@ -30,7 +30,10 @@ _MAX_WEIGHT_PER_USE = 4 / math.e
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.65
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_cosine: float = 0.65,
+    min_terms: int = 2,
 ) -> DataFrame:
     """One row per row of ``files``: ``doc_id``, ``path``, ``license``, ``cosine``, ``declared_in``.
 
@@ -49,9 +52,10 @@ def scan_licenses(
         files: ``doc_id``, ``text``, and a ``path`` whose parts are separated by slashes.
         templates: Pairs of a licence and one of its wordings. They are broadcast.
         min_cosine: The least similarity of a match.
+        min_terms: The fewest terms that a match shares with its template. One word is no notice.
     """
     file = F.struct("doc_id", F.col("path").cast("string").alias("path")).alias("file")
-    own = materialize(_declared(files.select(file, "text"), templates, min_cosine))
+    own = materialize(_declared(files.select(file, "text"), templates, min_cosine, min_terms))
     listed = files.select(file, _directory(F.col("path")).alias("directory"))
     inherited = materialize(_inherited(listed.select("directory").distinct(), own))
     joined = listed.join(own, "file", "left").join(inherited, "directory", "left")
@@ -102,13 +106,14 @@ def _passages(files: DataFrame, vocabulary: list[str], min_cosine: float) -> Dat
     split = files.select("file", F.explode_outer(F.transform(passages, _terms)).alias("terms"))
     unknown = F.filter("terms", lambda term: ~term.isin(vocabulary))
     known = _MAX_WEIGHT_PER_USE * (F.size("terms") - F.size("unknown"))
-    promising = (known > 0) & (known >= min_cosine**2 * (known + F.size(F.array_distinct("unknown"))))
+    whole = known + F.size(F.array_distinct("unknown"))
+    promising = (known > 0) & (known >= min_cosine**2 * whole)
     # As a generator's output the list is built once, however often the condition mentions it.
     return split.withColumn("unknown", F.explode(F.array(unknown))).where(promising).drop("unknown")
 
 
 def _declared(
-    files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
+    files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float, min_terms: int
 ) -> DataFrame:
     """Each ``file`` that states a licence, with that as ``own``."""
     index = _template_index(files, templates)
@@ -123,12 +128,15 @@ def _declared(
     vectors = weights.join(F.broadcast(index), "term", "left").withColumn("norm", norm)
     products = vectors.select("wording", "norm", weight.alias("own_weight"), F.inline("postings"))
     dots = products.groupBy("wording", "template", "license").agg(
-        F.sum(F.col("own_weight") * F.col("weight")).alias("dot"), F.max("norm").alias("norm")
+        F.sum(F.col("own_weight") * F.col("weight")).alias("dot"),
+        F.max("norm").alias("norm"),
+        F.count("*").alias("n_terms"),
     )
     # Rounding keeps the order of additions from deciding ties.
     cosine, evidence = F.round(F.col("dot") / F.col("norm"), 9), F.round("dot", 9)
     match = F.struct(cosine.alias("cosine"), "license", evidence.alias("evidence"))
-    nearest = dots.where(cosine >= min_cosine).groupBy("wording").agg(F.max(match).alias("match"))
+    near = dots.where((cosine >= min_cosine) & (F.col("n_terms") >= min_terms))
+    nearest = near.groupBy("wording").agg(F.max(match).alias("match"))
 
     matched = passages.drop("terms").join(materialize(nearest), "wording")
     declared_in = F.col("file.path").alias("declared_in")

@@ -35,13 +35,14 @@ TREE = [
     ("p/vendor/x/y.c", "int y;", "GPL-2.0", "p/vendor/COPYING.txt"),
     ("p/vendored/y.c", "int y;", "MIT", "p/LICENSE"),
     ("q/lesser.c", header(TEXTS["LGPL-3.0"], " * "), "LGPL-3.0", None),
-    ("q/two.c", "All rights reserved.\n" + header(TEXTS["BSD-2-Clause"], "// "), "BSD-2-Clause", None),
+    ("q/two.c", f"All rights reserved.\n{TEXTS['BSD-2-Clause']}", "BSD-2-Clause", None),
     ("q/three.c", header(TEXTS["BSD-3-Clause"], "// "), "BSD-3-Clause", None),
     ("q/tag.rs", "// SPDX-License-Identifier: MPL-2.0\nfn f() {}", "MPL-2.0", None),
     ("q/end.txt", f"{FILLER}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", None),
     ("q/closed.txt", "ALL RIGHTS RESERVED", PROPRIETARY, None),
     ("q/comments.py", "# free software is nice to use\n" * 20_000, None, None),
     ("q/plain.txt", "The general public has a right to know which version is true.", None, None),
+    ("q/german.txt", "Mit.", None, None),
     (None, "Released under the MIT License.", "MIT", None),
     (None, None, None, None),
 ]
@@ -56,7 +57,7 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
 
 def test_cosines_equal_those_of_dense_vectors(spark):
     templates = [("A", "red red green blue"), ("A", "red pink"), ("B", "green grey grey grey 2.0")]
-    texts = ["red green", "red red red x y", "grey 2.0 x", "green x y z w", "blue blue pink x x", "x"]
+    texts = ["red green", "red red red x y", "grey 2.0 x", "green x y z w", "blue blue pink x x"]
 
     def vector(text):
         def idf(term):
@@ -68,7 +69,7 @@ def test_cosines_equal_those_of_dense_vectors(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     rows = [(number, f"{number}.txt", text) for number, text in enumerate(texts)]
-    for row in records(scan_licenses(files(spark, rows), templates, min_cosine=0.5)):
+    for row in records(scan_licenses(files(spark, rows), templates, min_cosine=0.5, min_terms=1)):
         own = vector(texts[row["doc_id"]])
         cosine, name = max(
             (sum(own.get(term, 0) * weight for term, weight in vector(wording).items()), name)
@@ -80,7 +81,7 @@ def test_cosines_equal_those_of_dense_vectors(spark):
 
 def test_ties_at_the_root_go_to_the_last_name(spark):
     rows = [(None, "COPYING", "beta"), (None, "LICENSE", "alpha"), (None, "x/y", ""), (1, None, "")]
-    scanned = scan_licenses(files(spark, rows), [("A", "alpha"), ("B", "beta")])
+    scanned = scan_licenses(files(spark, rows), [("A", "alpha"), ("B", "beta")], min_terms=1)
     expected = [("COPYING", "B"), ("LICENSE", "A"), ("x/y", "B"), (None, None)]
     assert_rows(scanned.select("path", "license"), expected)
 

@@ -54,8 +54,9 @@ def mine_block_rules(
 
     FP-growth proposes the combinations that are frequent among blocked URLs. Each is then counted
     on all labelled URLs: ``support`` is the number of blocked ones that contain it, ``confidence``
-    their share of all that do. A rule that only narrows another is left out. ``anchor`` is the
-    pattern's rarest token, under which it is indexed.
+    their share of all that do. A rule is left out if it only narrows another, or if it falls short
+    on the URLs that no better rule covers (Liu, Hsu and Ma 1998). ``anchor`` is the pattern's
+    rarest token, under which it is indexed.
 
     A URL counts once under each label that it has, however often it repeats. Null URLs and labels
     are ignored. Without examples of both labels there are no rules.
@@ -70,7 +71,7 @@ def mine_block_rules(
     """
     distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     baskets = materialize(distinct.select(url_tokens(F.col("url")).alias("tokens"), "blocked"))
-    tallies = F.count_if("blocked").alias("support"), F.count("*").alias("n")
+    tallies = _tallies()
     n_blocked, n_urls = baskets.agg(*tallies).first()
     least, confidence = max(min_count, min_support * n_blocked, 1), F.col("support") / F.col("n")
 
@@ -85,15 +86,34 @@ def mine_block_rules(
     postings = patterns.withColumn("token", F.explode("pattern")).join(frequent, "token")
     anchored = postings.groupBy("pattern").agg(F.min(F.struct("n", "token")).token.alias("anchor"))
     counted = _matches(baskets, materialize(anchored)).groupBy("pattern", "anchor").agg(*tallies)
-    strong = materialize(
-        counted.withColumn("confidence", confidence)
-        .where((F.col("support") >= least) & (confidence >= min_confidence))
-        .where(confidence > n_blocked / max(n_urls, 1))
-        .drop("n")
-    )
-    nested = _matches(strong.select(F.col("pattern").alias("tokens")), strong)
+    is_strong = (F.col("support") >= least) & (confidence >= min_confidence)
+    is_strong &= confidence > n_blocked / max(n_urls, 1)
+    strong = materialize(counted.where(is_strong).withColumn("confidence", confidence).drop("n"))
+    minimal = materialize(_without_narrower(strong))
+    covering = _first_matches(baskets, minimal).where(is_strong)
+    return materialize(minimal.join(covering, "pattern", "left_semi"))
+
+
+def _without_narrower(rules: DataFrame) -> DataFrame:
+    nested = _matches(rules.select(F.col("pattern").alias("tokens")), rules)
     narrower = nested.where(F.col("tokens") != F.col("pattern")).select("tokens")
-    return materialize(strong.join(narrower, F.col("pattern") == F.col("tokens"), "left_anti"))
+    return rules.join(narrower, F.col("pattern") == F.col("tokens"), "left_anti")
+
+
+def _first_matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per ``pattern``, the ``n`` baskets that it is the best rule for, and its ``support`` there."""
+    alike = baskets.groupBy("tokens").agg(*_tallies())
+    chosen = _matches(alike, rules.withColumn("rank", _rank()).drop("support"))
+    chosen = chosen.groupBy(*alike.columns).agg(F.max("rank").pattern.alias("pattern"))
+    return chosen.groupBy("pattern").agg(F.sum("support").alias("support"), F.sum("n").alias("n"))
+
+
+def _tallies() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("support"), F.count("*").alias("n")
+
+
+def _rank() -> Column:
+    return F.struct("confidence", "support", "pattern")
 
 
 def _most_telling(baskets: DataFrame, frequent: DataFrame, limit: int) -> DataFrame:
@@ -178,5 +198,4 @@ def _rules_by_host(pages: DataFrame, listed: DataFrame) -> DataFrame:
 def _best_mined(pages: DataFrame, mined: DataFrame) -> DataFrame:
     """The hash of each token list of ``pages`` that a mined rule matches, with the best such."""
     found = _matches(pages.select(url_tokens(F.col("url")).alias("tokens")), mined)
-    best = F.max(F.struct("confidence", "support", "pattern")).pattern
-    return found.groupBy(F.xxhash64("tokens")).agg(F.array_join(best, " & "))
+    return found.groupBy(F.xxhash64("tokens")).agg(F.array_join(F.max(_rank()).pattern, " & "))

@@ -33,7 +33,7 @@ def listed(spark):
 def test_the_longest_listed_rule_decides(spark, listed):
     deep = "x." * 20_000 + "net"
     cases = [
-        ("http://WWW.Example.com/en/A?b#c", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        ("x://WWW.Example.com/en/A?b", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -62,7 +62,8 @@ def test_mined_rules_are_all_the_minimal_strong_combinations(spark, listed):
             strong[frozenset(pattern)] = sum(outcomes), sum(outcomes) / len(outcomes)
 
     rows = [(f"x:///{'-'.join(own)}/{n}", blocked) for n, (own, blocked) in enumerate(baskets)]
-    mined = mine_block_rules(labelled(spark, [*rows, *rows[:50], (None, True), ("x:///news", None)]))
+    rows += [*rows[:50], (None, True), ("x:///news", None)]
+    mined = mine_block_rules(labelled(spark, rows))
     expected = [(sorted(f"path:{word}" for word in own), *counts) for own, counts in strong.items()]
     assert len(expected) == 3
     assert_rows(mined.select("pattern", "support", "confidence"), expected)
@@ -79,7 +80,14 @@ def test_mined_rules_are_all_the_minimal_strong_combinations(spark, listed):
 def test_long_frequent_urls_do_not_blow_up_the_search(spark):
     path = "/".join(prose(0, 200))
     rows = [(f"x:///{path}/{n}", True) for n in range(20)] + [("x:///fine", False)]
-    assert mine_block_rules(labelled(spark, rows)).count() == 8
+    assert_rows(mine_block_rules(labelled(spark, rows)).select("support"), [(20,)])
+
+
+def test_a_token_that_only_rides_along_makes_no_rule(spark):
+    rows = [(f"x://blog.casino/{n}", True) for n in range(50)]
+    rows += [(f"x://blog.recipes/{n}", False) for n in range(3)]
+    rows += [(f"x://recipes/{n}", False) for n in range(50)]
+    assert_rows(mine_block_rules(labelled(spark, rows)).select("pattern"), [(["host:casino"],)])
 
 
 def test_empty_tables(spark, listed):

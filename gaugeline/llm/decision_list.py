@@ -1,8 +1,9 @@
 """Decision lists, learned by sequential covering with reduced-error pruning (Cohen 1995)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from operator import and_
 
 import numpy as np
@@ -64,43 +65,50 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules, in order, that pick out the examples where ``target`` is true.
 
-    Each is grown on two thirds of the examples that no earlier rule covers and pruned on the other
-    third. It must then cover ``min_support`` targets, with a Laplace-smoothed precision of
-    ``min_precision``.
+    Each round works on the examples that no earlier rule covers. From every feature a candidate is
+    grown on two thirds of them and pruned on the other third. The most precise is taken if it
+    covers ``min_support`` targets at ``min_precision``. Each condition counts as one more error,
+    which favours short rules and broad ones.
     """
     random = np.random.default_rng(seed)
     rules, uncovered, failures = [], np.ones(len(target), bool), 0
+
+    def precision(rule: Rule) -> float:
+        outcomes = target[rule.holds(features) & uncovered]
+        hits = outcomes.sum()
+        return hits / (len(outcomes) + len(rule.conditions)) if hits >= min_support else 0
+
     while failures < _ATTEMPTS and (target & uncovered).sum() >= min_support:
         growing = random.random(len(target)) < 2 / 3
-        conditions = _grow(features, target, uncovered & growing, max_conditions)
-        rule = _prune(conditions, features, target, uncovered & ~growing)
+        grown = (_grow(name, features, target, uncovered & growing) for name in features)
+        pruned = (
+            _prune(list(islice(conditions, max_conditions)), features, target, uncovered & ~growing)
+            for conditions in grown
+        )
+        best = max(filter(None, pruned), key=precision, default=None)
         failures += 1
-        if rule:
-            covered = rule.holds(features) & uncovered
-            hits = (covered & target).sum()
-            if hits >= min_support and (hits + 1) / (covered.sum() + 2) >= min_precision:
-                rules.append(rule)
-                uncovered, failures = uncovered & ~covered, 0
+        if best and precision(best) >= min_precision:
+            rules.append(best)
+            uncovered, failures = uncovered & ~best.holds(features), 0
     return rules
 
 
 def _grow(
-    features: Mapping[str, np.ndarray], target: np.ndarray, covered: np.ndarray, limit: int
-) -> list[Condition]:
-    """Add the most informative condition until only targets are covered."""
-    conditions = []
-    while len(conditions) < limit and 0 < target[covered].sum() < covered.sum():
+    first: str, features: Mapping[str, np.ndarray], target: np.ndarray, covered: np.ndarray
+) -> Iterator[Condition]:
+    """The best condition on ``first``, then on any feature, until only targets are covered."""
+    names = [first]
+    while 0 < target[covered].sum() < covered.sum():
         splits = (
-            _best_split(name, above, values[covered], target[covered])
-            for name, values in features.items()
+            _best_split(name, above, features[name][covered], target[covered])
+            for name in names
             for above in (True, False)
         )
         gain, condition = max(splits, key=lambda split: split[0])
         if gain <= 0:
-            break
-        conditions.append(condition)
-        covered = covered & condition.holds(features)
-    return conditions
+            return
+        yield condition
+        names, covered = list(features), covered & condition.holds(features)
 
 
 def _best_split(

@@ -2,19 +2,19 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from gaugeline.sources.files import INPUT_SCHEMAS
-
 
 def run_sql(sql, data_dir):
     """The result of DuckDB ``sql`` over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            # Tables, not views: Parquet statistics leave NaN out and would mislead the filters.
-            database.sql(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            if file.stem in sql:
+                # Tables, not views: Parquet statistics leave NaN out and would mislead the filters.
+                database.sql(f"CREATE TABLE {file.stem} AS FROM '{file}'")
         return database.sql(sql).to_arrow_table()
 
 

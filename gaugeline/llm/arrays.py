@@ -111,7 +111,7 @@ class Words:
         return self.vocabulary_hashes()[self.codes]
 
     def shingles(self, width: int) -> list[np.ndarray]:
-        """Per text, a hash of each run of ``width`` words. Fewer words make one run, none no run."""
+        """Per text, a hash of each run of ``width`` words, or of its words if they are fewer."""
         hashes, lengths = self.hashes(), np.diff(self.offsets)
         # Zeros after each text keep runs from reaching into the next.
         starts = self.offsets[:-1] + width * np.arange(len(lengths))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_TURNS = 512
+
 _EXAMPLE = (
     "conv_id long, block long, part long, text string, rewrites_history boolean, "
     "turns array<struct<role: string, start: long, end: long, "
@@ -40,7 +42,7 @@ Template = Callable[[Sequence[Message]], str]
 class ChatMarkup:
     """The template ``<|im_start|>role``, line feed, text, ``<|im_end|>``, line feed.
 
-    Inside roles and texts, ``<`` and ``|`` with any number of backslashes between them get one more.
+    In roles and texts, ``<`` and ``|`` with any number of backslashes between them get one more.
     No control string can then occur there, and taking one backslash away restores the original.
     """
 
@@ -159,10 +161,10 @@ def format_conversations(
     turns: DataFrame,
     template: Template = ChatMarkup(),
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = 512,
+    max_turns: int = MAX_TURNS,
     max_chars: int = 1 << 20,
 ) -> DataFrame:
-    """Training examples: ``conv_id``, ``block``, ``part``, ``text``, ``rewrites_history``, ``turns``.
+    """Turn conversations into training examples, each with its ``conv_id`` and ``text``.
 
     ``turns`` lists a :class:`Span` per turn; the loss mask is the content of those marked ``loss``.
     ``rewrites_history`` tells that the template changed earlier output when a turn was added. Most
@@ -201,7 +203,8 @@ def format_conversations(
         F.col("conv_id").cast("long"),
         F.floor(F.col("turn") / max_turns).cast("long").alias("block"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in Message._fields),
-    )
+        F.col("role").cast("string"),
+        F.col("text").cast("string"),
+    ).fillna("", ["role", "text"])
     ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
     return ordered.drop("turn").mapInArrow(format_partition, schema)

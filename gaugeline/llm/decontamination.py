@@ -209,7 +209,7 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, and ``n_items`` and ``min_edits`` of leaks."""
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and their ``min_edits``."""
     summary = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(
         F.count_distinct("item_id").alias("n_items"), F.min("edits").alias("min_edits")
     )

@@ -72,7 +72,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     unwanted = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
     labels = read_table(spark, data_dir, "labels").select("doc_id", unwanted)
     shown = F.regexp_extract("path", r"/(\d++)\D*+$", 1).try_cast("long")
-    known = urls.judge_urls(pages, listed).withColumn("doc_id", shown).join(labels, "doc_id", "left")
+    known = urls.judge_urls(pages, listed).join(labels, shown == F.col("doc_id"), "left")
     blocked = F.nvl2("rule", F.col("verdict") == urls.BLOCK, "unwanted").alias("blocked")
     judged = urls.judge_urls(pages, listed, urls.mine_block_rules(known.select("url", blocked)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")

@@ -26,7 +26,7 @@ _KNAPSACK_WORDS = 1 << 16
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``: the words between ASCII white space, 0 for a null text."""
+    """``doc_id``, ``source`` and ``size``: the words between ASCII white space, or 0."""
 
     def count(texts: pa.LargeStringArray) -> list[np.ndarray]:
         return [arrays.count_words(texts)]
@@ -115,8 +115,8 @@ def plan_mix(
     """Decide how many ``copies`` of each document the mix takes. Reruns agree.
 
     The result has one row per row of ``sized``: ``doc_id``, ``source``, ``size``, ``source_size``,
-    the source's ``target``, ``copies``, and the size ``taken``. The copies within a source differ by
-    at most one.
+    the source's ``target``, ``copies``, and the size ``taken``. The copies within a source differ
+    by at most one.
 
     Null is a source like any other, and a source without a weight gets nothing. A document whose
     size is 0 or null is never taken. Repeated rows are separate documents, and the seed breaks ties
@@ -159,7 +159,8 @@ def _source_plans(
 ) -> DataFrame:
     """Per source, its target as whole ``epochs`` and a ``remainder``."""
     sizes, plans = source_sizes(sized), []
-    for number, (name, target) in enumerate(capped_targets(sizes, weights, budget, max_epochs).items()):
+    targets = capped_targets(sizes, weights, budget, max_epochs)
+    for number, (name, target) in enumerate(targets.items()):
         epochs, remainder = divmod(round(target), sizes[name] or 1)
         plans.append((number, name, sizes[name], float(target), epochs, remainder))
     types = [pa.int32(), pa.string(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
@@ -194,8 +195,10 @@ def _draw(rows: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     dealt = rows.join(quotas, group).withColumn("cell", F.pmod(luck, F.ceil(F.sqrt("count"))))
     cells = dealt.groupBy(*group, "quota", "cell").agg(F.count("*").alias("members"))
     through = F.sum("members").over(Window.partitionBy(*group).orderBy("cell"))
-    places = (F.col("quota") - through + F.col("members")).alias("places")
+    places = F.col("quota") - through + F.col("members")
+    cells = cells.select(*group, "cell", places.alias("places"))
     rank = F.row_number().over(Window.partitionBy(*group, "cell").orderBy(luck, "doc_id"))
-    ranked = dealt.withColumn("rank", rank).join(cells.select(*group, "cell", places), [*group, "cell"])
+    ranked = dealt.withColumn("rank", rank).join(cells, [*group, "cell"])
     drawn = ranked.select(*rows.columns, (F.col("rank") <= F.col("places")).alias("drawn"))
-    return drawn.unionByName(rows.join(quotas, group, "left_anti").withColumn("drawn", F.lit(False)))
+    without_quota = rows.join(quotas, group, "left_anti")
+    return drawn.unionByName(without_quota.withColumn("drawn", F.lit(False)))

@@ -154,12 +154,12 @@ def judge_quality(
 ) -> DataFrame:
     """Add the ``STATISTICS``, ``base_failed``, ``failed_rule`` and ``kept``, without a shuffle.
 
-    ``base_failed`` means fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them
-    in repeated windows. ``failed_rule`` is the first of ``rules`` that holds, or null. A document is
-    ``kept`` if neither applies.
+    ``base_failed`` means fewer than ``min_words`` words, or more than ``max_repeat_percent`` of
+    them in repeated windows. ``failed_rule`` is the first of ``rules`` that holds, or null. A
+    document is ``kept`` if neither applies.
 
-    Null and empty texts have no words, and so fail. Every row is returned, repeats too, and an empty
-    table stays empty. Input columns with the name of a result are replaced.
+    Null and empty texts have no words, and so fail. Every row is returned, repeats too, and an
+    empty table stays empty. Input columns with the name of a result are replaced.
     """
     verdicts = {
         "base_failed": _base_failed(min_words, max_repeat_percent),

@@ -10,7 +10,6 @@ network learn from a few hundred documents.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -191,20 +190,21 @@ class _Training:
         labels = np.repeat([0, 1], [_CLEAN_PER_STEP, _TOXIC_PER_STEP])
         docs = (self._docs[label][random.integers(len(self._docs[label]))] for label in labels)
         distinct, places = zip(*docs)
-        vectors = np.concatenate(list(map(partial(self._unbiased_vectors, model), distinct, labels)))
-        sizes, firsts = np.array(list(map(len, places))), arrays.offsets_of(list(map(len, distinct)))
+        vectors = np.vstack([self._unbiased_vectors(model, *doc) for doc in zip(distinct, labels)])
+        sizes = np.array([len(own) for own in places])
+        firsts = arrays.offsets_of([len(words) for words in distinct])
         codes = np.concatenate(places) + firsts[:-1].repeat(sizes)
         _, starts = model.worst_windows(vectors, codes, arrays.offsets_of(sizes))
         steps, present = _lay_out(codes, starts, np.minimum(sizes, model.window))
         found, d_inputs = gru.gradients(model.weights, vectors[steps], present, labels)
 
         used = self._spellings.take(np.concatenate(distinct)[steps[present]])
-        changes = d_inputs[present]
+        changes = _EMBEDDING_RATE * d_inputs[present]
         counts = np.diff(used.offsets)
         per_gram = (changes[:, _CHARACTER_PART] / counts[:, None]).repeat(counts, axis=0)
-        rows = _rows(np.concatenate([used.words, used.grams]))
+        rows = _rows(used.features())
         for column, change in enumerate(np.concatenate([changes[:, _WORD_PART], per_gram]).T):
-            model.embeddings[:, column] -= _EMBEDDING_RATE * np.bincount(rows, change, _N_EMBEDDINGS)
+            model.embeddings[:, column] -= np.bincount(rows, change, _N_EMBEDDINGS)
         return found
 
 
@@ -228,7 +228,8 @@ def fit_toxicity_model(
         docs: The documents.
         labels: ``doc_id`` and ``toxic``, which is 0 or 1.
         sample_per_class: The most documents of each class to learn from.
-        sample_bytes: The most text to collect, half for each class. Texts are taken whole.
+        sample_bytes: The most text to collect, half for each class. Texts are taken whole,
+            and none that would fill over a sixteenth of this.
         n_units: The size of the state in each direction.
         window: Words per window.
         stride: Words from one window's start to the next, at most ``window``.

@@ -3,13 +3,12 @@
 import random
 import re
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.compare import assert_rows, records, tuples
+from tests.compare import assert_rows, records, run_sql, tuples
 
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "42 ... 17", "é", "a\x00b\u00a0c\u2028d", "😀 😀", "x" * 50_000]
 
@@ -48,17 +47,9 @@ def prose(seed, length, letters="abcdefghiklmnoprstu"):
     return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(length)]
 
 
-def corpus_sql(sql, data_dir):
-    """The result of DuckDB ``sql`` over the corpus tables of a data folder."""
-    with duckdb.connect() as database:
-        for name in ("documents", "pages", "conversations"):
-            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.sql(sql).to_arrow_table()
-
-
 def assert_agrees_with_sql(result, sql, data_dir):
     """Assert that ``result`` equals ``sql`` in all the columns that this has."""
-    expected = corpus_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     actual = result.select(expected.column_names).toArrow()
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, tuples(expected))

@@ -83,7 +83,8 @@ def test_odd_rows_have_a_fixed_order(spark):
 
 def test_a_huge_conversation_is_cut_into_bounded_examples(spark):
     rows = [(7, min(turn, 40), "assistant", f"{turn:03d}") for turn in range(100)]
-    examples = records(format_conversations(turns(spark, rows), max_turns=8).orderBy("block", "part"))
+    formatted = format_conversations(turns(spark, rows), max_turns=8)
+    examples = records(formatted.orderBy("block", "part"))
     assert max(len(row["turns"]) for row in examples) == 8
     assert "".join(row["text"] for row in examples) == MARKUP([row[2:] for row in rows])
 

@@ -32,7 +32,8 @@ def occurrence_by_table(pattern, text):
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            aligned = before[row] + (wanted != symbol)
+            column.append(min(aligned, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -86,7 +87,8 @@ def test_odd_rows_on_both_sides_and_a_benchmark_in_shards(spark):
     docs = with_clutter(documents(spark, texts), "item_id", "edits", "contaminated")
     docs = docs.union(docs)
     leaks = find_leaks(docs, benchmark(spark, items), LeakSearch(shard_bytes=1000))
-    expected = [(0, 1, 20, 0, 100_020), (0, 2, 20, 0, 100_020), (1, 3, 50, 0, 50), (2, None, 12, 0, 12)]
+    expected = [(0, 1, 20, 0, 100_020), (0, 2, 20, 0, 100_020)]
+    expected += [(1, 3, 50, 0, 50), (2, None, 12, 0, 12)]
     assert_rows(leaks, expected * 2)
     flags = [(number, number < 3) for number in range(len(texts))]
     assert_rows(contamination_report(docs, leaks).select("doc_id", "contaminated"), flags * 2)

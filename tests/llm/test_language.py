@@ -21,7 +21,8 @@ EXAMPLES = [
 
 
 def fit(spark, examples, **options):
-    return language.fit_language_model(table(spark, examples, "lang string, text string"), **options)
+    docs = table(spark, examples, "lang string, text string")
+    return language.fit_language_model(docs, **options)
 
 
 @pytest.fixture(scope="module")

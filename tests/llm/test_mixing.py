@@ -49,7 +49,8 @@ def test_draws_among_equal_sizes_are_exact_and_depend_only_on_the_seed(spark):
     sized = spark.range(3000).selectExpr("id AS doc_id", "'hot' AS source", "7L AS size")
 
     def drawn(rows, seed):
-        return set(tuples(mixing.plan_mix(rows, {"hot": 1}, 7 * 1234, seed=seed).where("copies = 1")))
+        plan = mixing.plan_mix(rows, {"hot": 1}, 7 * 1234, seed=seed)
+        return set(tuples(plan.where("copies = 1")))
 
     first = drawn(sized, 0)
     assert len(first) == 1234
@@ -57,8 +58,8 @@ def test_draws_among_equal_sizes_are_exact_and_depend_only_on_the_seed(spark):
 
 
 def test_odd_rows_are_mixed_too(spark):
-    rows = [(1, "a", None), (2, "a", ""), (3, "a", "w " * 60_000), (None, "é", "x y"), (6, "B", " ")]
-    rows += [(4, None, "x y z")] * 2
+    rows = [(1, "a", None), (2, "a", ""), (3, "a", "w " * 60_000), (None, "é", "x y")]
+    rows += [(6, "B", " "), (4, None, "x y z"), (4, None, "x y z")]
     docs = with_clutter(documents(spark, rows), "size", "copies", "epoch", "target")
     plan = jobs.standard_mix(docs)
     expected = [(1, 0, 0), (2, 0, 0), (3, 60_000, 1), (None, 2, 2), (6, 0, 0), (4, 3, 2), (4, 3, 2)]

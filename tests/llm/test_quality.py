@@ -21,16 +21,18 @@ from tests.llm.corpus import (
     words_of,
 )
 
+REPETITIVE = st.lists(st.sampled_from(["a ", "a\n", "É# ", "\n", "\r"])).map("".join)
+
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "É# ", "\n", "\r"])).map("".join), min_size=1))
+@given(st.lists(REPETITIVE, min_size=1))
 def test_statistics_equal_plain_counts(texts):
     found = dict(zip(quality.STATISTICS, quality.measure_texts(batch(texts * 2))))
     for number, text in enumerate(texts * 2):
         words, lines = words_of(text), list(filter(words_of, text.split("\n")))
         windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
         uses = Counter(windows)
-        covered = {at + k for at, window in enumerate(windows) if uses[window] > 1 for k in range(5)}
+        covered = {at + k for at, five in enumerate(windows) if uses[five] > 1 for k in range(5)}
         expected = {
             "n_words": len(words),
             "word_chars": sum(map(len, words)),

@@ -56,8 +56,8 @@ def test_tokens_that_span_spaces_are_left_whole():
 def test_odd_and_long_texts(spark, name):
     texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(prose(0, 20_000))]
     counted = count_tokens(with_clutter(documents(spark, texts), "n_tokens"), name, batch_bytes=999)
-    expected = [(n, len((text or "").encode()), library(name)(text)) for n, text in enumerate(texts)]
-    assert_rows(counted.select("doc_id", "n_bytes", "n_tokens"), expected)
+    expected = [(text, len((text or "").encode()), library(name)(text)) for text in texts]
+    assert_rows(counted.select("text", "n_bytes", "n_tokens"), expected)
 
 
 def test_an_empty_table_and_an_unknown_format(spark):

@@ -30,7 +30,8 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     toxic = [number % 4 == 0 for number in range(240)]
-    texts = [text(n, 20 + n % 70, random.Random(n).sample(INSULTS, 3 * t)) for n, t in enumerate(toxic)]
+    insults = [random.Random(n).sample(INSULTS, 3 * is_toxic) for n, is_toxic in enumerate(toxic)]
+    texts = [text(n, 20 + n % 70, own) for n, own in enumerate(insults)]
     known = [*enumerate(map(int, toxic)), (0, 1), (1, 1), (2, None), (None, 1), (240, 1), (999, 0)]
     docs = with_clutter(documents(spark, [*texts, None]), "label", "toxic")
     return fit_toxicity_model(docs, labels(spark, known), window=32, stride=24, steps=60)

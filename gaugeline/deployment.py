@@ -56,7 +56,7 @@ class Deployment:
     ):
         self._namespace, self._raw_name = namespace, raw_name
         schema = StructType.fromDDL("limits map<string, double>, guard_clocks boolean")
-        self._stored = SnapshotTable(namespace, "settings", schema, "Limits and clock guard in force")
+        self._stored = SnapshotTable(namespace, "settings", schema, "Limits and clock guard")
         if self._stored.read().isEmpty():
             self._store(initial or Settings())
         self.settings = Settings(*self._stored.read().first())

@@ -73,7 +73,7 @@ class ReadingHistory:
         return dates
 
     def merge_backfill(self, backfill: DataFrame) -> list[str]:
-        """Put each upload in place of the reading of its device and time, and return their dates."""
+        """Upsert uploaded readings by device and time, and return the dates that they touch."""
         uploads = materialize(with_event_date(latest_uploads(backfill)))
         dates = self.table.partitions_of(uploads)
         self.table.replace(overlay_uploads(self.table.read(dates), uploads))
@@ -175,7 +175,7 @@ class History:
 
 
 class LayerHistory(History):
-    """The history of running layers. Its snapshots go on with what was streamed since compaction."""
+    """The history of running layers. Snapshots add what was streamed since compaction."""
 
     def __init__(self, namespace: Namespace, layers: Layers):
         self._layers = layers

@@ -36,7 +36,8 @@ def clipped_baselines(
     """Mean and spread per site and sensor type after repeatedly discarding far-off values.
 
     A pass discards the values more than ``sigmas`` deviations from the mean of those still kept.
-    What is kept is always one interval, so each pass is one aggregation under the last one's bounds.
+    What is kept is always one interval, so each pass is one aggregation under the last one's
+    bounds.
     """
     key, value = list(SERIES_KEY), F.col("reading_value")
     values = materialize(readings.where(has_finite_value()).select(*key, value))

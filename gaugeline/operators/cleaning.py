@@ -109,8 +109,9 @@ def deduplicate(
     others = [name for name in rows.columns if name not in (*keys, *first_by)]
     # A subquery is evaluated once per micro-batch. A key is new while it has met only one mark.
     fresh = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    mark = rows.sparkSession.range(1, numPartitions=1).select(fresh).scalar()
     return (
-        rows.withColumn("_batch", rows.sparkSession.range(1, numPartitions=1).select(fresh).scalar())
+        rows.withColumn("_batch", mark)
         .groupBy(*keys)
         .agg(
             F.min(F.struct(*first_by, *others)).alias("_first"),

@@ -46,9 +46,9 @@ def coincident_anomalies(
     """Pairs of anomalies of two sensor types at one site, at most ``tolerance`` apart.
 
     The join key includes a short period of time, so an anomaly is compared only with those close
-    to it. The first type is dealt into ``salts`` parts and the second is copied to each, so even one
-    site's burst is spread over that many tasks. A stream forgets an anomaly once the watermark has
-    passed its last possible partner.
+    to it. The first type is dealt into ``salts`` parts and the second is copied to each, so even
+    one site's burst is spread over that many tasks. A stream forgets an anomaly once the watermark
+    has passed its last possible partner.
     """
     reaching = anomalies.withColumn("reach", shift("event_time", tolerance))
     reaching = bound_lateness(reaching, lateness, "reach")
@@ -136,8 +136,8 @@ def _twins(visits: DataFrame) -> DataFrame:
 
     That one stands in for them all, so a site that is anomalous as a whole costs one device.
     """
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "occasion")) for seed in range(2))
-    devices = visits.groupBy("device_id").agg(F.array(*digests).alias("digest"), F.count("*").alias("n"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "occasion")) for seed in range(2)))
+    devices = visits.groupBy("device_id").agg(digest.alias("digest"), F.count("*").alias("n"))
     devices = materialize(devices.where(F.col("n") > 1))
     firsts = devices.groupBy("digest").agg(F.min("device_id").alias("twin"))
     return devices.join(firsts, "digest").select("device_id", "twin").where("device_id != twin")

@@ -42,7 +42,7 @@ def freshness_overview(clean: DataFrame, minutes: int = 5, as_of: Time = None) -
 
 
 def latency_counts(clean: DataFrame) -> DataFrame:
-    """Per hour of event time and latency in whole seconds: the readings and their last ingestion."""
+    """Per event hour and latency in whole seconds: the readings and their last ingestion."""
     hour = floor_time("event_time", HOUR).alias("window_start")
     latency = whole_seconds_between("event_time", "ingestion_time").alias("latency_s")
     return clean.groupBy(hour, latency).agg(
@@ -53,7 +53,7 @@ def latency_counts(clean: DataFrame) -> DataFrame:
 def overview_from_counts(
     recent: DataFrame, latencies: DataFrame, minutes: int = 5, as_of: Time = None
 ) -> DataFrame:
-    """:func:`freshness_overview` from ``recent`` readings and all history's :func:`latency_counts`."""
+    """:func:`freshness_overview` from ``recent`` readings and all :func:`latency_counts`."""
     percents = {"e2e_latency_p50_s": 50, "e2e_latency_p95_s": 95}
     exact = exact_percentiles(latencies, [], "latency_s", percents, 100_000, repeats="n_readings")
     count = trailing(recent, "ingestion_time", minutes * MINUTE, as_of).agg(F.count("*"))

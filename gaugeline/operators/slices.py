@@ -49,7 +49,8 @@ def device_slice_widths(rows: DataFrame, max_rows: int = 1_000_000) -> Width:
     """
     if rows.count() <= max_rows:
         return DAY
-    sizes = sliced(rows.dropna(subset=["device_id", "event_time"])).groupBy("device_id", SLICE).count()
+    timed = rows.dropna(subset=["device_id", "event_time"])
+    sizes = sliced(timed).groupBy("device_id", SLICE).count()
     width = F.ceil(micros(SLICE_WIDTH) * max_rows / F.max("count")).alias("_width")
     busy = materialize(sizes.groupBy("device_id").agg(width).where(F.col("_width") < micros(DAY)))
     return DAY if busy.isEmpty() else busy
@@ -58,7 +59,8 @@ def device_slice_widths(rows: DataFrame, max_rows: int = 1_000_000) -> Width:
 def sliced(rows: DataFrame, width: Width = SLICE_WIDTH) -> DataFrame:
     """Add the slice number of each row's ``event_time``."""
     if isinstance(width, DataFrame):
-        rows, length = rows.join(width, "device_id", "left"), F.coalesce("_width", F.lit(micros(DAY)))
+        rows = rows.join(width, "device_id", "left")
+        length = F.coalesce("_width", F.lit(micros(DAY)))
     else:
         length = micros(width)
     number = self_join_key(floor_div(epoch_micros("event_time"), length))

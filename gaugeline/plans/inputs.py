@@ -68,8 +68,8 @@ def ingestions_since(spark: SparkSession, data_dir: str, start: datetime) -> Dat
     A second, bounded by those periods, sees every delivery of these readings. So redelivering an
     old reading adds nothing, and the rest of history is neither read nor shuffled.
     """
-    raw = read_input(spark, data_dir, "raw_readings").select("device_id", "event_time", "arrived_at")
     time = F.col("event_time")
+    raw = read_input(spark, data_dir, "raw_readings").select("device_id", time, "arrived_at")
     recent = raw.where((F.col("arrived_at") >= start) & is_usable_epoch(time))
     # The calendar bounds their number.
     periods = sorted(recent.agg(F.collect_set(F.floor(time / _RANGE_SECONDS))).first()[0])

@@ -256,7 +256,8 @@ class AppendTable(GrowingTable):
         data, schema = self._data(), StructType([*self.schema]).add(APPEND_HOUR, "long")
         begun = data / f"{APPEND_HOUR}={hour:07d}"
         paths = [f"{begun.path}/{name}" for name in begun.names(_numbered_from(_APPEND, number))]
-        paths += [f"{data.path}/{name}" for name in data.names(_numbered_from(APPEND_HOUR, hour + 1))]
+        later = data.names(_numbered_from(APPEND_HOUR, hour + 1))
+        paths += [f"{data.path}/{name}" for name in later]
         reader = self.spark.read.schema(schema).option("basePath", data.path)
         return reader.parquet(*paths).drop(_APPEND)
 

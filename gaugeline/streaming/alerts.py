@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.times import epoch_micros, watermark_behind
 from gaugeline.functions.values import Limits, is_anomaly
@@ -36,7 +37,11 @@ def _feed(
     comment: str,
 ) -> Feed:
     table = GrowingTable(namespace, name, derive(source.stream()).schema, comment, quality="gold")
-    return Feed(table, lambda every=None: append_stream(derive(follow(source, table)), table, every))
+
+    def start(every: timedelta | None = None) -> StreamingQuery:
+        return append_stream(derive(follow(source, table)), table, every)
+
+    return Feed(table, start)
 
 
 def track_anomaly_rate(

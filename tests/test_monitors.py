@@ -162,5 +162,5 @@ def test_one_hot_site_minute_is_joined_by_several_tasks(spark, namespace):
     burst = [delivery(f"{kind}{n}", 30, 99.0, kind=kind) for kind in kinds for n in range(60)]
     anomalies = AppendTable.store(namespace, "a", detect_anomalies(cleaned(spark, burst)), "")
     pairs = alerts.track_coincidences(namespace, anomalies).drained()
-    per_task = [n for _, n in tuples(pairs.select("_metadata.file_name").groupBy("file_name").count())]
+    per_task = [n for _, n in tuples(pairs.groupBy("_metadata.file_name").count())]
     assert sum(per_task) == 60 * 60 > 2 * max(per_task)

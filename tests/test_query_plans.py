@@ -63,10 +63,13 @@ def test_look_backs_prune_the_clean_table_that_reports_read(namespace, small_dir
     history.compact()
     overview = executed_plan(history.snapshot().report("freshness_overview", AS_OF))
     scans = [line for line in overview.splitlines() if re.search("FileScan.*reading_history", line)]
-    assert scans and all(re.search(r"PartitionFilters: \[[^]]*= 2025-03-05", scan) for scan in scans)
+    assert scans
+    assert all(re.search(r"PartitionFilters: \[[^]]*= 2025-03-05", scan) for scan in scans)
 
 
-@pytest.mark.parametrize("job", [report_jobs.freshness, report_jobs.throughput, inspection.horizon_counts])
+@pytest.mark.parametrize(
+    "job", [report_jobs.freshness, report_jobs.throughput, inspection.horizon_counts]
+)
 def test_look_backs_over_raw_rows_bound_both_of_their_scans(spark, small_dir, monkeypatch, job):
     probes, frame_type = [], type(spark.range(0))
     first = frame_type.first

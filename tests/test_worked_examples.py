@@ -17,7 +17,8 @@ from tests.rows import NAN, PROFILES, at, delivery, write_folder
 @pytest.fixture
 def run(spark, tmp_path):
     def run_on(job, raw=(), **tables):
-        return job(spark, write_folder(tmp_path, raw_readings=raw, sensor_profiles=PROFILES, **tables))
+        folder = write_folder(tmp_path, raw_readings=raw, sensor_profiles=PROFILES, **tables)
+        return job(spark, folder)
 
     return run_on
 
@@ -125,7 +126,8 @@ def test_a_device_gets_the_first_state_that_applies(run):
 
 def test_completeness_counts_slots_and_not_readings(run):
     listed = [(name, "north", "flow", pace) for name, pace in [("a", 2000), ("b", 7200), ("c", 0)]]
-    raw = [delivery("a", time) for time in (-3601, -3600, -3599, -1601, 3599)] + [delivery("b", 3600)]
+    raw = [delivery("a", time) for time in (-3601, -3600, -3599, -1601, 3599)]
+    raw.append(delivery("b", 3600))
     expected = [("a", "north", 4, 2, 0.5), ("b", "north", 1, 0, 0.0)]
     assert_rows(run(fleet.device_completeness, raw, fleet_devices=listed), expected)
 
@@ -164,7 +166,8 @@ def test_a_burst_needs_three_anomalies_and_a_tenth_of_each_minute(run):
         for minute, (high, normal) in minutes.items()
         for n in range(high + normal)
     ]
-    expected = [(at(0), at(120), 34, 7, 4), (at(240), at(300), 3, 3, 3), (at(360), at(420), 4, 3, 3)]
+    bursts = [(0, 120, 34, 7, 4), (240, 300, 3, 3, 3), (360, 420, 4, 3, 3)]
+    expected = [(at(start), at(end), *counts) for start, end, *counts in bursts]
     assert_rows(run(anomalies.anomaly_bursts, raw).drop("site"), expected)
 
 
@@ -179,13 +182,18 @@ def test_reported_statuses_are_set_against_derived_ones(run):
     sent = [(67.0, "OK"), (65.0, "OK"), (90.0, None), (90.5, "alert")]
     raw = [delivery("d", n, value, status=status) for n, (value, status) in enumerate(sent)]
     found = run(anomalies.status_agreement, [*raw, delivery("v", 0, kind="voltage")]).drop("site")
-    assert_rows(found, [("OK", "OK", 2, 0.5), ("missing", "WARN", 1, 0.25), ("other", "ALERT", 1, 0.25)])
+    expected = [("OK", "OK", 2, 0.5), ("missing", "WARN", 1, 0.25), ("other", "ALERT", 1, 0.25)]
+    assert_rows(found, expected)
 
 
 def test_the_fleet_trend_weighs_readings_and_follows_the_clock(run):
     raw = [delivery("a", 0, 1.0), delivery("a", 1, 2.0), delivery("b", 0, 6.0, site="east")]
     raw += [delivery("a", 60, 7.0), delivery("a", 61, NAN), delivery("a", 300, 1.0)]
-    expected = [(at(0), 2, 3, 3.0, 3.0, None), (at(60), 1, 1, 7.0, 4.0, 3.0), (at(300), 1, 1, 1.0, 4.0, None)]
+    expected = [
+        (at(0), 2, 3, 3.0, 3.0, None),
+        (at(60), 1, 1, 7.0, 4.0, 3.0),
+        (at(300), 1, 1, 1.0, 4.0, None),
+    ]
     assert_rows(run(trends.fleet_trend_by_sensor, raw).drop("sensor_type"), expected)
 
 
@@ -199,8 +207,9 @@ def test_json_reaches_gold_once_its_minute_has_closed(run):
 
 
 def test_each_limit_change_answers_for_the_readings_until_the_next(run):
-    limits = {1: (80.0, 10), 2: (95.0, 20), 3: (None, 30)}
-    changes = [(n, "north", "temperature", limit, at(start)) for n, (limit, start) in limits.items()]
+    limits = {1: 80.0, 2: 95.0, 3: None}
+    changes = [(n, "north", "temperature", limit, at(10 * n)) for n, limit in limits.items()]
     sent = [(9, 85.0), (10, 85.0), (11, 80.0), (12, 99.0), (20, 95.0), (21, 91.0), (30, 91.0)]
-    found = run(anomalies.limit_change_impact, [delivery("d", *row) for row in sent], limit_changes=changes)
+    raw = [delivery("d", *row) for row in sent]
+    found = run(anomalies.limit_change_impact, raw, limit_changes=changes)
     assert_rows(found.select("change_id", "n_added", "n_hidden"), [(1, 1, 0), (2, 0, 2), (3, 0, 0)])

@@ -39,12 +39,19 @@ _VERSION_PROPERTY = "gaugeline.version"
 # its running number and label. Their paths sort in the order of appending.
 APPEND_HOUR, _APPEND = "append_hour", "append"
 
+# A resumed stream looks this many appends back, in case two writers published out of turn.
+_RESUME_OVERLAP = 64
+
 
 def current_hour() -> int:
     """The number of the present hour since 1970."""
     return int(time.time()) // 3600
 
 
+def _hour_folder(hour: int) -> str:
+    return f"{APPEND_HOUR}={hour:07d}"
+
+
 def _numbered_from(level: str, first: int) -> str:
     """A glob for the folders of a level that have the number ``first`` or a higher one."""
     digits = f"{first:07d}"
@@ -233,7 +240,7 @@ class GrowingTable(Table):
 class AppendTable(GrowingTable):
     """A growing table that takes whole batches, each in a folder under the hour of its append.
 
-    An hour that has passed never changes, so readers that are done with it need not list it again.
+    Appends are numbered and never change, so readers need not list again those they are past.
     """
 
     @classmethod
@@ -248,13 +255,13 @@ class AppendTable(GrowingTable):
     def position(self) -> tuple[int, int]:
         """Where the table ends: the last hour with an append, and how many that hour has."""
         data = self._data()
-        hour = max(data.names(), default=f"{APPEND_HOUR}=0")
+        hour = max(data.names(f"{APPEND_HOUR}=*"), default=_hour_folder(0))
         return int(hour.partition("=")[2]), (data / hour).count()
 
     def read_from(self, hour: int = 0, number: int = 0) -> DataFrame:
         """The rows appended since a :meth:`position`, with the partition column ``append_hour``."""
         data, schema = self._data(), StructType([*self.schema]).add(APPEND_HOUR, "long")
-        begun = data / f"{APPEND_HOUR}={hour:07d}"
+        begun = data / _hour_folder(hour)
         paths = [f"{begun.path}/{name}" for name in begun.names(_numbered_from(_APPEND, number))]
         later = data.names(_numbered_from(APPEND_HOUR, hour + 1))
         paths += [f"{data.path}/{name}" for name in later]
@@ -262,18 +269,21 @@ class AppendTable(GrowingTable):
         return reader.parquet(*paths).drop(_APPEND)
 
     def resume_stream(self, checkpoint: Folder, **options: str) -> DataFrame:
-        """:meth:`stream` for the query with this checkpoint, without the hours it has finished."""
-        taken = checkpoint / "sources/0"
-        batches = taken.names()
-        if not batches:
+        """:meth:`stream` for the query with this checkpoint, less the appends that it is past.
+
+        A query with a limit per trigger may take appends out of order, so it lists them all.
+        """
+        reached = self._last_taken(checkpoint)
+        if not reached or any(name.lower().endswith("pertrigger") for name in options):
             return self.stream(**options)
-        last = taken / max(batches, key=lambda name: int(name.partition(".")[0]))
-        hour = F.regexp_extract("value", f"{APPEND_HOUR}=([0-9]+)", 1).try_cast("long")
-        reached = self.spark.read.text(last.path).agg(F.max(hour)).first()[0] or 1
-        # The hour before stays in view, in case another writer was still appending to it.
-        unread = f"{self._data().path}/{_numbered_from(APPEND_HOUR, reached - 1)}"
+        hour, number = reached[0], reached[1] - _RESUME_OVERLAP
+        starts = {hour: max(number, 0)}
+        if number < 0:
+            starts[hour - 1] = max(number + (self._data() / _hour_folder(hour - 1)).count(), 0)
+        begun = (f"{_hour_folder(h)}/{_numbered_from(_APPEND, n)}" for h, n in starts.items())
+        unread = ",".join([*begun, _numbered_from(APPEND_HOUR, hour + 1)])
         reader = self.spark.readStream.schema(self.schema).options(**(ANY_AGE | options))
-        return reader.parquet(unread, recursiveFileLookup=True)
+        return reader.parquet(f"{self._data().path}/{{{unread}}}", recursiveFileLookup=True)
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under ``label``."""
@@ -292,7 +302,7 @@ class AppendTable(GrowingTable):
         if self._holds_rows(staged):
             # If the clock has been set back, the newest hour stays open until it has caught up.
             later = data.names(_numbered_from(APPEND_HOUR, now := current_hour()))
-            hour = max(later, default=f"{APPEND_HOUR}={now:07d}")
+            hour = max(later, default=_hour_folder(now))
             number = (data / hour).make().count()
             staged.publish(f"{hour}/{_APPEND}={number:07d}-{label or uuid4().hex}")
         else:
@@ -304,7 +314,19 @@ class AppendTable(GrowingTable):
         paths = [folder.path] if (folder := self._find(label)) else []
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _last_taken(self, checkpoint: Folder) -> Sequence[int] | None:
+        """Hour and number of the newest append that a file stream has logged for a batch."""
+        log = checkpoint / "sources/0"
+        last = max(log.names(), key=lambda name: int(name.partition(".")[0]), default=None)
+        if last is None:
+            return None
+        place = f"{APPEND_HOUR}=([0-9]+)/{_APPEND}=([0-9]+)"
+        numbers = F.array(*(F.regexp_extract("value", place, n).cast("long") for n in (1, 2)))
+        entries = self.spark.read.text((log / last).path).where(F.col("value").rlike(place))
+        return entries.agg(F.max(numbers)).first()[0]
+
     def _find(self, label: str) -> Folder | None:
+        label = re.sub(r"[\\*?[\]{}]", r"\\\g<0>", label)
         # A stream replays only its last batch, so the search ends at the last hour that it wrote.
         same_stream = re.sub(r"(?<=\.)[0-9]{10}$", "*", label)
         data = self._data()

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeline.functions.times import HOUR, duration
+from gaugeline.functions.times import MINUTE, duration
 from gaugeline.session import sized_for_state
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, GrowingTable, Table
@@ -47,7 +47,7 @@ class Feed:
 
 
 def follow(source: Source, table: Table, **options: str) -> DataFrame:
-    """``source`` as the stream that feeds ``table``. It lists no hour that it has finished."""
+    """``source`` as the stream that feeds ``table``. It lists no appends that it is past."""
     if isinstance(source, AppendTable):
         return source.resume_stream(table.checkpoint, **options)
     return source.stream(**options)
@@ -123,10 +123,10 @@ def finish(*queries: StreamingQuery, within: timedelta = timedelta.max) -> bool:
     return not waiting
 
 
-def keep_running(*starts: Callable[[], StreamingQuery], renewal: timedelta = HOUR) -> None:
+def keep_running(*starts: Callable[[], StreamingQuery], renewal: timedelta = 15 * MINUTE) -> None:
     """Run streams until they are stopped, resuming them afresh after every ``renewal``.
 
-    A stream lists everything from the hour it had reached when it was started. Renewing it keeps
+    A stream lists all appends from where it stood when it was started. Renewing it keeps
     that listing short however long it runs.
     """
     while not finish(*(start() for start in starts), within=renewal):

@@ -183,18 +183,19 @@ def test_a_slow_sink_misses_the_target(spark, namespace, raw, monkeypatch):
     assert 5000 < slow["clean_p95_ms"] <= slow["rollup_p95_ms"] and not slow["target_met"]
 
 
-def test_resumed_streams_list_only_recent_hours(spark, namespace, raw, monkeypatch):
-    layers, hours = Layers(namespace, raw, RECORDED), [499_998, 499_999, 500_000, 500_020, 500_019]
+def test_resumed_streams_list_only_recent_appends(spark, namespace, raw, monkeypatch):
+    monkeypatch.setattr(tables, "_RESUME_OVERLAP", 2)
+    layers, hours = Layers(namespace, raw, RECORDED), [499_989, 499_999, 499_999, 500_000, 499_990]
     for number, hour in enumerate(hours):
         monkeypatch.setattr(tables, "current_hour", lambda hour=hour: hour)
         raw.append(frame(spark, [delivery("d", number, 99.0)]), f"load-{number}")
         layers.drain()
     assert layers.row_counts() == {"raw": 5, "clean": 5, "rollup": 0, "anomalies": 5}
-    assert raw.has("load-0") and raw.position() == (500_020, 2)
+    assert raw.has("load-0") and not raw.has("load-?") and raw.position() == (500_000, 2)
 
     listed = empty_raw_table(namespace, raw.read(), "listed")
     finish(append_stream(follow(raw, layers.clean), listed))
-    assert listed.read().count() == 2
+    assert listed.read().count() == 1 + 2
 
 
 def test_long_runs_are_renewed_without_losing_or_doubling_rows(spark, namespace, raw):

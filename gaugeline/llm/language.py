@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can stand for what comes before a text.
 _START = 0xFF
 _PADDING = 7
-_BATCH_BYTES = 1 << 22
+_BATCH_BYTES = 1 << 21
 # Code lengths are added up as integers, so that they do not depend on how texts are batched.
 _UNITS_PER_BIT = 1 << 24
 
@@ -63,21 +63,22 @@ class ContextTree:
 
     def bits(self, runs: np.ndarray) -> np.ndarray:
         """The code length of each run's last byte, with escape method C and full exclusion."""
-        bits, pending = np.zeros(len(runs)), np.ones(len(runs), bool)
-        excluded_count = excluded_kinds = np.zeros(len(runs), np.int64)
+        bits, pending = np.zeros(len(runs)), np.arange(len(runs))
+        excluded_count = excluded_kinds = 0
         for length in range(self.order + 1, 0, -1):
-            run = _suffix(runs, length)
+            run = _suffix(runs[pending], length)
             node, has_context = _find(self.contexts, run >> 8)
             leaf, has_byte = _find(self.runs, run)
             kinds = self.kinds[node] - excluded_kinds
             total = self.totals[node] - excluded_count + kinds
             chosen = np.where(has_byte, self.counts[leaf], kinds)
-            coded = pending & has_context & (kinds > 0)
-            bits[coded] += np.log2(total[coded] / chosen[coded])
-            pending &= ~has_byte
-            excluded_count = np.where(has_context, self.ruled_out[node], 0)
-            excluded_kinds = np.where(has_context, self.kinds[node], 0)
-        return bits + pending * np.log2(256 - excluded_kinds)
+            coded = has_context & (kinds > 0)
+            bits[pending[coded]] += np.log2(total[coded] / chosen[coded])
+            pending, node, has_context = pending[~has_byte], node[~has_byte], has_context[~has_byte]
+            excluded_count = has_context * self.ruled_out[node]
+            excluded_kinds = has_context * self.kinds[node]
+        bits[pending] += np.log2(256 - excluded_kinds)
+        return bits
 
 
 def _byte_runs(texts: pa.LargeStringArray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,7 +91,7 @@ def _byte_runs(texts: pa.LargeStringArray, order: int) -> Iterator[tuple[np.ndar
     eights = np.ndarray(len(padded) - _PADDING, ">i8", padded, strides=(1,))
     offsets = offsets + _PADDING * np.arange(len(offsets))
     for start in range(0, len(eights), 2 * _BATCH_BYTES):
-        stretch = eights[start : start + 2 * _BATCH_BYTES].astype(np.int64)
+        stretch = eights[start : start + 2 * _BATCH_BYTES]
         yield _suffix(stretch, order + 1), (offsets - start).clip(0, len(stretch))
 
 
@@ -106,10 +107,12 @@ class LanguageModel:
         units = np.zeros((len(self.trees), len(texts)), np.int64)
         for runs, offsets in _byte_runs(texts, self.order):
             codes, distinct = factorize(runs)
-            distinct = distinct.to_numpy()
+            # Runs in order are looked up several times faster.
+            order = np.argsort(distinct)
+            distinct, costs = distinct.to_numpy()[order], np.empty(len(order), np.int64)
             scale = _UNITS_PER_BIT * (distinct & 0xFF != _START)
             for total, tree in zip(units, self.trees.values()):
-                costs = np.rint(tree.bits(distinct) * scale).astype(np.int64)
+                costs[order] = np.rint(tree.bits(distinct) * scale)
                 total += sums(costs.take(codes), offsets)
         return units / _UNITS_PER_BIT
 
@@ -139,8 +142,9 @@ def _count_runs(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Re
 
 def _run_counts(examples: DataFrame, order: int) -> DataFrame:
     """How often each run of 1 to ``order + 1`` bytes occurs in each language."""
+    count = partial(_count_runs, order=order)
     longest = (
-        examples.mapInArrow(partial(_count_runs, order=order), "lang string, run long, n long")
+        examples.mapInArrow(count, "lang string, run long, n long")
         .where(F.col("run") % 256 != _START)
         .groupBy("lang", "run")
         .agg(F.sum("n").alias("n"))
@@ -158,7 +162,8 @@ def _most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
     """
     graded = counts.withColumn("grade", F.floor(8 * F.log2("n")))
     from_top = Window.partitionBy("lang").orderBy(F.desc("grade"))
-    sizes = graded.groupBy("lang", "grade").count().withColumn("size", F.sum("count").over(from_top))
+    histogram = graded.groupBy("lang", "grade").count()
+    sizes = histogram.withColumn("size", F.sum("count").over(from_top))
     fitting = sizes.where(F.col("size") <= per_language)
     return graded.join(fitting, ["lang", "grade"], "left_semi").drop("grade")
 
@@ -197,9 +202,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     likely beforehand. ``bits_per_byte`` tells whether it fits at all: above 8 the model does worse
     than no model. A tie goes to the first language by name.
 
-    A text that is null or has no letter gets ``und``, 0 and null, as do all texts if the model knows
-    no language. Every row is kept, repeats too, and an empty table stays empty. Input columns with
-    the names of the three results are replaced.
+    A text that is null or has no letter gets ``und``, 0 and null, as do all texts if the model
+    knows no language. Every row is kept, repeats too, and an empty table stays empty. Input columns
+    with the names of the three results are replaced.
     """
     schema = "lang_pred string, score double, bits_per_byte double"
     return with_text_measures(docs, lambda: model.predict, schema, _BATCH_BYTES)

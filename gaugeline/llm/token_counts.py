@@ -1,32 +1,41 @@
 """Count tokens as a public tokenizer would, without keeping the tokens.
 
-Texts are cut at spaces that no token can span. The distinct pieces of a batch are encoded once,
-in calls of equal byte size, and only their lengths leave the tokenizer.
+Texts are cut at white space that no token can span. A task encodes each distinct piece once, in
+calls of equal byte size, and only the lengths leave the tokenizer.
 """
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gaugeline.llm.arrays import by_bytes, byte_class, factorize, strings, sums, utf8
 from gaugeline.llm.frames import with_text_measures
 
 _Lengths = Callable[[list[str]], list[int]]
+# The pieces of some texts with each text's offset among them, cut from their bytes and offsets.
+_Pieces = tuple[pa.Array, np.ndarray]
+_Cut = Callable[[np.ndarray, np.ndarray], _Pieces]
 
 _CALL_BYTES = 1 << 16
+_REMEMBERED_BYTES = 1 << 24
 
 # The UTF-8 bytes that can end, and that can begin, a white space character or a space marker.
 _MAY_END_SPACE = byte_class([*range(0x21), *range(0x7F, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _MAY_BEGIN_SPACE = byte_class([*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
-_TOKEN_ACROSS_SPACE = re.compile("[A-Za-z0-9][ Ġ▁]")
-_PROBE = "Unquestionably it's 12,345 (naïve)  words;\n\nperhaps - in  the\tend - antidisestablishment "
+# Vocabulary entries that go on over a space or a line feed, in the usual spellings of those.
+_ACROSS_SPACE = re.compile("[!-~][ Ġ▁]")
+_ACROSS_LINE = re.compile("[!-~][\nĊ]")
+
+# A way of cutting is used only if it leaves the count of this text unchanged.
+_PROBE = "Unquestionably it's 12,345 (naïve)  words;\n\nperhaps - in  the\tend.\nOne\nmore line "
 
 
 def count_tokens(
@@ -89,48 +98,63 @@ class TokenCounter:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._lengths, vocabulary = _LOADERS[suffix](content)
-        self.cut = _uncut
-        if not any(map(_TOKEN_ACROSS_SPACE.search, vocabulary)):
-            probe, expected = pa.array([_PROBE], pa.large_string()), self._lengths([_PROBE])
-            ways = _cut_before_spaces, _cut_out_spaces
-            self.cut = next((cut for cut in ways if self._count(probe, cut) == expected), _uncut)
+        self._known, self._known_lengths = pa.array([], pa.large_string()), np.zeros(0, np.int64)
+        probe, expected = pa.array([_PROBE], pa.large_string()), self._lengths([_PROBE])
+        ways = _ways_to_cut("\0".join(vocabulary))
+        self._cut = next((cut for cut in ways if self._count(probe, cut) == expected), _uncut)
 
     def __call__(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
-        return [np.diff(utf8(texts)[1]), self._count(texts, self.cut)]
+        return [np.diff(utf8(texts)[1]), self._count(texts, self._cut)]
 
-    def _count(self, texts: pa.LargeStringArray, cut: Callable) -> np.ndarray:
+    def _count(self, texts: pa.LargeStringArray, cut: _Cut) -> np.ndarray:
         pieces, offsets = cut(*utf8(texts))
         codes, distinct = factorize(pieces)
-        lengths = []
-        for call in by_bytes(distinct, _CALL_BYTES):
-            lengths += self._lengths(call.to_numpy(zero_copy_only=False).tolist())
-        return sums(np.array(lengths, np.int64)[codes], offsets)
-
-
-def _safe_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which bytes are a lone space between two visible characters of one text."""
-    safe = np.append(data == ord(" "), False)
-    safe[1:] &= ~_MAY_END_SPACE.take(data)
-    safe[:-2] &= ~_MAY_BEGIN_SPACE.take(data[1:])
-    safe[offsets] = safe[offsets - 1] = False
-    return safe
-
-
-def _uncut(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        new, lengths = distinct.filter(places < 0), [self._known_lengths]
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        for call in by_bytes(new, _CALL_BYTES):
+            lengths.append(self._lengths(call.to_numpy(zero_copy_only=False).tolist()))
+        lengths = np.concatenate(lengths)
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_lengths = pa.concat_arrays([self._known, new]), lengths
+        return sums(lengths[places][codes], offsets)
+
+
+def _ways_to_cut(vocabulary: str) -> Iterator[_Cut]:
+    """The cuts that no token of the vocabulary rules out, finest first."""
+    if not _ACROSS_SPACE.search(vocabulary):
+        if not _ACROSS_LINE.search(vocabulary):
+            yield partial(_cut_before, b" \n")
+        yield partial(_cut_before, b" ")
+        yield _cut_out_spaces
+
+
+def _lone(blanks: bytes, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes are one of ``blanks`` between two visible characters of one text."""
+    lone = np.append(byte_class(blanks)[data], False)
+    lone[1:] &= ~_MAY_END_SPACE[data]
+    lone[:-2] &= ~_MAY_BEGIN_SPACE[data[1:]]
+    lone[offsets] = lone[offsets - 1] = False
+    return lone
+
+
+def _uncut(data: np.ndarray, offsets: np.ndarray) -> _Pieces:
     return strings(data, offsets), np.arange(len(offsets))
 
 
-def _cut_before_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Pieces that keep their leading space, and each text's offset among the pieces."""
-    opens = _safe_spaces(data, offsets)
+def _cut_before(blanks: bytes, data: np.ndarray, offsets: np.ndarray) -> _Pieces:
+    """Pieces that keep their leading blank."""
+    opens = _lone(blanks, data, offsets)
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     return strings(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _cut_out_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The same for tokenizers that put a space before every input themselves."""
-    spaces = _safe_spaces(data, offsets)
-    cuts = np.union1d(np.flatnonzero(spaces), offsets)
+def _cut_out_spaces(data: np.ndarray, offsets: np.ndarray) -> _Pieces:
+    """Pieces for tokenizers that put a space before every input themselves."""
+    spaces = _lone(b" ", data, offsets)
+    opens = spaces.copy()
+    opens[offsets] = True
+    cuts = np.flatnonzero(opens)
     removed_before = np.cumsum(spaces[cuts]) - spaces[cuts]
     return strings(data[~spaces[:-1]], cuts - removed_before), np.searchsorted(cuts, offsets)

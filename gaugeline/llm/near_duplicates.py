@@ -4,25 +4,23 @@
    minimum and its maximum, so a signature takes half the hash evaluations of plain MinHash.
 2. Documents with the same shingle set collapse into the one with the least id.
 3. Signatures are cut into bands. All buckets with the same least document form one *crowd*.
-4. Crowds are cut into *tiles* of bounded size. A task compares the full sets of one tile and
-   returns at most one link per document, never the pairs.
-5. A crowd of several tiles is usually one component by now. Members outside its main component
-   are compared with the rest of the crowd, tile by tile, so that no link is lost to the cut.
+4. The members of each crowd are linked on their full sets, as :mod:`gaugeline.llm.crowds` tells.
+5. Connected components turn the links into groups.
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays
+from gaugeline.llm.crowds import CrowdLinker
 from gaugeline.llm.frames import broadcast_if_few, with_text_measures
-from gaugeline.llm.shingle_sets import connect, shingle_sets
+from gaugeline.llm.shingle_sets import shingle_sets
 from gaugeline.operators.graph import connected_components
 from gaugeline.sources.scratch import materialize
 
@@ -30,7 +28,7 @@ _SHINGLES_AT_ONCE = 1024
 
 
 class MinMaxHasher:
-    """Signatures whose bands miss a pair at ``threshold`` with a chance of at most ``miss_rate``."""
+    """Signatures whose bands miss at most ``miss_rate`` of the pairs at ``threshold``."""
 
     def __init__(self, threshold: float, band_rows: int, miss_rate: float, seed: int):
         band_miss = max(1 - threshold**band_rows, miss_rate)
@@ -71,8 +69,8 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     band_rows: int = 6,
     miss_rate: float = 1e-6,
-    tile_docs: int = 512,
-    tile_shingles: int = 400_000,
+    tile_docs: int = 128,
+    tile_shingles: int = 100_000,
     seed: int = 0,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -118,13 +116,14 @@ def near_duplicate_groups(
     crowds = materialize(_crowds(distinct))
     members = broadcast_if_few(crowds.select("doc_id"))
     texts = materialize(docs.join(members, "doc_id", "left_semi").distinct())
-    tiles = _Tiles(texts, shingle_words, Fraction(str(threshold)), tile_docs, tile_shingles)
-    roots = connected_components(tiles.links(crowds).union(copies))
+    exactly = Fraction(threshold).limit_denominator()
+    linker = CrowdLinker(texts, shingle_words, exactly, tile_docs, tile_shingles)
+    roots = connected_components(linker.links(crowds).union(copies))
 
     component = F.coalesce("root", "doc_id")
     rooted = sketches.join(broadcast_if_few(roots), F.col("doc_id") == F.col("node"), "left")
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return rooted.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return rooted.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -170,104 +169,3 @@ def _crowds(distinct: DataFrame) -> DataFrame:
     shared = materialize(leaders.where(F.col("n") > 1).drop("n"))
     members = entries.join(broadcast_if_few(shared), "bucket").select("crowd", "doc_id").distinct()
     return members.join(distinct.select("doc_id", "n_shingles"), "doc_id")
-
-
-def _one_of(n_blocks: str) -> Column:
-    """The block of a document in its crowd. Each crowd deals its members differently."""
-    return F.pmod(F.xxhash64("crowd", "doc_id"), n_blocks)
-
-
-def _below(limit: Column) -> Column:
-    return F.sequence(F.lit(0), limit - 1)
-
-
-class _Tiles:
-    """Finds the links within crowds, by comparing bounded groups of their members."""
-
-    def __init__(
-        self, texts: DataFrame, width: int, threshold: Fraction, max_docs: int, max_shingles: int
-    ):
-        self._texts, self._width, self._threshold = texts, width, threshold
-        # The share of a block that one document takes up.
-        self._load = F.least(
-            F.greatest(F.col("n_shingles") / max_shingles, F.lit(1 / max_docs)), F.lit(1.0)
-        )
-
-    def links(self, crowds: DataFrame) -> DataFrame:
-        """Links (``node``, ``root``) that connect whatever similar pairs within crowds would."""
-        sizes = materialize(crowds.groupBy("crowd").agg(self._blocks(F.lit(True)).alias("blocks")))
-        sized = crowds.join(broadcast_if_few(sizes), "crowd")
-        # The crowd's least document joins every block, which ties a crowd of true copies together.
-        blocks = F.when(F.col("doc_id") == F.col("crowd"), _below(F.col("blocks")))
-        blocks = blocks.otherwise(F.array(_one_of("blocks")))
-        links = self._connect(sized.select("crowd", F.explode(blocks).alias("tile"), "doc_id"))
-        divided = sized.where(F.col("blocks") > 1)
-        if divided.isEmpty():
-            return links
-        roots = connected_components(links)
-        return roots.union(self._connect(self._stray_tiles(divided, roots)))
-
-    def _blocks(self, among: Column) -> Column:
-        return F.ceil(F.sum(F.when(among, self._load).otherwise(0)))
-
-    def _stray_tiles(self, crowds: DataFrame, roots: DataFrame) -> DataFrame:
-        """Tiles in which each member outside its crowd's main component meets all the others."""
-        placed = crowds.join(broadcast_if_few(roots), F.col("doc_id") == F.col("node"), "left")
-        placed = materialize(
-            placed.select("crowd", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("part"))
-        )
-        placed = materialize(self._able_to_link(placed))
-        parts = placed.groupBy("crowd", "part").count()
-        mains = parts.groupBy("crowd").agg(F.max(F.struct("count", "part"))["part"].alias("main"))
-        stray = F.col("part") != F.col("main")
-        marked = placed.join(broadcast_if_few(materialize(mains)), "crowd")
-        sizes = marked.groupBy("crowd").agg(
-            self._blocks(stray).alias("strays"), self._blocks(~stray).alias("settled")
-        )
-        sizes = materialize(sizes.where(F.col("strays") > 0))
-        # Blocks of strays are numbered first. They meet every block; settled ones meet only them.
-        total = F.col("strays") + F.col("settled")
-        own = F.when(stray, _one_of("strays")).otherwise(F.col("strays") + _one_of("settled"))
-        others = _below(F.when(stray, total).otherwise(F.col("strays")))
-        meetings = marked.join(broadcast_if_few(sizes), "crowd").select(
-            "crowd", "doc_id", total.alias("total"), own.alias("own"), F.explode(others).alias("other")
-        )
-        tile = F.least("own", "other") * F.col("total") + F.greatest("own", "other")
-        return meetings.where("own != other").select("crowd", tile.alias("tile"), "doc_id")
-
-    def _able_to_link(self, placed: DataFrame) -> DataFrame:
-        """Leave out members with too few shingles that any other component has.
-
-        This is exact, and it dissolves crowds that merely share a stock passage.
-        """
-        width, threshold = self._width, self._threshold
-
-        def as_lists(texts: pa.LargeStringArray) -> list[pa.Array]:
-            sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, width)]
-            return [pa.array(sets, pa.list_(pa.int64()))]
-
-        members = self._texts.join(placed.select("doc_id", "part").distinct(), "doc_id")
-        sets = with_text_measures(members, lambda: as_lists, "shingles array<long>")
-        sets = materialize(sets.select("doc_id", "part", "shingles", F.size("shingles").alias("n")))
-        entries = sets.select("doc_id", "part", "n", F.explode("shingles").alias("shingle"))
-        spans = entries.groupBy("shingle").agg((F.min("part") != F.max("part")).alias("crosses"))
-        crossing = materialize(spans.where("crosses").select("shingle"))
-        overlaps = entries.join(broadcast_if_few(crossing), "shingle").groupBy("doc_id", "n").count()
-        enough = F.col("count") * threshold.denominator >= F.col("n").cast("long") * threshold.numerator
-        return placed.join(overlaps.where(enough), "doc_id", "left_semi")
-
-    def _connect(self, tiles: DataFrame) -> DataFrame:
-        width, threshold = self._width, self._threshold
-
-        def link_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, sets = [], []
-            for batch in batches:
-                ids += batch["doc_id"].to_pylist()
-                for texts in arrays.by_bytes(batch["text"], 1 << 21):
-                    sets += shingle_sets(texts, width)
-            nodes = np.array(ids, np.int64)
-            roots = nodes[connect(sets, threshold)]
-            yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
-
-        filled = self._texts.join(tiles, "doc_id").groupBy("crowd", "tile")
-        return filled.applyInArrow(link_tile, "node long, root long")

@@ -52,7 +52,7 @@ def test_minima_and_maxima_both_estimate_the_similarity():
     assert agree.reshape(2, -1).mean(axis=1) == pytest.approx([0.6, 0.6], abs=0.03)
 
 
-@pytest.mark.parametrize("tile_docs, broadcast_rows", [(512, 1000), (4, 0)])
+@pytest.mark.parametrize("tile_docs, broadcast_rows", [(512, 1000), (2, 0)])
 def test_no_link_is_lost_however_crowds_are_cut(spark, monkeypatch, tile_docs, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     stock = [" ".join(prose("stock", 100) + prose(n, 3 + n)) for n in range(25)]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import broadcast_if_few, unused_name
+from gaugeline.parallel import spread
 from gaugeline.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -70,22 +71,26 @@ def mine_block_rules(
             most towards blocking. Their number doubles with each token.
     """
     distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-    baskets = materialize(distinct.select(url_tokens(F.col("url")).alias("tokens"), "blocked"))
-    tallies = _tallies()
-    n_blocked, n_urls = baskets.agg(*tallies).first()
+    urls = distinct.select(url_tokens(F.col("url")).alias("tokens"), "blocked")
+    urls = materialize(urls.withColumn("key", F.xxhash64("tokens")))
+    tallies = F.count_if("blocked").alias("support"), F.count("*").alias("n")
+    n_blocked, n_urls = urls.agg(*tallies).first()
     least, confidence = max(min_count, min_support * n_blocked, 1), F.col("support") / F.col("n")
 
-    tokens = baskets.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
+    tokens = urls.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
     frequent = broadcast_if_few(materialize(tokens.agg(*tallies).where(F.col("support") >= least)))
+    urls = urls.drop("tokens").join(materialize(_telling_tokens(urls, frequent)), "key")
+    # Without their rare tokens most URLs are alike, and need to be matched only once.
+    baskets = spread(materialize(urls.groupBy("tokens").agg(*tallies)))
     patterns = frequent.select(F.array("token").alias("pattern")).limit(0)
     if least <= n_blocked < n_urls:
-        telling = materialize(_most_telling(baskets.where("blocked"), frequent, tokens_per_url))
-        miner = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / n_blocked)
-        patterns = miner.fit(telling).freqItemsets.select(F.sort_array("items").alias("pattern"))
+        items = urls.where("blocked").select(F.slice("tokens", 1, tokens_per_url).alias("items"))
+        mined = FPGrowth(minSupport=(least - 0.5) / n_blocked).fit(materialize(items))
+        patterns = mined.freqItemsets.select(F.sort_array("items").alias("pattern"))
 
     postings = patterns.withColumn("token", F.explode("pattern")).join(frequent, "token")
     anchored = postings.groupBy("pattern").agg(F.min(F.struct("n", "token")).token.alias("anchor"))
-    counted = _matches(baskets, materialize(anchored)).groupBy("pattern", "anchor").agg(*tallies)
+    counted = _matches(baskets, materialize(anchored)).groupBy("pattern", "anchor").agg(*_totals())
     is_strong = (F.col("support") >= least) & (confidence >= min_confidence)
     is_strong &= confidence > n_blocked / max(n_urls, 1)
     strong = materialize(counted.where(is_strong).withColumn("confidence", confidence).drop("n"))
@@ -101,29 +106,25 @@ def _without_narrower(rules: DataFrame) -> DataFrame:
 
 
 def _first_matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per ``pattern``, the ``n`` baskets that it is the best rule for, and its ``support`` there."""
-    alike = baskets.groupBy("tokens").agg(*_tallies())
-    chosen = _matches(alike, rules.withColumn("rank", _rank()).drop("support"))
-    chosen = chosen.groupBy(*alike.columns).agg(F.max("rank").pattern.alias("pattern"))
-    return chosen.groupBy("pattern").agg(F.sum("support").alias("support"), F.sum("n").alias("n"))
+    """Per ``pattern``, the ``n`` URLs whose best rule it is, and its ``support`` among them."""
+    chosen = _matches(baskets, rules.withColumn("rank", _rank()).drop("support"))
+    chosen = chosen.groupBy(*baskets.columns).agg(F.max("rank").pattern.alias("pattern"))
+    return chosen.groupBy("pattern").agg(*_totals())
 
 
-def _tallies() -> tuple[Column, Column]:
-    return F.count_if("blocked").alias("support"), F.count("*").alias("n")
+def _totals() -> tuple[Column, Column]:
+    return F.sum("support").alias("support"), F.sum("n").alias("n")
 
 
 def _rank() -> Column:
     return F.struct("confidence", "support", "pattern")
 
 
-def _most_telling(baskets: DataFrame, frequent: DataFrame, limit: int) -> DataFrame:
-    """Each basket reduced to its ``limit`` frequent tokens of the highest confidence."""
-    keyed = baskets.select(F.xxhash64("tokens").alias("key"), "tokens")
-    entries = keyed.distinct().select("key", F.explode("tokens").alias("token"))
+def _telling_tokens(urls: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each ``key``, its frequent ``tokens``, those that lean most towards blocking first."""
+    entries = urls.select("key", "tokens").distinct().withColumn("token", F.explode("tokens"))
     ranked = F.sort_array(F.collect_list(F.struct(F.col("support") / F.col("n"), "token")), False)
-    best = F.slice(ranked.token, 1, limit).alias("tokens")
-    reduced = materialize(entries.join(frequent, "token").groupBy("key").agg(best))
-    return keyed.select("key").join(reduced, "key").select("tokens")
+    return entries.join(frequent, "token").groupBy("key").agg(ranked.token.alias("tokens"))
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -138,8 +139,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
 
     A listed rule fits its host and all subdomains, if the URL's path starts with its own. The
     longest that fits is ``rule`` and gives the ``verdict``; of equally long ones the longer host
-    wins, then ``block``. Without one, a URL is blocked if it has a ``mined_rule``, which is the most
-    confident pattern that it contains, and otherwise allowed.
+    wins, then ``block``. Without one, a URL is blocked if it has a ``mined_rule``, which is the
+    most confident pattern that it contains, and otherwise allowed.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Every row is
     kept, repeats too, and an empty table stays empty. Input columns with the name of a result are

@@ -65,7 +65,7 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules, in order, that pick out the examples where ``target`` is true.
 
-    Each round works on the examples that no earlier rule covers. From every feature a candidate is
+    Each step works on the examples that no earlier rule covers. From every feature a candidate is
     grown on two thirds of them and pruned on the other third. The most precise is taken if it
     covers ``min_support`` targets at ``min_precision``. Each condition counts as one more error,
     which favours short rules and broad ones.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays
 from gaugeline.llm.cgk import WalkHasher, best_occurrence
-from gaugeline.llm.frames import broadcast_if_few
+from gaugeline.llm.frames import broadcast_if_few, releasing_memory
 from gaugeline.sources.scratch import materialize
 
 _LEAK_FIELDS = "doc_id", "item_id", "n_words", "edits", "end_word"
@@ -177,7 +177,7 @@ class BenchmarkIndex:
         schema = pa.schema(dict.fromkeys(_LEAK_FIELDS, pa.int64()))
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
-            for texts in arrays.by_bytes(batch["text"], 1 << 22):
+            for texts in arrays.by_bytes(batch["text"], 1 << 21):
                 rows = ((ids[number], *leak) for number, *leak in self.leaks(texts))
                 yield pa.RecordBatch.from_pylist([dict(zip(_LEAK_FIELDS, r)) for r in rows], schema)
                 del ids[: len(texts)]
@@ -204,7 +204,7 @@ def find_leaks(
     for shard in range(n_shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
         index = BenchmarkIndex(own.distinct().toArrow(), search)
-        found.append(materialize(docs.mapInArrow(index.scan, schema)))
+        found.append(materialize(docs.mapInArrow(releasing_memory(index.scan), schema)))
     return reduce(DataFrame.union, found)
 
 

@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from uuid import uuid4
 
 import numpy as np
@@ -13,6 +14,7 @@ from gaugeline.llm.arrays import by_bytes
 from gaugeline.sources.scratch import materialize
 
 Measure = Callable[[pa.LargeStringArray], Sequence[np.ndarray | pa.Array]]
+_Task = Callable[[Iterator], Iterator]
 
 # Rows of a few numbers each, which keeps a broadcast to some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -23,6 +25,18 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def releasing_memory(task: _Task) -> _Task:
+    """``task``, which then returns freed memory to the system instead of idling with it."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of the struct ``record`` as a column, replacing any of the same name."""
     name = unused_name()
@@ -32,7 +46,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def with_text_measures(
-    docs: DataFrame, prepare: Callable[[], Measure], schema: str, batch_bytes: int = 1 << 21
+    docs: DataFrame, prepare: Callable[[], Measure], schema: str, batch_bytes: int = 1 << 20
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from ``text`` alone and without a shuffle.
 
@@ -42,6 +56,7 @@ def with_text_measures(
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
+    @releasing_memory
     def text_measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = prepare()
         for batch in batches:
@@ -56,9 +71,8 @@ def rows_that_pass(
     docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
     """The unchanged rows of ``docs`` that meet ``condition`` on the columns that ``judge`` adds."""
-    row = unused_name()
-    judged = judge(docs.select("text", F.struct("*").alias(row)))
-    return judged.where(condition).select(f"{row}.*")
+    aliases = [name if name == "text" else unused_name() for name in docs.columns]
+    return judge(docs.toDF(*aliases)).where(condition).select(aliases).toDF(*docs.columns)
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:

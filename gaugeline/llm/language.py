@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import by_bytes, factorize, matches, sums, utf8
-from gaugeline.llm.frames import with_text_measures
+from gaugeline.llm.frames import releasing_memory, with_text_measures
 from gaugeline.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -142,7 +142,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Re
 
 def _run_counts(examples: DataFrame, order: int) -> DataFrame:
     """How often each run of 1 to ``order + 1`` bytes occurs in each language."""
-    count = partial(_count_runs, order=order)
+    count = releasing_memory(partial(_count_runs, order=order))
     longest = (
         examples.mapInArrow(count, "lang string, run long, n long")
         .where(F.col("run") % 256 != _START)

@@ -17,6 +17,8 @@ _EVERYWHERE = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even if that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches of long texts would otherwise reach tens of megabytes, held twice outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Merge a busy device's sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -23,7 +23,7 @@ from gaugeline.llm.shingle_sets import connect, shingle_sets
 from gaugeline.operators.graph import connected_components
 from gaugeline.sources.scratch import materialize
 
-# Every block of strays costs one more copy of its crowd, so that round takes larger blocks.
+# Every block of strays costs one more copy of its crowd, so those blocks are larger.
 _STRAY_BLOCK_FACTOR = 4
 
 
@@ -36,6 +36,10 @@ def _below(limit: Column) -> Column:
     return F.sequence(F.lit(0), limit - 1)
 
 
+def _sets_of(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    return [own for texts in by_bytes(batch["text"], 1 << 20) for own in shingle_sets(texts, width)]
+
+
 def _with_summary(members: DataFrame, summary: DataFrame) -> DataFrame:
     """Join one row per crowd. Stored, it can be broadcast or split along with a hot crowd."""
     return members.join(broadcast_if_few(materialize(summary)), "crowd")
@@ -87,15 +91,25 @@ class CrowdLinker:
 
     @staticmethod
     def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-        """Crowds of several components, with each member's ``part`` and the ``smallest`` set."""
+        """The members of crowds that are still split into several components.
+
+        Each gets its ``part``, whether it ``is_stray``, and the crowd's ``smallest`` set size.
+        """
         placed = members.join(broadcast_if_few(roots), F.col("doc_id") == F.col("node"), "left")
         placed = placed.select(*members.columns, F.coalesce("root", "doc_id").alias("part"))
-        is_split = (F.min("part") != F.max("part")).alias("is_split")
-        summary = placed.groupBy("crowd").agg(is_split, F.min("n_shingles").alias("smallest"))
-        return _with_summary(placed, summary.where("is_split").drop("is_split"))
+        parts = placed.groupBy("crowd", "part").agg(
+            F.count("*").alias("size"), F.min("n_shingles").alias("smallest")
+        )
+        summary = parts.groupBy("crowd").agg(
+            F.count("*").alias("n_parts"),
+            F.max(F.struct("size", "part"))["part"].alias("main"),
+            F.min("smallest").alias("smallest"),
+        )
+        split = _with_summary(placed, summary.where(F.col("n_parts") > 1))
+        return split.withColumn("is_stray", F.col("part") != F.col("main")).drop("n_parts", "main")
 
     def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """Leave out members that have too few shingles which another component has too.
+        """Leave out the strays that have too few shingles which another component has too.
 
         This dissolves crowds that only share a stock passage, and drops heavily edited copies.
         """
@@ -105,24 +119,39 @@ class CrowdLinker:
             sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, width)]
             return [pa.array(sets, pa.list_(pa.int64()))]
 
-        texts = self.texts.join(members.select("doc_id", "part").distinct(), "doc_id")
-        sets = with_text_measures(texts, lambda: as_lists, "shingles array<long>").drop("text")
-        entries = materialize(sets).select("doc_id", "part", F.explode("shingles").alias("shingle"))
-        spans = entries.groupBy("shingle").agg((F.min("part") != F.max("part")).alias("crosses"))
-        crossing = broadcast_if_few(materialize(spans.where("crosses").select("shingle")))
+        strays = members.where("is_stray")
+        texts = self.texts.join(strays, "doc_id", "left_semi")
+        sets = with_text_measures(texts, lambda: as_lists, "shingles array<long>")
+        entries = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        crossing = broadcast_if_few(materialize(self._crossing_shingles(members)))
         overlaps = entries.join(crossing, "shingle").groupBy("doc_id").count()
         most_shared = F.col("count")
         least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
         shared, out_of = self.threshold.as_integer_ratio()
         may_link = most_shared * out_of >= least_union * shared
-        return members.join(overlaps, "doc_id").where(may_link).drop("count")
+        hopeful = strays.join(overlaps, "doc_id").where(may_link).drop("count")
+        return members.where(~F.col("is_stray")).unionByName(hopeful)
+
+    def _crossing_shingles(self, members: DataFrame) -> DataFrame:
+        """The shingles found in two or more components. Copies are merged batch by batch first."""
+        width = self.width
+
+        def span_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sets = _sets_of(batch, width)
+                parts = batch["part"].to_numpy().repeat(list(map(len, sets)))
+                uses = pa.table({"shingle": np.concatenate(sets).view(np.int64), "part": parts})
+                merged = uses.group_by("shingle", use_threads=False)
+                yield from merged.aggregate([("part", "min"), ("part", "max")]).to_batches()
+
+        texts = self.texts.join(members.select("doc_id", "part").distinct(), "doc_id")
+        spans = texts.mapInArrow(span_parts, "shingle long, part_min long, part_max long")
+        crosses = (F.min("part_min") != F.max("part_max")).alias("crosses")
+        return spans.groupBy("shingle").agg(crosses).where("crosses").select("shingle")
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each member outside its crowd's main component meets all the others."""
-        parts = members.groupBy("crowd", "part").count()
-        main = F.max(F.struct("count", "part"))["part"].alias("main")
-        members = _with_summary(members, parts.groupBy("crowd").agg(main))
-        is_stray, strays = F.col("part") != F.col("main"), F.col("strays")
+        """Tiles in which each stray meets all other members of its crowd."""
+        is_stray, strays = F.col("is_stray"), F.col("strays")
         sizes = members.groupBy("crowd").agg(
             *(
                 F.ceil(F.sum(among.cast("int") * self._share()) / _STRAY_BLOCK_FACTOR).alias(name)
@@ -144,8 +173,7 @@ class CrowdLinker:
             ids, sets = [], []
             for batch in batches:
                 ids += batch["doc_id"].to_pylist()
-                for texts in by_bytes(batch["text"], 1 << 21):
-                    sets += shingle_sets(texts, width)
+                sets += _sets_of(batch, width)
             # Links that point to least ids leave the fewest passes to connected components.
             nodes = np.sort(ids)
             roots = nodes[connect([sets[place] for place in np.argsort(ids)], threshold)]

@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    # Joined straight from the aggregation, a hub's edges could not be split between tasks.
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

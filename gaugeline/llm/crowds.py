@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import by_bytes
-from gaugeline.llm.frames import broadcast_if_few, with_text_measures
+from gaugeline.llm.frames import broadcast_if_few
 from gaugeline.llm.shingle_sets import connect, shingle_sets
 from gaugeline.operators.graph import connected_components
 from gaugeline.sources.scratch import materialize
@@ -93,7 +93,7 @@ class CrowdLinker:
     def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         """The members of crowds that are still split into several components.
 
-        Each gets its ``part``, whether it ``is_stray``, and the crowd's ``smallest`` set size.
+        Each is told whether it ``is_stray``, and the size of its crowd's ``smallest`` set.
         """
         placed = members.join(broadcast_if_few(roots), F.col("doc_id") == F.col("node"), "left")
         placed = placed.select(*members.columns, F.coalesce("root", "doc_id").alias("part"))
@@ -106,48 +106,43 @@ class CrowdLinker:
             F.min("smallest").alias("smallest"),
         )
         split = _with_summary(placed, summary.where(F.col("n_parts") > 1))
-        return split.withColumn("is_stray", F.col("part") != F.col("main")).drop("n_parts", "main")
+        is_stray = (F.col("part") != F.col("main")).alias("is_stray")
+        return split.select(*members.columns, is_stray, "smallest")
 
     def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """Leave out the strays that have too few shingles which another component has too.
+        """Leave out the strays that have too many shingles which no other member has.
 
         This dissolves crowds that only share a stock passage, and drops heavily edited copies.
         """
-        width = self.width
-
-        def as_lists(texts: pa.LargeStringArray) -> list[pa.Array]:
-            sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, width)]
-            return [pa.array(sets, pa.list_(pa.int64()))]
-
-        strays = members.where("is_stray")
-        texts = self.texts.join(strays, "doc_id", "left_semi")
-        sets = with_text_measures(texts, lambda: as_lists, "shingles array<long>")
-        entries = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        crossing = broadcast_if_few(materialize(self._crossing_shingles(members)))
-        overlaps = entries.join(crossing, "shingle").groupBy("doc_id").count()
-        most_shared = F.col("count")
+        most_shared = F.col("n_shingles") - F.col("n_private")
         least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
         shared, out_of = self.threshold.as_integer_ratio()
         may_link = most_shared * out_of >= least_union * shared
-        hopeful = strays.join(overlaps, "doc_id").where(may_link).drop("count")
-        return members.where(~F.col("is_stray")).unionByName(hopeful)
+        counted = members.join(self._private_shingles(members), "doc_id")
+        return counted.where(may_link | ~F.col("is_stray")).drop("n_private")
 
-    def _crossing_shingles(self, members: DataFrame) -> DataFrame:
-        """The shingles found in two or more components. Copies are merged batch by batch first."""
+    def _private_shingles(self, members: DataFrame) -> DataFrame:
+        """Per ``doc_id``, ``n_private``. What copies share is merged batch by batch first."""
         width = self.width
 
-        def span_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def span_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sets = _sets_of(batch, width)
-                parts = batch["part"].to_numpy().repeat(list(map(len, sets)))
-                uses = pa.table({"shingle": np.concatenate(sets).view(np.int64), "part": parts})
+                owners = batch["owner"].to_numpy().repeat(list(map(len, sets)))
+                uses = pa.table({"shingle": np.concatenate(sets).view(np.int64), "owner": owners})
                 merged = uses.group_by("shingle", use_threads=False)
-                yield from merged.aggregate([("part", "min"), ("part", "max")]).to_batches()
-
-        texts = self.texts.join(members.select("doc_id", "part").distinct(), "doc_id")
-        spans = texts.mapInArrow(span_parts, "shingle long, part_min long, part_max long")
-        crosses = (F.min("part_min") != F.max("part_max")).alias("crosses")
-        return spans.groupBy("shingle").agg(crosses).where("crosses").select("shingle")
+                yield from merged.aggregate([("owner", "min"), ("owner", "max")]).to_batches()
+
+        # An id may have several texts. It can link if the least private of them can.
+        owner = F.xxhash64("doc_id", "text")
+        texts = self.texts.join(members, "doc_id", "left_semi").withColumn("owner", owner)
+        spans = texts.mapInArrow(span_owners, "shingle long, owner_min long, owner_max long")
+        spans = spans.groupBy("shingle").agg(
+            F.min("owner_min").alias("owner"), F.max("owner_max").alias("last")
+        )
+        counts = spans.where(F.col("owner") == F.col("last")).groupBy("owner").count()
+        private = texts.select("doc_id", "owner").join(counts, "owner", "left").fillna(0, ["count"])
+        return private.groupBy("doc_id").agg(F.min("count").alias("n_private"))
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which each stray meets all other members of its crowd."""

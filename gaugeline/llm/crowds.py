@@ -4,8 +4,9 @@ Crowds are cut into *tiles* of bounded size. A task compares the full sets of on
 at most one link per document, never the pairs. That settles small crowds, and ties a large crowd
 of true copies into one component.
 
-What is left outside a large crowd's main component is a *stray*. Most strays are ruled out by an
-exact bound. The rest meet the whole crowd tile by tile, so no link is lost to the cut.
+What is left outside a large crowd's main component is a *stray*. Most strays are ruled out exactly,
+for having too many *private* shingles, which no other component has. The rest meet the whole crowd
+tile by tile, so no link is lost to the cut.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from gaugeline.sources.scratch import materialize
 
 # Every block of strays costs one more copy of its crowd, so those blocks are larger.
 _STRAY_BLOCK_FACTOR = 4
+# Up to this many such copies cost less than a join on the strays' shingles.
+_FEW_STRAY_BLOCKS = 4
 
 
 def _one_of(n_blocks: str) -> Column:
@@ -40,6 +43,24 @@ def _sets_of(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return [own for texts in by_bytes(batch["text"], 1 << 20) for own in shingle_sets(texts, width)]
 
 
+def _uses_in(batch: pa.RecordBatch, width: int) -> pa.Table:
+    """One row per ``shingle`` of each text, with that text's ``owner``."""
+    sets = _sets_of(batch, width)
+    owners = batch["owner"].to_numpy().repeat(list(map(len, sets)))
+    return pa.table({"shingle": np.concatenate(sets).view(np.int64), "owner": owners})
+
+
+def _each_its_own(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("owner", F.xxhash64("doc_id", "text"))
+
+
+def _count_private(texts: DataFrame, private: DataFrame) -> DataFrame:
+    """Per ``doc_id``, ``n_private``: the rows of ``private`` with its text as ``owner``."""
+    counts = texts.select("doc_id", "owner").join(private.groupBy("owner").count(), "owner", "left")
+    # An id may have several texts. It can link if the least private of them can.
+    return counts.fillna(0, ["count"]).groupBy("doc_id").agg(F.min("count").alias("n_private"))
+
+
 def _with_summary(members: DataFrame, summary: DataFrame) -> DataFrame:
     """Join one row per crowd. Stored, it can be broadcast or split along with a hot crowd."""
     return members.join(broadcast_if_few(materialize(summary)), "crowd")
@@ -81,8 +102,8 @@ class CrowdLinker:
         unsettled = materialize(self._unsettled(divided, roots))
         if unsettled.isEmpty():
             return roots
-        hopeful = materialize(self._able_to_link(unsettled))
-        return roots.union(self._connect(self._stray_tiles(hopeful)))
+        hopeful = self._able_to_link(unsettled, self._private_to_text(unsettled))
+        return roots.union(self._connect(self._stray_tiles(self._thinned(hopeful))))
 
     def _share(self) -> Column:
         """How much of a block a document takes up."""
@@ -93,7 +114,8 @@ class CrowdLinker:
     def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         """The members of crowds that are still split into several components.
 
-        Each is told whether it ``is_stray``, and the size of its crowd's ``smallest`` set.
+        Each is told its component as ``part``, whether it ``is_stray``, and the size of its
+        crowd's ``smallest`` set.
         """
         placed = members.join(broadcast_if_few(roots), F.col("doc_id") == F.col("node"), "left")
         placed = placed.select(*members.columns, F.coalesce("root", "doc_id").alias("part"))
@@ -107,52 +129,79 @@ class CrowdLinker:
         )
         split = _with_summary(placed, summary.where(F.col("n_parts") > 1))
         is_stray = (F.col("part") != F.col("main")).alias("is_stray")
-        return split.select(*members.columns, is_stray, "smallest")
+        return split.select(*members.columns, "part", is_stray, "smallest")
 
-    def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """Leave out the strays that have too many shingles which no other member has.
-
-        This dissolves crowds that only share a stock passage, and drops heavily edited copies.
-        """
+    def _able_to_link(self, members: DataFrame, private: DataFrame) -> DataFrame:
+        """Leave out the strays whose ``n_private`` shingles keep them below the threshold."""
         most_shared = F.col("n_shingles") - F.col("n_private")
         least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
         shared, out_of = self.threshold.as_integer_ratio()
         may_link = most_shared * out_of >= least_union * shared
-        counted = members.join(self._private_shingles(members), "doc_id")
-        return counted.where(may_link | ~F.col("is_stray")).drop("n_private")
+        counted = members.join(private, "doc_id")
+        return materialize(counted.where(may_link | ~F.col("is_stray")).drop("n_private"))
+
+    def _thinned(self, members: DataFrame) -> DataFrame:
+        """Apply the sharper and dearer count to the crowds that still have many strays."""
+        costly = materialize(self._blocks(members).where(F.col("strays") > _FEW_STRAY_BLOCKS))
+        if costly.isEmpty():
+            return members
+        many, few = (members.join(costly, "crowd", how) for how in ("left_semi", "left_anti"))
+        return few.unionByName(self._able_to_link(many, self._private_to_part(many)))
+
+    def _private_to_text(self, members: DataFrame) -> DataFrame:
+        """Count the shingles that no other text has, which takes no join on them.
+
+        This dissolves crowds that only share a stock passage, and drops heavily edited copies.
+        """
+        texts = _each_its_own(self.texts.join(members, "doc_id", "left_semi"))
+        spans = self._owner_spans(texts)
+        return _count_private(texts, spans.where(F.col("owner") == F.col("last")))
+
+    def _private_to_part(self, members: DataFrame) -> DataFrame:
+        """Count the shingles of strays that no other component has.
+
+        This also rules out strays that have near copies of their own, however many.
+        """
+        width = self.width
 
-    def _private_shingles(self, members: DataFrame) -> DataFrame:
-        """Per ``doc_id``, ``n_private``. What copies share is merged batch by batch first."""
+        def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _uses_in(batch, width).to_batches()
+
+        parts = members.groupBy("doc_id", "part").agg(F.bool_or("is_stray").alias("is_stray"))
+        texts = self.texts.join(broadcast_if_few(materialize(parts)), "doc_id")
+        spans = self._owner_spans(texts.withColumnRenamed("part", "owner"))
+        common = materialize(spans.where(F.col("owner") != F.col("last")).select("shingle"))
+        texts = _each_its_own(texts)
+        uses = texts.where("is_stray").mapInArrow(list_uses, "shingle long, owner long")
+        return _count_private(texts, uses.join(broadcast_if_few(common), "shingle", "left_anti"))
+
+    def _owner_spans(self, texts: DataFrame) -> DataFrame:
+        """Per ``shingle``, its least ``owner`` and its ``last``, merged batch by batch first."""
         width = self.width
 
         def span_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = _sets_of(batch, width)
-                owners = batch["owner"].to_numpy().repeat(list(map(len, sets)))
-                uses = pa.table({"shingle": np.concatenate(sets).view(np.int64), "owner": owners})
-                merged = uses.group_by("shingle", use_threads=False)
+                merged = _uses_in(batch, width).group_by("shingle", use_threads=False)
                 yield from merged.aggregate([("owner", "min"), ("owner", "max")]).to_batches()
 
-        # An id may have several texts. It can link if the least private of them can.
-        owner = F.xxhash64("doc_id", "text")
-        texts = self.texts.join(members, "doc_id", "left_semi").withColumn("owner", owner)
         spans = texts.mapInArrow(span_owners, "shingle long, owner_min long, owner_max long")
-        spans = spans.groupBy("shingle").agg(
+        return spans.groupBy("shingle").agg(
             F.min("owner_min").alias("owner"), F.max("owner_max").alias("last")
         )
-        counts = spans.where(F.col("owner") == F.col("last")).groupBy("owner").count()
-        private = texts.select("doc_id", "owner").join(counts, "owner", "left").fillna(0, ["count"])
-        return private.groupBy("doc_id").agg(F.min("count").alias("n_private"))
 
-    def _stray_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each stray meets all other members of its crowd."""
-        is_stray, strays = F.col("is_stray"), F.col("strays")
-        sizes = members.groupBy("crowd").agg(
+    def _blocks(self, members: DataFrame) -> DataFrame:
+        """Per ``crowd``, how many blocks its ``strays`` and its ``settled`` members fill."""
+        return members.groupBy("crowd").agg(
             *(
                 F.ceil(F.sum(among.cast("int") * self._share()) / _STRAY_BLOCK_FACTOR).alias(name)
-                for name, among in [("strays", is_stray), ("settled", ~is_stray)]
+                for name, among in [("strays", F.col("is_stray")), ("settled", ~F.col("is_stray"))]
             )
         )
+
+    def _stray_tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles in which each stray meets all other members of its crowd."""
+        is_stray, strays, sizes = F.col("is_stray"), F.col("strays"), self._blocks(members)
         # Blocks of strays are numbered first. They meet every block; settled ones meet only them.
         total = strays + F.col("settled")
         own = F.when(is_stray, _one_of("strays")).otherwise(strays + _one_of("settled"))

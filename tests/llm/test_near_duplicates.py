@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from gaugeline.llm import frames, jobs, jobs_sql
+from gaugeline.llm.crowds import CrowdLinker
 from gaugeline.llm.near_duplicates import MinMaxHasher, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_rows
 from tests.llm.corpus import (
@@ -63,6 +64,28 @@ def test_no_link_is_lost_however_crowds_are_cut(spark, monkeypatch, tile_docs, b
     assert_rows(found, groups_by_all_pairs(texts, 3, 85))
 
 
+def test_groups_of_copies_that_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    stock, placed, connect = prose("stock", 120), [], CrowdLinker._connect
+    sizes = [30, 30, *[2] * 30]
+    texts = [
+        " ".join([*stock, *prose(group, 20), f"copy{copy}"])
+        for group, size in enumerate(sizes)
+        for copy in range(size)
+    ]
+    # This one lies between the last two groups, and joins them.
+    texts.append(" ".join(stock + prose(30, 20) + prose(31, 20)))
+
+    def counting(linker, tiles):
+        placed.append(tiles.count())
+        return connect(linker, tiles)
+
+    monkeypatch.setattr(CrowdLinker, "_connect", counting)
+    found = near_duplicate_groups(documents(spark, texts), 3, 0.8, tile_docs=2)
+    assert_rows(found, groups_by_all_pairs(texts, 3, 80))
+    in_first_tiles, in_stray_tiles = placed
+    assert in_stray_tiles < in_first_tiles
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     first, second = prose(1, 24), prose(2, 24)
     texts = map(" ".join, [first, first[:20], second, second[:19]])

@@ -144,8 +144,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Every row is
     kept, repeats too, and an empty table stays empty. Input columns with the name of a result are
-    replaced. Only hosts and token lists are matched, each once; pages are shuffled only if those
-    that match a rule are too many to broadcast.
+    replaced. URLs that no rule can tell apart are matched once; pages are shuffled only if the
+    distinct matches are too many to broadcast.
 
     Args:
         pages: Rows with a ``url``.
@@ -153,18 +153,20 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
         mined: The result of :func:`mine_block_rules`.
     """
     url, fitting, learned = F.col("url"), unused_name(), unused_name()
-    judged = _look_up(pages, url_host(url), _rules_by_host(pages, listed), fitting)
+    rules = _stored_rules(listed)
+    stem = _stem(url, rules)
+    judged = _look_up(pages, stem, _best_listed(pages.select(stem.alias("stem")), rules), fitting)
     if mined is None:
         judged = judged.withColumn(learned, F.lit(None).cast("string"))
     else:
         judged = _look_up(judged, F.xxhash64(url_tokens(url)), _best_mined(pages, mined), learned)
-    judged = judged.withColumns({"host": url_host(url), "path": url_path(url)})
-    best = F.array_max(F.filter(fitting, lambda rule: F.col("path").startswith(rule.path)))
     by_method = F.when(F.col(learned).isNull(), ALLOW).otherwise(BLOCK)
     results = {
-        "rule": F.concat(best.host, best.path),
+        "host": url_host(url),
+        "path": url_path(url),
+        "rule": F.col(fitting).rule,
         "mined_rule": F.col(learned),
-        "verdict": F.coalesce(best.verdict, by_method),
+        "verdict": F.coalesce(F.col(fitting).verdict, by_method),
     }
     return judged.withColumns(results).drop(fitting, learned)
 
@@ -176,24 +178,44 @@ def _look_up(rows: DataFrame, key: Column, pairs: DataFrame, name: str) -> DataF
     return rows.join(stored, key == F.col(key_name), "left").drop(key_name)
 
 
-def _rules_by_host(pages: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each host of ``pages`` with the listed rules of its domains, as structs that sort by rank."""
-    domain, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    rule = F.struct(
-        F.length(F.concat(domain, path)).alias("length"),
-        F.length(domain).alias("host_length"),
+def _stored_rules(listed: DataFrame) -> DataFrame:
+    host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    rules = listed.where(host != "").select(host.alias("host"), path.alias("path"), "verdict")
+    return materialize(rules.distinct())
+
+
+def _n_labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
+def _stem(url: Column, rules: DataFrame) -> Column:
+    """As much of the ``host`` and ``path`` as the deepest and the longest of ``rules`` can see."""
+    deepest, longest = rules.agg(F.max(_n_labels("host")), F.max(F.length("path"))).first()
+    return F.struct(
+        F.substring_index(url_host(url), ".", -(deepest or 1)).alias("host"),
+        F.substring(url_path(url), 1, longest or 0).alias("path"),
+    )
+
+
+def _best_listed(stems: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``stem`` that a listed rule fits, with the ``rule`` and ``verdict`` of the best such.
+
+    A stem is cut to each of its domains and to each path length listed for that domain. The cuts
+    meet the rules by equality, so a domain's rules are never gathered, however many it has.
+    """
+    depth = F.explode(F.sequence(F.lit(1), _n_labels("stem.host")))
+    domains = stems.distinct().withColumn("depth", depth)
+    domains = domains.withColumn("host", F.expr("substring_index(stem.host, '.', -depth)"))
+    lengths = materialize(rules.select("host", F.length("path").alias("length")).distinct())
+    cuts = domains.join(lengths, "host").withColumn("path", F.left("stem.path", "length"))
+    rule = F.concat("host", "path")
+    rank = F.struct(
+        F.length(rule).alias("length"),
+        F.length("host").alias("host_length"),
         "verdict",
-        domain.alias("host"),
-        path.alias("path"),
+        rule.alias("rule"),
     )
-    rules = listed.where(domain != "").select(domain.alias("domain"), rule.alias("rule")).distinct()
-    rules = materialize(rules)
-    deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    depth = F.least(F.size(F.split("host", r"\.")), F.lit(deepest))
-    hosts = pages.select(url_host(F.col("url")).alias("host")).distinct()
-    suffixes = hosts.withColumn("depth", F.explode(F.sequence(F.lit(1), depth)))
-    suffixes = suffixes.select("host", F.expr("substring_index(host, '.', -depth)").alias("domain"))
-    return suffixes.join(rules, "domain").groupBy("host").agg(F.collect_list("rule"))
+    return cuts.join(rules, ["host", "path"]).groupBy("stem").agg(F.max(rank))
 
 
 def _best_mined(pages: DataFrame, mined: DataFrame) -> DataFrame:

@@ -48,6 +48,16 @@ def test_the_longest_listed_rule_decides(spark, listed):
     assert_rows(judge_urls(rows, listed).select("url", "host", "path", "rule", "verdict"), cases)
 
 
+def test_one_domain_may_have_very_many_rules_and_pages(spark):
+    listed = spark.range(200_000).selectExpr(
+        "'videos.example' host", "'/v/' || id path", "if(id % 2 = 0, 'block', 'allow') verdict"
+    )
+    urls = spark.range(190_000, 210_000).selectExpr("id", "'http://m.videos.example/v/' || id url")
+    longest = {n: n if n < 200_000 else n // 10 for n in range(190_000, 210_000)}
+    expected = [(n, f"videos.example/v/{m}", ("block", "allow")[m % 2]) for n, m in longest.items()]
+    assert_rows(judge_urls(urls, listed).select("id", "rule", "verdict"), expected)
+
+
 def test_mined_rules_are_all_the_minimal_strong_combinations(spark, listed):
     draw, words, baskets = random.Random(0), "free bets news cheap pills tickets casino".split(), []
     for _ in range(400):

@@ -10,11 +10,19 @@ from gaugeline.functions.reuse import bind
 # Spark accepts these two extensions of JSON unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON's own grammar of strings and numbers. A number counts only where a value may stand.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"(?<=[:,\[\s])-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_THROUGH_NEXT_NUMBER = rf'\G((?:{_STRING}|(?!{_NUMBER})[^"])*+)({_NUMBER})'
+
+# How Spark writes a number, quoted if it overflows, and how values that may hold one begin.
+_MAY_HOLD_NUMBER = r'^(?:[-\d.E]++$|["\[{])'
+
 
 def object_fields(payload: Column) -> Column:
     """The top-level fields of ``payload`` as a map; null unless it is exactly one JSON object.
 
-    Strings are decoded and other values keep their JSON text.
+    Strings are decoded and other values become JSON text, with numbers as Spark writes them.
 
     ``from_json`` stops after the first value and ignores what follows. So the payload is parsed
     as the first item of a list, and counts only if the next item is our end marker. The marker is
@@ -30,6 +38,26 @@ def object_fields(payload: Column) -> Column:
     return bind(F.from_json(framed, "array<map<string,string>>", _STRICT), sole_object)
 
 
+def verbatim_fields(payload: Column, names: Sequence[str]) -> Column:
+    """:func:`object_fields`, with any numbers in the named fields spelt as they were sent.
+
+    Spark would turn a firmware version ``1.10`` into ``1.1``. The rare payloads where that can
+    happen are parsed once more, with their numbers wrapped in marked strings.
+    """
+    mark = F.format_string("#%x#", F.xxhash64(payload))
+    wrapping = F.format_string('$1"%s$2%s"', mark, mark)
+    wrapped = object_fields(F.regexp_replace(payload, F.lit(_THROUGH_NEXT_NUMBER), wrapping))
+    wrapper = F.format_string('"?%s(.*?)%s"?', mark, mark)
+    as_sent = F.transform_values(wrapped, lambda _, text: F.regexp_replace(text, wrapper, "$1"))
+
+    def restored(fields: Column) -> Column:
+        texts = F.array(*(F.try_element_at(fields, F.lit(name)) for name in names))
+        at_risk = F.exists(texts, lambda text: text.rlike(_MAY_HOLD_NUMBER))
+        return F.when(at_risk, as_sent).otherwise(fields)
+
+    return bind(object_fields(payload), restored)
+
+
 def number_fields(payload: Column, names: Sequence[str]) -> Column:
     """A struct of the named fields, each null unless it holds an unquoted JSON number."""
     return F.from_json(payload, ", ".join(f"{name} double" for name in names), _STRICT)

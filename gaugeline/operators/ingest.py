@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.records import number_fields, object_fields
+from gaugeline.functions.records import number_fields, object_fields, verbatim_fields
 from gaugeline.functions.times import DAY, MINUTE, epoch_micros, is_usable_epoch
 from gaugeline.model import RAW_FIELDS, REQUIRED_FIELDS
 
 _NUMBER_FIELDS = ("reading_value", "event_time")
+_TEXT_FIELDS = tuple(name for name in RAW_FIELDS if name not in _NUMBER_FIELDS)
 
 # The clock verdict of a delivery that may go on to the clean table.
 PASSED = "passed"
@@ -33,7 +34,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     decoded = F.struct(
-        object_fields(payload).alias("_texts"),
+        verbatim_fields(payload, _TEXT_FIELDS).alias("_texts"),
         number_fields(payload, _NUMBER_FIELDS).alias("_numbers"),
     )
     # A generator keeps later filters from being pushed below it, where they would parse again.

@@ -65,6 +65,15 @@ def test_rejects_carry_the_first_reason_that_applies(spark):
     assert_rows(rejected.select("payload", "reason"), expected)
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    sent = ["1.10", "1e3", "-0", "1E+999", "0.12345678901234567890123", "[-1.50,2,[3e0]]"]
+    sent += [r'{"a":1.50,"b":"\": 2.50, \\","c":"$1"}', f"[{','.join(['1.50'] * 20_000)}]"]
+    payloads = [payload(status="?").replace('"?"', text) for text in (*sent, '"1.10"')]
+    accepted, _ = ingest_json(lines(spark, payloads))
+    expected = [(text, "gießerei", 66.5) for text in (*sent, "1.10")]
+    assert_rows(accepted.select("status", "site", "reading_value"), expected)
+
+
 def test_sound_records_are_decoded_but_not_tidied(spark):
     cases = [
         (payload("unit", "status"), {"unit": None, "status": None}),

@@ -96,6 +96,16 @@ class Deployment:
         """Rewrite the newly streamed readings into few files per date, for the reports to read."""
         self._history().compact()
 
+    def expire(self, cutoff: datetime) -> dict[str, int]:
+        """Compact, then free the streamed rows before ``cutoff`` as :meth:`Layers.expire` does.
+
+        The history keeps the readings for the reports, until a rebuild derives it from the raw rows
+        that are left.
+        """
+        self.layers.drain()
+        self.compact()
+        return self.layers.expire(cutoff)
+
     def backfill(self, uploads: DataFrame) -> None:
         """Merge readings uploaded from device logs. They are also kept, to outlast a rebuild."""
         self._uploads().append(uploads)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.deployment import Deployment, Settings
@@ -12,10 +12,13 @@ from gaugeline.functions.times import MILLISECOND, MINUTE, epoch_micros
 from gaugeline.functions.values import Limits, limit_of_type
 from gaugeline.model import EVENT_DATE, UPPER_LIMITS
 from gaugeline.operators.cleaning import ON_ARRIVAL
+from gaugeline.operators.metrics import side_by_side
 from gaugeline.operators.quality import DEFAULT_RULES, KNOWN_STATUS, Rule
+from gaugeline.operators.rollup import SERIES_KEY
 from gaugeline.plans.inputs import AS_OF, CUT, loads, readings
 from gaugeline.sources.files import input_source, read_input
 from gaugeline.sources.literals import literal_rows
+from gaugeline.sources.scratch import materialize
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming.landing import RAW_TABLE
 from gaugeline.streaming.layers import Layers, LayerSettings, clean_table
@@ -103,6 +106,33 @@ def resume_rollup_after_stop(spark: SparkSession, data_dir: str, cut: datetime =
     return layers.rollup.read().drop(EVENT_DATE)
 
 
+def expire_old_readings(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUT - 30 * MINUTE, cut: datetime = CUT
+) -> DataFrame:
+    """Delete raw and clean rows before ``cutoff`` between two runs; count what went and stayed."""
+    namespace, rows = Namespace.scratch(spark), read_input(spark, data_dir, "raw_readings")
+    raw = empty_raw_table(namespace, rows)
+    layers = Layers(namespace, raw, RECORDED)
+
+    def stored(sign: int) -> DataFrame:
+        n = sign * F.count("*")
+        parts = (raw.read(), {"n_raw_expired": n}), (layers.clean.read(), {"n_clean_expired": n})
+        return materialize(side_by_side(SERIES_KEY, *parts))
+
+    def totals(counts: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        return counts, {name: F.sum(name) for name in counts.drop(*SERIES_KEY).columns}
+
+    earlier, later = loads(rows, cut)
+    raw.append(earlier)
+    layers.drain()
+    before = stored(+1)
+    layers.expire(cutoff)
+    deleted = before.union(stored(-1))
+    raw.append(later)
+    layers.drain()
+    return side_by_side(SERIES_KEY, totals(deleted), totals(layers.reconcile()))
+
+
 def reset_and_reload(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
     """Each layer's size after a load up to ``cut``, after a reset, and after loading the rest."""
     namespace, rows = Namespace.scratch(spark), read_input(spark, data_dir, "raw_readings")

@@ -47,6 +47,26 @@ RESUME_CLEAN_AFTER_STOP = f"WITH {_RESUMED} SELECT {CLEAN_COLUMNS} FROM readings
 
 RESUME_ROLLUP_AFTER_STOP = f"WITH {_RESUMED} SELECT * FROM closed_minutes"
 
+_CUTOFF = f"{CUT} - INTERVAL 30 MINUTE"
+
+EXPIRE_OLD_READINGS = f"""
+WITH {_RESUMED}
+SELECT site, sensor_type, n_raw_expired, coalesce(n_clean_expired, 0) AS n_clean_expired,
+       n_delivered - n_raw_expired AS n_raw, coalesce(n_cleaned - n_clean_expired, 0) AS n_clean,
+       coalesce(n_windows, 0) AS n_windows, coalesce(n_rolled_up, 0)::BIGINT AS n_rolled_up,
+       coalesce(n_anomalies, 0) AS n_anomalies
+FROM (SELECT site, sensor_type, count(*) AS n_delivered,
+             count(*) FILTER (arrived_at < {_CUTOFF}) AS n_raw_expired
+      FROM deliveries GROUP BY ALL)
+LEFT JOIN (SELECT site, sensor_type, count(*) AS n_cleaned,
+                  count(*) FILTER (arrived_at < {CUT} AND event_time < {_CUTOFF}) AS n_clean_expired
+           FROM readings GROUP BY ALL) USING (site, sensor_type)
+LEFT JOIN (SELECT site, sensor_type, count(*) AS n_windows, sum(n_readings) AS n_rolled_up
+           FROM closed_minutes GROUP BY ALL) USING (site, sensor_type)
+LEFT JOIN (SELECT site, sensor_type, count(*) AS n_anomalies FROM anomalies GROUP BY ALL)
+    USING (site, sensor_type)
+"""
+
 _LAYER_TABLES = {
     "raw": "load",
     "clean": "readings",

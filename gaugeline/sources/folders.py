@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The names of the folders that this process has made and published, by the path of their parent.
+_published: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder that need not exist yet."""
@@ -44,7 +48,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new folder made by this process. No other kind of folder can be moved or removed.
+    """A new folder made by this process. No folder of another origin can be moved or removed.
 
     Its name is ``prefix`` and a random part. An underscore hides it from readers of the parent.
     """
@@ -60,11 +64,54 @@ class OwnFolder(Folder):
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not publish {target.path}; is another job writing this table?")
         self._location, self.path = target._location, target.path
+        parent, _, name = self.path.rpartition("/")
+        _published[parent].add(name)
 
     def remove(self) -> None:
         """Remove the folder and its content."""
-        self._files.delete(self._location, True)
+        _remove(self)
 
     def remove_at_exit(self) -> None:
         """Remove the folder and its content when the application ends."""
         self._files.deleteOnExit(self._location)
+
+
+class PublishedFolder(Folder):
+    """An :class:`OwnFolder` that this process published earlier, and so may still change."""
+
+    def __init__(self, parent: Folder, name: str):
+        if name not in _published.get(parent.path, ()):
+            raise PermissionError(f"this process did not write {parent.path}/{name}")
+        super().__init__(parent._spark, f"{parent.path}/{name}")
+
+    @classmethod
+    def all_in(cls, parent: Folder) -> list[PublishedFolder]:
+        """Those that lie directly in ``parent``, by name."""
+        return [cls(parent, name) for name in sorted(_published.get(parent.path, ()))]
+
+    def remove(self) -> None:
+        """Remove the folder and its content."""
+        _remove(self)
+
+    def remove_file(self, name: str) -> None:
+        """Remove one file of the folder, if it is there."""
+        self._files.delete((self / name)._location, False)
+
+    def replace_file(self, name: str, staged: OwnFolder, staged_name: str) -> None:
+        """Put a file of ``staged`` in place of the file ``name``, in one step."""
+        source, target = (staged / staged_name)._location, (self / name)._location
+        # A local file's checksum lies beside it, and would not fit the new content.
+        self.remove_file(f".{name}.crc")
+        if not self._files.rename(source, target):
+            # HDFS renames onto an existing file only when told to overwrite it.
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(target.toUri(), self._files.getConf())
+            context.rename(source, target, overwrite)
+
+
+def _remove(folder: OwnFolder | PublishedFolder) -> None:
+    folder._files.delete(folder._location, True)
+    parent, _, name = folder.path.rpartition("/")
+    _published.get(parent, set()).discard(name)

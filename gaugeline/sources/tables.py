@@ -1,8 +1,8 @@
 """Named Parquet tables that are safe to read while they change.
 
-Every write goes to a hidden folder that is renamed into place once it is complete, and stored
-files are never changed. A job that dies halfway therefore leaves the table as it was. This needs
-a file system that renames folders atomically.
+Every write goes to a hidden folder that is renamed into place once it is complete, and only expiry
+changes stored files. A job that dies halfway therefore leaves the table as it was. This needs a
+file system that renames atomically.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -23,8 +24,9 @@ from pyspark.sql.types import StructType
 
 from gaugeline.session import tune
 from gaugeline.sources.catalog import scan_table, stream_table
+from gaugeline.sources.expiry import delete_rows
 from gaugeline.sources.files import ANY_AGE
-from gaugeline.sources.folders import Folder, OwnFolder
+from gaugeline.sources.folders import Folder, OwnFolder, PublishedFolder
 from gaugeline.sources.scratch import scratch_path
 
 # A rewritten table keeps this many versions, so that queries in flight can finish.
@@ -52,6 +54,12 @@ def _hour_folder(hour: int) -> str:
     return f"{APPEND_HOUR}={hour:07d}"
 
 
+def _own_appends(data: Folder) -> Iterator[list[PublishedFolder]]:
+    """The appends that this process wrote, an hour at a time."""
+    hours = (data / name for name in data.names(f"{APPEND_HOUR}=*"))
+    return filter(None, map(PublishedFolder.all_in, hours))
+
+
 def _numbered_from(level: str, first: int) -> str:
     """A glob for the folders of a level that have the number ``first`` or a higher one."""
     digits = f"{first:07d}"
@@ -240,7 +248,7 @@ class GrowingTable(Table):
 class AppendTable(GrowingTable):
     """A growing table that takes whole batches, each in a folder under the hour of its append.
 
-    Appends are numbered and never change, so readers need not list again those they are past.
+    Appends are numbered and never grow, so readers need not list again those they are past.
     """
 
     @classmethod
@@ -314,6 +322,27 @@ class AppendTable(GrowingTable):
         paths = [folder.path] if (folder := self._find(label)) else []
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def expire(self, time_col: str, cutoff: datetime) -> int:
+        """Delete the rows before ``cutoff`` that this process appended, and free their space.
+
+        Its appends to cleared generations go too. What other processes wrote is never touched; the
+        result is the number of rows before ``cutoff`` that stay for that reason. A query that is
+        reading one of the changed files just then fails, and can be run again.
+        """
+        expired, data = F.col(time_col) < cutoff, self._data()
+        for generation in range(self._generation()):
+            for appends in _own_appends(self._root / f"{generation:06d}/data"):
+                for append in appends:
+                    append.remove()
+        newest_hour = data / _hour_folder(self.position()[0])
+        for appends in _own_appends(data):
+            delete_rows(appends, self.spark.read.schema(self.schema), expired, data)
+            for append in appends:
+                # The newest hour numbers its next append by counting, so its empty folders stay.
+                if not append.path.startswith(newest_hour.path) and not append.count():
+                    append.remove()
+        return self.read().where(expired).count()
+
     def _last_taken(self, checkpoint: Folder) -> Sequence[int] | None:
         """Hour and number of the newest append that a file stream has logged for a batch."""
         log = checkpoint / "sources/0"

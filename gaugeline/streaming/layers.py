@@ -9,7 +9,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -197,6 +197,21 @@ class Layers:
         self.settings = settings
         self.drain()
 
+    def expire(self, cutoff: datetime) -> dict[str, int]:
+        """Delete raw rows that arrived before ``cutoff``, and clean rows measured before it.
+
+        The gold tables keep all their rows, and the streams resume as if nothing had gone. What is
+        waiting is worked off first, so no row expires unprocessed. Only rows that this process
+        appended are deleted; the result tells per layer how many others are due.
+        """
+        if not isinstance(self.raw, AppendTable):
+            raise ValueError("the raw rows are not ours to delete")
+        self.drain()
+        return {
+            "raw": self.raw.expire("arrived_at", cutoff),
+            "clean": self.clean.expire("event_time", cutoff),
+        }
+
     def row_counts(self) -> dict[str, int]:
         """The number of stored rows in each layer."""
         layers = {

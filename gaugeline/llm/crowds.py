@@ -12,14 +12,15 @@ tile by tile, so no link is lost to the cut.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import by_bytes
-from gaugeline.llm.frames import broadcast_if_few
+from gaugeline.llm.arrays import by_bytes, run_starts
+from gaugeline.llm.frames import broadcast_if_few, releasing_memory
 from gaugeline.llm.shingle_sets import connect, shingle_sets
 from gaugeline.operators.graph import connected_components
 from gaugeline.sources.scratch import materialize
@@ -28,6 +29,8 @@ from gaugeline.sources.scratch import materialize
 _STRAY_BLOCK_FACTOR = 4
 # Up to this many such copies cost less than a join on the strays' shingles.
 _FEW_STRAY_BLOCKS = 4
+# The text whose shingles are merged at once. They take over ten times its size in memory.
+_MERGED_BYTES = 1 << 21
 
 
 def _one_of(n_blocks: str) -> Column:
@@ -43,11 +46,25 @@ def _sets_of(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return [own for texts in by_bytes(batch["text"], 1 << 20) for own in shingle_sets(texts, width)]
 
 
-def _uses_in(batch: pa.RecordBatch, width: int) -> pa.Table:
-    """One row per ``shingle`` of each text, with that text's ``owner``."""
-    sets = _sets_of(batch, width)
-    owners = batch["owner"].to_numpy().repeat(list(map(len, sets)))
-    return pa.table({"shingle": np.concatenate(sets).view(np.int64), "owner": owners})
+def _list_uses(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One row per ``shingle`` of each text, with that text's ``owner``, in bounded batches."""
+    for batch in batches:
+        waiting = batch["owner"].to_numpy()
+        for texts in by_bytes(batch["text"], _MERGED_BYTES):
+            sets = shingle_sets(texts, width)
+            owners, waiting = np.split(waiting, [len(sets)])
+            shingles, sizes = np.concatenate(sets).view(np.int64), list(map(len, sets))
+            yield pa.record_batch({"shingle": shingles, "owner": owners.repeat(sizes)})
+
+
+def span_owners(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each ``shingle`` of a bounded stretch of texts, with its least ``owner`` and its ``last``."""
+    for uses in _list_uses(batches, width):
+        order = np.argsort(uses["shingle"].to_numpy())
+        shingles, owners = (column.to_numpy()[order] for column in uses.columns)
+        firsts = run_starts(shingles)
+        least, last = (pick.reduceat(owners, firsts) for pick in (np.minimum, np.maximum))
+        yield pa.record_batch({"shingle": shingles[firsts], "owner": least, "last": last})
 
 
 def _each_its_own(texts: DataFrame) -> DataFrame:
@@ -162,12 +179,7 @@ class CrowdLinker:
 
         This also rules out strays that have near copies of their own, however many.
         """
-        width = self.width
-
-        def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _uses_in(batch, width).to_batches()
-
+        list_uses = releasing_memory(partial(_list_uses, width=self.width))
         parts = members.groupBy("doc_id", "part").agg(F.bool_or("is_stray").alias("is_stray"))
         texts = self.texts.join(broadcast_if_few(materialize(parts)), "doc_id")
         spans = self._owner_spans(texts.withColumnRenamed("part", "owner"))
@@ -178,17 +190,9 @@ class CrowdLinker:
 
     def _owner_spans(self, texts: DataFrame) -> DataFrame:
         """Per ``shingle``, its least ``owner`` and its ``last``, merged batch by batch first."""
-        width = self.width
-
-        def span_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                merged = _uses_in(batch, width).group_by("shingle", use_threads=False)
-                yield from merged.aggregate([("owner", "min"), ("owner", "max")]).to_batches()
-
-        spans = texts.mapInArrow(span_owners, "shingle long, owner_min long, owner_max long")
-        return spans.groupBy("shingle").agg(
-            F.min("owner_min").alias("owner"), F.max("owner_max").alias("last")
-        )
+        merge = releasing_memory(partial(span_owners, width=self.width))
+        spans = texts.mapInArrow(merge, "shingle long, owner long, last long").groupBy("shingle")
+        return spans.agg(F.min("owner").alias("owner"), F.max("last").alias("last"))
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Per ``crowd``, how many blocks its ``strays`` and its ``settled`` members fill."""

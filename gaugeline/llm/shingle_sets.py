@@ -6,20 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gaugeline.llm.arrays import factorize, split_words
+from gaugeline.llm.arrays import factorize, run_starts, split_words
 
 _MATRIX_CELLS = 1 << 22
 
 
 def shingle_sets(texts: pa.LargeStringArray, width: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words."""
-    sets = []
-    for shingles in split_words(pc.ascii_lower(texts)).shingles(width):
-        shingles = np.sort(shingles)
-        is_new = np.ones(len(shingles), bool)
-        is_new[1:] = shingles[1:] != shingles[:-1]
-        sets.append(shingles[is_new])
-    return sets
+    in_order = map(np.sort, split_words(pc.ascii_lower(texts)).shingles(width))
+    return [shingles[run_starts(shingles)] for shingles in in_order]
 
 
 def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:

@@ -4,15 +4,18 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gaugeline.llm import frames, jobs, jobs_sql
+from gaugeline.llm import crowds, frames, jobs, jobs_sql
 from gaugeline.llm.crowds import CrowdLinker
 from gaugeline.llm.near_duplicates import MinMaxHasher, drop_near_duplicates, near_duplicate_groups
+from gaugeline.llm.shingle_sets import shingle_sets
 from tests.compare import assert_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_agrees_with_sql,
+    batch,
     documents,
     prose,
     table,
@@ -108,3 +111,23 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_job_matches_its_sql(spark, medium_dir):
     found = jobs.near_duplicates(spark, medium_dir)
     assert_agrees_with_sql(found, jobs_sql.NEAR_DUPLICATE_GROUPS, medium_dir)
+
+
+@pytest.mark.parametrize("merged_bytes", [1, 200, 1 << 20])
+def test_owners_of_shingles_do_not_depend_on_how_much_is_merged_at_once(monkeypatch, merged_bytes):
+    monkeypatch.setattr(crowds, "_MERGED_BYTES", merged_bytes)
+    draw = random.Random(0)
+    texts = ["", *(" ".join(draw.choices("abcdef", k=draw.randrange(30))) for _ in range(40))]
+    owners = draw.sample(range(-100, 100), len(texts))
+    expected, found = {}, {}
+    for owner, shingles in zip(owners, shingle_sets(batch(texts), 3)):
+        for shingle in shingles.view(np.int64).tolist():
+            expected.setdefault(shingle, []).append(owner)
+    for spans in crowds.span_owners([pa.record_batch({"text": texts, "owner": owners})], 3):
+        for row in spans.to_pylist():
+            found.setdefault(row["shingle"], []).extend([row["owner"], row["last"]])
+
+    def extremes(uses):
+        return {shingle: (min(own), max(own)) for shingle, own in uses.items()}
+
+    assert extremes(found) == extremes(expected)

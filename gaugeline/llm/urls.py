@@ -14,6 +14,10 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# FP-growth lists every frequent subset of a URL's tokens, and those double with each token. With
+# longer URLs the same rules are found level by level.
+_FP_GROWTH_TOKENS = 10
+
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -49,7 +53,6 @@ def mine_block_rules(
     min_support: float = 0.005,
     min_count: int = 10,
     min_confidence: float = 0.9,
-    tokens_per_url: int = 8,
 ) -> DataFrame:
     """Token combinations that predict blocking, as ``pattern``, ``support`` and ``confidence``.
 
@@ -59,6 +62,10 @@ def mine_block_rules(
     on the URLs that no better rule covers (Liu, Hsu and Ma 1998). ``anchor`` is the pattern's
     rarest token, under which it is indexed.
 
+    Every frequent token of every URL takes part, and patterns may have any length. Tokens that
+    always occur together are stood for by the last of them by name. If blocked URLs are still long,
+    patterns are grown a token at a time instead of by FP-growth, with the same result.
+
     A URL counts once under each label that it has, however often it repeats. Null URLs and labels
     are ignored. Without examples of both labels there are no rules.
 
@@ -67,8 +74,6 @@ def mine_block_rules(
         min_support: The least share of the blocked URLs that a rule covers.
         min_count: The least number of them.
         min_confidence: The least confidence of a rule.
-        tokens_per_url: Combinations are proposed from this many tokens of a URL, those that lean
-            most towards blocking. Their number doubles with each token.
     """
     distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     urls = distinct.select(url_tokens(F.col("url")).alias("tokens"), "blocked")
@@ -77,28 +82,68 @@ def mine_block_rules(
     n_blocked, n_urls = urls.agg(*tallies).first()
     least, confidence = max(min_count, min_support * n_blocked, 1), F.col("support") / F.col("n")
 
-    tokens = urls.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
-    frequent = broadcast_if_few(materialize(tokens.agg(*tallies).where(F.col("support") >= least)))
-    urls = urls.drop("tokens").join(materialize(_telling_tokens(urls, frequent)), "key")
+    is_frequent = F.col("support") >= least
+    is_strong = is_frequent & (confidence >= min_confidence)
+    is_strong &= confidence > n_blocked / max(n_urls, 1)
+
+    tokens = urls.select(F.explode("tokens").alias("token"), "blocked", "key").groupBy("token")
+    tokens = tokens.agg(*tallies, F.sum(F.col("key").cast("decimal(28)")).alias("fingerprint"))
+    together = tokens.where(is_frequent).groupBy("support", "n", "fingerprint")
+    frequent = broadcast_if_few(materialize(together.agg(F.max("token").alias("token"))))
+    urls = urls.drop("tokens").join(materialize(_frequent_tokens(urls, frequent)), "key")
     # Without their rare tokens most URLs are alike, and need to be matched only once.
     baskets = spread(materialize(urls.groupBy("tokens").agg(*tallies)))
     patterns = frequent.select(F.array("token").alias("pattern")).limit(0)
     if least <= n_blocked < n_urls:
-        items = urls.where("blocked").select(F.slice("tokens", 1, tokens_per_url).alias("items"))
-        mined = FPGrowth(minSupport=(least - 0.5) / n_blocked).fit(materialize(items))
-        patterns = mined.freqItemsets.select(F.sort_array("items").alias("pattern"))
-
-    postings = patterns.withColumn("token", F.explode("pattern")).join(frequent, "token")
-    anchored = postings.groupBy("pattern").agg(F.min(F.struct("n", "token")).token.alias("anchor"))
-    counted = _matches(baskets, materialize(anchored)).groupBy("pattern", "anchor").agg(*_totals())
-    is_strong = (F.col("support") >= least) & (confidence >= min_confidence)
-    is_strong &= confidence > n_blocked / max(n_urls, 1)
+        if baskets.where((F.col("support") > 0) & (F.size("tokens") > _FP_GROWTH_TOKENS)).isEmpty():
+            items = urls.where("blocked").select(F.col("tokens").alias("items"))
+            mined = FPGrowth(minSupport=(least - 0.5) / n_blocked).fit(materialize(items))
+            patterns = mined.freqItemsets.select(F.sort_array("items").alias("pattern"))
+        else:
+            patterns = _level_by_level(baskets, frequent, is_frequent, is_strong)
+
+    matched = _matches(baskets, _anchored(patterns, frequent))
+    counted = matched.groupBy("pattern", "anchor").agg(*_totals())
     strong = materialize(counted.where(is_strong).withColumn("confidence", confidence).drop("n"))
     minimal = materialize(_without_narrower(strong))
     covering = _first_matches(baskets, minimal).where(is_strong)
     return materialize(minimal.join(covering, "pattern", "left_semi"))
 
 
+def _level_by_level(
+    baskets: DataFrame, frequent: DataFrame, is_frequent: Column, is_strong: Column
+) -> DataFrame:
+    """Every strong ``pattern`` that narrows no other, by extending those that are not yet strong.
+
+    Each token of a pattern must exclude an allowed URL that the others admit. Otherwise the pattern
+    and all its extensions do at least as well without that token, so leaving them loses no rule.
+    """
+    pattern, allowed = F.col("pattern"), F.col("n") - F.col("support")
+    level = materialize(frequent.select(F.array("token").alias("pattern"), "support", "n"))
+    strong = level.where(is_strong)
+    while not (weak := level.where(~is_strong)).isEmpty():
+        following = F.filter("tokens", lambda token: token > F.element_at(pattern, -1))
+        longer = _matches(baskets, _anchored(weak, frequent))
+        longer = longer.withColumn("token", F.explode(following))
+        counted = longer.groupBy(F.array_append(pattern, F.col("token")).alias("pattern"))
+        counted = counted.agg(*_totals()).where(is_frequent)
+
+        parts = F.explode(F.transform(pattern, lambda token: F.array_remove(pattern, token)))
+        shorter = weak.select(pattern.alias("part"), allowed.alias("admitted"))
+        needed = counted.withColumn("part", parts).join(shorter, "part")
+        needed = needed.where(allowed < F.col("admitted")).groupBy(*level.columns).count()
+        level = materialize(needed.where(F.col("count") == F.size(pattern)).drop("count"))
+        strong = strong.union(level.where(is_strong))
+    return strong.select("pattern")
+
+
+def _anchored(patterns: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each ``pattern`` with its rarest token as ``anchor``."""
+    postings = patterns.select("pattern", F.explode("pattern").alias("token"))
+    rarest = F.min(F.struct("n", "token")).token.alias("anchor")
+    return materialize(postings.join(frequent, "token").groupBy("pattern").agg(rarest))
+
+
 def _without_narrower(rules: DataFrame) -> DataFrame:
     nested = _matches(rules.select(F.col("pattern").alias("tokens")), rules)
     narrower = nested.where(F.col("tokens") != F.col("pattern")).select("tokens")
@@ -120,11 +165,11 @@ def _rank() -> Column:
     return F.struct("confidence", "support", "pattern")
 
 
-def _telling_tokens(urls: DataFrame, frequent: DataFrame) -> DataFrame:
-    """For each ``key``, its frequent ``tokens``, those that lean most towards blocking first."""
+def _frequent_tokens(urls: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each ``key``, its frequent ``tokens`` in the order of their names."""
     entries = urls.select("key", "tokens").distinct().withColumn("token", F.explode("tokens"))
-    ranked = F.sort_array(F.collect_list(F.struct(F.col("support") / F.col("n"), "token")), False)
-    return entries.join(frequent, "token").groupBy("key").agg(ranked.token.alias("tokens"))
+    ordered = F.sort_array(F.collect_list("token"))
+    return entries.join(frequent, "token").groupBy("key").agg(ordered.alias("tokens"))
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:

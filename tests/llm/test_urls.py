@@ -58,6 +58,39 @@ def test_one_domain_may_have_very_many_rules_and_pages(spark):
     assert_rows(judge_urls(urls, listed).select("id", "rule", "verdict"), expected)
 
 
+def test_a_site_with_long_urls_does_not_hide_a_pair(spark):
+    site = "x://www.big.portal.example/en/view/{}/{}?ref=feed"
+    paths = ["free-bets", "free", "bets"]
+    rows = [(site.format(path, n), path == "free-bets") for path in paths for n in range(20)]
+    rows += [(f"x://other/{word}/{n}", False) for word in ("free", "bets") for n in range(100)]
+    mined = mine_block_rules(labelled(spark, rows)).select("pattern", "support", "confidence")
+    assert_rows(mined, [(["path:bets", "path:free"], 20, 1.0)])
+
+
+def test_rules_of_long_urls_equal_a_search_of_all_combinations(spark):
+    draw, site, words = random.Random(0), prose(0, 11), ["bets", "cheap", "free", "pills"]
+    baskets = [{*draw.sample(site, 10), *draw.sample(words, 2 + n % 2)} for n in range(150)]
+    baskets += [{word} for word in words] * 40
+    spam = {"free", "bets"}, {"cheap", "free", "pills"}
+    rows = [(own, any(s <= own for s in spam) != (draw.random() < 0.02)) for own in baskets]
+
+    def holds(outcomes):
+        return sum(outcomes) >= max(10, 0.9 * len(outcomes))
+
+    strong = []
+    for pattern in (set(c) for size in range(1, 14) for c in combinations(site + words, size)):
+        if not any(pattern.issuperset(other) for *_, other in strong):
+            if holds(outcomes := [blocked for own, blocked in rows if pattern <= own]):
+                strong.append((sum(outcomes) / len(outcomes), sum(outcomes), sorted(pattern)))
+    best = [max((r for r in strong if own.issuperset(r[2])), default=None) for own, _ in rows]
+    covering = [r for r in strong if holds([row[1] for row, b in zip(rows, best) if b == r])]
+    assert all(sorted(s) in [r[2] for r in covering] for s in spam)
+
+    urls = [(f"x:///{'-'.join(own)}/{n}", blocked) for n, (own, blocked) in enumerate(rows)]
+    mined = mine_block_rules(labelled(spark, urls)).select("confidence", "support", "pattern")
+    assert_rows(mined, [(*counts, [f"path:{w}" for w in own]) for *counts, own in covering])
+
+
 def test_mined_rules_are_all_the_minimal_strong_combinations(spark, listed):
     draw, words, baskets = random.Random(0), "free bets news cheap pills tickets casino".split(), []
     for _ in range(400):

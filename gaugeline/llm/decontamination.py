@@ -3,7 +3,8 @@
 Every word of every document starts an item-sized window. A window that shares too few word pairs
 with the benchmark cannot be close to any item and is set aside, which loses nothing. The others are
 embedded and hashed as in :mod:`gaugeline.llm.cgk`, and each collision with an item is confirmed by
-exact edit distance. Documents are only scanned, never shuffled.
+exact edit distance. Short items are looked up word for word instead. Documents are only scanned,
+never shuffled.
 """
 
 from collections import defaultdict
@@ -25,6 +26,8 @@ _LEAK_FIELDS = "doc_id", "item_id", "n_words", "edits", "end_word"
 _PAIR_BITS = 22
 _KEY_BITS = 20
 _WINDOWS_AT_ONCE = 512
+# Near enough to a word for sizing the shards.
+_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{N}&&[^\p{IsHan}]]++"
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,14 @@ class LeakSearch:
 
     Attributes:
         max_edit_percent: Word edits allowed per hundred words of an item, rounded down.
-        min_words: Shorter items occur in innocent text too, and are not searched for.
-        max_words: Longer items are cut into equal passages, each of which is a leak by itself.
+        min_words: Shorter items are leaks only where they stand word for word. Very short ones
+            occur in innocent text too, and their leaks can be told by ``n_words``.
+        max_words: A longer item is divided into equal parts of at most this length. Every passage
+            as long as a part, from whichever word it starts, is a leak by itself.
         recall: The chance that one window with the most edits allowed, at random places, is
             hashed to its item. Neighbouring windows add to it, and unedited ones are always found.
         shard_bytes: About how much of the benchmark is indexed and broadcast at once. A larger one
-            takes one pass over the documents per shard.
+            takes one pass over the documents per shard. A long item counts ``max_words`` times.
         seed: Fixes the walks.
     """
 
@@ -60,6 +65,14 @@ class LeakSearch:
         return n_words * self.max_edit_percent // 100
 
 
+def _passage_places(n_words: int, max_words: int) -> list[tuple[int, int]]:
+    """First word and length of an item's equal parts, and of all stretches as long as the least."""
+    parts = np.array_split(np.arange(n_words), -(-n_words // max_words))
+    length = len(parts[-1])
+    sliding = {(first, length) for first in range(n_words - length + 1)}
+    return sorted(sliding | {(int(part[0]), len(part)) for part in parts})
+
+
 def _width_class(n_words: int) -> int:
     """The length rounded down to three binary digits, so that few window widths serve all items."""
     spare = max(n_words.bit_length() - 3, 0)
@@ -126,14 +139,20 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, search: LeakSearch):
         words = arrays.plain_words(items["text"].combine_chunks().cast(pa.large_string()))
         self._search, self._item_ids, self._passages = search, [], []
+        self._places, self._verbatim = [], {}
         by_width = defaultdict(dict)
         texts = np.split(words.hashes(), words.offsets[1:-1])
-        for item_id, text in zip(items["item_id"].to_pylist(), texts):
-            if len(text) >= search.min_words:
-                for passage in np.array_split(text, -(-len(text) // search.max_words)):
-                    by_width[_width_class(len(passage))][len(self._passages)] = passage
-                    self._item_ids.append(item_id)
-                    self._passages.append(passage)
+        for item_id, text, base in zip(items["item_id"].to_pylist(), texts, words.offsets.tolist()):
+            for first, length in _passage_places(len(text), search.max_words) if len(text) else ():
+                number, passage = len(self._passages), text[first : first + length]
+                if length < search.min_words:
+                    key = reduce(arrays.combine, passage[:, None]).item()
+                    self._verbatim.setdefault(length, {}).setdefault(key, []).append(number)
+                else:
+                    by_width[_width_class(length)][number] = passage
+                self._item_ids.append(item_id)
+                self._passages.append(passage)
+                self._places.append(range(base + first, base + first + length))
         # Each slot has a bit for the widths whose passages contain a pair of that slot.
         self._pair_bits, self._widths = np.zeros((1 << _PAIR_BITS) + 1, np.uint16), []
         for number, (width, passages) in enumerate(sorted(by_width.items())):
@@ -142,16 +161,41 @@ class BenchmarkIndex:
         self._pair_bits[0] = 0
 
     def leaks(self, texts: pa.LargeStringArray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Per text and passage in it: text number, item id, passage length, edits and end word."""
+        """Per text and passage in it: text number, item id, passage length, edits and end word.
+
+        Of passages that overlap in their item, the closest and then the first stands for the rest.
+        """
         words = arrays.plain_words(texts)
-        hashes = words.hashes()
-        for (number, passage), stretches in self._candidates(hashes, words.offsets).items():
+        hashes, reported = words.hashes(), defaultdict(set)
+        found = [*self._close(hashes, words.offsets), *self._exact(hashes, words.offsets)]
+        for number, edits, end, passage in sorted(found):
+            if reported[number].isdisjoint(place := self._places[passage]):
+                reported[number].update(place)
+                yield number, self._item_ids[passage], len(place), edits, end
+
+    def _exact(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Text number, no edits, end word and passage of each short item's first occurrence."""
+        keys = hashes
+        for length in range(1, max(self._verbatim, default=0) + 1):
+            if wanted := self._verbatim.get(length):
+                starts = np.flatnonzero(np.isin(keys, np.array([*wanted], keys.dtype)))
+                numbers = np.searchsorted(offsets, starts, "right") - 1
+                within, ends = starts + length <= offsets[numbers + 1], {}
+                for number, start in zip(numbers[within].tolist(), starts[within].tolist()):
+                    ends.setdefault((number, keys[start].item()), start + length - offsets[number])
+                for (number, key), end in ends.items():
+                    yield from ((number, 0, int(end), passage) for passage in wanted[key])
+            keys = arrays.combine(keys[:-1], hashes[length:])
+
+    def _close(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Text number, edits, end word and passage of each hashed passage's closest occurrence."""
+        for (number, passage), stretches in self._candidates(hashes, offsets).items():
             pattern, found = self._passages[passage].tolist(), []
             for start, stop in stretches:
                 edits, end = best_occurrence(pattern, hashes[start:stop].tolist())
-                found.append((edits, int(start + end - words.offsets[number])))
+                found.append((edits, int(start + end - offsets[number])))
             if min(found)[0] <= self._search.edits(len(pattern)):
-                yield number, self._item_ids[passage], len(pattern), *min(found)
+                yield number, *min(found), passage
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], list]:
         """By text and passage, the stretches of words around their colliding windows."""
@@ -191,7 +235,7 @@ def find_leaks(
     ``benchmark`` has an integer ``item_id`` and a ``text``. The result has ``doc_id``, ``item_id``,
     the passage's ``n_words``, the ``edits`` of its closest occurrence, and ``end_word``, the number
     of words up to the end of that; of equally close ones the first. Case, punctuation and spacing
-    are ignored.
+    are ignored. Of passages that overlap in their item, only the closest is reported.
 
     Null and empty texts, on either side, match nothing. Null ids are reported as they are, and
     repeated documents each time. If a table is empty, so is the result. Other columns are ignored.
@@ -199,7 +243,11 @@ def find_leaks(
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     items = items.where(F.col("text").isNotNull())
-    n_shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // search.shard_bytes + 1
+    is_long = F.regexp_count("text", F.lit(_WORD)) > search.max_words
+    size = F.octet_length("text").cast("long") * F.when(is_long, search.max_words).otherwise(1)
+    # An item is never divided among shards, so it fills at most one.
+    total = items.agg(F.sum(F.least(size, F.lit(search.shard_bytes)))).first()[0] or 0
+    n_shards = total // search.shard_bytes + 1
     schema, found = ", ".join(f"{name} long" for name in _LEAK_FIELDS), []
     for shard in range(n_shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)

@@ -77,6 +77,21 @@ def test_edited_items_are_found_at_the_target_recall():
     assert len(found) >= search.recall * len(expected) > 400
 
 
+def test_a_quote_of_a_long_item_is_found_wherever_it_starts():
+    item = prose(0, 128)
+    index = BenchmarkIndex(pa.table({"item_id": [7], "text": [" ".join(item)]}), LeakSearch())
+    quotes = [item[10:118], *(item[first : first + 64] for first in range(65))]
+    found = index.leaks(batch([" ".join(quote) for quote in [*quotes, item[40:90]]]))
+    assert list(found) == [(number, 7, 64, 0, 64) for number in range(len(quotes))]
+
+
+def test_short_items_are_found_word_for_word():
+    index = BenchmarkIndex(pa.table({"item_id": [7], "text": ["Who built Orbo?"]}), LeakSearch())
+    texts = ["who built orbo", "So: WHO built Orbo? Who built Orbo", "who built", "orbo", ""]
+    assert list(index.leaks(batch(texts))) == [(0, 7, 3, 0, 3), (1, 7, 3, 0, 4)]
+    assert not list(index.leaks(batch(["who"])))
+
+
 def test_odd_rows_on_both_sides_and_a_benchmark_in_shards(spark):
     item, long_item, filler = (" ".join(prose(n, n)) for n in (20, 200, 100_000))
     chant = "la " * 12
@@ -89,10 +104,13 @@ def test_odd_rows_on_both_sides_and_a_benchmark_in_shards(spark):
     leaks = find_leaks(docs, benchmark(spark, items), LeakSearch(shard_bytes=1000))
     expected = [(0, 1, 20, 0, 100_020), (0, 2, 20, 0, 100_020)]
     expected += [(1, 3, 50, 0, 50), (2, None, 12, 0, 12)]
+    expected += [(3, 5, 2, 0, 2), (8, 6, 2, 0, 2), (9, 6, 1, 0, 1)]
+    expected += [(10, 6, 4, 0, 4)]
     assert_rows(leaks, expected * 2)
-    flags = [(number, number < 3) for number in range(len(texts))]
+    leaking = [leak[0] for leak in expected]
+    flags = [(number, number in leaking) for number in range(len(texts))]
     assert_rows(contamination_report(docs, leaks).select("doc_id", "contaminated"), flags * 2)
-    assert_rows(drop_contaminated(docs, leaks), tuples(docs.where("doc_id >= 3")))
+    assert_rows(drop_contaminated(docs, leaks), tuples(docs.where(~docs.doc_id.isin(leaking))))
 
 
 def test_empty_tables(spark):

@@ -46,6 +46,8 @@ class ChatMarkup:
     No control string can then occur there, and taking one backslash away restores the original.
     """
 
+    independent_turns = True
+
     _START, _END = "<|im_start|>", "<|im_end|>\n"
     _TO_ESCAPE, _ESCAPED = re.compile(r"<(?=\\*\|)"), re.compile(r"<\\(?=\\*\|)")
 
@@ -86,6 +88,11 @@ class Span:
     content_end: int
     loss: bool
 
+    def moved(self, by: int) -> "Span":
+        """The same span, ``by`` code points later."""
+        bounds = self.start, self.end, self.content_start, self.content_end
+        return Span(self.role, *(bound + by for bound in bounds), self.loss)
+
 
 class Example(NamedTuple):
     """A formatted text with the turns that it is the training example for."""
@@ -157,6 +164,18 @@ def _bounded(items: Iterable, size: Callable, max_items: int, max_size: int) ->
         yield batch
 
 
+def _cut(
+    example: Example, rows: Iterator[dict], max_turns: int, max_chars: int
+) -> Iterator[tuple[int | None, Example]]:
+    """The bounded pieces of ``example``, with their blocks. Takes one of ``rows`` for each turn."""
+    for block, own in groupby(zip(example.turns, rows), lambda pair: pair[1]["block"]):
+        for piece in _bounded(own, lambda pair: len(pair[1]["text"]), max_turns, max_chars):
+            spans = [span for span, _ in piece]
+            start = 0 if spans[0] is example.turns[0] else min(span.start for span in spans)
+            text, turns = example.text[start : spans[-1].end], [s.moved(-start) for s in spans]
+            yield block, example._replace(text=text, turns=turns)
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = ChatMarkup(),
@@ -170,6 +189,11 @@ def format_conversations(
     ``rewrites_history`` tells that the template changed earlier output when a turn was added. Most
     conversations give one example. Otherwise ``block``, nulls last, and ``part`` put them in order.
 
+    Every turn is rendered after all earlier ones, and only the output is cut: the pieces add up to
+    the uncut examples. A conversation therefore goes to one task, and takes time with the square of
+    its length. A template that only strings together what it makes of each turn alone can say so by
+    a true attribute ``independent_turns``. Its pieces need no history, and are made in any task.
+
     Null roles and texts are empty, and rows without a conversation id form one conversation. Rows
     go by turn, then role, then text, with null turns last. Repeated rows are repeated turns. An
     empty table gives no examples, and other columns are ignored.
@@ -178,22 +202,33 @@ def format_conversations(
         turns: ``conv_id``, the integer ``turn``, ``role`` and ``text``.
         template: Any function from a list of messages to their formatted text.
         loss_roles: The roles whose content the model is to learn.
-        max_turns: Turn numbers are cut into blocks of this length, each formatted as a conversation
-            of its own and in any task. No turn is dropped.
+        max_turns: The output is cut into blocks of this many turn numbers. No turn is dropped.
         max_chars: A block is cut further to keep within this much text, but never inside a turn.
     """
     schema = StructType.fromDDL(_EXAMPLE)
     arrow_schema = to_arrow_schema(schema)
+    # A subclass may add a header, so it does not inherit the promise.
+    declared = {**vars(type(template)), **getattr(template, "__dict__", {})}
+    independent = declared.get("independent_turns", False)
+    keys = ["conv_id", "block"] if independent else ["conv_id"]
+
+    def pieces(rows: Iterator[dict]) -> Iterator[tuple[int | None, Example]]:
+        if independent:
+            stretches = _bounded(rows, lambda row: len(row["text"]), max_turns, max_chars)
+        else:
+            stretches = [list(rows)]
+        for stretch in stretches:
+            messages, left = [Message(row["role"], row["text"]) for row in stretch], iter(stretch)
+            for example in render_examples(messages, template, loss_roles):
+                yield from _cut(example, left, max_turns, max_chars)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
-            messages = (Message(row["role"], row["text"]) for row in own)
-            pieces = _bounded(messages, lambda message: len(message.text), max_turns, max_chars)
-            found = (e for piece in pieces for e in render_examples(piece, template, loss_roles))
-            for part, example in enumerate(found):
-                place = {"conv_id": conv_id, "block": block, "part": part}
-                yield place | example._asdict() | {"turns": list(map(vars, example.turns))}
+        for (conv_id, *_), own in groupby(rows, lambda row: [row[key] for key in keys]):
+            for block, found in groupby(pieces(own), itemgetter(0)):
+                for part, (_, example) in enumerate(found):
+                    place = {"conv_id": conv_id, "block": block, "part": part}
+                    yield place | example._asdict() | {"turns": list(map(vars, example.turns))}
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _bounded(examples(batches), lambda row: len(row["text"]), 4096, _BATCH_CHARS):
@@ -206,5 +241,6 @@ def format_conversations(
         F.col("role").cast("string"),
         F.col("text").cast("string"),
     ).fillna("", ["role", "text"])
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
+    order = "conv_id", F.asc_nulls_last("block"), "turn", "role", "text"
+    ordered = rows.repartition(*keys).sortWithinPartitions(*order)
     return ordered.drop("turn").mapInArrow(format_partition, schema)

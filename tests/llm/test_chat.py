@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,5 +90,28 @@ def test_a_huge_conversation_is_cut_into_bounded_examples(spark):
     assert "".join(row["text"] for row in examples) == MARKUP([row[2:] for row in rows])
 
 
+@pytest.mark.parametrize("bounds", [{"max_turns": 2}, {"max_chars": 20}, {}])
+def test_headers_and_rewrites_carry_across_a_cut(spark, bounds):
+    def headed(messages):
+        return "<s>" + MARKUP(messages)
+
+    def forgetting(messages):
+        earlier = [Message(role, text.split("] ")[-1]) for role, text in messages[:-1]]
+        return MARKUP([*earlier, messages[-1]])
+
+    numbers = [0, 1, 2, 3] if bounds else [0, 1, 2, None]
+    rows = turns(spark, [(1, number, *message) for number, message in zip(numbers, DIALOGUE)])
+    for template in (headed, forgetting):
+        uncut = list(render_examples(DIALOGUE, template, ["assistant"]))
+        formatted = format_conversations(rows, template, **bounds)
+        pieces = records(formatted.orderBy(formatted.block.asc_nulls_last(), "part"))
+        assert len(pieces) > 1
+        assert "".join(piece["text"] for piece in pieces) == "".join(e.text for e in uncut)
+        assert {piece["rewrites_history"] for piece in pieces} == {template is forgetting}
+        spans = [(piece["text"], t) for piece in pieces for t in piece["turns"] if t["loss"]]
+        masked = [text[t["content_start"] : t["content_end"]] for text, t in spans]
+        assert masked == ["[hm] Because.", '[well] "Yes."']
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert format_conversations(turns(spark, [])).isEmpty()

@@ -37,8 +37,9 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per row of ``files``: ``doc_id``, ``path``, ``license``, ``cosine``, ``declared_in``.
 
-    A file's own licence is found in any comment block or line of its whole ``text``; in a licence
-    file, such as ``LICENSE`` or ``COPYING.txt``, in any paragraph or the text as a whole. Each
+    A file's own licence is found in any comment block, line or paragraph of its whole ``text``, or
+    in any run of lines that are worded like a licence, across blank ones. In a licence file, such
+    as ``LICENSE`` or ``COPYING.txt``, it is found in any paragraph or the text as a whole. Each
     passage takes its nearest template, and the passage that matches the most wording decides. A
     file without a licence of its own inherits that of a licence file in the nearest directory at
     or above it. ``declared_in`` is the path that the licence came from. Ties go to the last licence
@@ -94,16 +95,37 @@ def _highest_idf(templates: Sequence[tuple[str, str]]) -> float:
 
 
 def _passages(files: DataFrame, vocabulary: list[str], min_cosine: float) -> DataFrame:
-    """``file`` and ``terms`` of every passage that could reach ``min_cosine``.
+    """``file`` and ``terms`` of every passage that could reach ``min_cosine``."""
+    text, is_license_file = F.col("text"), F.col("file.path").rlike(_LICENSE_FILE)
+    paragraphs = F.split(text, _BLANK_LINE)
+    paragraphs = F.when(is_license_file, F.array_append(paragraphs, text)).otherwise(paragraphs)
+    ordinary = F.when(is_license_file, "").otherwise(text)
+    lines = F.transform(F.regexp_extract_all(ordinary, F.lit(_HEADER_OR_LINE), 0), _terms)
+    lines = F.filter(lines, lambda terms: F.size(terms) > 0)
+
+    def passage(terms: Column, line: Column) -> Column:
+        return F.struct(terms.alias("terms"), line.cast("int").alias("line"))
+
+    unnumbered = F.transform(paragraphs, lambda part: passage(_terms(part), F.lit(None)))
+    every = F.concat(F.transform(lines, passage), unnumbered)
+    versions = files.withColumn("version", F.xxhash64(text))
+    split = versions.select("file", "version", F.inline_outer(every))
+    kept = materialize(_promising(split, vocabulary, min_cosine))
+
+    # Along a run of consecutive lines, number and rank rise together.
+    rank = F.row_number().over(Window.partitionBy("file", "version").orderBy("line"))
+    runs = kept.where(F.col("line").isNotNull()).distinct().withColumn("run", F.col("line") - rank)
+    in_order = F.sort_array(F.collect_list(F.struct("line", "terms"))).terms.alias("lines")
+    runs = runs.groupBy("file", "version", "run").agg(in_order).where(F.size("lines") > 1)
+    return kept.select("file", "terms").union(runs.select("file", F.flatten("lines")))
+
+
+def _promising(split: DataFrame, vocabulary: list[str], min_cosine: float) -> DataFrame:
+    """The rows whose ``terms`` could reach ``min_cosine``.
 
     The cosine is at most the root of the share of a vector's weight that lies on template terms.
     Bounding that share within the row loses no match and keeps ordinary text out of all shuffles.
     """
-    text = F.col("text")
-    passages = F.when(
-        F.col("file.path").rlike(_LICENSE_FILE), F.array_append(F.split(text, _BLANK_LINE), text)
-    ).otherwise(F.regexp_extract_all(text, F.lit(_HEADER_OR_LINE), 0))
-    split = files.select("file", F.explode_outer(F.transform(passages, _terms)).alias("terms"))
     unknown = F.filter("terms", lambda term: ~term.isin(vocabulary))
     known = _MAX_WEIGHT_PER_USE * (F.size("terms") - F.size("unknown"))
     whole = known + F.size(F.array_distinct("unknown"))

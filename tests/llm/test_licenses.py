@@ -55,6 +55,18 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
     assert_rows(scanned.select("path", "license", "declared_in"), expected * 2)
 
 
+def test_a_wrapped_licence_needs_no_marker_on_its_lines(spark):
+    code, rows, expected = textwrap.fill(" ".join(prose(1, 400))), [], []
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+        clauses = [textwrap.fill(clause, 60) for clause in re.split(r"(?<=[.:]) ", TEXTS[name])]
+        for frame in ('"""{}"""', "<!--\n{}\n-->", "/*\n{}\n*/", "{}"):
+            for gap in ("\n", "\n\n"):
+                text = gap.join([code, frame.format(gap.join(clauses)), code])
+                expected.append((len(rows), name))
+                rows.append((len(rows), f"{len(rows)}.txt", text))
+    assert_rows(scan_licenses(files(spark, rows * 2)).select("doc_id", "license"), expected * 2)
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     templates = [("A", "red red green blue"), ("A", "red pink"), ("B", "green grey grey grey 2.0")]
     texts = ["red green", "red red red x y", "grey 2.0 x", "green x y z w", "blue blue pink x x"]

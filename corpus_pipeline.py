@@ -7,6 +7,7 @@ table stays empty throughout.
 """
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,24 @@ from gaugeline.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 MAX_BITS_PER_BYTE = 8
+LANGUAGE_FOLDS = 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that fit no one language of the labelled documents.
 
+    Texts are dealt into folds, and each fold is judged by a model of the others. No text vouches
+    for itself or its copies, so a language needs labelled texts in more than one fold.
+
     A null ``lang`` does not count against a document, and repeated rows stay or go together.
     """
-    model = language.fit_language_model(docs)
     fits = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
-    return rows_that_pass(docs, lambda texts: language.identify_language(texts, model), fits)
+    fold, kept = F.pmod(F.xxhash64("text"), F.lit(LANGUAGE_FOLDS)), []
+    for number in range(LANGUAGE_FOLDS):
+        model = language.fit_language_model(docs.where(fold != number))
+        judge = partial(language.identify_language, model=model)
+        kept.append(rows_that_pass(docs.where(fold == number), judge, fits))
+    return reduce(DataFrame.union, kept)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def test_each_stage_drops_its_own_cases(spark, planted):
         assert_rows(docs, tuples(original.where(f"doc_id div 100 NOT BETWEEN 1 AND {number}")))
 
 
+def test_a_label_does_not_save_a_foreign_text(spark, planted):
+    # Made-up texts, of which the repeated last one is in another script than its label.
+    rows = [(n, " ".join(prose(n, 100)), "xx", "s") for n in range(30)]
+    rows += [(n, " ".join(prose(0, 50, "абвгдежз")), "xx", "s") for n in range(100, 104)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows, SCHEMA), planted)
+    assert_rows(kept, rows[:30])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_each_stage_takes_empty_tables_and_rows_of_nulls(spark, planted, stage):
     assert stage(spark, table(spark, [], SCHEMA), planted).isEmpty()

@@ -47,13 +47,16 @@ class ContextTree:
     Args:
         runs: Packed runs of 1 to ``order + 1`` bytes, sorted. With a run come all its suffixes.
         counts: How often each run occurred.
+        weights: For each run, its context's total plus escape count before any run was pruned.
         order: The longest context in bytes.
     """
 
-    def __init__(self, runs: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, weights: np.ndarray, order: int):
         self.runs, self.counts, self.order = runs, counts, order
         self.contexts, firsts, self.kinds = np.unique(runs >> 8, True, return_counts=True)
         self.totals = np.add.reduceat(counts, firsts)
+        # The share of pruned runs goes to the escape, so the others keep their probability.
+        self.pruned = weights[firsts] - self.totals - self.kinds
         in_parent = np.zeros_like(counts)
         for length in range(2, order + 2):
             level = runs >> 8 * length == 1
@@ -69,10 +72,10 @@ class ContextTree:
             run = _suffix(runs[pending], length)
             node, has_context = _find(self.contexts, run >> 8)
             leaf, has_byte = _find(self.runs, run)
-            kinds = self.kinds[node] - excluded_kinds
-            total = self.totals[node] - excluded_count + kinds
-            chosen = np.where(has_byte, self.counts[leaf], kinds)
-            coded = has_context & (kinds > 0)
+            escapes = self.kinds[node] - excluded_kinds + self.pruned[node]
+            total = self.totals[node] - excluded_count + escapes
+            chosen = np.where(has_byte, self.counts[leaf], escapes)
+            coded = has_context & (escapes > 0)
             bits[pending[coded]] += np.log2(total[coded] / chosen[coded])
             pending, node, has_context = pending[~has_byte], node[~has_byte], has_context[~has_byte]
             excluded_count = has_context * self.ruled_out[node]
@@ -181,17 +184,24 @@ def fit_language_model(
         order: The longest context in bytes, from 0 to 6.
         max_nodes: The size of the model, shared equally by the languages. A tree that would
             outgrow its share loses its rarest runs, and escapes to shorter contexts for them.
+            Totals and escape counts are taken before that, so a byte whose longest run is kept
+            has its exact code length.
     """
     if not 0 <= order < _PADDING:
         raise ValueError(f"order must be from 0 to {_PADDING - 1}")
     examples = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     counts = materialize(_run_counts(examples, order))
     n_languages = counts.select("lang").distinct().count()
-    nodes = _most_frequent(counts, max_nodes // max(n_languages, 1)).toArrow().sort_by("run")
+    counts = counts.withColumn("context", F.shiftright("run", 8))
+    weights = counts.groupBy("lang", "context").agg(F.sum(F.col("n") + 1).alias("weight"))
+    kept = _most_frequent(counts, max_nodes // max(n_languages, 1))
+    nodes = kept.join(weights.hint("merge"), ["lang", "context"]).drop("context")
+    nodes = nodes.toArrow().sort_by("run")
     trees = {}
     for language in sorted(pc.unique(nodes["lang"]).to_pylist()):
         own = nodes.filter(pc.field("lang") == language)
-        trees[language] = ContextTree(own["run"].to_numpy(), own["n"].to_numpy(), order)
+        columns = (own[name].to_numpy() for name in ("run", "n", "weight"))
+        trees[language] = ContextTree(*columns, order)
     return LanguageModel(trees, order)
 
 

@@ -71,6 +71,14 @@ def test_a_pruned_tree_still_gives_a_distribution(spark):
             assert np.exp2(-tree.bits(runs)).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_code_lengths_of_kept_runs_exact(spark):
+    examples = [("en", "abc " * 50 + "abd abe abf abg")]
+    whole, pruned = (fit(spark, examples, order=2, max_nodes=n).trees["en"] for n in (1000, 12))
+    longest = pruned.runs[pruned.runs >> 24 == 1]
+    assert len(longest) == 4 and len(pruned.runs) < len(whole.runs)
+    assert pruned.bits(longest) == pytest.approx(whole.bits(longest))
+
+
 def test_odd_texts_get_a_defined_answer(spark, model):
     turning = "the cats sat " * 100 + "die Katze schläft " * 50_000
     docs = with_clutter(documents(spark, [*ODD_TEXTS, turning]), "score", "lang_pred")

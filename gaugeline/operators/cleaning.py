@@ -12,14 +12,21 @@ from gaugeline.functions.times import (
     MILLISECOND,
     Time,
     duration,
+    epoch_micros,
     from_epoch_seconds,
     instant,
+    micros,
     millis_between,
     shift,
+    watermark_behind,
 )
 from gaugeline.model import LATENESS, RAW_FIELDS, READING_KEY
 from gaugeline.operators.quality import DEFAULT_RULES, GUARD, Rule, drop_invalid, fails_any
 
+# A watermark starts at 1970 exactly, which would make a clock reset to zero late from the outset.
+# So a stream's state runs this far ahead of the event time.
+_STATE_LEAD = MILLISECOND
+
 
 @dataclass(frozen=True)
 class CleaningPolicy:
@@ -41,6 +48,11 @@ class CleaningPolicy:
         """Whether a typed delivery passes every guard rule."""
         return ~fails_any(rule for rule in self.rules if rule.action == GUARD)
 
+    @property
+    def has_guards(self) -> bool:
+        """Whether any rule is a guard."""
+        return any(rule.action == GUARD for rule in self.rules)
+
 
 ON_PROCESSING = CleaningPolicy()
 
@@ -123,23 +135,57 @@ def deduplicate(
     )
 
 
-def distinct_deliveries(deliveries: DataFrame, policy: CleaningPolicy) -> DataFrame:
+def settled_times(backlog: DataFrame, policy: CleaningPolicy, watermark: int = 0) -> range:
+    """The event microseconds that a stream at ``watermark`` opens and closes with one batch.
+
+    They are newer than all that it has seen, so none is late or remembered. Once the batch that
+    holds ``backlog`` is over they are all late, so none needs remembering either.
+    """
+    admitted = normalize_types(backlog).where(policy.admits())
+    mark = epoch_micros(watermark_behind(F.max("event_time"), policy.lateness))
+    return range(watermark + micros(policy.lateness), admitted.agg(mark).first()[0] or 0)
+
+
+def distinct_deliveries(
+    deliveries: DataFrame, policy: CleaningPolicy, settled: range | None = None, watermark: int = 0
+) -> DataFrame:
     """What the rules of a stream test: the first delivery per device and time that is not late.
 
     Nulls count as equal, so the state keeps one key per device for its deliveries without a time.
     Deliveries that fail a guard come out one by one, and touch neither state nor watermark.
+
+    Args:
+        deliveries: A stream of raw rows.
+        policy: Order of deliveries, guards and lateness.
+        settled: The :func:`settled_times` of the run's only batch. Their deliveries pass by the
+            state, and the sink picks among them with :func:`first_deliveries`. A stream that was
+            begun with a range, even an empty one, must be resumed with one, and no other may be.
+        watermark: Where the stream stopped, in epoch microseconds.
     """
-    rows = normalize_types(deliveries)
-    # A watermark starts at 1970 exactly, which would make a clock reset to zero late from the
-    # outset. So the state runs a millisecond ahead of the event time.
-    admitted = rows.where(policy.admits()).withColumn("_time", shift("event_time", MILLISECOND))
+    rows, time, tracked = normalize_types(deliveries), epoch_micros("event_time"), policy.admits()
+    if settled:
+        tracked &= time.isNull() | ~time.between(settled.start, settled.stop - 1)
+    admitted = rows.where(tracked).withColumn("_time", shift("event_time", _STATE_LEAD))
+    if watermark:
+        # Spark drops late rows one batch after its watermark has moved, and trusts the state until
+        # then. The settled times of the last run are not in it.
+        admitted = admitted.where(time.isNull() | (epoch_micros("_time") > watermark))
     admitted = bound_lateness(admitted, policy.lateness, "_time")
     firsts = deduplicate(admitted, ("_time", "device_id"), policy.first_by).drop("_time")
-    if any(rule.action == GUARD for rule in policy.rules):
-        return firsts.unionByName(rows.where(~policy.admits()))
+    if policy.has_guards or settled is not None:
+        return firsts.unionByName(rows.where(~tracked))
     return firsts
 
 
+def first_deliveries(batch: DataFrame, policy: CleaningPolicy) -> DataFrame:
+    """A micro-batch of :func:`distinct_deliveries`, less the repeats among its settled times."""
+    if not policy.has_guards:
+        return deduplicate(batch, READING_KEY, policy.first_by)
+    # Guarded deliveries stay apart. They come straight from files, so a retry numbers them alike.
+    apart = batch.withColumn("_apart", F.when(~policy.admits(), F.monotonically_increasing_id()))
+    return deduplicate(apart, (*READING_KEY, "_apart"), policy.first_by).drop("_apart")
+
+
 def as_readings(tested: DataFrame, policy: CleaningPolicy, keep: Sequence[str] = ()) -> DataFrame:
     """The de-duplicated deliveries that no rule drops, stamped with ingestion time and lag."""
     fields = [name for name in RAW_FIELDS if name in tested.columns]

@@ -293,6 +293,11 @@ class AppendTable(GrowingTable):
         reader = self.spark.readStream.schema(self.schema).options(**(ANY_AGE | options))
         return reader.parquet(f"{self._data().path}/{{{unread}}}", recursiveFileLookup=True)
 
+    def unread(self, checkpoint: Folder) -> DataFrame:
+        """The rows appended after the newest that the query with this checkpoint has taken."""
+        hour, number = self._last_taken(checkpoint) or (0, -1)
+        return self.read_from(hour, number + 1).drop(APPEND_HOUR)
+
     def has(self, label: str) -> bool:
         """Whether rows were appended under ``label``."""
         return self._find(label) is not None

@@ -27,11 +27,14 @@ from gaugeline.operators.cleaning import (
     bound_lateness,
     clean_readings,
     distinct_deliveries,
+    first_deliveries,
+    settled_times,
 )
 from gaugeline.operators.metrics import side_by_side, with_event_date
 from gaugeline.operators.rollup import SERIES_KEY, window_rollup
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace
+from gaugeline.streaming.progress import Progress, backlog, saved_progress
 from gaugeline.streaming.rule_counts import counting, rule_count_table
 from gaugeline.streaming.sinks import (
     append_once,
@@ -122,14 +125,20 @@ class Layers:
 
     def start_clean(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new raw rows into the clean table, and count how they fare under its rules."""
-        policy = self.settings.cleaning
+        policy, progress = self.settings.cleaning, saved_progress(self.clean)
+        settled = self._settled_times(progress, every)
 
         def store(tested: DataFrame, label: str) -> None:
             append_once(self.clean, as_readings(tested, policy), label)
 
+        store_and_count = counting(store, policy.rules, self.rule_counts)
+
+        def write(batch: DataFrame, label: str) -> None:
+            store_and_count(first_deliveries(batch, policy) if settled else batch, label)
+
         deliveries = follow(self.raw, self.clean, **self.settings.raw_options)
-        write = counting(store, policy.rules, self.rule_counts)
-        return for_each_batch(distinct_deliveries(deliveries, policy), self.clean, write, every)
+        distinct = distinct_deliveries(deliveries, policy, settled, progress.watermark)
+        return for_each_batch(distinct, self.clean, write, every)
 
     def start_rollup(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new clean rows into the rollup table."""
@@ -233,3 +242,12 @@ class Layers:
             (self.rollup.read(), {"n_windows": rows, "n_rolled_up": F.sum("n_readings")}),
             (self.anomalies.read(), {"n_anomalies": rows}),
         )
+
+    def _settled_times(self, progress: Progress, every: timedelta | None) -> range | None:
+        """The event times that need no state in this run; None if its plan has no way past it."""
+        policy = self.settings.cleaning
+        if progress.n_branches == 1:
+            return None
+        is_one_batch = every is None and not self.settings.raw_options
+        waiting = backlog(self.raw, self.clean, progress) if is_one_batch else None
+        return range(0) if waiting is None else settled_times(waiting, policy, progress.watermark)

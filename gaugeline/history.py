@@ -28,6 +28,7 @@ from gaugeline.operators.backfill import KEPT, latest_uploads, overlay_uploads
 from gaugeline.operators.metrics import with_event_date
 from gaugeline.operators.reports import latency_counts
 from gaugeline.operators.rollup import ROLLUP_KEY, window_rollup
+from gaugeline.operators.sieve import sift
 from gaugeline.parallel import in_parallel
 from gaugeline.snapshot import Snapshot
 from gaugeline.sources.scratch import materialize
@@ -110,12 +111,16 @@ class RollupHistory:
         stored = self._readings.read(dates).drop("origin")
         reading, group = list(READING_KEY), list(ROLLUP_KEY)
 
-        def with_uploads(how: str) -> DataFrame:
-            rows = stored.join(uploads, reading, how).unionByName(uploads)
+        def in_minutes(rows: DataFrame) -> DataFrame:
             return rows.withColumn("window_start", floor_time("event_time", MINUTE))
 
-        changed = materialize(with_uploads("left_semi").select(*group).distinct())
-        redone = self._roll_up(with_uploads("left_anti").join(changed, group, "left_semi"))
+        def with_uploads(how: str, wanted: DataFrame, keys: list[str]) -> DataFrame:
+            concerned = sift(in_minutes(stored), wanted, keys)
+            return concerned.join(uploads, reading, how).unionByName(in_minutes(uploads))
+
+        changed = materialize(with_uploads("left_semi", uploads, reading).select(*group).distinct())
+        merged = with_uploads("left_anti", changed, group)
+        redone = self._roll_up(merged).join(changed, group, "left_semi")
         untouched = self.table.read(dates).join(changed, group, "left_anti")
         self.table.replace(untouched.unionByName(redone))
 

@@ -29,6 +29,12 @@ _ON_A_CLUSTER = {
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Until its next snapshot, a partition holds all writes in native memory, forgotten keys
+    # included, and a restart replays them. Small buffers and frequent snapshots bound both.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "2",
+    # Counting the keys for the progress report costs a lookup with every write and delete.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _ON_ONE_MACHINE = {

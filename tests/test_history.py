@@ -3,9 +3,10 @@
 import pytest
 
 from gaugeline.history import LayerHistory, ReadingHistory, RollupHistory
-from gaugeline.model import EVENT_DATE
+from gaugeline.model import EVENT_DATE, READING_KEY
 from gaugeline.operators import reports
 from gaugeline.operators.rollup import window_rollup
+from gaugeline.operators.sieve import sift
 from gaugeline.plans import maintenance_sql
 from gaugeline.plans.inputs import AS_OF, CUT, loads, readings
 from gaugeline.plans.layers import RECORDED, empty_raw_table
@@ -71,6 +72,31 @@ def test_a_backfill_leaves_other_dates_and_deletes_emptied_groups(spark, two_day
     assert_rows(rollup.table.read().drop(EVENT_DATE), tuples(window_rollup(history.table.read())))
 
 
+def test_a_repair_joins_only_the_readings_of_changed_groups(spark, namespace, monkeypatch):
+    clean = cleaned(spark, [delivery("d", second, 1.0) for second in range(0, 600, 30)])
+    history = ReadingHistory(namespace, like=clean)
+    history.load(clean)
+    rollup = RollupHistory(namespace, history)
+    rollup.rebuild()
+    join, joined = type(clean).join, []
+
+    def count_and_join(rows, other, on, how):
+        if isinstance(on, list) and on == list(READING_KEY):
+            joined.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(clean), "join", count_and_join)
+    rollup.repair(upload(spark, "d", 30, 7.0))
+    assert joined == [1, 2]
+    assert_rows(rollup.table.read().select("avg_value"), [(4.0,)] + [(1.0,)] * 9)
+
+
+@pytest.mark.parametrize("words", [1, 50, 2**20])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, words):
+    sifted = sift(spark.range(3000), spark.range(0, 3000, 3), ["id"], words)
+    assert sorted(tuples(sifted.where("id % 3 = 0"))) == [(n,) for n in range(0, 3000, 3)]
+
+
 def test_compaction_does_not_undo_a_correction(spark, two_days):
     clean, history, _ = two_days
     history.merge_backfill(upload(spark, "d", 30, 7.0))

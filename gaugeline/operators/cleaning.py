@@ -147,7 +147,10 @@ def settled_times(backlog: DataFrame, policy: CleaningPolicy, watermark: int = 0
 
 
 def distinct_deliveries(
-    deliveries: DataFrame, policy: CleaningPolicy, settled: range | None = None, watermark: int = 0
+    deliveries: DataFrame,
+    policy: CleaningPolicy,
+    settled: range | DataFrame | None = None,
+    watermark: int = 0,
 ) -> DataFrame:
     """What the rules of a stream test: the first delivery per device and time that is not late.
 
@@ -158,14 +161,22 @@ def distinct_deliveries(
         deliveries: A stream of raw rows.
         policy: Order of deliveries, guards and lateness.
         settled: The :func:`settled_times` of the run's only batch. Their deliveries pass by the
-            state, and the sink picks among them with :func:`first_deliveries`. A stream that was
-            begun with a range, even an empty one, must be resumed with one, and no other may be.
+            state, and the sink picks among them with :func:`first_deliveries`. A run of many
+            batches gives one row that changes with them: the end of all earlier settled times, and
+            the start and end of the present ones. A stream that was begun with settled times, even
+            empty ones, must be resumed with some, and no other may be.
         watermark: Where the stream stopped, in epoch microseconds.
     """
     rows, time, tracked = normalize_types(deliveries), epoch_micros("event_time"), policy.admits()
-    if settled:
+    bounds = settled.columns if isinstance(settled, DataFrame) else []
+    if bounds:
+        late_before, start, stop = map(F.col, bounds)
+        rows = rows.crossJoin(settled).where(~tracked | time.isNull() | (time >= late_before))
+        tracked &= time.isNull() | ~time.between(start, stop - 1)
+    elif settled:
         tracked &= time.isNull() | ~time.between(settled.start, settled.stop - 1)
-    admitted = rows.where(tracked).withColumn("_time", shift("event_time", _STATE_LEAD))
+    admitted, untracked = (rows.where(part).drop(*bounds) for part in (tracked, ~tracked))
+    admitted = admitted.withColumn("_time", shift("event_time", _STATE_LEAD))
     if watermark:
         # Spark drops late rows one batch after its watermark has moved, and trusts the state until
         # then. The settled times of the last run are not in it.
@@ -173,7 +184,7 @@ def distinct_deliveries(
     admitted = bound_lateness(admitted, policy.lateness, "_time")
     firsts = deduplicate(admitted, ("_time", "device_id"), policy.first_by).drop("_time")
     if policy.has_guards or settled is not None:
-        return firsts.unionByName(rows.where(~tracked))
+        return firsts.unionByName(untracked)
     return firsts
 
 

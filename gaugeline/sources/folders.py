@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,15 @@ class Folder:
         """How many entries match a glob."""
         return len(self._entries(pattern))
 
+    def size(self) -> int:
+        """How many bytes lie at this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._files.open((self / name)._location)) as file:
+            return file.readAllBytes().decode()
+
     def _entries(self, pattern: str) -> Sequence:
         matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return self._files.listStatus(self._location, matching) if self.exists() else []
@@ -58,6 +68,11 @@ class OwnFolder(Folder):
         self._parent = parent
         self.make()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a small file in the folder."""
+        with closing(self._files.create((self / name)._location, True)) as file:
+            file.write(text.encode())
+
     def publish(self, name: str) -> None:
         """Show the whole content at once, by renaming the folder to ``name``."""
         target = self._parent / name

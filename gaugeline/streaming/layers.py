@@ -34,11 +34,13 @@ from gaugeline.operators.metrics import side_by_side, with_event_date
 from gaugeline.operators.rollup import SERIES_KEY, window_rollup
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace
+from gaugeline.streaming.bursts import Bursts
 from gaugeline.streaming.progress import Progress, backlog, saved_progress
 from gaugeline.streaming.rule_counts import counting, rule_count_table
 from gaugeline.streaming.sinks import (
     append_once,
     append_stream,
+    batch_id_of,
     feeding,
     finish,
     follow,
@@ -67,12 +69,15 @@ class LayerSettings:
         limits: Upper limit per sensor type.
         window: Length of a rollup window.
         raw_options: Options of the raw file stream, such as ``maxBytesPerTrigger``.
+        burst_bytes: From this size on, a micro-batch of a running stream is first scanned for the
+            keys that need not be remembered. For a smaller one that costs more than it saves.
     """
 
     cleaning: CleaningPolicy = ON_PROCESSING
     limits: Limits = field(default_factory=lambda: UPPER_LIMITS)
     window: timedelta = MINUTE
     raw_options: Mapping[str, str] = field(default_factory=dict)
+    burst_bytes: int = 2**21
 
 
 def stream_rollup(
@@ -126,7 +131,7 @@ class Layers:
     def start_clean(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new raw rows into the clean table, and count how they fare under its rules."""
         policy, progress = self.settings.cleaning, saved_progress(self.clean)
-        settled = self._settled_times(progress, every)
+        settled, bursts = self._settled_times(progress, every), self._bursts(progress, every)
 
         def store(tested: DataFrame, label: str) -> None:
             append_once(self.clean, as_readings(tested, policy), label)
@@ -134,10 +139,12 @@ class Layers:
         store_and_count = counting(store, policy.rules, self.rule_counts)
 
         def write(batch: DataFrame, label: str) -> None:
-            store_and_count(first_deliveries(batch, policy) if settled else batch, label)
+            has_repeats = bursts.settle(batch_id_of(label)) if bursts else settled
+            store_and_count(first_deliveries(batch, policy) if has_repeats else batch, label)
 
         deliveries = follow(self.raw, self.clean, **self.settings.raw_options)
-        distinct = distinct_deliveries(deliveries, policy, settled, progress.watermark)
+        bounds = bursts.bounds() if bursts else settled
+        distinct = distinct_deliveries(deliveries, policy, bounds, progress.watermark)
         return for_each_batch(distinct, self.clean, write, every)
 
     def start_rollup(self, every: timedelta | None = None) -> StreamingQuery:
@@ -251,3 +258,11 @@ class Layers:
         is_one_batch = every is None and not self.settings.raw_options
         waiting = backlog(self.raw, self.clean, progress) if is_one_batch else None
         return range(0) if waiting is None else settled_times(waiting, policy, progress.watermark)
+
+    def _bursts(self, progress: Progress, every: timedelta | None) -> Bursts | None:
+        """What finds the settled times batch by batch, if the stream runs on over whole appends."""
+        settings = self.settings
+        takes_whole_appends = isinstance(self.raw, AppendTable) and not settings.raw_options
+        if every is None or progress.n_branches == 1 or not takes_whole_appends:
+            return None
+        return Bursts(self.raw, self.clean, settings.cleaning, settings.burst_bytes)

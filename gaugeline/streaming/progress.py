@@ -1,7 +1,8 @@
-"""Where a stopped stream stands, and which rows it will meet first when it is resumed."""
+"""Where a stream stands, and which rows its present or next batch holds."""
 
 import json
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -33,8 +34,7 @@ def saved_progress(table: Table) -> Progress:
         batch = max((checkpoint / log).names("[0-9]*"), key=int, default=None)
         if batch is None:
             return None, []
-        text = table.spark.read.text(f"{checkpoint.path}/{log}/{batch}", wholetext=True)
-        return batch, text.first()[0].splitlines()[1:]
+        return batch, (checkpoint / log).read_text(batch).splitlines()[1:]
 
     (begun, offsets), (finished, commit) = last_entry("offsets"), last_entry("commits")
     watermark_ms = json.loads(commit[0])["nextBatchWatermarkMs"] if commit else 0
@@ -51,3 +51,20 @@ def backlog(source: Source, table: Table, progress: Progress) -> DataFrame | Non
     if isinstance(source, AppendTable):
         return source.unread(table.checkpoint)
     return source.read() if isinstance(source, ParquetSource) and not progress.n_branches else None
+
+
+def files_in_batch(table: Table, batch_id: int) -> list[str]:
+    """The files that the first branch of the stream into ``table`` takes in a begun batch."""
+    offsets, log = table.checkpoint / "offsets", table.checkpoint / "sources/0"
+
+    def last_listing(batch: int) -> int:
+        offset = offsets.read_text(str(batch)).splitlines()[2] if batch >= 0 else "-"
+        return -1 if offset == "-" else json.loads(offset)["logOffset"]
+
+    listings = range(last_listing(batch_id - 1) + 1, last_listing(batch_id) + 1)
+    if not listings:
+        return []
+    paths = [f"{log.path}/{name}" for n in listings for name in log.names(f"{{{n},{n}.compact}}")]
+    entries = table.spark.read.json(paths, "path string, batchId long")
+    taken = entries.where(entries.batchId.isin(*listings)).collect()
+    return sorted({unquote(entry.path) for entry in taken})

@@ -88,6 +88,11 @@ def for_each_batch(
         return _writer(rows, table, every).outputMode("update").foreachBatch(write_batch).start()
 
 
+def batch_id_of(label: str) -> int:
+    """The number of the micro-batch that :func:`for_each_batch` gave this label."""
+    return int(label.rpartition(".")[2])
+
+
 def batches_of(
     source: Source,
     prepare: Callable[[DataFrame], DataFrame],

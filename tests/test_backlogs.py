@@ -4,13 +4,18 @@ from dataclasses import replace
 
 import pytest
 
+from gaugeline.functions.times import MILLISECOND
 from gaugeline.operators.cleaning import ON_ARRIVAL, as_readings, distinct_deliveries
+from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD
 from gaugeline.plans.layers import RECORDED, empty_raw_table
 from gaugeline.streaming.layers import Layers
-from gaugeline.streaming.sinks import finish, for_each_batch
+from gaugeline.streaming.sinks import catch_up, finish, for_each_batch
 from tests.compare import assert_rows, tuples
+from tests.crashes import lose_last_commit
 from tests.rows import at, delivery, frame
 
+ALL_BURSTS = replace(RECORDED, burst_bytes=0)
+
 
 @pytest.fixture
 def raw(spark, namespace):
@@ -27,7 +32,9 @@ def keys_stored(monkeypatch):
         return runs[-1]
 
     monkeypatch.setattr(Layers, "start_clean", start_and_note)
-    return lambda: sum(batch.stateOperators[0].numRowsUpdated for batch in runs[-1].recentProgress)
+    return lambda: sum(
+        state.numRowsUpdated for batch in runs[-1].recentProgress for state in batch.stateOperators
+    )
 
 
 def ten_readings(start=0):
@@ -103,3 +110,37 @@ def test_a_stream_begun_with_all_keys_in_its_state_is_resumed(spark, namespace,
     raw.append(frame(spark, ten_readings(900)))
     layers.drain_clean()
     assert_first_deliveries(layers, range(0, 1900, 100))
+
+
+def test_a_running_stream_remembers_only_the_newest_keys(spark, namespace, raw, keys_stored):
+    layers = Layers(namespace, raw, ALL_BURSTS)
+    query = layers.start_clean(50 * MILLISECOND)
+    for start in (0, 900):
+        raw.append(frame(spark, ten_readings(start)), f"load {start}")
+        catch_up(query)
+    assert keys_stored() == 2 + 3
+    assert_first_deliveries(layers, range(0, 1900, 100))
+    assert ("known_sensor_type", "warn", 19, 0) in tuples(layers.rule_counts.read())
+
+
+def test_bursts_in_a_row_and_their_replay_double_nothing(spark, namespace, raw):
+    policy = replace(ON_ARRIVAL, rules=[*DEFAULT_RULES, NOT_AHEAD])
+    layers = Layers(namespace, raw, replace(ALL_BURSTS, cleaning=policy))
+    edges = [delivery("d", second, 70.0) for second in (779, 780, 781)]
+    invalid = [delivery("fast", 450, arrived=0), delivery("d", None, arrived=0)]
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    try:
+        query = layers.start_clean(50 * MILLISECOND)
+        for start in (0, 500):
+            raw.append(frame(spark, ten_readings(start) + edges + invalid))
+            catch_up(query)
+        query.stop()
+        lose_last_commit(layers.clean.checkpoint.path)
+        raw.append(frame(spark, ten_readings(1000)))
+        catch_up(layers.start_clean(50 * MILLISECOND))
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    assert_first_deliveries(layers, [*range(0, 2000, 100), 779, 780, 781])
+    counts = tuples(layers.rule_counts.read())
+    assert ("clock_not_ahead", "guard", 24, 2) in counts
+    assert ("event_time_not_null", "drop", 25, 1) in counts

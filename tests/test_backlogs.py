@@ -7,12 +7,14 @@ import pytest
 from gaugeline.functions.times import MILLISECOND
 from gaugeline.operators.cleaning import ON_ARRIVAL, as_readings, distinct_deliveries
 from gaugeline.operators.quality import DEFAULT_RULES, NOT_AHEAD
+from gaugeline.plans import layers as jobs
+from gaugeline.plans import layers_sql
 from gaugeline.plans.layers import RECORDED, empty_raw_table
 from gaugeline.streaming.layers import Layers
 from gaugeline.streaming.sinks import catch_up, finish, for_each_batch
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.crashes import lose_last_commit
-from tests.rows import at, delivery, frame
+from tests.rows import at, delivery, frame, write_folder
 
 ALL_BURSTS = replace(RECORDED, burst_bytes=0)
 
@@ -144,3 +146,15 @@ def test_bursts_in_a_row_and_their_replay_double_nothing(spark, namespace, raw):
     counts = tuples(layers.rule_counts.read())
     assert ("clock_not_ahead", "guard", 24, 2) in counts
     assert ("event_time_not_null", "drop", 25, 1) in counts
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.clean_readings_stream,
+    ],
+)
+def test_jobs_remember_only_the_newest_keys_of_their_last_load(spark, tmp_path, keys_stored, job):
+    folder = write_folder(tmp_path, raw_readings=ten_readings(-2200) + ten_readings(100))
+    assert_matches_sql(job(spark, folder), getattr(layers_sql, job.__name__.upper()), folder)
+    assert keys_stored() == 2

@@ -12,6 +12,7 @@ from gaugeline.plans import layers_sql
 from gaugeline.plans.layers import RECORDED, empty_raw_table
 from gaugeline.streaming.layers import Layers
 from gaugeline.streaming.sinks import catch_up, finish, for_each_batch
+from gaugeline.streaming.visibility import FlushTimer
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.crashes import lose_last_commit
 from tests.rows import at, delivery, frame, write_folder
@@ -158,3 +159,13 @@ def test_jobs_remember_only_the_newest_keys_of_their_last_load(spark, tmp_path,
     folder = write_folder(tmp_path, raw_readings=ten_readings(-2200) + ten_readings(100))
     assert_matches_sql(job(spark, folder), getattr(layers_sql, job.__name__.upper()), folder)
     assert keys_stored() == 2
+
+
+def test_a_large_flush_reaches_all_layers_past_the_state(spark, namespace, raw, keys_stored):
+    layers = Layers(namespace, raw, replace(ALL_BURSTS, limits={"temperature": 65.0}))
+    with layers.running(50 * MILLISECOND) as queries:
+        timer = FlushTimer(layers, queries)
+        timer.flush(frame(spark, ten_readings()))
+    added = timer.report().select("n_raw", "n_clean", "n_windows", "n_anomalies")
+    assert_rows(added, [(20, 10, 8, 10)])
+    assert keys_stored() == 2

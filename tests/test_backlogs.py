@@ -156,6 +156,7 @@ def test_bursts_in_a_row_and_their_replay_double_nothing(spark, namespace, raw):
         jobs.expire_old_readings,
         jobs.run_with_stored_settings,
         jobs.reset_and_reload,
+        jobs.resume_rollup_after_stop,
     ],
 )
 def test_jobs_remember_only_the_newest_keys_of_their_last_load(spark, tmp_path, keys_stored, job):

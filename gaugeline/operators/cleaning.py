@@ -22,6 +22,7 @@ from gaugeline.functions.times import (
 )
 from gaugeline.model import LATENESS, RAW_FIELDS, READING_KEY
 from gaugeline.operators.quality import DEFAULT_RULES, GUARD, Rule, drop_invalid, fails_any
+from gaugeline.operators.stretches import TASK, Stretches, fitting_stretches
 
 # A watermark starts at 1970 exactly, which would make a clock reset to zero late from the outset.
 # So a stream's state runs this far ahead of the event time.
@@ -188,13 +189,25 @@ def distinct_deliveries(
     return firsts
 
 
-def first_deliveries(batch: DataFrame, policy: CleaningPolicy) -> DataFrame:
+def _deduplicate_along(
+    stretches: Stretches | None, rows: DataFrame, keys: Sequence[str], first_by: Sequence[str]
+) -> DataFrame:
+    """:func:`deduplicate` by keys that include the event time, stretch by stretch if given any."""
+    if stretches is None:
+        return deduplicate(rows, keys, first_by)
+    return deduplicate(stretches.deal(rows), (*keys, TASK), first_by).drop(TASK)
+
+
+def first_deliveries(
+    batch: DataFrame, policy: CleaningPolicy, stretches: Stretches | None = None
+) -> DataFrame:
     """A micro-batch of :func:`distinct_deliveries`, less the repeats among its settled times."""
     if not policy.has_guards:
-        return deduplicate(batch, READING_KEY, policy.first_by)
+        return _deduplicate_along(stretches, batch, READING_KEY, policy.first_by)
     # Guarded deliveries stay apart. They come straight from files, so a retry numbers them alike.
     apart = batch.withColumn("_apart", F.when(~policy.admits(), F.monotonically_increasing_id()))
-    return deduplicate(apart, (*READING_KEY, "_apart"), policy.first_by).drop("_apart")
+    keys = (*READING_KEY, "_apart")
+    return _deduplicate_along(stretches, apart, keys, policy.first_by).drop("_apart")
 
 
 def as_readings(tested: DataFrame, policy: CleaningPolicy, keep: Sequence[str] = ()) -> DataFrame:
@@ -209,6 +222,7 @@ def clean_readings(
     policy: CleaningPolicy = ON_PROCESSING,
     keep: Sequence[str] = (),
     only: Column | None = None,
+    by_time: bool = False,
 ) -> DataFrame:
     """One valid reading per device and event time, with its ingestion time and lag.
 
@@ -219,12 +233,16 @@ def clean_readings(
         policy: Clock, order of deliveries, rules and lateness.
         keep: Further columns of the winning delivery to pass on.
         only: A condition on the typed ``event_time`` that selects the readings wanted.
+        by_time: Whether a large batch comes out in stretches of time, which suits a stored table.
+            The event times are scanned for that at once.
     """
     wanted = F.lit(True) if only is None else only
     if deliveries.isStreaming:
         return as_readings(distinct_deliveries(deliveries, policy).where(wanted), policy, keep)
     rows = normalize_types(deliveries).where(policy.admits() & wanted)
-    return as_readings(deduplicate(rows, READING_KEY, policy.first_by), policy, keep)
+    stretches = fitting_stretches(rows) if by_time else None
+    firsts = _deduplicate_along(stretches, rows, READING_KEY, policy.first_by)
+    return as_readings(firsts, policy, keep)
 
 
 def newest_per_device(readings: DataFrame) -> DataFrame:

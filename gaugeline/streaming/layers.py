@@ -28,10 +28,12 @@ from gaugeline.operators.cleaning import (
     clean_readings,
     distinct_deliveries,
     first_deliveries,
+    normalize_types,
     settled_times,
 )
 from gaugeline.operators.metrics import side_by_side, with_event_date
 from gaugeline.operators.rollup import SERIES_KEY, window_rollup
+from gaugeline.operators.stretches import Stretches, fitting_stretches
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace
 from gaugeline.streaming.bursts import Bursts
@@ -131,7 +133,8 @@ class Layers:
     def start_clean(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new raw rows into the clean table, and count how they fare under its rules."""
         policy, progress = self.settings.cleaning, saved_progress(self.clean)
-        settled, bursts = self._settled_times(progress, every), self._bursts(progress, every)
+        settled, stretches = self._settle_backlog(progress, every)
+        bursts = self._bursts(progress, every)
 
         def store(tested: DataFrame, label: str) -> None:
             append_once(self.clean, as_readings(tested, policy), label)
@@ -139,8 +142,8 @@ class Layers:
         store_and_count = counting(store, policy.rules, self.rule_counts)
 
         def write(batch: DataFrame, label: str) -> None:
-            has_repeats = bursts.settle(batch_id_of(label)) if bursts else settled
-            store_and_count(first_deliveries(batch, policy) if has_repeats else batch, label)
+            times = bursts.settle(batch_id_of(label)) if bursts else settled
+            store_and_count(first_deliveries(batch, policy, stretches) if times else batch, label)
 
         deliveries = follow(self.raw, self.clean, **self.settings.raw_options)
         bounds = bursts.bounds() if bursts else settled
@@ -250,14 +253,21 @@ class Layers:
             (self.anomalies.read(), {"n_anomalies": rows}),
         )
 
-    def _settled_times(self, progress: Progress, every: timedelta | None) -> range | None:
-        """The event times that need no state in this run; None if its plan has no way past it."""
-        policy = self.settings.cleaning
+    def _settle_backlog(
+        self, progress: Progress, every: timedelta | None
+    ) -> tuple[range | None, Stretches | None]:
+        """The event times that need no state in this run, and how to deal out their rows.
+
+        The times are None if the stream's plan has no way past the state.
+        """
         if progress.n_branches == 1:
-            return None
+            return None, None
         is_one_batch = every is None and not self.settings.raw_options
         waiting = backlog(self.raw, self.clean, progress) if is_one_batch else None
-        return range(0) if waiting is None else settled_times(waiting, policy, progress.watermark)
+        if waiting is None:
+            return range(0), None
+        settled = settled_times(waiting, self.settings.cleaning, progress.watermark)
+        return settled, fitting_stretches(normalize_types(waiting)) if settled else None
 
     def _bursts(self, progress: Progress, every: timedelta | None) -> Bursts | None:
         """What finds the settled times batch by batch, if the stream runs on over whole appends."""

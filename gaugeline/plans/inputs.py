@@ -36,6 +36,7 @@ def readings(
     through: str = "status",
     since: datetime | None = None,
     until: datetime | None = None,
+    by_time: bool = False,
 ) -> DataFrame:
     """The clean readings, with their arrival as ingestion time.
 
@@ -49,6 +50,7 @@ def readings(
             agree on all earlier ones, and are not read.
         since: The earliest event time wanted.
         until: The first event time no longer wanted.
+        by_time: Whether many readings come out in stretches of time, which suits a stored table.
     """
     fields = RAW_FIELDS[: RAW_FIELDS.index(through) + 1]
     raw = read_input(spark, data_dir, "raw_readings").select(*fields, "event_time", "arrived_at")
@@ -58,7 +60,7 @@ def readings(
         raw, wanted = raw.where(time >= since.timestamp() - 1), wanted & (time >= since)
     if until:
         raw, wanted = raw.where(time < until.timestamp() + 1), wanted & (time < until)
-    return clean_readings(raw, ON_ARRIVAL, only=wanted)
+    return clean_readings(raw, ON_ARRIVAL, only=wanted, by_time=by_time)
 
 
 def ingestions_since(spark: SparkSession, data_dir: str, start: datetime) -> DataFrame:

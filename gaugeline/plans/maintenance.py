@@ -22,7 +22,7 @@ from gaugeline.streaming.layers import clean_table
 
 
 def _stored_history(namespace: Namespace, data_dir: str) -> ReadingHistory:
-    clean = readings(namespace.spark, data_dir)
+    clean = readings(namespace.spark, data_dir, by_time=True)
     history = ReadingHistory(namespace, like=clean)
     history.load(clean)
     return history
@@ -46,7 +46,7 @@ def rollup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What the layers and the trend chart hold per site and type, before and after the uploads."""
-    namespace, clean = Namespace.scratch(spark), readings(spark, data_dir)
+    namespace, clean = Namespace.scratch(spark), readings(spark, data_dir, by_time=True)
     history, dashboard = History(namespace, like=clean), Dashboard(namespace)
 
     def refresh_and_count(phase: str) -> DataFrame:

@@ -73,3 +73,9 @@ def test_a_fleet_that_reports_in_step_is_split(spark, time):
 def test_a_flood_of_one_reading_is_left_to_be_reduced_before_the_shuffle(spark):
     rows = frame(spark, twice(range(40)) + twice([20] * 20))
     assert stretches.fitting_stretches(normalize_types(rows)) is None
+
+
+def test_a_repaired_history_is_stored_in_bounded_tasks(namespace, run_job):
+    uploads = [("d", "south", "temperature", 7.0, None, None, at(s), at(5000)) for s in (90, 100)]
+    run_job(maintenance.rollup_repair, maintenance_sql.ROLLUP_REPAIR, backfill_readings=uploads)
+    assert_in_stretches(namespace, "reading_history")

@@ -9,7 +9,8 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from gaugeline.operators.cleaning import CleaningPolicy, settled_times
+from gaugeline.operators.cleaning import CleaningPolicy, normalize_types, settled_times
+from gaugeline.operators.stretches import Stretches, fitting_stretches
 from gaugeline.sources.folders import Folder, OwnFolder
 from gaugeline.sources.tables import AppendTable, Table
 from gaugeline.streaming.progress import files_in_batch, saved_progress
@@ -39,8 +40,11 @@ class Bursts:
         # A broadcast would be read when the batch is planned, before the sink has written the file.
         return row.hint("shuffle_replicate_nl")
 
-    def settle(self, batch_id: int) -> range:
-        """Fix the settled times of a micro-batch that is about to be computed, and return them."""
+    def settle(self, batch_id: int) -> tuple[range, Stretches | None]:
+        """Fix the settled times of a micro-batch that is about to be computed.
+
+        The result is those times, and how to deal out the rows of the batch.
+        """
         spark, settled = self._raw.spark, range(0)
         files = files_in_batch(self._table, batch_id)
         sizes = accumulate(Folder(spark, file).size() for file in files)
@@ -50,7 +54,7 @@ class Bursts:
             settled = settled_times(rows, self._policy, saved_progress(self._table).watermark)
         if settled or self._settled:
             self._announce(settled)
-        return settled
+        return settled, fitting_stretches(normalize_types(rows)) if settled else None
 
     def _announce(self, settled: range) -> None:
         if self._settled:

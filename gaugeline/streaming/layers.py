@@ -142,8 +142,8 @@ class Layers:
         store_and_count = counting(store, policy.rules, self.rule_counts)
 
         def write(batch: DataFrame, label: str) -> None:
-            times = bursts.settle(batch_id_of(label)) if bursts else settled
-            store_and_count(first_deliveries(batch, policy, stretches) if times else batch, label)
+            times, along = bursts.settle(batch_id_of(label)) if bursts else (settled, stretches)
+            store_and_count(first_deliveries(batch, policy, along) if times else batch, label)
 
         deliveries = follow(self.raw, self.clean, **self.settings.raw_options)
         bounds = bursts.bounds() if bursts else settled

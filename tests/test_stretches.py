@@ -75,6 +75,16 @@ def test_a_flood_of_one_reading_is_left_to_be_reduced_before_the_shuffle(spark):
     assert stretches.fitting_stretches(normalize_types(rows)) is None
 
 
+def test_a_running_stream_cleans_a_large_flush_in_bounded_tasks(spark, namespace):
+    raw = jobs.empty_raw_table(namespace, frame(spark, []))
+    layers = Layers(namespace, raw, replace(jobs.RECORDED, burst_bytes=0))
+    with layers.running(50 * MILLISECOND) as queries:
+        timer = FlushTimer(layers, queries)
+        timer.flush(frame(spark, twice(range(0, 3600, 90))))
+    assert_rows(timer.report().select("n_raw", "n_clean", "n_windows"), [(80, 40, 38)])
+    assert_in_stretches(namespace)
+
+
 def test_a_repaired_history_is_stored_in_bounded_tasks(namespace, run_job):
     uploads = [("d", "south", "temperature", 7.0, None, None, at(s), at(5000)) for s in (90, 100)]
     run_job(maintenance.rollup_repair, maintenance_sql.ROLLUP_REPAIR, backfill_readings=uploads)

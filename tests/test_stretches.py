@@ -85,6 +85,20 @@ def test_a_running_stream_cleans_a_large_flush_in_bounded_tasks(spark, namespace
     assert_in_stretches(namespace)
 
 
+def test_a_guarded_deployment_cleans_in_bounded_tasks(namespace, run_job):
+    run_job(jobs.run_with_stored_settings, layers_sql.RUN_WITH_STORED_SETTINGS)
+    assert Deployment(namespace).settings.guard_clocks
+    assert_in_stretches(namespace)
+
+
+def test_guarded_deliveries_stay_apart_within_a_stretch(spark):
+    policy = replace(ON_ARRIVAL, rules=[*DEFAULT_RULES, NOT_AHEAD])
+    ahead = [delivery("d", 900, 5.0, arrived=0)] * 2
+    rows = normalize_types(frame(spark, twice(range(0, 3600, 90)) + ahead))
+    firsts = first_deliveries(rows, policy, stretches.Stretches(0, 600 * 10**6, 4))
+    assert_rows(firsts.groupBy("reading_value").count(), [(70.0, 40), (5.0, 2)])
+
+
 def test_a_repaired_history_is_stored_in_bounded_tasks(namespace, run_job):
     uploads = [("d", "south", "temperature", 7.0, None, None, at(s), at(5000)) for s in (90, 100)]
     run_job(maintenance.rollup_repair, maintenance_sql.ROLLUP_REPAIR, backfill_readings=uploads)

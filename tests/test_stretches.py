@@ -99,6 +99,11 @@ def test_guarded_deliveries_stay_apart_within_a_stretch(spark):
     assert_rows(firsts.groupBy("reading_value").count(), [(70.0, 40), (5.0, 2)])
 
 
+def test_a_reload_is_cleaned_in_bounded_tasks(namespace, run_job):
+    run_job(jobs.reset_and_reload, layers_sql.RESET_AND_RELOAD)
+    assert_in_stretches(namespace)
+
+
 def test_a_repaired_history_is_stored_in_bounded_tasks(namespace, run_job):
     uploads = [("d", "south", "temperature", 7.0, None, None, at(s), at(5000)) for s in (90, 100)]
     run_job(maintenance.rollup_repair, maintenance_sql.ROLLUP_REPAIR, backfill_readings=uploads)

@@ -104,6 +104,11 @@ def test_a_reload_is_cleaned_in_bounded_tasks(namespace, run_job):
     assert_in_stretches(namespace)
 
 
+def test_a_resumed_rollup_reads_both_loads_in_stretches(namespace, run_job):
+    run_job(jobs.resume_rollup_after_stop, layers_sql.RESUME_ROLLUP_AFTER_STOP)
+    assert_in_stretches(namespace)
+
+
 def test_a_repaired_history_is_stored_in_bounded_tasks(namespace, run_job):
     uploads = [("d", "south", "temperature", 7.0, None, None, at(s), at(5000)) for s in (90, 100)]
     run_job(maintenance.rollup_repair, maintenance_sql.ROLLUP_REPAIR, backfill_readings=uploads)

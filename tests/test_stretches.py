@@ -85,6 +85,25 @@ def test_a_running_stream_cleans_a_large_flush_in_bounded_tasks(spark, namespace
     assert_in_stretches(namespace)
 
 
+def test_expiry_leaves_bounded_files(namespace, run_job):
+    run_job(jobs.expire_old_readings, layers_sql.EXPIRE_OLD_READINGS)
+    assert_in_stretches(namespace)
+
+
+def test_expiry_rewrites_at_most_one_clean_file_of_a_load(spark, namespace):
+    def rows_per_file():
+        return set(tuples(layers.clean.read().groupBy("_metadata.file_path").count()))
+
+    layers = Layers(namespace, jobs.empty_raw_table(namespace, frame(spark, [])), jobs.RECORDED)
+    layers.raw.append(frame(spark, twice(range(0, 3600, 90))))
+    layers.drain_clean()
+    before = rows_per_file()
+    layers.expire(at(1800))
+    after = rows_per_file()
+    assert sum(n_rows for _, n_rows in after) == 20
+    assert len(after - before) <= 1
+
+
 def test_a_guarded_deployment_cleans_in_bounded_tasks(namespace, run_job):
     run_job(jobs.run_with_stored_settings, layers_sql.RUN_WITH_STORED_SETTINGS)
     assert Deployment(namespace).settings.guard_clocks

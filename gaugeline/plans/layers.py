@@ -114,9 +114,11 @@ def expire_old_readings(
     raw = empty_raw_table(namespace, rows)
     layers = Layers(namespace, raw, RECORDED)
 
-    def stored(sign: int) -> DataFrame:
+    def due(sign: int) -> DataFrame:
         n = sign * F.count("*")
-        parts = (raw.read(), {"n_raw_expired": n}), (layers.clean.read(), {"n_clean_expired": n})
+        old_raw = raw.read().where(F.col("arrived_at") < cutoff)
+        old_clean = layers.clean.read().where(F.col("event_time") < cutoff)
+        parts = (old_raw, {"n_raw_expired": n}), (old_clean, {"n_clean_expired": n})
         return materialize(side_by_side(SERIES_KEY, *parts))
 
     def totals(counts: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
@@ -125,9 +127,9 @@ def expire_old_readings(
     earlier, later = loads(rows, cut)
     raw.append(earlier)
     layers.drain()
-    before = stored(+1)
+    before = due(+1)
     layers.expire(cutoff)
-    deleted = before.union(stored(-1))
+    deleted = before.union(due(-1))
     raw.append(later)
     layers.drain()
     return side_by_side(SERIES_KEY, totals(deleted), totals(layers.reconcile()))

@@ -32,6 +32,9 @@ from gaugeline.sources.scratch import scratch_path
 # A rewritten table keeps this many versions, so that queries in flight can finish.
 VERSIONS_KEPT = 5
 
+# A row group is read by one task, and a file is rewritten whole if only some of its rows expire.
+ROWS_PER_FILE = 1_000_000
+
 _EMPTY_VERSION = "0000000000"
 
 # The table property that names the newest version whose partitions the catalog points to.
@@ -311,7 +314,8 @@ class AppendTable(GrowingTable):
             return
         rows = self._conform(rows)
         staged = OwnFolder(data)
-        rows.write.mode("append").parquet(staged.path)
+        writer = rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(staged.path)
         if self._holds_rows(staged):
             # If the clock has been set back, the newest hour stays open until it has caught up.
             later = data.names(_numbered_from(APPEND_HOUR, now := current_hour()))

@@ -69,6 +69,18 @@ def test_streams_read_each_kept_row_once_however_far_they_were(namespace, raw, m
     assert values(behind) == values(raw) == [20, 30, 40]
 
 
+def test_a_large_append_is_rewritten_only_around_the_cutoff(namespace, raw, monkeypatch):
+    def rows_per_file():
+        return {(file, pq.read_metadata(file).num_rows) for file in on_disk(namespace)}
+
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 10)
+    append(raw, *range(100))
+    before = rows_per_file()
+    raw.expire("arrived_at", at(35))
+    assert [n_rows for _, n_rows in rows_per_file() - before] == [5]
+    assert values(raw) == list(range(35, 100))
+
+
 def test_an_interrupted_expiry_loses_no_kept_row(raw, monkeypatch):
     append(raw, 1, 20)
     append(raw, 2, 30)

@@ -20,7 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from gaugeline.session import tune
 from gaugeline.sources.catalog import scan_table, stream_table
@@ -70,6 +70,16 @@ def _numbered_from(level: str, first: int) -> str:
     return f"{level}={{{','.join([digits, *higher])}}}*"
 
 
+def _without_text_statistics(schema: StructType) -> dict[str, bool]:
+    """Parquet options that spare a write from measuring and comparing every text.
+
+    A stretch of time holds all devices and sites, so their least and greatest rule out no file.
+    """
+    texts = (field.name for field in schema if isinstance(field.dataType, StringType))
+    per_column = (f"parquet.column.statistics.enabled#{name}" for name in texts)
+    return dict.fromkeys(["parquet.size.statistics.enabled", *per_column], False)
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -315,7 +325,7 @@ class AppendTable(GrowingTable):
         rows = self._conform(rows)
         staged = OwnFolder(data)
         writer = rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.parquet(staged.path)
+        writer.options(**_without_text_statistics(self.schema)).parquet(staged.path)
         if self._holds_rows(staged):
             # If the clock has been set back, the newest hour stays open until it has caught up.
             later = data.names(_numbered_from(APPEND_HOUR, now := current_hour()))

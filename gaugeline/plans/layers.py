@@ -20,7 +20,7 @@ from gaugeline.sources.files import input_source, read_input
 from gaugeline.sources.literals import literal_rows
 from gaugeline.sources.scratch import materialize
 from gaugeline.sources.tables import AppendTable, Namespace
-from gaugeline.streaming.landing import RAW_TABLE
+from gaugeline.streaming.landing import RAW_TABLE, append_load
 from gaugeline.streaming.layers import Layers, LayerSettings, clean_table
 from gaugeline.streaming.sinks import append_stream, catch_up, finish
 
@@ -90,7 +90,7 @@ def resume_clean_after_stop(spark: SparkSession, data_dir: str, cut: datetime =
     raw = empty_raw_table(namespace, rows)
     layers = Layers(namespace, raw, RECORDED)
     for load in loads(rows, cut):
-        raw.append(load)
+        append_load(raw, load)
         layers.drain_clean()
     return layers.clean.read()
 
@@ -101,7 +101,7 @@ def resume_rollup_after_stop(spark: SparkSession, data_dir: str, cut: datetime =
     raw = empty_raw_table(namespace, rows)
     layers = Layers(namespace, raw, RECORDED)
     for load in loads(rows, cut):
-        raw.append(load)
+        append_load(raw, load)
         layers.drain()
     return layers.rollup.read().drop(EVENT_DATE)
 
@@ -125,12 +125,12 @@ def expire_old_readings(
         return counts, {name: F.sum(name) for name in counts.drop(*SERIES_KEY).columns}
 
     earlier, later = loads(rows, cut)
-    raw.append(earlier)
+    append_load(raw, earlier)
     layers.drain()
     before = due(+1)
     layers.expire(cutoff)
     deleted = before.union(due(-1))
-    raw.append(later)
+    append_load(raw, later)
     layers.drain()
     return side_by_side(SERIES_KEY, totals(deleted), totals(layers.reconcile()))
 
@@ -142,7 +142,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str, cut: datetime = CUT) ->
     layers = Layers(namespace, raw, RECORDED)
 
     def run(load: DataFrame) -> dict[str, int]:
-        raw.append(load)
+        append_load(raw, load)
         layers.drain()
         return layers.row_counts()
 
@@ -174,10 +174,10 @@ def run_with_stored_settings(spark: SparkSession, data_dir: str, cut: datetime =
     deployment = Deployment(namespace)
     rows = read_input(spark, data_dir, "raw_readings").select(deployment.raw.schema.names)
     earlier, later = loads(rows, cut)
-    deployment.raw.append(earlier)
+    append_load(deployment.raw, earlier)
     deployment.layers.drain()
     deployment.rebuild(Settings({**UPPER_LIMITS, "temperature": 80.0}, guard_clocks=True))
-    deployment.raw.append(later)
+    append_load(deployment.raw, later)
 
     reopened = Deployment(namespace)
     reopened.layers.drain()

@@ -12,6 +12,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 # Unless this is lowered, listing a table takes one task for every folder in it.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 _EVERYWHERE = {
     # The default INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -84,6 +86,22 @@ def sized_for_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_PARTITIONS, partitions)
 
 
+@contextmanager
+def finely_split(spark: SparkSession) -> Iterator[None]:
+    """Cut the scans of the block into four splits per core, unless the caller has set a number.
+
+    Where a filter skips whole files, one split per core leaves all the work to a few of them.
+    """
+    if spark.conf.get(_MIN_SPLITS, None) is not None:
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -21,6 +21,7 @@ from gaugeline.operators.ingest import (
 )
 from gaugeline.operators.quality import Rule, label_failures
 from gaugeline.parallel import in_parallel, spread
+from gaugeline.session import finely_split
 from gaugeline.sources.files import Source
 from gaugeline.sources.tables import AppendTable, Namespace
 from gaugeline.streaming.sinks import for_each_batch
@@ -36,6 +37,12 @@ def create_raw_table(
     return AppendTable(namespace, name, schema, "Sensor readings as delivered", quality="bronze")
 
 
+def append_load(raw: AppendTable, load: DataFrame) -> None:
+    """Append one period of stored deliveries, on all cores even if few of the files hold it."""
+    with finely_split(load.sparkSession):
+        raw.append(load)
+
+
 def append_complete(raw: AppendTable, rows: DataFrame) -> DataFrame:
     """Append the rows that have all required fields, and return those that were refused.
 

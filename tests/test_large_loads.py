@@ -1,10 +1,25 @@
 """Storing and streaming a load takes no more work than its rows call for."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
+import pytest
 
 from gaugeline.plans import layers as jobs
-from tests.compare import assert_rows
-from tests.rows import delivery, frame
+from gaugeline.plans import layers_sql
+from gaugeline.sources.catalog import scan_table
+from gaugeline.sources.tables import Namespace
+from gaugeline.streaming.landing import RAW_TABLE
+from tests.compare import assert_matches_sql, assert_rows
+from tests.rows import arrow_table, delivery, frame, write_folder
+
+
+@pytest.fixture
+def session(spark, namespace, monkeypatch):
+    """A session with settings of its own, whose jobs store their tables in ``namespace``."""
+    own = spark.newSession()
+    monkeypatch.setattr(Namespace, "scratch", lambda _: replace(namespace, spark=own))
+    return own
 
 
 def test_an_append_keeps_no_statistics_of_texts_and_can_be_searched_by_them(spark, namespace):
@@ -19,3 +34,14 @@ def test_an_append_keeps_no_statistics_of_texts_and_can_be_searched_by_them(spar
     for condition, values in searches.items():
         found = raw.read().where(f"device_id {condition}").select("reading_value")
         assert_rows(found, [(float(value),) for value in values])
+
+
+def test_a_load_from_half_of_the_input_is_stored_by_all_cores(session, namespace, tmp_path):
+    cores = session.sparkContext.defaultParallelism
+    folder = write_folder(tmp_path)
+    rows = arrow_table("raw_readings", [delivery("d", s) for s in range(-999 * cores, 999 * cores)])
+    pq.write_table(rows, tmp_path / "raw_readings.parquet", row_group_size=200)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    assert_matches_sql(jobs.reset_and_reload(session, folder), layers_sql.RESET_AND_RELOAD, folder)
+    assert len(scan_table(session, f"{namespace.name}.{RAW_TABLE}").inputFiles()) >= cores
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None

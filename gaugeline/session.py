@@ -2,9 +2,13 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
+# Of a load, only the newest keys and one row per window and series reach a stream's state.
+ROWS_PER_STATE_PARTITION = 4_000_000
+
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -69,17 +73,26 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def sized_for_state(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started in the block at most one state partition per local core.
+def sized_for_state(spark: SparkSession, load_size: int | None = None) -> Iterator[None]:
+    """Give the streams started in the block no more state partitions than they need.
 
     Adaptive execution merges surplus partitions of a batch job, but a stream has to commit each of
-    its own in every micro-batch. On a cluster, which may yet grow, the session's number stands.
+    its own in every micro-batch. One machine gets one per core, and a cluster as many per core as
+    ``load_size`` rows call for. Without that size, or where executors come and go, the session's
+    number stands. It is never exceeded.
     """
-    partitions, cores = spark.conf.get(_PARTITIONS), spark.sparkContext.defaultParallelism
-    if not is_local(spark) or int(partitions) <= cores:
+    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if is_local(spark):
+        needed = cores
+    elif load_size and not is_elastic:
+        needed = cores * ceil(load_size / (cores * ROWS_PER_STATE_PARTITION))
+    else:
+        needed = partitions
+    if partitions <= needed:
         yield
         return
-    spark.conf.set(_PARTITIONS, cores)
+    spark.conf.set(_PARTITIONS, needed)
     try:
         yield
     finally:

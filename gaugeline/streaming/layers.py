@@ -34,8 +34,9 @@ from gaugeline.operators.cleaning import (
 from gaugeline.operators.metrics import side_by_side, with_event_date
 from gaugeline.operators.rollup import SERIES_KEY, window_rollup
 from gaugeline.operators.stretches import Stretches, fitting_stretches
+from gaugeline.session import is_local
 from gaugeline.sources.files import Source
-from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace
+from gaugeline.sources.tables import AppendTable, GrowingTable, Namespace, Table
 from gaugeline.streaming.bursts import Bursts
 from gaugeline.streaming.progress import Progress, backlog, saved_progress
 from gaugeline.streaming.rule_counts import counting, rule_count_table
@@ -95,6 +96,13 @@ def clean_table(namespace: Namespace, like: DataFrame, name: str = TableNames.cl
     return AppendTable(namespace, name, like.schema, comment, quality="silver")
 
 
+def _first_load_size(source: Source, table: Table, every: timedelta | None) -> int | None:
+    """The number of rows that a cluster is about to work off, if that begins a new stream."""
+    if every is not None or is_local(table.spark) or saved_progress(table).n_branches:
+        return None
+    return source.read().count()
+
+
 class Layers:
     """The three derived tables of one raw table, and the streams between them.
 
@@ -148,13 +156,15 @@ class Layers:
         deliveries = follow(self.raw, self.clean, **self.settings.raw_options)
         bounds = bursts.bounds() if bursts else settled
         distinct = distinct_deliveries(deliveries, policy, bounds, progress.watermark)
-        return for_each_batch(distinct, self.clean, write, every)
+        load_size = _first_load_size(self.raw, self.clean, every) if settled else None
+        return for_each_batch(distinct, self.clean, write, every, load_size)
 
     def start_rollup(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new clean rows into the rollup table."""
         lateness = self.settings.cleaning.lateness
         windows = stream_rollup(follow(self.clean, self.rollup), self.settings.window, lateness)
-        return append_stream(with_event_date(windows), self.rollup, every)
+        load_size = _first_load_size(self.clean, self.rollup, every)
+        return append_stream(with_event_date(windows), self.rollup, every, load_size)
 
     def start_anomalies(self, every: timedelta | None = None) -> StreamingQuery:
         """Stream new clean rows into the anomaly table."""

@@ -2,7 +2,8 @@
 
 Every query started here keeps its progress with the table that it feeds, so starting it again
 after a stop or a crash resumes. With ``every`` the query runs until it is stopped, looking for
-new rows that often. Without, it works off what is there and ends.
+new rows that often. Without, it works off what is there and ends. ``load_size`` is the number of
+rows that a new query will meet, by which its state is partitioned.
 """
 
 import time
@@ -60,11 +61,14 @@ def _writer(rows: DataFrame, table: Table, every: timedelta | None) -> DataStrea
 
 
 def append_stream(
-    rows: DataFrame, table: GrowingTable, every: timedelta | None = None
+    rows: DataFrame,
+    table: GrowingTable,
+    every: timedelta | None = None,
+    load_size: int | None = None,
 ) -> StreamingQuery:
     """Append ``rows`` through Spark's file sink, which must be the table's only writer."""
     writer = _writer(rows, table, every).format("parquet").outputMode("append")
-    with sized_for_state(rows.sparkSession):
+    with sized_for_state(rows.sparkSession, load_size):
         return writer.toTable(table.name, partitionBy=table.partition_by)
 
 
@@ -73,6 +77,7 @@ def for_each_batch(
     table: Table,
     write: Callable[[DataFrame, str], None],
     every: timedelta | None = None,
+    load_size: int | None = None,
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch's new or changed rows and a label for them.
 
@@ -84,7 +89,7 @@ def for_each_batch(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch, f"{stream_name}.{batch_id:010d}")
 
-    with sized_for_state(rows.sparkSession):
+    with sized_for_state(rows.sparkSession, load_size):
         return _writer(rows, table, every).outputMode("update").foreachBatch(write_batch).start()
 
 

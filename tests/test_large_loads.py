@@ -1,6 +1,7 @@
 """Storing and streaming a load takes no more work than its rows call for."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from gaugeline.plans import layers_sql
 from gaugeline.sources.catalog import scan_table
 from gaugeline.sources.tables import Namespace
 from gaugeline.streaming.landing import RAW_TABLE
+from gaugeline.streaming.layers import TableNames
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import arrow_table, delivery, frame, write_folder
 
@@ -45,3 +47,16 @@ def test_a_load_from_half_of_the_input_is_stored_by_all_cores(session, namespace
     assert_matches_sql(jobs.reset_and_reload(session, folder), layers_sql.RESET_AND_RELOAD, folder)
     assert len(scan_table(session, f"{namespace.name}.{RAW_TABLE}").inputFiles()) >= cores
     assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_cluster_commits_one_state_partition_per_core(session, namespace, tmp_path, monkeypatch):
+    cores = session.sparkContext.defaultParallelism
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    session.conf.set("spark.sql.shuffle.partitions", 2 * cores)
+    folder = write_folder(tmp_path, raw_readings=[delivery("d", s) for s in range(-900, 900, 20)])
+    rollup = jobs.resume_rollup_after_stop(session, folder)
+    assert_matches_sql(rollup, layers_sql.RESUME_ROLLUP_AFTER_STOP, folder)
+    for table in (TableNames.clean, TableNames.rollup):
+        partitions = Path(namespace.location, table).glob("*/checkpoint/state/0/[0-9]*")
+        assert len(list(partitions)) == cores
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(2 * cores)

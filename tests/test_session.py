@@ -1,6 +1,8 @@
 """Session settings."""
 
-from gaugeline.session import sized_for_state, tune
+import pytest
+
+from gaugeline.session import ROWS_PER_STATE_PARTITION, sized_for_state, tune
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -27,3 +29,19 @@ def test_a_cluster_keeps_stream_state_off_the_heap(spark, monkeypatch):
     session = tune(spark.newSession())
     assert "RocksDB" in session.conf.get(PROVIDER)
     assert session.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
+
+
+@pytest.mark.parametrize(
+    ("shares_per_core", "is_elastic", "per_core"),
+    [(1, False, 1), (3, False, 3), (9000, False, None), (0, False, None), (1, True, None)],
+)
+def test_state_on_a_cluster_follows_the_load(
+    spark, monkeypatch, shares_per_core, is_elastic, per_core
+):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set(PARTITIONS, "5000")
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.dynamicAllocation.enabled", is_elastic)
+    with sized_for_state(session, shares_per_core * cores * ROWS_PER_STATE_PARTITION):
+        assert int(session.conf.get(PARTITIONS)) == (per_core * cores if per_core else 5000)
